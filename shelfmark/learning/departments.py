@@ -1,0 +1,47 @@
+"""Predicting the top-level category from the description alone, to route products that have no usable block."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmark.operators.vectorise import ModelVectoriser
+from shelfmark.sources.scratch import materialise
+
+MOST_DEPARTMENTS = 10_000
+
+
+class DepartmentClassifier:
+    """Multinomial logistic regression from a text's vector to its ``root`` category, fitted on ``train``."""
+
+    def __init__(self, train: DataFrame, vectoriser: ModelVectoriser, max_iterations: int = 20) -> None:
+        self.vectoriser = vectoriser
+        examples = train.select("root", "text").dropna(subset=["root"])
+        self.departments = sorted(row.root for row in examples.select("root").distinct().take(MOST_DEPARTMENTS + 1))
+        if len(self.departments) > MOST_DEPARTMENTS:
+            raise ValueError(f"one regression cannot tell more than {MOST_DEPARTMENTS} top-level categories apart")
+        self.regression = None
+        if len(self.departments) > 1:
+            label = F.array_position(F.lit(self.departments), F.col("root")) - 1
+            examples = materialise(self._with_input(examples).select(label.alias("label"), "input"), "departments")
+            regression = LogisticRegression(featuresCol="input", family="multinomial", regParam=1e-3, tol=1e-4)
+            self.regression = regression.setMaxIter(max_iterations).fit(examples)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``pred_department`` and its ``probability``, which are null if training saw no department."""
+        if self.regression is None:
+            department, probability = (self.departments[0], 1.0) if self.departments else (None, None)
+            answer = {"pred_department": F.lit(department).cast("string"), "probability": F.lit(probability).cast("double")}
+            return rows.withColumns(answer)
+        beliefs = self.regression.transform(self._with_input(rows)).withColumn("belief", vector_to_array("probability"))
+        position = F.array_position("belief", F.array_max("belief")).cast("int")
+        return beliefs.select(
+            *rows.columns,
+            F.element_at(F.lit(self.departments), position).alias("pred_department"),
+            F.array_max("belief").alias("probability"),
+        )
+
+    def _with_input(self, rows: DataFrame) -> DataFrame:
+        """A text without a known word gets the zero vector, and so the regression's intercepts decide."""
+        features = F.coalesce("features", F.array_repeat(F.lit(0.0), self.vectoriser.dimensions))
+        return self.vectoriser.vectorise(rows, keep_all=True).withColumn("input", array_to_vector(features))

@@ -1,0 +1,280 @@
+"""Comparing queries with the catalogue rows of their block, without shuffling a single pair.
+
+Both sides are shuffled once, by block. A task multiplies a block's query and catalogue vectors as matrices, and a
+*reduction* picks the few cells of the score matrix that are worth a row, such as each query's best.
+
+A block that is too large for one task is cut into a grid of *tiles*: each query goes to one row of the grid and each
+catalogue row to one column, so every pair meets in exactly one tile. Rows are placed by a hash of their values, which
+a retried task reproduces. Exact copies, which would all hash alike, are counted first and dealt out in small packs.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from shelfmark.functions.scores import SCORE
+from shelfmark.limits import BROADCAST_BYTES, TILE_ROWS
+from shelfmark.operators.arrays import run_starts, value_codes
+from shelfmark.operators.grouping import join_lookup, sort_keys, stack
+from shelfmark.operators.vector_sources import VectorLoader, VectorSource
+from shelfmark.sources.scratch import materialise
+
+MATCHED_SUFFIX = "_matched"
+SCORES_PER_SLAB = 2**20
+ROWS_PER_OUTPUT_BATCH = 2**16
+PACKS_PER_TILE = 16
+GRID_ROW_BYTES = 64
+
+
+class Slab:
+    """The scores of some of a tile's queries (rows) against all of its catalogue (columns)."""
+
+    def __init__(self, scores: np.ndarray, batch: "_Batch", queries: np.ndarray, catalogue: np.ndarray) -> None:
+        self.scores = scores
+        self._batch, self._queries, self._catalogue = batch, queries, catalogue
+
+    def codes(self, *columns: str) -> tuple[np.ndarray, np.ndarray]:
+        """Integers for the queries and for the catalogue that are equal where all ``columns`` are."""
+        codes = self._batch.codes(columns)
+        return codes[self._queries], codes[self._catalogue]
+
+    def values(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """A column's values for the queries and for the catalogue."""
+        values = self._batch.values(column)
+        return values[self._queries], values[self._catalogue]
+
+
+@dataclass(frozen=True)
+class Reduction:
+    """What to keep of the score matrix, and what that allows or demands of the tiling."""
+
+    # From a slab to equally long arrays: the row and the column of each kept cell, then one array per `yields` field.
+    pick: Callable[[Slab], tuple[np.ndarray, ...]]
+    yields: str = f"{SCORE} double"
+    # Both sides of a tile arrive sorted by these columns.
+    order: Sequence[str] = ()
+    # Whether repeated rows must be compared as often as they occur.
+    counts_copies: bool = False
+    # Whether a large share of all cells may be kept, which calls for smaller tiles.
+    keeps_many: bool = False
+    # Rows of one side and block that agree in these columns, a prefix of `order`, share their tiles and slabs.
+    kept_together: Sequence[str] = ()
+    # Removes catalogue rows of large blocks that cannot change the result. It gets the columns that decide a score.
+    thin: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+
+
+def matched(*columns: str) -> list[str]:
+    """The names under which the catalogue's columns appear in a match."""
+    return [column + MATCHED_SUFFIX for column in columns]
+
+
+def scan_blocks(
+    queries: DataFrame,
+    catalogue: DataFrame,
+    source: VectorSource,
+    reduction: Reduction,
+    on: Sequence[str] = ("block",),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Score every query against the catalogue rows that equal it in ``on``, and return what ``reduction`` keeps.
+
+    Rows with a null in ``on`` or without a vector pair with nothing. A result row holds the query's other columns,
+    the catalogue row's other columns with the suffix ``_matched``, and the fields that the reduction yields. The
+    block and the text or vector are left out unless ``keep`` names them. A reduction sees one tile at a time, so the
+    caller still has to combine its picks across tiles.
+    """
+    consumed = {*on, source.column}
+    query_fields = [f for f in queries.schema if f.name not in consumed or f.name in keep]
+    catalogue_fields = [f for f in catalogue.schema if f.name not in consumed or f.name + MATCHED_SUFFIX in keep]
+    rows = stack([queries.withColumn("_is_query", F.lit(True)), catalogue.withColumn("_is_query", F.lit(False))])
+    schema = StructType(
+        [StructField(field.name, rows.schema[field.name].dataType) for field in query_fields]
+        + [StructField(field.name + MATCHED_SUFFIX, rows.schema[field.name].dataType) for field in catalogue_fields]
+        + StructType.fromDDL(f"struct<{reduction.yields}>").fields
+    )
+    task = _ScoringTask(
+        load=source.loader(),
+        pick=reduction.pick,
+        kept_together=tuple(reduction.kept_together),
+        tile_columns=(*on, "_tile"),
+        query_columns=[field.name for field in query_fields],
+        catalogue_columns=[field.name for field in catalogue_fields],
+        output_columns=schema.fieldNames(),
+    )
+    carried = dict.fromkeys([*on, *task.query_columns, *task.catalogue_columns])
+    return (
+        _assign_tiles(rows.dropna(subset=list(on)), source, reduction, on)
+        .repartition(*on, "_tile")
+        .sortWithinPartitions(*on, "_tile", "_is_query", *sort_keys(reduction.order))
+        .select(*carried, "_tile", "_is_query", "_copies", source.after_shuffle().alias("_content"))
+        .mapInArrow(task.score, schema)
+    )
+
+
+def _assign_tiles(rows: DataFrame, source: VectorSource, reduction: Reduction, on: Sequence[str]) -> DataFrame:
+    """Repeat each row for every ``_tile`` it belongs to. ``_copies`` says how many equal rows it stands for."""
+    tile_rows = TILE_ROWS.of(rows.sparkSession)
+    if reduction.keeps_many:
+        tile_rows = max(tile_rows // 4, 1)
+    placement = F.xxhash64(*(reduction.kept_together or rows.columns), "_pack")
+    rows = rows.withColumns({"_block": F.xxhash64(*on), "_copies": F.lit(1), "_pack": F.lit(0)})
+    grids = _grids_of_large_blocks(rows, tile_rows)
+    if grids is not None:
+        large = _condense(join_lookup(rows, grids, ["_block"], "left_semi"), source, reduction, on, tile_rows)
+        large = materialise(large, "large-blocks")
+        rows = join_lookup(rows, grids, ["_block"], "left_anti").unionByName(large)
+        grids = _grids_of_large_blocks(large, tile_rows)
+    if grids is None:
+        return source.before_shuffle(rows.drop("_block", "_pack")).withColumn("_tile", F.lit(0))
+
+    placed = join_lookup(rows.withColumn("_placement", placement), grids, ["_block"], "left")
+    height, width = (F.coalesce(side, F.lit(1)) for side in ("_grid_height", "_grid_width"))
+    own_row, own_column = F.pmod("_placement", height), F.pmod("_placement", width)
+    along_row = F.sequence(own_row * width, (own_row + 1) * width - 1)
+    down_column = F.sequence(own_column, own_column + (height - 1) * width, width)
+    tiles = F.when(F.col("_is_query"), along_row).otherwise(down_column)
+    return source.before_shuffle(placed).withColumn("_tile", F.explode(tiles))
+
+
+def _grids_of_large_blocks(rows: DataFrame, tile_rows: int) -> DataFrame | None:
+    """The grid of each block that has too many rows or pairs for one tile, or ``None`` if there is no such block.
+
+    Blocks are identified by a hash, which gives the table a fixed size per row. Should two blocks collide, they
+    merely share the shape of their grids.
+    """
+    n_queries, n_catalogue = F.col("n_queries"), F.col("n_catalogue")
+    grids = (
+        rows.groupBy("_block")
+        .agg(
+            F.sum(F.when(F.col("_is_query"), F.col("_copies")).otherwise(0)).alias("n_queries"),
+            F.sum(F.when(F.col("_is_query"), 0).otherwise(F.col("_copies"))).alias("n_catalogue"),
+        )
+        .where((n_queries + n_catalogue > 4 * tile_rows) | (n_queries.cast("double") * n_catalogue > tile_rows**2))
+        .select(
+            "_block",
+            F.greatest(F.ceil(n_queries / tile_rows), F.lit(1)).alias("_grid_height"),
+            F.greatest(F.ceil(n_catalogue / tile_rows), F.lit(1)).alias("_grid_width"),
+        )
+    )
+    spark = rows.sparkSession
+    most_rows = BROADCAST_BYTES.of(spark) // GRID_ROW_BYTES
+    fetched = grids.limit(most_rows + 1).toArrow()
+    if len(fetched) > most_rows:
+        return materialise(grids, "grids")
+    return F.broadcast(spark.createDataFrame(fetched)) if len(fetched) else None
+
+
+def _condense(
+    rows: DataFrame, source: VectorSource, reduction: Reduction, on: Sequence[str], tile_rows: int
+) -> DataFrame:
+    """Shrink large blocks before they are tiled: drop or pack exact copies, and thin the catalogue out."""
+    values = [column for column in rows.columns if column not in ("_copies", "_pack")]
+    if reduction.counts_copies:
+        pack_size = max(tile_rows // PACKS_PER_TILE, 1)
+        return (
+            rows.groupBy(*values)
+            .agg(F.count("*").alias("_copies"))
+            .withColumn("_pack", F.explode(F.sequence(F.lit(0), _last_pack(F.col("_copies"), pack_size))))
+            .withColumn("_copies", F.least(F.col("_copies") - F.col("_pack") * pack_size, F.lit(pack_size)))
+        )
+    if reduction.thin is None:
+        return rows.distinct()
+    catalogue = reduction.thin(rows.where(~F.col("_is_query")), [*on, source.column])
+    return rows.where("_is_query").distinct().unionByName(catalogue)
+
+
+def _last_pack(n_copies: Column, pack_size: int) -> Column:
+    return F.floor((n_copies - 1) / pack_size)
+
+
+class _Batch:
+    """Whole tiles in one Arrow batch, with NumPy views of the columns that were asked for."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.rows = rows
+        self._arrays: dict[tuple[str, ...] | str, np.ndarray] = {}
+
+    def codes(self, columns: tuple[str, ...]) -> np.ndarray:
+        if columns not in self._arrays:
+            self._arrays[columns] = value_codes(self.rows[column] for column in columns)
+        return self._arrays[columns]
+
+    def values(self, column: str) -> np.ndarray:
+        if column not in self._arrays:
+            self._arrays[column] = self.rows[column].to_numpy(zero_copy_only=False)
+        return self._arrays[column]
+
+
+@dataclass(frozen=True)
+class _ScoringTask:
+    """The executor's side of :func:`scan_blocks`. It holds one Arrow batch and one tile at a time."""
+
+    load: VectorLoader
+    pick: Callable[[Slab], tuple[np.ndarray, ...]]
+    kept_together: tuple[str, ...]
+    tile_columns: tuple[str, ...]
+    query_columns: list[str]
+    catalogue_columns: list[str]
+    output_columns: list[str]
+
+    def score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in self._whole_tiles(batches):
+            picks, n_picked = [], 0
+            for picked in self._picks(_Batch(rows)):
+                picks.append(picked)
+                n_picked += len(picked[0])
+                if n_picked >= ROWS_PER_OUTPUT_BATCH:
+                    yield from self._output(rows, picks)
+                    picks, n_picked = [], 0
+            if n_picked:
+                yield from self._output(rows, picks)
+
+    def _whole_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the sorted input at tile boundaries. Small tiles stay together, which spares a Python call for each."""
+        unfinished = None
+        for batch in batches:
+            rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+            last_tile = run_starts(_Batch(rows).codes(self.tile_columns))[-1]
+            if last_tile:
+                yield rows.slice(0, last_tile)
+            unfinished = rows.slice(last_tile)
+        if unfinished is not None:
+            yield unfinished
+
+    def _picks(self, batch: _Batch) -> Iterator[tuple[np.ndarray, ...]]:
+        """Run the reduction on every slab, translating the cells that it keeps into row numbers of the batch."""
+        vectors = self.load(batch.rows["_content"])
+        usable = np.flatnonzero(vectors.present)
+        is_query, copies = batch.values("_is_query"), batch.values("_copies")
+        for tile in np.split(usable, run_starts(batch.codes(self.tile_columns)[usable])[1:]):
+            members = np.repeat(tile, copies[tile])
+            asking = is_query[members]
+            all_queries, catalogue = members[asking], members[~asking]
+            if not len(all_queries) or not len(catalogue):
+                continue
+            score = vectors.scorer(catalogue)
+            for queries in self._slabs(batch, all_queries, max(SCORES_PER_SLAB // len(catalogue), 1)):
+                rows, columns, *values = self.pick(Slab(score(queries), batch, queries, catalogue))
+                yield queries[rows], catalogue[columns], *values
+
+    def _slabs(self, batch: _Batch, queries: np.ndarray, size: int) -> list[np.ndarray]:
+        if len(queries) <= size:
+            return [queries]
+        starts = np.arange(0, len(queries), size)
+        if self.kept_together:
+            allowed = run_starts(batch.codes(self.kept_together)[queries])
+            starts = np.unique(allowed[np.searchsorted(allowed, starts, side="right") - 1])
+        return np.split(queries, starts[1:])
+
+    def _output(self, rows: pa.RecordBatch, picks: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        queries, matches, *values = (np.concatenate(part) for part in zip(*picks))
+        for first in range(0, len(queries), ROWS_PER_OUTPUT_BATCH):
+            span = slice(first, first + ROWS_PER_OUTPUT_BATCH)
+            arrays = [rows[column].take(queries[span]) for column in self.query_columns]
+            arrays += [rows[column].take(matches[span]) for column in self.catalogue_columns]
+            yield pa.record_batch(arrays + [pa.array(value[span]) for value in values], names=self.output_columns)
