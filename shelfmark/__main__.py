@@ -23,7 +23,9 @@ def argument_parser() -> argparse.ArgumentParser:
     source.add_argument("--input", help="folder that holds the input tables as <table>.parquet")
     source.add_argument("--database", help="[catalog.]database that holds the input tables and gets the output tables")
     parser.add_argument("--output", required=True, help="folder for the dated archive and, with --input, the tables")
-    parser.add_argument("--model", help="folder of a saved text model to use instead of the input's model tables")
+    model = parser.add_mutually_exclusive_group()
+    model.add_argument("--model", help="folder of a saved text model to use instead of the input's model tables")
+    model.add_argument("--network", help="folder with model.onnx and tokenizer.json, for --embed-type onnx")
     parser.add_argument("--refresh-date", help="YYYY-MM-DD (default: today)")
     parser.add_argument("--desc-type", choices=DESC_TYPES)
     parser.add_argument("--embed-type", choices=EMBED_TYPES)
@@ -50,7 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         inputs = FolderStore(spark, options.input)
         outputs = Outputs.under(spark, options.output)
-    model = TextModel.load(spark, options.model) if options.model else None
+    if options.model:
+        model = TextModel.load(spark, options.model)
+    else:
+        model = TextModel.read(inputs, settings.embed_type, settings.norm_p, options.network)
     Refresh(settings, inputs, outputs, model=model).run()
 
 

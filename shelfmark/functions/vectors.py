@@ -41,5 +41,9 @@ def is_finite_vector(vector: Column | str) -> Column:
 
 
 def vector_mean(column: str, dimensions: int) -> Column:
-    """Aggregate: the component-wise mean. It is partially aggregated before the shuffle, like any average."""
-    return F.expr("array({})".format(", ".join(f"avg(`{column}`[{i}])" for i in range(dimensions))))
+    """Aggregate: the component-wise mean of non-null vectors.
+
+    The components share one count. An ``avg`` each would double the buffer, and make it too wide for code generation.
+    """
+    components = (f"try_divide(sum(get(`{column}`, {i})), count(*))" for i in range(dimensions))
+    return F.expr(f"array({', '.join(components)})")

@@ -31,8 +31,9 @@ class DepartmentClassifier:
         """Add ``pred_department`` and its ``probability``, which are null if training saw no department."""
         if self.regression is None:
             department, probability = (self.departments[0], 1.0) if self.departments else (None, None)
-            answer = {"pred_department": F.lit(department).cast("string"), "probability": F.lit(probability).cast("double")}
-            return rows.withColumns(answer)
+            return rows.withColumns(
+                {"pred_department": F.lit(department).cast("string"), "probability": F.lit(probability).cast("double")}
+            )
         beliefs = self.regression.transform(self._with_input(rows)).withColumn("belief", vector_to_array("probability"))
         position = F.array_position("belief", F.array_max("belief")).cast("int")
         return beliefs.select(

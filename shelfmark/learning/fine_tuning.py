@@ -2,10 +2,12 @@
 
 Each training text, in both its wordings, is pulled towards the centre of its own leaf and pushed away from the
 nearest rival leaf of its block. The centres stay those of the pretrained encoder, which keeps the vectors from
-collapsing into one point. Training is full-batch Adam: tasks compute gradients for their rows and Spark adds them up.
+collapsing into one point. Training is one pass over all texts, divided into steps of Adam. In each step, tasks compute
+the gradient of their own rows and Spark adds those up.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -15,16 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.arrays import as_matrix, list_lengths
+from shelfmark.operators.arrays import as_matrix
 from shelfmark.operators.centres import centres
-from shelfmark.operators.encoders import equal_length_batches, recurrent_states
+from shelfmark.operators.encoders import WordSequences, recurrent_states
 from shelfmark.operators.grouping import join_lookup, stack
-from shelfmark.operators.lemmas import with_text_id
 from shelfmark.operators.match import best_matches
 from shelfmark.operators.split import Split, in_supplier_wording
 from shelfmark.operators.totals import array_total
-from shelfmark.operators.vector_sources import STORED_FEATURES
-from shelfmark.operators.vectorise import ModelVectoriser, load_weights, word_sequences
+from shelfmark.operators.vector_sources import TextsAgainstVectors
+from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
 from shelfmark.sources.scratch import materialise, scratch_scope
 from shelfmark.sources.text_model import SCHEMAS, TextModel
@@ -37,23 +38,24 @@ TEMPERATURE = 0.1
 ADAM_DECAYS = (0.9, 0.999)
 
 
-def fine_tune(train: DataFrame, vectoriser: ModelVectoriser, steps: int = 8, learning_rate: float = 0.02) -> TextModel:
+def fine_tune(train: DataFrame, vectoriser: ModelVectoriser, steps: int = 10, learning_rate: float = 0.02) -> TextModel:
     """The vectoriser's model with its two recurrent matrices tuned on ``train``. Save it to use it in later runs."""
     model, spark = vectoriser.model, train.sparkSession
     if model.embed_type != "elmo":
         raise ValueError("only the recurrent encoder, embed_type 'elmo', can be fine-tuned")
-    pretrained = load_weights(model, vectoriser.dimensions)
-    weights = np.stack([pretrained[name] for name in DIRECTIONS])
+    weights = np.stack([vectoriser.weights[name] for name in DIRECTIONS])
     momentum, variance = np.zeros_like(weights), np.zeros_like(weights)
     with scratch_scope(spark):
-        examples = materialise(_examples(train, vectoriser), "tuning-examples")
+        examples = _examples(train, vectoriser).withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps)) + 1)
+        examples = materialise(examples.select("words", "own", "rival", "step"), "examples", partition_by="step")
         for step in range(1, steps + 1):
-            gradient = array_total(examples, partial(batch_gradient, weights=weights), weights.shape)
+            of_batch = partial(_batch_gradient, read_words=vectoriser.word_reader(), weights=weights)
+            gradient = array_total(examples.where(F.col("step") == step), of_batch, weights.shape)
             momentum += (1 - ADAM_DECAYS[0]) * (gradient - momentum)
             variance += (1 - ADAM_DECAYS[1]) * (gradient**2 - variance)
             scale = np.sqrt(variance / (1 - ADAM_DECAYS[1] ** step)) + 1e-8
             weights = weights - learning_rate * momentum / (1 - ADAM_DECAYS[0] ** step) / scale
-            logger.info("fine-tuning step %d: gradient norm %.4g", step, np.linalg.norm(gradient))
+            logger.info("fine-tuning step %d of %d: gradient norm %.4g", step, steps, np.linalg.norm(gradient))
 
     matrices = pa.table({"matrix_name": DIRECTIONS, "weights": [matrix.ravel() for matrix in weights]})
     tuned = spark.createDataFrame(matrices, SCHEMAS["encoder_weights"])
@@ -70,15 +72,13 @@ def encoder_quality(split: Split, vectoriser: ModelVectoriser) -> DataFrame:
     )
 
 
-def batch_gradient(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+def loss_gradient(sequences: WordSequences, own: np.ndarray, rival: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The gradient, for both matrices, of the summed loss ``softplus((u.rival - u.own) / TEMPERATURE) - u.own``.
 
-    ``u`` is a text's vector at unit length. The batch holds each text's ``words``, and ``own`` and ``rival`` centres.
+    ``u`` is a text's vector at unit length; ``own`` and ``rival`` hold one centre per text.
     """
-    table, own, rival = as_matrix(batch["words"].flatten()), as_matrix(batch["own"]), as_matrix(batch["rival"])
     gradient = np.zeros_like(weights)
-    for texts, positions in equal_length_batches(list_lengths(batch["words"])):
-        words = table[positions].astype(np.float64)
+    for texts, words in sequences.batches():
         states = recurrent_states(words, weights[0]), recurrent_states(words[:, ::-1], weights[1])
         total = states[0].sum(axis=1) + states[1].sum(axis=1)
         length = np.linalg.norm(total, axis=1, keepdims=True)
@@ -101,22 +101,19 @@ def _transition_gradient(states: np.ndarray, transition: np.ndarray, d_state: np
     return gradient
 
 
+def _batch_gradient(batch: pa.RecordBatch, read_words: Callable, weights: np.ndarray) -> np.ndarray:
+    return loss_gradient(read_words(batch["words"]), as_matrix(batch["own"]), as_matrix(batch["rival"]), weights)
+
+
 def _examples(train: DataFrame, vectoriser: ModelVectoriser) -> DataFrame:
-    """``words, own, rival`` for each distinct training text. A leaf alone in its block has the zero vector as rival."""
+    """Each distinct training text with ``words, own, rival``. A leaf alone in its block has a zero vector as rival."""
     example = ["block", "leaf", "text"]
-    leaf_centres = materialise(centres(train, vectoriser, by=["block", "leaf"]), "leaf-centres")
-    texts = materialise(stack([train, in_supplier_wording(train)]).select(*example).distinct(), "tuning-texts")
-    rivals = best_matches(
-        vectoriser.vectorise(texts),
-        leaf_centres,
-        STORED_FEATURES,
-        per=example,
-        ties=["leaf_matched", "features_matched"],
-        unlike="leaf",
-    )
-    targets = join_lookup(texts.join(rivals, example, "left"), leaf_centres, ["block", "leaf"])
-    sequences = word_sequences(with_text_id(texts.select("text").distinct()), vectoriser.model)
-    rival = F.coalesce("features_matched", F.array_repeat(F.lit(0.0), vectoriser.dimensions))
-    return join_lookup(with_text_id(targets), sequences, ["text_id"]).select(
-        "words", F.col("features").cast("array<float>").alias("own"), rival.cast("array<float>").alias("rival")
-    )
+    leaf_centres = centres(train, vectoriser, by=["block", "leaf"])
+    leaf_centres = materialise(leaf_centres.withColumn("features", F.col("features").cast("array<float>")), "centres")
+    texts = stack([train, in_supplier_wording(train)]).select(*example)
+    rivals = best_matches(texts, leaf_centres, TextsAgainstVectors(vectoriser), per=example, unlike="leaf")
+    contests = texts.distinct().join(rivals, example, "left")
+    for leaf, centre in (("leaf", "own"), ("leaf_matched", "rival")):
+        contests = join_lookup(contests, leaf_centres.toDF("block", leaf, centre), ["block", leaf], "left")
+    no_rival = F.array_repeat(F.lit(0).cast("float"), vectoriser.dimensions)
+    return vectoriser.with_words(contests.dropna(subset=["own"]).withColumn("rival", F.coalesce("rival", no_rival)))

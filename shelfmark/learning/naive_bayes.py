@@ -48,7 +48,9 @@ def most_probable_leaves(unlabelled: DataFrame, filed: DataFrame, dictionary: Di
 def _leaf_terms(examples: DataFrame, counts: DataFrame) -> DataFrame:
     """Each leaf's parameters as one sparse vector, which is no longer than the leaf's vocabulary."""
     facts = stack([counts, examples.groupBy("block", "leaf").agg(F.count("*").alias("n_rows"))])
-    blocks = facts.groupBy("block").agg(F.sum("n_rows").alias("block_rows"), F.count_distinct("lemma").alias("n_lemmas"))
+    blocks = facts.groupBy("block").agg(
+        F.sum("n_rows").alias("block_rows"), F.count_distinct("lemma").alias("n_lemmas")
+    )
     leaves = facts.groupBy("block", "leaf").agg(
         F.sum("n_rows").alias("n_rows"),
         F.zeroifnull(F.sum("n_occurrences")).alias("total"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfmark.operators.centres import centres
 from shelfmark.operators.match import best_matches
-from shelfmark.operators.vector_sources import STORED_FEATURES
+from shelfmark.operators.vector_sources import TextsAgainstVectors
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.sources.scratch import materialise
 
@@ -12,5 +12,5 @@ from shelfmark.sources.scratch import materialise
 def nearest_centres(unlabelled: DataFrame, filed: DataFrame, vectoriser: ModelVectoriser) -> DataFrame:
     """For each product, the ``leaf`` whose centre within the product's block scores highest, and that score."""
     leaf_centres = materialise(centres(filed, vectoriser, by=["block", "leaf"]), "leaf-centres")
-    queries = vectoriser.vectorise(unlabelled).select("scan_cd", "block", "features")
-    return best_matches(queries, leaf_centres, STORED_FEATURES).withColumnRenamed("leaf_matched", "leaf")
+    matches = best_matches(unlabelled.select("scan_cd", "block", "text"), leaf_centres, TextsAgainstVectors(vectoriser))
+    return matches.withColumnRenamed("leaf_matched", "leaf")

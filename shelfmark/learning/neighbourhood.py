@@ -14,7 +14,7 @@ from shelfmark.functions.vectors import dot
 from shelfmark.operators.grouping import first_per
 from shelfmark.operators.match import nearest
 from shelfmark.operators.split import in_supplier_wording
-from shelfmark.operators.vectorise import Vectoriser
+from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.plans.holdout import is_correct
 from shelfmark.sources.scratch import materialise
 

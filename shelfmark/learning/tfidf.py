@@ -1,11 +1,14 @@
 """Matching on word weights fitted to the catalogue, so that brands and abbreviations count without a vector."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.concurrency import side_by_side
 from shelfmark.functions.vectors import normalise
 from shelfmark.operators.grouping import join_lookup
-from shelfmark.operators.lemmas import lemma_counts, with_text_id
+from shelfmark.operators.lemmas import lemma_counts, once_per_text, with_text_id
 from shelfmark.operators.vector_sources import TermWeights
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary
@@ -23,20 +26,24 @@ class TfIdf(TermWeights):
 
     def __init__(self, filed: DataFrame, dictionary: Dictionary) -> None:
         self.dictionary = dictionary
-        texts = with_text_id(filed.groupBy("text").agg(F.count_distinct("scan_cd").alias("n_products")))
-        usage = materialise(lemma_counts(texts, dictionary), "fitted-lemmas")
-        self.frequencies = usage.groupBy("lemma").agg(F.sum("n_products").alias("n_containing"))
-        self.n_fitted = usage.select("text_id", "n_products").distinct().agg(F.sum("n_products")).first()[0] or 0
+        texts = with_text_id(filed.select("scan_cd", "text").distinct())
+        texts = texts.groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("n_products"))
+        usage = lemma_counts(texts, dictionary)
+        frequencies = usage.groupBy("lemma").agg(F.sum("n_products").alias("n_containing"))
+        n_fitted = usage.select("text_id", "n_products").distinct().agg(F.zeroifnull(F.sum("n_products")))
+        self.frequencies, (self.n_fitted,) = side_by_side(
+            filed.sparkSession, [partial(materialise, frequencies, "lemma-frequencies"), n_fitted.first]
+        )
 
     def before_shuffle(self, rows: DataFrame) -> DataFrame:
-        rows = with_text_id(rows)
-        counts = lemma_counts(rows.select("text_id", "text").distinct(), self.dictionary)
+        return once_per_text(rows, self._weigh)
+
+    def _weigh(self, texts: DataFrame) -> DataFrame:
         rarity = 1 + F.ln((self.n_fitted + 1) / (F.zeroifnull("n_containing") + 1))
         entry = F.struct("lemma", (F.col("n_occurrences") * rarity).alias("weight"))
-        vectors = (
-            join_lookup(counts, self.frequencies, ["lemma"], "left")
+        return (
+            join_lookup(lemma_counts(texts, self.dictionary), self.frequencies, ["lemma"], "left")
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("terms"))
             .withColumn("terms", F.arrays_zip("terms.lemma", normalise("terms.weight")))
         )
-        return join_lookup(rows, vectors, ["text_id"])

@@ -3,33 +3,39 @@
 The catalogue of such a block is clustered into *cells*, and a query only visits the cells whose centres are nearest.
 How many it must visit is not guessed: a sample of the block's queries is searched exactly, and the block gets the
 number of visits that finds the wanted share of their matches. Where that would save little, or the sample says too
-little, the block stays whole and is searched exactly.
+little, the block stays whole and is searched exactly. Samples only shape the index; every row is searched.
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.concurrency import side_by_side
 from shelfmark.functions.vectors import normalise, vector_mean
 from shelfmark.limits import EXACT_PAIRS, TILE_ROWS
 from shelfmark.operators.grouping import first_per, having_key_in, join_lookup, lacking_key_in, stack
 from shelfmark.operators.match import best_matches, nearest
-from shelfmark.operators.vector_sources import STORED_FEATURES
+from shelfmark.operators.vector_sources import TextsAgainstVectors
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.sources.scratch import materialise
 
 CELL = ("block", "cell")
 TEXT = ("block", "text")
 WHOLE_BLOCK = -1
-CELLS_PER_TILE = 16
-FEWEST_CELLS = 8
-CLUSTERING_PASSES = 3
+CELLS_PER_TILE = 4
+CLUSTERED_TEXTS_PER_CELL = 64
 SAMPLE_QUERIES = 2000
 FEWEST_SAMPLE_HITS = 200
-LARGEST_VISITED_SHARE = 0.5
 
-# From sampled queries and the catalogue, both with `features`, to the pairs that an exact search returns.
+# Sending a query to one more cell costs about as much as scoring it against a few thousand rows. An index therefore
+# only pays if the block has some cells and a query visits few of them.
+FEWEST_CELLS = 8
+LARGEST_VISITED_SHARE = 0.25
+
+# From sampled query texts and the catalogue's texts to the pairs of them that an exact search finds, each with the
+# `n_results` that it gives one query row. A catalogue text stands for `n_rows` rows.
 ExactSearch = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -42,25 +48,49 @@ def route_to_cells(
     some match for every query that has one.
     """
     large = _large_blocks(queries, catalogue)
-    if large.isEmpty():
+    most_cells = large.agg(F.max("n_cells")).first()[0]
+    if most_cells is None:
         return _whole(queries), _whole(catalogue)
 
     large = materialise(large, "indexed-blocks")
-    asking = _distinct_vectors(queries, large, vectoriser)
-    members, centres = _cluster(_distinct_vectors(catalogue, large, vectoriser), vectoriser.dimensions)
-    visits = materialise(_visits_needed(asking, members, centres, large, exact, recall), "cell-visits")
+    asking, stocked = side_by_side(large.sparkSession, [partial(_texts, side, large) for side in (queries, catalogue)])
+    index = _CellIndex(stocked, vectoriser)
+    visits = materialise(_visits_needed(asking, index, most_cells, exact, recall), "cell-visits")
     most_visits = visits.agg(F.max("n_visits")).first()[0]
     if most_visits is None:
         return _whole(queries), _whole(catalogue)
 
-    ranked = _nearest_cells(join_lookup(asking.select(*TEXT, "features"), visits, ["block"]), centres, most_visits)
-    routes = ranked.where(F.col("match_rank") <= F.col("n_visits")).select(*TEXT, F.col("cell_matched").alias("cell"))
-    cells = having_key_in(members.select(*TEXT, "cell"), visits, ["block"])
+    ranked = index.nearest_cells(join_lookup(asking.select(*TEXT), visits, ["block"]), most_visits)
+    routes = materialise(ranked.where("match_rank <= n_visits").select(*TEXT, "cell"), "cell-routes")
 
     def routed(rows: DataFrame, directions: DataFrame) -> DataFrame:
         return stack([_whole(lacking_key_in(rows, visits, ["block"])), join_lookup(rows, directions, TEXT)])
 
-    return routed(queries, materialise(routes, "cell-routes")), routed(catalogue, cells)
+    members = having_key_in(index.members.select(*TEXT, "cell"), visits, ["block"])
+    return routed(queries, routes), routed(catalogue, members)
+
+
+class _CellIndex:
+    """The ``centres`` of all blocks' cells, from a k-means step on a sample, and the ``members`` of each cell."""
+
+    def __init__(self, texts: DataFrame, vectoriser: ModelVectoriser) -> None:
+        self._source = TextsAgainstVectors(vectoriser)
+        sample = texts.where(_is_sampled(F.col("n_cells") * CLUSTERED_TEXTS_PER_CELL))
+        scattered = vectoriser.vectorise(sample).withColumn("cell", F.pmod(F.hash("text"), "n_cells"))
+        seeds = first_per(scattered, CELL, [F.xxhash64("text"), "text"]).select(*CELL, "features")
+        clustered = vectoriser.vectorise(self._closest(sample, materialise(seeds, "cell-seeds")))
+        means = clustered.groupBy(*CELL).agg(vector_mean("features", vectoriser.dimensions).alias("mean"))
+        centres = materialise(means.select(*CELL, normalise("mean").alias("features")), "cell-centres")
+        self.members = materialise(self._closest(texts, centres), "cell-members")
+        self.centres = having_key_in(centres, self.members, CELL)
+
+    def nearest_cells(self, texts: DataFrame, k: int) -> DataFrame:
+        ranked = nearest(texts, self.centres, self._source, k, distinct=["cell"], per=TEXT)
+        return ranked.withColumnRenamed("cell_matched", "cell")
+
+    def _closest(self, texts: DataFrame, centres: DataFrame) -> DataFrame:
+        matches = best_matches(texts.select(*TEXT, "n_rows"), centres, self._source, per=TEXT)
+        return matches.select(*TEXT, F.col("cell_matched").alias("cell"), "n_rows")
 
 
 def _whole(rows: DataFrame) -> DataFrame:
@@ -68,7 +98,7 @@ def _whole(rows: DataFrame) -> DataFrame:
 
 
 def _large_blocks(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The blocks that are worth an index, with their ``n_queries`` and ``n_cells``."""
+    """The blocks that are worth an index, with their ``n_cells``."""
     spark = queries.sparkSession
     rows = stack([queries.select("block", F.lit(True).alias("is_query")), catalogue.select("block")])
     n_catalogue = F.col("n_rows") - F.col("n_queries")
@@ -78,52 +108,46 @@ def _large_blocks(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("block")
         .agg(F.count("*").alias("n_rows"), F.count("is_query").alias("n_queries"))
         .where(F.col("n_queries").cast("double") * n_catalogue > EXACT_PAIRS.of(spark))
-        .select("block", "n_queries", F.ceil(n_catalogue / cell_rows).alias("n_cells"))
+        .select("block", F.ceil(n_catalogue / cell_rows).alias("n_cells"))
         .where(F.col("n_cells") >= FEWEST_CELLS)
     )
 
 
-def _distinct_vectors(rows: DataFrame, large: DataFrame, vectoriser: ModelVectoriser) -> DataFrame:
-    texts = join_lookup(rows.select("block", "text"), large, ["block"]).distinct()
-    return materialise(vectoriser.vectorise(texts), "indexed-vectors")
+def _texts(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """The texts of the large blocks, each with its distinct ``n_rows`` and its ``block_rows`` and ``n_cells``."""
+    texts = join_lookup(rows, large, ["block"]).distinct().groupBy(*TEXT, "n_cells").agg(F.count("*").alias("n_rows"))
+    sizes = texts.groupBy("block").agg(F.sum("n_rows").alias("block_rows"))
+    return materialise(join_lookup(texts, sizes, ["block"]), "indexed-texts")
 
 
-def _cluster(vectors: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
-    """A few passes of spherical k-means in every block at once: each text's ``cell``, and the cells' centres."""
-    scattered = vectors.withColumn("cell", F.pmod(F.xxhash64("text"), "n_cells"))
-    centres = first_per(scattered, CELL, [F.hash("text"), "text"]).select(*CELL, "features")
-    points = vectors.select(*TEXT, "features")
-    for _ in range(CLUSTERING_PASSES):
-        closest = best_matches(points, centres, STORED_FEATURES, per=TEXT, ties=["cell_matched", "features"])
-        members = closest.select(*TEXT, F.col("cell_matched").alias("cell"), "features")
-        members = materialise(members, "cell-members")
-        means = members.groupBy(*CELL).agg(vector_mean("features", dimensions).alias("mean"))
-        centres = materialise(means.select(*CELL, normalise("mean").alias("features")), "cell-centres")
-    return members, centres
+def _chance(sample_size: Column | int) -> Column:
+    """A text's chance to be in a sample. It grows with the text's rows, so a very common text is never missed."""
+    return F.least(F.col("n_rows") * sample_size / F.col("block_rows"), F.lit(1.0))
 
 
-def _nearest_cells(asking: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    return nearest(asking, centres, STORED_FEATURES, k, distinct=["cell"], per=TEXT)
+def _is_sampled(sample_size: Column | int) -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(2**52)) < _chance(sample_size) * 2**52
 
 
 def _visits_needed(
-    asking: DataFrame, members: DataFrame, centres: DataFrame, large: DataFrame, exact: ExactSearch, recall: float
+    asking: DataFrame, index: _CellIndex, most_cells: int, exact: ExactSearch, recall: float
 ) -> DataFrame:
     """``n_visits`` for each block whose sample shows that few cells hold the share ``recall`` of the exact pairs."""
-    sample = asking.where(F.pmod(F.xxhash64("text"), "n_queries") < SAMPLE_QUERIES).select(*TEXT, "features")
-    most_cells = large.agg(F.max("n_cells")).first()[0]
-    route = [*TEXT, "cell_matched"]
-    ranks = _nearest_cells(sample, centres, int(most_cells * LARGEST_VISITED_SHARE)).select(*route, "match_rank")
-    hits = exact(sample, members.select(*CELL, "features")).groupBy(*route).agg(F.count("*").alias("n_pairs"))
-    rank = F.coalesce("match_rank", F.lit(most_cells))
-    needs = (
-        hits.join(ranks, route, "left")
-        .groupBy("block")
-        .agg(
-            F.ceil(F.percentile(rank, recall, F.col("n_pairs"))).alias("n_visits"),
-            F.count_distinct("text").alias("n_hits"),
-        )
+    sample = asking.where(_is_sampled(SAMPLE_QUERIES))
+    sample = sample.select(*TEXT, "n_cells", (F.col("n_rows") / _chance(SAMPLE_QUERIES)).alias("stands_for"))
+    ranks, hits = side_by_side(
+        asking.sparkSession,
+        [
+            partial(index.nearest_cells, sample.select(*TEXT), int(most_cells * LARGEST_VISITED_SHARE)),
+            partial(exact, sample, index.members),
+        ],
+    )
+    ranked_hits = join_lookup(hits.withColumnRenamed("cell_matched", "cell"), ranks, [*TEXT, "cell"], "left")
+    rank, weight = F.coalesce("match_rank", "n_cells"), F.ceil(F.col("stands_for") * F.col("n_results"))
+    return (
+        ranked_hits.groupBy("block", "n_cells")
+        .agg(F.ceil(F.percentile(rank, recall, weight)).alias("n_visits"), F.count_distinct("text").alias("n_hits"))
+        .where(F.col("n_visits") <= F.col("n_cells") * LARGEST_VISITED_SHARE)
+        .where(F.col("n_hits") >= FEWEST_SAMPLE_HITS)
+        .select("block", "n_visits")
     )
-    worthwhile = F.col("n_visits") <= F.col("n_cells") * LARGEST_VISITED_SHARE
-    measured = F.col("n_hits") >= FEWEST_SAMPLE_HITS
-    return needs.join(large, "block").where(worthwhile & measured).select("block", "n_visits")

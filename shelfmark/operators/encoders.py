@@ -5,8 +5,12 @@ of words, so nothing is padded, masked or cut short.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from shelfmark.operators.arrays import as_matrix, list_lengths
 
 Encoder = Callable[[np.ndarray], np.ndarray]
 
@@ -26,12 +30,29 @@ def equal_length_batches(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
             yield batch, starts[batch, None] + np.arange(length)
 
 
-def encode_texts(encoder: Encoder, table: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Encode texts whose ``words`` are row numbers of ``table``, in double precision. An empty text gives zeros."""
-    pooled = np.zeros((len(lengths), table.shape[1]))
-    for texts, positions in equal_length_batches(lengths):
-        pooled[texts] = encoder(table[words[positions]].astype(np.float64))
-    return pooled
+class WordSequences(NamedTuple):
+    """Texts as sequences of vectors: all their ``words`` as row numbers of ``table``, and each one's length."""
+
+    table: np.ndarray
+    words: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, sequences: pa.ListArray) -> "WordSequences":
+        table = as_matrix(sequences.flatten())
+        return cls(table, np.arange(len(table)), list_lengths(sequences))
+
+    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indices of some texts of equal length, and their words as an encoder's input, in double precision."""
+        for texts, positions in equal_length_batches(self.lengths):
+            yield texts, self.table[self.words[positions]].astype(np.float64)
+
+    def encode(self, encoder: Encoder) -> np.ndarray:
+        """One pooled vector per text. An empty text gives zeros."""
+        pooled = np.zeros((len(self.lengths), self.table.shape[1]))
+        for texts, words in self.batches():
+            pooled[texts] = encoder(words)
+        return pooled
 
 
 def unit_rows(matrix: np.ndarray, p: int = 2) -> np.ndarray:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.sources.scratch import materialise
+
 Ordering = Sequence[Column | str]
 
 
@@ -16,7 +18,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def with_every(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Add an otherwise null row for each value, so that grouping by ``column`` reports the empty groups too."""
-    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))])
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return stack([rows, one_row.select(F.explode(F.array(*map(F.lit, values))).alias(column))])
 
 
 def sort_keys(order: Ordering) -> list[Column]:
@@ -72,8 +75,9 @@ def with_running_total(rows: DataFrame, value: str, keys: Sequence[str], bucket:
 
     A plain window would sort each group in one task. Here ``bucket`` cuts the ordering into a bounded number of
     consecutive ranges of moderate size: rows are summed within their bucket, and only the buckets across the group.
+    Both steps read one written copy of the rows.
     """
-    rows = rows.withColumn("_bucket", F.struct(*keys, bucket.alias("position")))
+    rows = materialise(rows, "running-total").withColumn("_bucket", F.struct(*keys, bucket.alias("position")))
     group = Window.partitionBy(*(f"_bucket.{key}" for key in keys))
     earlier_buckets = group.orderBy("_bucket.position").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -4,6 +4,8 @@ None of these joins is hinted: Spark broadcasts a model table if it is small, an
 the partitions of frequent words.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def with_text_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text_id", F.unhex(F.sha2("text", 256)))
 
 
+def once_per_text(rows: DataFrame, describe: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
+    """Run ``describe`` on each distinct ``text_id, text`` and join what it returns per ``text_id`` back to the rows.
+
+    The texts come partitioned by ``text_id``, so exploding them into words and regrouping those costs no shuffle.
+    """
+    rows = with_text_id(rows)
+    described = describe(rows.select("text_id", "text").dropDuplicates(["text_id"]))
+    return join_lookup(rows, described, ["text_id"], how).drop("text_id")
+
+
 def token_rows(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per ``token``, with its position ``pos`` counted from 0."""
     return rows.select("*", F.posexplode(tokens("text")).alias("pos", "token")).drop("text")

@@ -127,7 +127,8 @@ def _pick_reaching(slab: Slab, floor: float) -> tuple[np.ndarray, ...]:
 
 
 def _default_ties(queries: DataFrame, catalogue: DataFrame, source: VectorSource, on: Sequence[str]) -> list[str]:
-    own, others = ([c for c in side.columns if c not in (*on, source.column)] for side in (queries, catalogue))
+    own = [column for column in queries.columns if column not in (*on, source.column)]
+    others = [column for column in catalogue.columns if column not in (*on, source.catalogue_column)]
     return matched(*others) + own
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import partial
-from posixpath import basename
 
 import numpy as np
 from pyspark import SparkFiles
@@ -13,8 +12,10 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from shelfmark.operators.encoders import equal_length_batches
 from shelfmark.operators.lemmas import lemma_rows
-from shelfmark.operators.vectorise import PerTextVectoriser
-from shelfmark.sources.text_model import Dictionary
+from shelfmark.operators.vector_sources import PerTextVectoriser
+from shelfmark.sources import folders
+from shelfmark.sources.scratch import scratch_folder
+from shelfmark.sources.text_model import NETWORK_FILES, Dictionary
 
 # From an array of texts to a matrix with one vector per text.
 Network = Callable[[np.ndarray], np.ndarray]
@@ -24,11 +25,14 @@ class NetworkVectoriser(PerTextVectoriser):
     """Runs a network on each distinct text's lemmas, joined by spaces.
 
     ``load_network`` is called once per Python worker, and the network that it returns gets ``batch_size`` texts at a
-    time. The vectoriser works wherever the built-in ones do, including in a refresh run.
+    time. :func:`onnx_network` makes such a loader; one for any other framework works just as well.
     """
 
-    def __init__(self, dictionary: Dictionary, load_network: Callable[[], Network], batch_size: int = 512) -> None:
+    def __init__(
+        self, dictionary: Dictionary, load_network: Callable[[], Network], norm_p: int = 2, batch_size: int = 512
+    ) -> None:
         self.dictionary = dictionary
+        self.norm_p = norm_p
         self._infer = predict_batch_udf(load_network, return_type=ArrayType(DoubleType()), batch_size=batch_size)
 
     def pool(self, texts: DataFrame) -> DataFrame:
@@ -38,16 +42,19 @@ class NetworkVectoriser(PerTextVectoriser):
         return lemmas.select("text_id", F.size("lemmas").alias("n_found"), pooled.alias("pooled"))
 
 
-def onnx_network(spark: SparkSession, model_file: str, tokenizer_file: str, window: int = 512) -> Callable[[], Network]:
-    """Ship an ONNX text encoder and its ``tokenizer.json`` to the executors, and return the loader for them.
+def onnx_network(spark: SparkSession, folder: str, window: int = 512) -> Callable[[], Network]:
+    """Ship a folder's ``model.onnx`` and ``tokenizer.json`` to the executors, and return the loader for them.
 
     The model takes ``input_ids``, and optionally ``attention_mask`` and ``token_type_ids``; its first output has one
     vector per token. A text longer than ``window`` tokens is read in several windows, and all tokens are averaged.
     The executors need the ``onnxruntime`` and ``tokenizers`` packages.
     """
-    for path in (model_file, tokenizer_file):
-        spark.sparkContext.addFile(path)
-    return partial(_OnnxNetwork, basename(model_file), basename(tokenizer_file), window)
+    # Shipped files share one name space for the whole application, so each network gets names of its own.
+    scratch, prefix = scratch_folder(spark, "network").rsplit("/", 1)
+    for name in NETWORK_FILES:
+        folders.copy_file(spark, f"{folder}/{name}", f"{scratch}/{prefix}-{name}")
+        spark.sparkContext.addFile(f"{scratch}/{prefix}-{name}")
+    return partial(_OnnxNetwork, *(f"{prefix}-{name}" for name in NETWORK_FILES), window)
 
 
 class _OnnxNetwork:

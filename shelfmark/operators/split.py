@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shelfmark.functions.draws import SEED, draw_below
 from shelfmark.operators.grouping import first_per, having_key_in, lacking_key_in, stack, with_running_total
 from shelfmark.settings import TRAIN_FRACTION
-from shelfmark.sources.scratch import materialise
 from shelfmark.taxonomy import PATH
 
 LABELLED_COLUMNS = ("scan_cd", "scan_desc", *PATH, "block", "text")
@@ -29,6 +28,8 @@ class Split:
     labelled: DataFrame
     fraction: float = TRAIN_FRACTION
     seed: int = SEED
+    # Columns that tell stacked tables apart, each of which is split on its own.
+    within: Sequence[str] = ()
 
     @property
     def is_drawn(self) -> Column:
@@ -46,7 +47,7 @@ class Split:
     @property
     def held_out(self) -> DataFrame:
         """All rows of the products without a training row: those not drawn, and those that have no leaf at all."""
-        never_filed = lacking_key_in(self._drawn_without_leaf, self.train, ["scan_cd"])
+        never_filed = lacking_key_in(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
         return self.labelled.where(~self.is_drawn).unionByName(never_filed)
 
     @property
@@ -57,7 +58,7 @@ class Split:
     @property
     def unused(self) -> DataFrame:
         """The rows without a leaf of training products, which belong to neither side."""
-        return having_key_in(self._drawn_without_leaf, self.train, ["scan_cd"])
+        return having_key_in(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
 
     @property
     def _drawn_without_leaf(self) -> DataFrame:
@@ -108,9 +109,8 @@ def leaf_frequencies(labelled: DataFrame, fraction: float = TRAIN_FRACTION) -> D
     """The strata of the split: each leaf's rows, its sampling fraction and its rank by size."""
     order = [F.desc("n_rows"), F.asc("leaf")]
     counts = labelled.dropna(subset=["leaf"]).groupBy("leaf").agg(F.count("*").alias("n_rows"))
-    # Range boundaries come from a sample, so the ranges are written down before they are read twice.
     ranges = counts.repartitionByRange(*order).withColumns({"range": F.spark_partition_id(), "n_leaves": F.lit(1)})
-    ranked = with_running_total(materialise(ranges, "leaf-ranges"), "n_leaves", [], F.col("range"), order)
+    ranked = with_running_total(ranges, "n_leaves", [], F.col("range"), order)
     return ranked.select(
         "leaf", "n_rows", F.lit(float(fraction)).alias("fraction"), (F.col("preceding") + 1).alias("frequency_rank")
     )

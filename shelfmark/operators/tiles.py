@@ -10,6 +10,7 @@ a retried task reproduces. Exact copies, which would all hash alike, are counted
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shelfmark.concurrency import side_by_side
 from shelfmark.functions.scores import SCORE
 from shelfmark.limits import BROADCAST_BYTES, TILE_ROWS
 from shelfmark.operators.arrays import run_starts, value_codes
@@ -88,7 +90,7 @@ def scan_blocks(
     block and the text or vector are left out unless ``keep`` names them. A reduction sees one tile at a time, so the
     caller still has to combine its picks across tiles.
     """
-    consumed = {*on, source.column}
+    consumed = {*on, source.column, source.catalogue_column}
     query_fields = [f for f in queries.schema if f.name not in consumed or f.name in keep]
     catalogue_fields = [f for f in catalogue.schema if f.name not in consumed or f.name + MATCHED_SUFFIX in keep]
     rows = stack([queries.withColumn("_is_query", F.lit(True)), catalogue.withColumn("_is_query", F.lit(False))])
@@ -97,8 +99,10 @@ def scan_blocks(
         + [StructField(field.name + MATCHED_SUFFIX, rows.schema[field.name].dataType) for field in catalogue_fields]
         + StructType.fromDDL(f"struct<{reduction.yields}>").fields
     )
+    place_rows = partial(_assign_tiles, rows.dropna(subset=list(on)), source, reduction, on)
+    load, placed = side_by_side(rows.sparkSession, [source.loader, place_rows])
     task = _ScoringTask(
-        load=source.loader(),
+        load=load,
         pick=reduction.pick,
         kept_together=tuple(reduction.kept_together),
         tile_columns=(*on, "_tile"),
@@ -108,8 +112,7 @@ def scan_blocks(
     )
     carried = dict.fromkeys([*on, *task.query_columns, *task.catalogue_columns])
     return (
-        _assign_tiles(rows.dropna(subset=list(on)), source, reduction, on)
-        .repartition(*on, "_tile")
+        placed.repartition(*on, "_tile")
         .sortWithinPartitions(*on, "_tile", "_is_query", *sort_keys(reduction.order))
         .select(*carried, "_tile", "_is_query", "_copies", source.after_shuffle().alias("_content"))
         .mapInArrow(task.score, schema)
@@ -184,7 +187,9 @@ def _condense(
         )
     if reduction.thin is None:
         return rows.distinct()
-    catalogue = reduction.thin(rows.where(~F.col("_is_query")), [*on, source.column])
+    # Leading with a hash lets Spark's sort settle almost all comparisons without looking at a text or a vector.
+    catalogue = rows.where("NOT _is_query").withColumn("_digest", F.xxhash64(source.catalogue_column))
+    catalogue = reduction.thin(catalogue, ["_digest", *on, source.catalogue_column]).drop("_digest")
     return rows.where("_is_query").distinct().unionByName(catalogue)
 
 

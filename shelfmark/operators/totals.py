@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def array_total(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def array_total(
+    rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """The sum of ``of_batch`` over all Arrow batches of ``rows``.
 
     Each task adds up its own batches and a shuffle adds up the tasks, so only one array of ``shape`` is fetched,

@@ -1,13 +1,20 @@
 """How the matcher gets from a row to its vector."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.vectors import normalise
 from shelfmark.operators.arrays import as_matrix, concatenated_ranges, list_lengths, value_codes
+from shelfmark.operators.grouping import stack
+from shelfmark.operators.lemmas import once_per_text
+
+# What a vectoriser can add to a row: how many vectors it pooled, their pooled value, and that value normalised.
+FIELDS = {"n_found": "int", "pooled": "array<double>", "features": "array<double>"}
 
 Scorer = Callable[[np.ndarray], np.ndarray]
 
@@ -73,8 +80,14 @@ class VectorSource:
     far smaller than their vectors, so a source that can wait until after the shuffle should.
     """
 
+    # The column that a query's vector is made from.
     column = "features"
 
+    @property
+    def catalogue_column(self) -> str:
+        """The column that a catalogue row's vector is made from."""
+        return self.column
+
     def before_shuffle(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -99,5 +112,61 @@ class TermWeights(VectorSource):
         return SparseVectors
 
 
+class Vectoriser(VectorSource, ABC):
+    """Gives rows a vector that depends on their ``text`` alone."""
+
+    column = "text"
+    norm_p = 2
+
+    @abstractmethod
+    def vectorise(self, rows: DataFrame, fields: Sequence[str] = ("features",), keep_all: bool = False) -> DataFrame:
+        """Add some of the :data:`FIELDS`. Rows without a known word drop out, or get nulls with ``keep_all``."""
+
+
+class PerTextVectoriser(Vectoriser):
+    """Base of the vectorisers that are costly enough to handle each distinct text once and join the result back."""
+
+    @abstractmethod
+    def pool(self, texts: DataFrame) -> DataFrame:
+        """From ``text_id, text`` to ``text_id, n_found, pooled``, leaving out texts without a known word."""
+
+    def vectorise(self, rows: DataFrame, fields: Sequence[str] = ("features",), keep_all: bool = False) -> DataFrame:
+        def vectors(texts: DataFrame) -> DataFrame:
+            return self.pool(texts).withColumn("features", normalise("pooled", self.norm_p)).select("text_id", *fields)
+
+        return once_per_text(rows, vectors, "left" if keep_all else "inner")
+
+    def before_shuffle(self, rows: DataFrame) -> DataFrame:
+        return self.vectorise(rows)
+
+
+class TextsAgainstVectors(VectorSource):
+    """Queries with a ``text``, matched against a catalogue with ``features``, such as the centres of categories."""
+
+    column = "text"
+    catalogue_column = "features"
+
+    def __init__(self, vectoriser: Vectoriser) -> None:
+        self.vectoriser = vectoriser
+
+    def before_shuffle(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_stored", F.col("features"))
+        texts = self.vectoriser.before_shuffle(rows.where(F.col("_stored").isNull()).drop("features"))
+        return stack([texts, rows.where(F.col("_stored").isNotNull())])
+
+    def after_shuffle(self) -> Column:
+        return F.struct(self.vectoriser.after_shuffle().alias("text"), "_stored")
+
+    def loader(self) -> VectorLoader:
+        load_texts = self.vectoriser.loader()
+
+        def load(contents: pa.StructArray) -> DenseVectors:
+            parts = load_texts(contents.field("text")), DenseVectors.from_arrow(contents.field("_stored"))
+            matrix = sum(part.matrix for part in parts if part.present.any())
+            return DenseVectors(matrix, parts[0].present | parts[1].present)
+
+        return load
+
+
 STORED_FEATURES = VectorSource()
 TERM_WEIGHTS = TermWeights()

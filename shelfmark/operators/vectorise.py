@@ -5,67 +5,94 @@ broadcast limit travels to the rows, and vectorising needs no shuffle. A larger
 words of each distinct description.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
-from shelfmark.functions.vectors import normalise, vector_mean
+from shelfmark.functions.vectors import vector_mean
 from shelfmark.limits import BROADCAST_BYTES
-from shelfmark.operators.arrays import as_lists, as_matrix, list_lengths
-from shelfmark.operators.encoders import ENCODERS, Encoder, encode_texts, unit_rows
+from shelfmark.operators.arrays import as_lists
+from shelfmark.operators.encoders import ENCODERS, Encoder, WordSequences, unit_rows
 from shelfmark.operators.grouping import join_lookup, stack
-from shelfmark.operators.lemmas import cut_into_pieces, lemma_vector_rows, with_text_id
-from shelfmark.operators.vector_sources import DenseVectors, VectorLoader, VectorSource
+from shelfmark.operators.lemmas import cut_into_pieces, lemma_vector_rows, once_per_text
+from shelfmark.operators.lexicon import broadcast_lexicon, lexicon_bytes, lexicon_entries, look_up
+from shelfmark.operators.network import NetworkVectoriser, onnx_network
+from shelfmark.operators.vector_sources import FIELDS, DenseVectors, PerTextVectoriser, Vectoriser, VectorLoader
 from shelfmark.sources.text_model import TextModel
 
-# What a vectoriser can add to a row: how many vectors it pooled, their pooled value, and that value normalised.
-FIELDS = {"n_found": "int", "pooled": "array<double>", "features": "array<double>"}
 
-# Memory that one word takes in a Python dictionary, on top of its letters and its vector.
-ENTRY_OVERHEAD_BYTES = 160
+class ModelVectoriser(Vectoriser):
+    """A vectoriser that looks words up in the model's tables and pools them with one of the built-in encoders."""
 
+    dimensions: int
 
-class Vectoriser(VectorSource, ABC):
-    """Gives rows a vector that depends on their ``text`` alone."""
-
-    column = "text"
+    def __init__(self, model: TextModel) -> None:
+        self.model = model
+        self.norm_p = model.norm_p
 
     @abstractmethod
-    def vectorise(self, rows: DataFrame, fields: Sequence[str] = ("features",), keep_all: bool = False) -> DataFrame:
-        """Add ``fields``. Rows without a known word drop out, or get nulls with ``keep_all``."""
+    def with_words(self, rows: DataFrame) -> DataFrame:
+        """Add ``words``, the encoder's input in whatever form :meth:`word_reader` understands."""
 
+    @abstractmethod
+    def word_reader(self) -> Callable[[pa.Array], WordSequences]:
+        """The function that unpacks a ``words`` column inside a task."""
 
-class BroadcastVectoriser(Vectoriser):
+    @cached_property
+    def weights(self) -> dict[str, np.ndarray]:
+        """The encoder's square matrices, by name. There are at most three."""
+        _, names = ENCODERS[self.model.embed_type]
+        if not names:
+            return {}
+        size = self.dimensions
+        usable = self.model.encoder_weights.where(F.col("matrix_name").isin(*names) & (F.size("weights") == size**2))
+        matrices = {row.matrix_name: np.reshape(row.weights, (size, size)) for row in usable.take(len(names))}
+        if len(matrices) < len(names):
+            raise ValueError(f"encoder_weights must hold one {size} x {size} matrix for each of {names}")
+        return matrices
+
+    @property
+    def encoder(self) -> Encoder:
+        function, _ = ENCODERS[self.model.embed_type]
+        return partial(function, **self.weights)
+
+
+class BroadcastVectoriser(ModelVectoriser):
     """Tokenises in the JVM, then looks up and pools whole Arrow batches against a broadcast copy of the model."""
 
-    def __init__(self, model: TextModel, entries: pa.Table) -> None:
-        self.model = model
-        lexicon = _as_lexicon(entries)
-        self.dimensions = lexicon.table.shape[1]
-        self._lexicon = model.word_vectors.sparkSession.sparkContext.broadcast(lexicon)
-        self._pool = partial(_pool_tokens, self._lexicon, load_encoder(model, self.dimensions))
+    @cached_property
+    def _lexicon(self) -> Broadcast:
+        return broadcast_lexicon(lexicon_entries(self.model))
+
+    @cached_property
+    def dimensions(self) -> int:
+        return self._lexicon.value.table.shape[1]
+
+    def with_words(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("words", tokens("text"))
+
+    def word_reader(self) -> Callable[[pa.Array], WordSequences]:
+        return partial(look_up, self._lexicon)
 
     def vectorise(self, rows: DataFrame, fields: Sequence[str] = ("features",), keep_all: bool = False) -> DataFrame:
-        pool, p = self._pool, self.model.norm_p
+        read_words, encoder, p = self.word_reader(), self.encoder, self.norm_p
 
         # A list of no or one result per row: filtering on a nullable result would make Spark run the function twice.
         @F.arrow_udf("array<struct<{}>>".format(", ".join(f"{name}: {FIELDS[name]}" for name in fields)))
         def text_vectors(token_lists: pa.Array) -> pa.Array:
-            pooled, n_found = pool(token_lists)
-            found = n_found > 0
-            columns = {
-                "n_found": pa.array(n_found[found], pa.int32()),
-                "pooled": as_lists(pooled[found]),
-                "features": as_lists(unit_rows(pooled[found], p)),
-            }
+            words = read_words(token_lists)
+            found = words.lengths > 0
+            columns = {"n_found": pa.array(words.lengths[found], pa.int32())}
+            if set(fields) != {"n_found"}:
+                pooled = words.encode(encoder)[found]
+                columns.update(pooled=as_lists(pooled), features=as_lists(unit_rows(pooled, p)))
             results = pa.StructArray.from_arrays([columns[name] for name in fields], names=list(fields))
             return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(found))).astype(np.int32), results)
 
@@ -75,161 +102,58 @@ class BroadcastVectoriser(Vectoriser):
         return tokens("text")
 
     def loader(self) -> VectorLoader:
-        pool, p = self._pool, self.model.norm_p
+        read_words, encoder, p = self.word_reader(), self.encoder, self.norm_p
 
         def load(token_lists: pa.Array) -> DenseVectors:
-            pooled, n_found = pool(token_lists)
-            return DenseVectors(unit_rows(pooled, p), n_found > 0)
+            words = read_words(token_lists)
+            return DenseVectors(unit_rows(words.encode(encoder), p), words.lengths > 0)
 
         return load
 
 
-class PerTextVectoriser(Vectoriser):
-    """Base of the vectorisers that are costly enough to handle each distinct text once and join the result back."""
-
-    norm_p = 2
-
-    @abstractmethod
-    def pool(self, texts: DataFrame) -> DataFrame:
-        """From ``text_id, text`` to ``text_id, n_found, pooled``, leaving out texts without a known word."""
-
-    def vectorise(self, rows: DataFrame, fields: Sequence[str] = ("features",), keep_all: bool = False) -> DataFrame:
-        rows = with_text_id(rows)
-        pooled = self.pool(rows.select("text_id", "text").distinct())
-        vectors = pooled.withColumn("features", normalise("pooled", self.norm_p)).select("text_id", *fields)
-        return join_lookup(rows, vectors, ["text_id"], "left" if keep_all else "inner").drop("text_id")
-
-    def before_shuffle(self, rows: DataFrame) -> DataFrame:
-        return self.vectorise(rows)
-
-
-class JoinVectoriser(PerTextVectoriser):
+class JoinVectoriser(ModelVectoriser, PerTextVectoriser):
     """Joins the words of each text to the model's tables, for models of any size."""
 
-    def __init__(self, model: TextModel) -> None:
-        self.model = model
-        self.norm_p = model.norm_p
-
     @cached_property
     def dimensions(self) -> int:
         return self.model.word_vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
 
+    def with_words(self, rows: DataFrame) -> DataFrame:
+        return once_per_text(rows, self._word_sequences)
+
+    def word_reader(self) -> Callable[[pa.Array], WordSequences]:
+        return WordSequences.from_arrow
+
     def pool(self, texts: DataFrame) -> DataFrame:
         if self.model.embed_type == "word":
-            return lemma_vector_rows(texts, self.model).groupBy("text_id").agg(
-                F.count("*").cast("int").alias("n_found"), vector_mean("embedding", self.dimensions).alias("pooled")
-            )
-        encoder = load_encoder(self.model, self.dimensions)
+            mean = vector_mean("embedding", self.dimensions)
+            words = lemma_vector_rows(texts, self.model)
+            return words.groupBy("text_id").agg(F.count("*").cast("int").alias("n_found"), mean.alias("pooled"))
+        encoder = self.encoder
 
         @F.arrow_udf("array<double>")
-        def encoded(sequences: pa.Array) -> pa.Array:
-            table = as_matrix(sequences.flatten())
-            return as_lists(encode_texts(encoder, table, np.arange(len(table)), list_lengths(sequences)))
+        def encoded(words: pa.Array) -> pa.Array:
+            return as_lists(WordSequences.from_arrow(words).encode(encoder))
 
-        sequences = word_sequences(texts, self.model)
+        sequences = self._word_sequences(texts)
         return sequences.select("text_id", F.size("words").alias("n_found"), encoded("words").alias("pooled"))
 
-
-ModelVectoriser = BroadcastVectoriser | JoinVectoriser
-
-
-def vectoriser_for(model: TextModel) -> ModelVectoriser:
-    """The fastest vectoriser that the model's size allows."""
-    entries = _model_entries(model)
-    size = F.octet_length(F.concat_ws("", "word", "lemma")) + 4 * F.zeroifnull(F.array_size("embedding"))
-    n_bytes = entries.agg(F.sum(size + ENTRY_OVERHEAD_BYTES)).first()[0] or 0
-    if n_bytes > BROADCAST_BYTES.of(entries.sparkSession):
-        return JoinVectoriser(model)
-    return BroadcastVectoriser(model, entries.toArrow())
-
-
-def word_sequences(texts: DataFrame, model: TextModel) -> DataFrame:
-    """From ``text_id, text`` to ``text_id, words``: the vectors that an encoder reads, in text order."""
-    if model.embed_type == "bert":
-        lemmas = lemma_vector_rows(texts, model, "left")
-        unknown = lemmas.where(F.col("embedding").isNull()).drop("embedding")
-        pieces = join_lookup(unknown, cut_into_pieces(unknown, model.word_pieces), ["lemma"])
-        vectors = stack([lemmas.where(F.col("embedding").isNotNull()), pieces])
-    else:
-        vectors = lemma_vector_rows(texts, model).withColumn("start", F.lit(1))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "start", "embedding")))
-    return vectors.groupBy("text_id").agg(in_order.getField("embedding").alias("words"))
-
-
-def load_weights(model: TextModel, dimensions: int) -> dict[str, np.ndarray]:
-    """The square matrices of the model's encoder, by name. There are at most three."""
-    _, names = ENCODERS[model.embed_type]
-    if not names:
-        return {}
-    usable = F.col("matrix_name").isin(*names) & (F.size("weights") == dimensions**2)
-    rows = model.encoder_weights.where(usable).take(len(names))
-    weights = {row.matrix_name: np.array(row.weights).reshape(dimensions, dimensions) for row in rows}
-    if len(weights) < len(names):
-        raise ValueError(f"encoder_weights must hold one {dimensions} x {dimensions} matrix for each of {names}")
-    return weights
-
-
-def load_encoder(model: TextModel, dimensions: int) -> Encoder:
-    encoder, _ = ENCODERS[model.embed_type]
-    return partial(encoder, **load_weights(model, dimensions))
-
-
-def _model_entries(model: TextModel) -> DataFrame:
-    """The model's word tables as one frame, so that one job measures them and one job fetches them."""
-    embedding = F.col("embedding").cast("array<float>")
-    tables = {
-        "stop": model.stop_words.select(F.lower("word").alias("word")),
-        "form": model.lemma_forms.select(F.col("form").alias("word"), "lemma"),
-        "word": model.word_vectors.select(F.col("token").alias("word"), embedding),
-    }
-    if model.embed_type == "bert":
-        tables["piece"] = model.word_pieces.select(F.col("piece").alias("word"), embedding)
-    return stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in tables.items())
-
-
-def _as_lexicon(entries: pa.Table) -> SimpleNamespace:
-    """Look-up dictionaries, and one table with the vectors of all words followed by those of all pieces."""
-    stop, forms, words, pieces = (entries.filter(pc.field("kind") == k) for k in ("stop", "form", "word", "piece"))
-
-    def strings(table: pa.Table, column: str = "word") -> list[str]:
-        return table[column].to_numpy().tolist()
-
-    return SimpleNamespace(
-        stop_words=set(strings(stop)),
-        lemmas=dict(zip(strings(forms), strings(forms, "lemma"))),
-        words={word: row for row, word in enumerate(strings(words))},
-        pieces={piece: row for row, piece in enumerate(strings(pieces), start=len(words))},
-        longest_piece=max(map(len, strings(pieces)), default=0),
-        table=as_matrix(pa.concat_tables([words, pieces])["embedding"].combine_chunks()),
-    )
-
-
-def _table_rows(token: str, lexicon: SimpleNamespace) -> list[int]:
-    """The rows of the vector table that stand for a token: none, that of its lemma, or those of its pieces."""
-    if token in lexicon.stop_words:
-        return []
-    lemma = lexicon.lemmas.get(token, token)
-    if lemma in lexicon.words:
-        return [lexicon.words[lemma]]
-    return list(_piece_rows(lemma, lexicon)) if lexicon.pieces else []
-
-
-def _piece_rows(lemma: str, lexicon: SimpleNamespace) -> Iterator[int]:
-    start = 0
-    while start < len(lemma):
-        ends = range(min(start + lexicon.longest_piece, len(lemma)), start, -1)
-        piece = next((lemma[start:end] for end in ends if lemma[start:end] in lexicon.pieces), None)
-        if piece:
-            yield lexicon.pieces[piece]
-        start += len(piece) if piece else 1
-
-
-def _pool_tokens(broadcast, encoder: Encoder, token_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's pooled vector and how many vectors went into it. A batch looks each distinct token up once."""
-    lexicon = broadcast.value
-    encoded = token_lists.flatten().dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    per_token = pa.array([_table_rows(token, lexicon) for token in distinct], pa.list_(pa.int32())).take(encoded.indices)
-    texts = np.repeat(np.arange(len(token_lists)), list_lengths(token_lists))
-    n_found = np.bincount(texts, list_lengths(per_token), len(token_lists)).astype(np.int64)
-    return encode_texts(encoder, lexicon.table, per_token.flatten().to_numpy(), n_found), n_found
+    def _word_sequences(self, texts: DataFrame) -> DataFrame:
+        """For each ``text_id``, its ``words`` as vectors in text order."""
+        if self.model.embed_type == "bert":
+            lemmas = lemma_vector_rows(texts, self.model, "left")
+            unknown = lemmas.where(F.col("embedding").isNull()).drop("embedding")
+            pieces = join_lookup(unknown, cut_into_pieces(unknown, self.model.word_pieces), ["lemma"])
+            vectors = stack([lemmas.where(F.col("embedding").isNotNull()), pieces])
+        else:
+            vectors = lemma_vector_rows(texts, self.model).withColumn("start", F.lit(1))
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "start", "embedding")))
+        return vectors.groupBy("text_id").agg(in_order.getField("embedding").alias("words"))
+
+
+def vectoriser_for(model: TextModel) -> Vectoriser:
+    """The fastest vectoriser that the model allows. It is a :class:`ModelVectoriser` unless the model is a network."""
+    if model.embed_type == "onnx":
+        return NetworkVectoriser(model, onnx_network(model.spark, model.network), model.norm_p)
+    fits = lexicon_bytes(lexicon_entries(model)) <= BROADCAST_BYTES.of(model.spark)
+    return BroadcastVectoriser(model) if fits else JoinVectoriser(model)

@@ -10,7 +10,6 @@ from shelfmark.functions.scores import SCORE
 from shelfmark.operators.cells import CELL, TEXT, route_to_cells
 from shelfmark.operators.grouping import join_lookup, lacking_key_in
 from shelfmark.operators.match import best_matches, scored_pairs
-from shelfmark.operators.vector_sources import STORED_FEATURES
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.plans.assignment import best_categories
 from shelfmark.sources.scratch import materialise
@@ -32,7 +31,8 @@ def nearly_best_categories(
     """
 
     def exact(sample: DataFrame, catalogue: DataFrame) -> DataFrame:
-        return best_matches(sample, catalogue, STORED_FEATURES, per=TEXT, min_score=matters_from)
+        matches = best_matches(sample, catalogue, vectoriser, per=TEXT, min_score=matters_from)
+        return matches.withColumn("n_results", F.lit(1))
 
     queries, catalogue = route_to_cells(*_sides(unlabelled, filed), vectoriser, exact, recall)
     return best_categories(queries, catalogue, vectoriser, on=CELL)
@@ -41,10 +41,11 @@ def nearly_best_categories(
 def nearly_all_candidates(
     unlabelled: DataFrame, filed: DataFrame, vectoriser: ModelVectoriser, threshold: float, recall: float = 0.99
 ) -> DataFrame:
-    """About the share ``recall`` of each block's distinct ``scan_cd, scan_cd_matched, leaf`` that reach ``threshold``."""
+    """About the share ``recall`` of each block's ``scan_cd, scan_cd_matched, leaf`` that reach ``threshold``."""
 
     def exact(sample: DataFrame, catalogue: DataFrame) -> DataFrame:
-        return scored_pairs(sample, catalogue, STORED_FEATURES, min_score=threshold, keep=TEXT)
+        pairs = scored_pairs(sample, catalogue, vectoriser, min_score=threshold, keep=TEXT)
+        return pairs.withColumnRenamed("n_rows_matched", "n_results")
 
     queries, catalogue = route_to_cells(*_sides(unlabelled, filed), vectoriser, exact, recall)
     pairs = scored_pairs(queries, catalogue, vectoriser, min_score=threshold, on=CELL, repeats=False)
@@ -58,7 +59,8 @@ def match_orphans(unlabelled: DataFrame, filed: DataFrame, vectoriser: ModelVect
     queries, catalogue = _sides(unlabelled, filed)
     usable = vectoriser.vectorise(queries, ["n_found"])
     stocked = vectoriser.vectorise(catalogue, ["n_found"]).select("block", F.lit(True).alias("has_partners")).distinct()
-    rows = materialise(join_lookup(usable, stocked, ["block"], "left").select("scan_cd", "text", "has_partners"), "rows")
+    rows = join_lookup(usable, stocked, ["block"], "left").select("scan_cd", "text", "has_partners")
+    rows = materialise(rows, "usable-rows")
     orphans = lacking_key_in(rows.where("has_partners IS NULL"), rows.where("has_partners"), ["scan_cd"])
     everything = F.lit("all")
     return nearly_best_categories(

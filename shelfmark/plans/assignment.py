@@ -12,8 +12,7 @@ from shelfmark.functions.scores import SCORE, reaches
 from shelfmark.operators.grouping import commonest, first_per, join_lookup, lacking_key_in, stack
 from shelfmark.operators.match import BLOCK, best_matches, nearest
 from shelfmark.operators.tiles import matched
-from shelfmark.operators.vector_sources import VectorSource
-from shelfmark.operators.vectorise import Vectoriser
+from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.sources.products import Products
 from shelfmark.sources.scratch import materialise
 from shelfmark.taxonomy import PATH

@@ -62,7 +62,11 @@ def ambiguous_descriptions(filed: DataFrame) -> DataFrame:
         filings.groupBy("scan_desc", "leaf")
         .count()
         .groupBy("scan_desc")
-        .agg(F.count("*").alias("n_leaves"), commonest("leaf", "count").alias("top_leaf"), F.max("count").alias("n_top"))
+        .agg(
+            F.count("*").alias("n_leaves"),
+            commonest("leaf", "count").alias("top_leaf"),
+            F.max("count").alias("n_top"),
+        )
     )
     products = filings.groupBy("scan_desc").agg(F.count_distinct("scan_cd").alias("n_products"))
     return products.where("n_products > 1").join(leaves.where("n_leaves > 1"), "scan_desc")
@@ -109,9 +113,9 @@ def estimate_backlog(unlabelled: DataFrame) -> DataFrame:
 def _flaws(store: Store, taxonomy: Taxonomy, name: str) -> DataFrame:
     """Each row of a product table, reduced to its key, a 128-bit fingerprint of all its values, and its flaws."""
     is_labelled = name == taxonomy.labelled_table
-    table = store.read(name)
+    table, roles = store.read(name), LABELLED_ROLES if is_labelled else UNLABELLED_ROLES
     for desc_type in DESC_TYPES:
-        require_columns(table, name, stored_columns(taxonomy, desc_type, LABELLED_ROLES if is_labelled else UNLABELLED_ROLES))
+        require_columns(table, name, stored_columns(taxonomy, desc_type, roles))
     # The hash skips nulls, so it is also told where they are.
     values = [*(table[column] for column in table.columns), *(table[column].isNull() for column in table.columns)]
     return table.select(

@@ -8,7 +8,7 @@ from shelfmark.sources.scratch import materialise
 
 
 def block_workload(split: Split, unlabelled: DataFrame) -> DataFrame:
-    """Each block's rows by role and the pairs that a run will score for it, to find the blocks that dominate its cost."""
+    """Each block's rows by role and the pairs that a run will score for it, to find what dominates the run's cost."""
     sets = {
         "n_labelled": split.labelled,
         "n_train": split.train,

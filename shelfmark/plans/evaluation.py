@@ -30,7 +30,7 @@ def threshold_sweep(matches: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def lowest_safe_thresholds(matches: DataFrame, by: str, accuracy_pct: int = 90, fewest_matches: int = 10) -> DataFrame:
-    """Per value of ``by``, the lowest threshold at which enough matches remain and ``accuracy_pct`` of them are right."""
+    """Per value of ``by``, the lowest threshold that leaves enough matches, ``accuracy_pct`` of them right."""
     is_safe = (F.col("n_covered") >= fewest_matches) & (100 * F.col("n_correct") >= accuracy_pct * F.col("n_covered"))
     lowest = F.min(F.when(is_safe, F.struct("threshold_pct", "n_covered", "n_correct")))
     return (
@@ -57,7 +57,8 @@ def accuracy_by_level(matches: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 def leaf_precision_recall(matches: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every leaf that occurs as a true or a proposed category."""
-    mentions = _judged(matches).select("is_correct", F.posexplode(F.array("leaf", "leaf_matched")).alias("side", "leaf"))
+    either_leaf = F.posexplode(F.array("leaf", "leaf_matched")).alias("side", "leaf")
+    mentions = _judged(matches).select("is_correct", either_leaf)
     is_actual = F.col("side") == 0
     counts = mentions.groupBy("leaf").agg(
         F.count_if(is_actual).alias("n_actual"),
@@ -114,13 +115,14 @@ def accuracy_interval(matches: DataFrame, level: float = 0.95, n_resamples: int
 
     Whole leaves are resampled, since the products of a leaf tend to be right or wrong together.
     """
-    leaves = _judged(matches).groupBy("leaf").agg(F.count("*").alias("n_trials"), F.count_if("is_correct").alias("n_hits"))
+    counts = F.count("*").alias("n_trials"), F.count_if("is_correct").alias("n_hits")
+    leaves = materialise(_judged(matches).groupBy("leaf").agg(*counts), "leaf-outcomes")
     tail = (1 - level) / 2
     bounds = resampled_shares(leaves, n_resamples, seed).agg(F.percentile("share", [tail, 1 - tail]))
     return (
         leaves.agg(F.count("*").alias("n_leaves"), (F.sum("n_hits") / F.sum("n_trials")).alias("accuracy"))
         .withColumn("bounds", bounds.scalar())
-        .select("n_leaves", "accuracy", F.col("bounds")[0].alias("lower_bound"), F.col("bounds")[1].alias("upper_bound"))
+        .selectExpr("n_leaves", "accuracy", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
     )
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.concurrency import side_by_side
 from shelfmark.functions.draws import SEED, draw_slice
-from shelfmark.functions.scores import grade, reaches
+from shelfmark.functions.scores import SCORE, grade, lowest_reaching
 from shelfmark.operators.grouping import first_per, stack, with_every
 from shelfmark.operators.match import best_matches, nearest
 from shelfmark.operators.split import Split, in_supplier_wording
-from shelfmark.operators.vectorise import Vectoriser
+from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches, is_correct
 from shelfmark.sources.products import Products
 from shelfmark.sources.scratch import materialise
@@ -78,33 +78,24 @@ def compare_settings(
 
     ``thresholds`` gives each taxonomy's threshold by name. The inputs are stacked, so there is one pass per vectoriser.
     """
-    variant = ("run_model_type", "desc_type")
-
-    def stacked(side: str) -> DataFrame:
-        return stack(
-            getattr(Split(products.labelled), side).select(
-                F.lit(products.taxonomy.name).alias("run_model_type"),
-                F.lit(products.desc_type).alias("desc_type"),
-                *("scan_cd", "leaf", "block", "text"),
-            )
-            for products in inputs
-        )
-
-    test, train = materialise(stacked("test"), "test-sets"), stacked("train")
-    spark = test.sparkSession
-    variants = spark.createDataFrame([(p.taxonomy.name, p.desc_type) for p in inputs], list(variant))
-    sizes = stack([test, variants]).groupBy(*variant).agg(F.count_distinct("scan_cd").alias("n_products"))
-    too_low = F.lit(False)
-    for name, threshold in thresholds.items():
-        if threshold is not None:
-            too_low |= (F.col("run_model_type") == name) & ~reaches(threshold)
+    variants = [
+        F.struct(F.lit(products.taxonomy.name).alias("run_model_type"), F.lit(products.desc_type).alias("desc_type"))
+        for products in inputs
+    ]
+    stacked = stack(products.labelled.withColumn("input", F.lit(number)) for number, products in enumerate(inputs))
+    split = Split(stacked, within=["input"])
+    test = materialise(split.test.select("input", "scan_cd", "leaf", "block", "text"), "test-sets")
+    sizes = with_every(test, "input", range(len(inputs))).groupBy("input").agg(F.count_distinct("scan_cd").alias("n"))
+    floors = F.lit([lowest_reaching(thresholds[products.taxonomy.name]) for products in inputs])
 
     def outcomes(embed_type: str) -> DataFrame:
-        matches = holdout_matches(test, train, vectorisers[embed_type], within=variant).where(~too_low)
-        return stack([matches.select(*variant, "is_correct"), sizes]).withColumn("embed_type", F.lit(embed_type))
+        matches = holdout_matches(test, split.train, vectorisers[embed_type], within=["input"])
+        covered = matches.where(F.col(SCORE) > F.get(floors, "input")).select("input", "is_correct")
+        return stack([covered, sizes]).withColumn("embed_type", F.lit(embed_type))
 
     return (
-        stack(side_by_side(spark, [partial(outcomes, embed_type) for embed_type in vectorisers]))
-        .groupBy(*variant, "embed_type")
-        .agg(F.sum("n_products").alias("n_test"), *accuracy_columns())
+        stack(side_by_side(test.sparkSession, [partial(outcomes, embed_type) for embed_type in vectorisers]))
+        .withColumn("variant", F.get(F.array(*variants), "input"))
+        .groupBy("variant.run_model_type", "variant.desc_type", "embed_type")
+        .agg(F.sum("n").alias("n_test"), *accuracy_columns())
     )

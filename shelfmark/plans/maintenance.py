@@ -12,7 +12,7 @@ from shelfmark.functions.scores import SCORE
 from shelfmark.operators.grouping import having_key_in, lacking_key_in, stack, with_every
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.split import Split, current_rows
-from shelfmark.operators.vectorise import Vectoriser
+from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
 from shelfmark.settings import RunSettings, is_iso_date
 from shelfmark.sources.outputs import Outputs
@@ -80,7 +80,7 @@ class CandidateTable:
             )
             new_queries, new_labelled = unlabelled.where("is_revised"), labelled.where("is_revised")
             kept = lacking_key_in(self.table.read(), new_queries, ["scan_cd"])
-            kept = lacking_key_in(kept, new_labelled.withColumnRenamed("scan_cd", "scan_cd_matched"), ["scan_cd_matched"])
+            kept = lacking_key_in(kept, new_labelled.select("scan_cd").toDF("scan_cd_matched"), ["scan_cd_matched"])
             fresh = [
                 self._score(new_queries, having_key_in(labelled, new_queries, ["block"])),
                 self._score(having_key_in(unlabelled.where("NOT is_revised"), new_labelled, ["block"]), new_labelled),
@@ -116,12 +116,10 @@ def backfill_log(
     if not missing:
         return
 
-    splits = [
-        Split(labelled.where(updated_before(day)).withColumn("refresh_date", F.lit(day)), settings.train_fraction, settings.seed)
-        for day in missing
-    ]
+    history = labelled.withColumn("refresh_date", F.explode(F.lit(missing)))
+    known = history.where(updated_before(F.col("refresh_date")))
+    split = Split(known, settings.train_fraction, settings.seed, within=["refresh_date"])
     with scratch_scope(labelled.sparkSession):
-        test, train = stack(split.test for split in splits), stack(split.train for split in splits)
-        matches = holdout_matches(test, train, vectoriser, settings.threshold, within=["refresh_date"])
+        matches = holdout_matches(split.test, split.train, vectoriser, settings.threshold, within=split.within)
         accuracies = with_every(matches, "refresh_date", missing).groupBy("refresh_date").agg(*accuracy_columns())
         outputs.append_to_log(accuracies, settings)

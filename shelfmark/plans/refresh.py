@@ -13,8 +13,8 @@ from shelfmark.operators.grouping import stack
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.split import Split, run_sets
 from shelfmark.operators.tiles import matched
-from shelfmark.operators.vector_sources import VectorSource
-from shelfmark.operators.vectorise import Vectoriser, vectoriser_for
+from shelfmark.operators.vector_sources import Vectoriser, VectorSource
+from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
 from shelfmark.settings import RunSettings
 from shelfmark.sources.outputs import Outputs
@@ -89,8 +89,8 @@ class Refresh:
     def prepare(self) -> None:
         """Check every input's columns, and only then archive the model and the row sets."""
         spark, products = self._inputs.spark, self._products
-        side_by_side(spark, [lambda: products.labelled, lambda: products.unlabelled, lambda: self.model])
-        side_by_side(spark, [self.save_model, lambda: self.snapshots, lambda: self.vectoriser])
+        side_by_side(spark, [lambda: products.labelled, lambda: products.unlabelled, lambda: self.vectoriser])
+        side_by_side(spark, [self.save_model, lambda: self.snapshots, self.vectoriser.loader])
 
     @cached_property
     def model(self) -> TextModel:

@@ -10,8 +10,8 @@ from shelfmark.operators.grouping import commonest, top_per
 from shelfmark.operators.lemmas import lemma_vector_rows
 from shelfmark.operators.match import best_matches, nearest
 from shelfmark.operators.support import leaf_support
-from shelfmark.operators.vector_sources import VectorSource
-from shelfmark.operators.vectorise import ModelVectoriser, Vectoriser
+from shelfmark.operators.vector_sources import Vectoriser, VectorSource
+from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.plans.assignment import unmatched_rows
 from shelfmark.sources.scratch import materialise
 

@@ -20,7 +20,7 @@ def approx_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_unblocked_match(spark: SparkSession, folder: str) -> DataFrame:
-    """A match from anywhere in the sdm catalogue for the products that a run drops for their missing or unknown block."""
+    """A match from anywhere in the sdm catalogue for the products that a run drops for want of a usable block."""
     return SDM.with_stored_names(approximate.match_orphans(*assignment_inputs(spark, folder, SDM)))
 
 

@@ -1,5 +1,7 @@
 """What the queries in :mod:`shelfmark.queries.catalogue` return, as SQL."""
 
+from itertools import permutations
+
 from shelfmark.queries.shared_sql import (
     AVERAGED_VECTORS,
     COMPONENTS,
@@ -27,7 +29,7 @@ FROM {table}"""
 
 
 INPUT_AUDIT = union_all(
-    _audit(taxonomy, *tables) for taxonomy in TAXONOMIES for tables in (taxonomy.product_tables, taxonomy.product_tables[::-1])
+    _audit(taxonomy, *tables) for taxonomy in TAXONOMIES for tables in permutations(taxonomy.product_tables)
 )
 
 BLOCK_WORKLOAD = f"""{with_tables(products(SDM))},

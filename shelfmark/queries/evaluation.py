@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 
 from shelfmark.concurrency import side_by_side
 from shelfmark.functions.scores import SCORE
+from shelfmark.operators.encoders import ENCODERS
 from shelfmark.operators.grouping import stack
 from shelfmark.operators.split import Split
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans import blocking, evaluation, experiments, holdout
 from shelfmark.queries.inputs import holdout_inputs, read_model, read_products, read_vectoriser
 from shelfmark.settings import PRESETS, THRESHOLD, preset
-from shelfmark.sources.text_model import EMBED_TYPES
 from shelfmark.taxonomy import DESC_TYPES, MCH, PATH, SDM, TAXONOMIES, Taxonomy
 
+PAIR_COLUMNS = ("scan_cd", "scan_cd_matched", "leaf", "leaf_matched", SCORE)
+
 
 def holdout_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of a held-out and a training sdm row that reach the threshold, with the true and the proposed leaf."""
     split, vectoriser = holdout_inputs(spark, folder, SDM)
     pairs = holdout.holdout_pairs(split.test, split.train, vectoriser, THRESHOLD)
-    return holdout.with_label_names(pairs.select("scan_cd", "scan_cd_matched", "leaf", "leaf_matched", SCORE), SDM)
+    return holdout.with_label_names(pairs.select(*PAIR_COLUMNS), SDM)
 
 
 def holdout_best_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each held-out mch product's best match, and whether that would have given it the right leaf."""
-    matches = _matches(spark, folder, MCH).select("scan_cd", "scan_cd_matched", "leaf", "leaf_matched", SCORE, "is_correct")
-    return holdout.with_label_names(matches, MCH)
+    return holdout.with_label_names(_matches(spark, folder, MCH).select(*PAIR_COLUMNS, "is_correct"), MCH)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,8 @@ def threshold_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """For each proposed sdm department, the lowest threshold at which nine in ten proposals are right."""
     ties = ["scan_cd_matched", "leaf_matched", "leaf", "root_matched"]
     matches = _matches(spark, folder, SDM, levels=["leaf", "root"], ties=ties)
-    return evaluation.lowest_safe_thresholds(matches, "root_matched").withColumnRenamed("root_matched", SDM.levels["root"])
+    thresholds = evaluation.lowest_safe_thresholds(matches, "root_matched")
+    return thresholds.withColumnRenamed("root_matched", SDM.levels["root"])
 
 
 def accuracy_by_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +83,9 @@ def settings_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy that a run would log for each of the twelve combinations of its three main settings."""
     inputs = [read_products(spark, folder, taxonomy, desc_type) for taxonomy in TAXONOMIES for desc_type in DESC_TYPES]
     model = read_model(spark, folder, "bert")
-    vectorisers = side_by_side(spark, [partial(vectoriser_for, model.using(embed_type)) for embed_type in EMBED_TYPES])
+    vectorisers = side_by_side(spark, [partial(vectoriser_for, model.using(embed_type)) for embed_type in ENCODERS])
     thresholds = {name: preset(name).threshold for name in PRESETS}
-    report = experiments.compare_settings(inputs, dict(zip(EMBED_TYPES, vectorisers)), thresholds)
+    report = experiments.compare_settings(inputs, dict(zip(ENCODERS, vectorisers)), thresholds)
     return report.withColumnRenamed("accuracy", "test_auc")
 
 

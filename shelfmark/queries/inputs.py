@@ -10,15 +10,13 @@ from shelfmark.sources.stores import FolderStore
 from shelfmark.sources.text_model import Dictionary, TextModel
 from shelfmark.taxonomy import Taxonomy
 
-# The queries that simulate dated runs use fixed dates, so that their results can be repeated.
+# The queries that make dated runs use fixed dates, so that their results can be repeated.
 REFRESH_DATE = "2025-01-15"
 EARLIER_REFRESH_DATE = "2024-07-01"
 
 
-def read_products(
-    spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str = "partial", known_before: str | None = None
-) -> Products:
-    return Products(FolderStore(spark, folder), taxonomy, desc_type, known_before)
+def read_products(spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str = "partial") -> Products:
+    return Products(FolderStore(spark, folder), taxonomy, desc_type)
 
 
 def read_dictionary(spark: SparkSession, folder: str) -> Dictionary:
@@ -33,7 +31,9 @@ def read_vectoriser(spark: SparkSession, folder: str, embed_type: str = "word",
     return vectoriser_for(read_model(spark, folder, embed_type, norm_p))
 
 
-def assignment_inputs(spark: SparkSession, folder: str, taxonomy: Taxonomy) -> tuple[DataFrame, DataFrame, ModelVectoriser]:
+def assignment_inputs(
+    spark: SparkSession, folder: str, taxonomy: Taxonomy
+) -> tuple[DataFrame, DataFrame, ModelVectoriser]:
     """The unlabelled rows, the labelled rows with a leaf, and the vectoriser of static word vectors."""
     products = read_products(spark, folder, taxonomy)
     steps = [lambda: products.unlabelled, lambda: products.filed, lambda: read_vectoriser(spark, folder)]

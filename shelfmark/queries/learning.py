@@ -39,8 +39,8 @@ def centroid_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def naive_bayes_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each unlabelled description's most probable mch leaf, given the word frequencies within its block."""
-    products = read_products(spark, folder, MCH)
-    return MCH.with_stored_names(most_probable_leaves(products.unlabelled, products.filed, read_dictionary(spark, folder)))
+    products, dictionary = read_products(spark, folder, MCH), read_dictionary(spark, folder)
+    return MCH.with_stored_names(most_probable_leaves(products.unlabelled, products.filed, dictionary))
 
 
 def self_training(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +82,11 @@ def unmatched_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """The unlabelled mch products' vectors on the 16 principal axes of the labelled ones; empty if those are too few."""
+    """The unlabelled mch products' vectors on the 16 principal axes of the labelled ones, if there are enough."""
     products, vectoriser = read_products(spark, folder, MCH), read_vectoriser(spark, folder)
     labelled, unlabelled = (
-        vectoriser.vectorise(rows.select("scan_cd", "text").distinct()) for rows in (products.labelled, products.unlabelled)
+        vectoriser.vectorise(rows.select("scan_cd", "text").distinct())
+        for rows in (products.labelled, products.unlabelled)
     )
     projection = Projection.fit(labelled, vectoriser.dimensions)
     return MCH.with_stored_names(projection.apply(unlabelled).where(F.lit(projection.is_determined)))
@@ -97,4 +98,6 @@ def encoder_fine_tuning(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_folder(spark, "tuned-model")
     fine_tune(split.train, pretrained).save(path)
     encoders = {"pretrained": pretrained, "fine_tuned": vectoriser_for(TextModel.load(spark, path))}
-    return stack(encoder_quality(split, encoder).select(F.lit(name).alias("encoder"), "*") for name, encoder in encoders.items())
+    return stack(
+        encoder_quality(split, encoder).select(F.lit(name).alias("encoder"), "*") for name, encoder in encoders.items()
+    )

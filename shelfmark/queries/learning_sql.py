@@ -1,6 +1,15 @@
 """What the queries in :mod:`shelfmark.queries.learning` return, as SQL, for those with one right answer."""
 
-from shelfmark.queries.shared_sql import AVERAGED_VECTORS, GRADE, LEMMAS, embedded, mean_vectors, products, unit, with_tables
+from shelfmark.queries.shared_sql import (
+    AVERAGED_VECTORS,
+    GRADE,
+    LEMMAS,
+    embedded,
+    mean_vectors,
+    products,
+    unit,
+    with_tables,
+)
 from shelfmark.taxonomy import MCH, SDM
 
 TFIDF_MATCH = f"""{with_tables(products(MCH), LEMMAS)},

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.plans.assignment import best_categories
 from shelfmark.plans.maintenance import AssignmentTable, CandidateTable, Delivery, backfill_log
-from shelfmark.queries.inputs import EARLIER_REFRESH_DATE, REFRESH_DATE, assignment_inputs, read_products, read_vectoriser
+from shelfmark.queries.inputs import (
+    EARLIER_REFRESH_DATE,
+    REFRESH_DATE,
+    assignment_inputs,
+    read_products,
+    read_vectoriser,
+)
 from shelfmark.settings import THRESHOLD, preset
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.products import updated_before
@@ -21,18 +27,19 @@ def assignment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     unlabelled, filed, vectoriser = assignment_inputs(spark, folder, MCH)
     assignments = AssignmentTable(spark, scratch_folder(spark, "assignments"), MCH)
     is_early = updated_before(EARLIER_REFRESH_DATE)
-    assignments.merge(best_categories(unlabelled.where(is_early), filed.where(is_early), vectoriser), EARLIER_REFRESH_DATE)
+    early = best_categories(unlabelled.where(is_early), filed.where(is_early), vectoriser)
+    assignments.merge(early, EARLIER_REFRESH_DATE)
     assignments.merge(best_categories(unlabelled, filed, vectoriser), REFRESH_DATE)
     return assignments.table.read()
 
 
 def incremental_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The sdm candidates as stored at the end of November 2024, then updated with the rows that came after."""
-    products = read_products(spark, folder, SDM)
+    products, vectoriser = read_products(spark, folder, SDM), read_vectoriser(spark, folder)
     is_old = F.coalesce(updated_before(CHANGES_FROM), F.lit(True))
     known = Delivery(products.labelled.where(is_old), products.unlabelled.where(is_old))
     changes = Delivery(products.labelled.where(~is_old), products.unlabelled.where(~is_old))
-    candidates = CandidateTable(spark, scratch_folder(spark, "candidates"), SDM, read_vectoriser(spark, folder), THRESHOLD)
+    candidates = CandidateTable(spark, scratch_folder(spark, "candidates"), SDM, vectoriser, THRESHOLD)
     candidates.rebuild(known)
     candidates.update(known, changes)
     return candidates.table.read()

@@ -83,8 +83,8 @@ vectors AS (
 
 RECURRENT_VECTORS = f"""{WORDS},
 transitions AS (
-    SELECT matrix_name, list_transform(range(64), lambda r: weights[64 * r + 1 : 64 * r + 64]::DOUBLE[]) AS matrix
-    FROM encoder_weights WHERE matrix_name IN ('forward', 'backward')
+    SELECT matrix_name, list_transform(range(d), lambda r: weights[d * r + 1 : d * r + d]::DOUBLE[]) AS matrix
+    FROM (SELECT *, sqrt(len(weights))::INT AS d FROM encoder_weights) WHERE matrix_name IN ('forward', 'backward')
 ), steps AS (
     SELECT text_id, matrix_name, embedding::DOUBLE[] AS word,
            row_number() OVER (PARTITION BY text_id, matrix_name ORDER BY if(matrix_name = 'forward', pos, -pos)) AS t

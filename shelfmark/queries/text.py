@@ -1,16 +1,16 @@
 """From descriptions to tokens, lemmas and vectors, and reports on the catalogue's vocabulary."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.centres import centroids
 from shelfmark.operators.grouping import stack
 from shelfmark.operators.lemmas import lemma_rows, lemma_vector_rows, token_rows
-from shelfmark.operators.network import Network, NetworkVectoriser
 from shelfmark.operators.split import in_supplier_wording
+from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans import vocabulary
 from shelfmark.queries.inputs import read_dictionary, read_model, read_products, read_vectoriser
+from shelfmark.sources.stores import FolderStore
+from shelfmark.sources.text_model import TextModel
 from shelfmark.taxonomy import MCH, SDM, TAXONOMIES, Taxonomy
 
 
@@ -56,11 +56,11 @@ def attention_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return MCH.with_stored_names(read_vectoriser(spark, folder, "bert").vectorise(texts), "full")
 
 
-def network_vectors(spark: SparkSession, folder: str, load_network: Callable[[], Network]) -> DataFrame:
-    """Every short description that an sdm run reads, in either wording, under a network that the caller supplies."""
+def network_vectors(spark: SparkSession, folder: str, network: str) -> DataFrame:
+    """Every short description that an sdm run reads, in either wording, under the ONNX encoder in ``network``."""
     products = read_products(spark, folder, SDM)
     texts = stack([products.labelled, in_supplier_wording(products.labelled), products.unlabelled])
-    vectoriser = NetworkVectoriser(read_dictionary(spark, folder), load_network)
+    vectoriser = vectoriser_for(TextModel.read(FolderStore(spark, folder), "onnx", network=network))
     return SDM.with_stored_names(vectoriser.vectorise(texts.select("scan_cd", "text").distinct()))
 
 

@@ -1,7 +1,11 @@
 """Folder operations on any file system that Spark can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 2**20
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
@@ -18,3 +22,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = resolve(spark, path)
     return file_system.exists(resolved)
+
+
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` lies below ``folder``, however each of them is spelled."""
+    qualified_path, qualified_folder = (
+        file_system.makeQualified(resolved).toString()
+        for file_system, resolved in (resolve(spark, unquote(path)), resolve(spark, folder))
+    )
+    return qualified_path.startswith(qualified_folder + "/")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, replacing the target if it exists."""
+    source_system, source_path = resolve(spark, source)
+    target_system, target_path = resolve(spark, target)
+    reader, writer = source_system.open(source_path), target_system.create(target_path)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(reader, writer, COPY_BUFFER_BYTES, True)

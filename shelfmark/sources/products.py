@@ -27,7 +27,7 @@ def in_roles(table: DataFrame, name: str, taxonomy: Taxonomy, desc_type: str, ro
     return table.select(*stored, *optional).toDF(*roles, *optional)
 
 
-def updated_before(day: str) -> Column:
+def updated_before(day: Column | str) -> Column:
     """Whether a row is known to date from before ``day`` (``YYYY-MM-DD``); null for an undated row."""
     return F.col("updated_at") < F.lit(day).cast("timestamp_ntz")
 

@@ -30,14 +30,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/shelfmark-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, purpose: str, *, partition_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that instead, in their own session or in ``reader``.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, a Parquet table also
     lets later steps skip columns and gives the optimiser its true size.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     if (written := _tables_in_scope.get()) is not None:
         written.append(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.concurrency import side_by_side
+from shelfmark.sources import folders
 from shelfmark.sources.stores import FolderStore, Store, require_columns
 
 SCHEMAS = {
@@ -20,23 +21,18 @@ SCHEMAS = {
 }
 DICTIONARY_TABLES = ("stop_words", "lemma_forms")
 
-# The tables that each embedding type needs: static word vectors, a recurrent encoder, an attention encoder.
+# The tables that each embedding type needs: static word vectors, a recurrent encoder, an attention encoder, and a
+# network of the user's own.
 EMBED_TYPES = {
     "word": (*DICTIONARY_TABLES, "word_vectors"),
     "elmo": (*DICTIONARY_TABLES, "word_vectors", "encoder_weights"),
     "bert": (*DICTIONARY_TABLES, "word_vectors", "word_pieces", "encoder_weights"),
+    "onnx": DICTIONARY_TABLES,
 }
+NETWORK_FILES = ("model.onnx", "tokenizer.json")
 NORMS = (1, 2)
 
 
-def _read_tables(store: Store, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    def read(name: str) -> DataFrame:
-        columns = StructType.fromDDL(SCHEMAS[name]).fieldNames()
-        return require_columns(store.read(name), name, columns).select(*columns)
-
-    return dict(zip(names, side_by_side(store.spark, [partial(read, name) for name in names])))
-
-
 @dataclass(frozen=True)
 class Dictionary:
     """The words to ignore and the dictionary form of each word."""
@@ -48,47 +44,64 @@ class Dictionary:
     def read(store: Store) -> "Dictionary":
         return Dictionary(**_read_tables(store, DICTIONARY_TABLES))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.stop_words.sparkSession
+
 
 @dataclass(frozen=True)
 class TextModel(Dictionary):
-    """Everything that decides a description's vector. Tables that the embedding type doesn't need may be absent."""
+    """Everything that decides a description's vector. Parts that the embedding type doesn't need may be absent."""
 
-    word_vectors: DataFrame
+    word_vectors: DataFrame | None = None
     word_pieces: DataFrame | None = None
     encoder_weights: DataFrame | None = None
+    # For the embedding type "onnx": the folder that holds the NETWORK_FILES.
+    network: str | None = None
     embed_type: str = "word"
     norm_p: int = 2
 
     def __post_init__(self) -> None:
         if self.norm_p not in NORMS:
             raise ValueError(f"norm_p must be one of {NORMS}, not {self.norm_p!r}")
-        missing = [name for name in tables_for(self.embed_type) if getattr(self, name) is None]
+        parts = [*tables_for(self.embed_type), *(["network"] if self.embed_type == "onnx" else [])]
+        missing = [name for name in parts if getattr(self, name) is None]
         if missing:
-            raise ValueError(f"embed_type {self.embed_type!r} needs the table(s) {', '.join(missing)}")
+            raise ValueError(f"embed_type {self.embed_type!r} needs {', '.join(missing)}")
 
     @staticmethod
-    def read(store: Store, embed_type: str = "word", norm_p: int = 2) -> "TextModel":
-        return TextModel(**_read_tables(store, tables_for(embed_type)), embed_type=embed_type, norm_p=norm_p)
+    def read(store: Store, embed_type: str = "word", norm_p: int = 2, network: str | None = None) -> "TextModel":
+        tables = _read_tables(store, tables_for(embed_type))
+        return TextModel(**tables, network=network, embed_type=embed_type, norm_p=norm_p)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "TextModel":
         """Read a model from the folder that :meth:`save` wrote, and from nowhere else."""
         store = FolderStore(spark, path)
-        settings = store.read("settings", "embed_type string, norm_p int").first()
-        tables = {name: store.read(name, SCHEMAS[name]) for name in tables_for(settings.embed_type)}
-        return TextModel(**tables, embed_type=settings.embed_type, norm_p=settings.norm_p)
+        embed_type, norm_p = store.read("settings", "embed_type string, norm_p int").first()
+        tables = {name: store.read(name, SCHEMAS[name]) for name in tables_for(embed_type)}
+        return TextModel(**tables, network=path if embed_type == "onnx" else None, embed_type=embed_type, norm_p=norm_p)
 
     def save(self, path: str, notes: Mapping[str, str] | None = None) -> None:
-        """Write the model's tables and settings to a folder, replacing any earlier copy.
+        """Write the whole model to a folder, replacing any earlier copy.
 
-        ``notes`` are kept with the settings, for whoever audits the run.
+        ``notes`` are kept with its settings, for whoever audits the run.
         """
-        spark = self.word_vectors.sparkSession
+        spark, store = self.spark, FolderStore(self.spark, path)
+        tables = {
+            name: getattr(self, name).to(StructType.fromDDL(SCHEMAS[name])) for name in tables_for(self.embed_type)
+        }
+        network_files = NETWORK_FILES if self.embed_type == "onnx" else ()
+        copies = {f"{self.network}/{name}": f"{path}/{name}" for name in network_files}
+        origins = [*copies, *(file for rows in tables.values() for file in rows.inputFiles()[:1])]
+        if any(folders.is_inside(spark, origin, path) for origin in origins):
+            raise ValueError(f"a model cannot be saved over {path}, from which it is being read")
+
         settings = {**(notes or {}), "embed_type": self.embed_type, "norm_p": int(self.norm_p)}
-        tables = {name: getattr(self, name).to(StructType.fromDDL(SCHEMAS[name])) for name in tables_for(self.embed_type)}
         tables["settings"] = spark.range(1, numPartitions=1).select([F.lit(v).alias(k) for k, v in settings.items()])
-        store = FolderStore(spark, path)
-        side_by_side(spark, [partial(store.write, rows, name, "overwrite") for name, rows in tables.items()])
+        steps = [partial(store.write, rows, name, "overwrite") for name, rows in tables.items()]
+        steps += [partial(folders.copy_file, spark, source, target) for source, target in copies.items()]
+        side_by_side(spark, steps)
 
     def using(self, embed_type: str) -> "TextModel":
         """The same tables behind another embedding type."""
@@ -100,3 +113,11 @@ def tables_for(embed_type: str) -> tuple[str, ...]:
     if embed_type not in EMBED_TYPES:
         raise ValueError(f"embed_type must be one of {tuple(EMBED_TYPES)}, not {embed_type!r}")
     return EMBED_TYPES[embed_type]
+
+
+def _read_tables(store: Store, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    def read(name: str) -> DataFrame:
+        columns = StructType.fromDDL(SCHEMAS[name]).fieldNames()
+        return require_columns(store.read(name), name, columns).select(*columns)
+
+    return dict(zip(names, side_by_side(store.spark, [partial(read, name) for name in names])))

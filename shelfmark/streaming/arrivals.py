@@ -14,14 +14,14 @@ def labelled_stream(
     spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str = "partial", **options
 ) -> DataFrame:
     """The labelled rows of the Parquet files that appear in ``folder``. ``options`` go to Spark's file source."""
-    return _product_stream(spark, folder, stored_columns(taxonomy, desc_type, LABELLED_ROLES), LABELLED_ROLES, options)
+    return _product_stream(spark, folder, taxonomy, desc_type, LABELLED_ROLES, options)
 
 
 def unlabelled_stream(
     spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str = "partial", **options
 ) -> DataFrame:
     """Like :func:`labelled_stream`, for unlabelled rows."""
-    return _product_stream(spark, folder, stored_columns(taxonomy, desc_type, UNLABELLED_ROLES), UNLABELLED_ROLES, options)
+    return _product_stream(spark, folder, taxonomy, desc_type, UNLABELLED_ROLES, options)
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -45,7 +45,10 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _product_stream(spark: SparkSession, folder: str, columns: list[str], roles: tuple[str, ...], options: dict) -> DataFrame:
+def _product_stream(
+    spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str, roles: tuple[str, ...], options: dict
+) -> DataFrame:
+    columns = stored_columns(taxonomy, desc_type, roles)
     fields = [f"{column} {'bigint' if column == 'scan_cd' else 'string'}" for column in columns]
     schema = ", ".join([*fields, "updated_at timestamp_ntz"])
     return spark.readStream.schema(schema).options(**options).parquet(folder).toDF(*roles, "updated_at")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfmark.functions.scores import SCORE, grade, reaches
 from shelfmark.operators.grouping import having_key_in, stack
 from shelfmark.operators.match import best_matches
-from shelfmark.operators.vectorise import Vectoriser
+from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.plans.assignment import best_categories
 from shelfmark.plans.refresh import candidate_pairs
 from shelfmark.sources.versioned import VersionedTable
@@ -19,7 +19,12 @@ from shelfmark.taxonomy import Taxonomy
 
 
 def append_candidates(
-    unlabelled: DataFrame, filed: DataFrame, vectoriser: Vectoriser, threshold: float | None, taxonomy: Taxonomy, folder: str
+    unlabelled: DataFrame,
+    filed: DataFrame,
+    vectoriser: Vectoriser,
+    threshold: float | None,
+    taxonomy: Taxonomy,
+    folder: str,
 ) -> DataStreamWriter:
     """Add the candidates of arriving unlabelled rows to ``folder``, which has one partition per ``batch``."""
 
@@ -54,7 +59,7 @@ def track_daily_coverage(
 
     A falling share of good matches shows that new products are drifting away from the labelled catalogue.
     """
-    sums = ("n_rows", "n_paired", "n_covered", "score_sum")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_paired", "n_covered", "score_sum")]
 
     def handle(batch: DataFrame, number: int) -> None:
         text = ["update_day", "block", "text"]
@@ -68,7 +73,7 @@ def track_daily_coverage(
         )
         stored = table.read()
         earlier = [] if stored is None else [having_key_in(stored, batch, ["update_day"])]
-        days = stack([texts, paired, *earlier]).groupBy("update_day").agg(*(F.zeroifnull(F.sum(s)).alias(s) for s in sums))
+        days = stack([texts, paired, *earlier]).groupBy("update_day").agg(*sums)
         table.upsert(days.withColumn("mean_best_score", F.try_divide("score_sum", "n_paired")), number)
 
     dated = unlabelled.dropna(subset=["updated_at"])

@@ -10,20 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfmark.limits import BROADCAST_BYTES
 from shelfmark.operators.grouping import join_lookup, stack
-from shelfmark.operators.split import REPRESENTATIVE_ORDER, eligible_rows
-from shelfmark.operators.vectorise import Vectoriser
+from shelfmark.operators.split import REPRESENTATIVE_ORDER
+from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming.arrivals import for_each_batch
 from shelfmark.taxonomy import Taxonomy
 
+HASH_ENTRY_BYTES = 64
+SALTS = 64
 
-def keep_query_set(unlabelled: DataFrame, train: DataFrame, taxonomy: Taxonomy, table: VersionedTable) -> DataStreamWriter:
+
+def keep_query_set(
+    unlabelled: DataFrame, train: DataFrame, taxonomy: Taxonomy, table: VersionedTable
+) -> DataStreamWriter:
     """Keep in ``table`` (key ``scan_desc``) the row that stands for each till description, and how many there are."""
-    known_blocks = materialise(train.select("block").distinct(), "known-blocks")
-    descriptions = eligible_rows(unlabelled, known_blocks).groupBy("scan_desc").agg(
-        _first_row(["scan_cd", "text", "block"], map(F.col, REPRESENTATIVE_ORDER)).alias("row"), F.count("*").alias("n_rows")
+    representative = _first_row(["scan_cd", "text", "block"], map(F.col, REPRESENTATIVE_ORDER))
+    descriptions = (
+        _in_known_blocks(unlabelled, train)
+        .groupBy("scan_desc")
+        .agg(representative.alias("row"), F.count("*").alias("n_rows"))
     )
     return for_each_batch(taxonomy.with_stored_names(descriptions.select("scan_desc", "row.*", "n_rows")), table.upsert)
 
@@ -50,8 +58,13 @@ def release_waiting_products(
     taxonomy's block column) holds ``queued_at`` and ``released_at``, which is null while the product still waits.
     """
     # Labelled rows enter without their key, so that one aggregation dates both the products and the blocks.
-    events = stack([unlabelled.select("scan_cd", "block", "updated_at"), labelled.dropna(subset=["leaf"]).select("block", "updated_at")])
-    earliest = events.dropna(subset=["block", "updated_at"]).groupBy("scan_cd", "block").agg(F.min("updated_at").alias("since"))
+    filed = labelled.dropna(subset=["leaf"]).select("block", "updated_at")
+    earliest = (
+        stack([unlabelled.select("scan_cd", "block", "updated_at"), filed])
+        .dropna(subset=["block", "updated_at"])
+        .groupBy("scan_cd", "block")
+        .agg(F.min("updated_at").alias("since"))
+    )
     release_time = F.when(F.col("opened_at").isNotNull(), F.greatest("queued_at", "opened_at"))
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -68,6 +81,21 @@ def release_waiting_products(
     return for_each_batch(earliest, handle)
 
 
+def _in_known_blocks(stream: DataFrame, train: DataFrame) -> DataFrame:
+    """The streamed rows whose block occurs in ``train``.
+
+    A stateful stream runs without adaptive execution, so nothing would split a hot block in this join. The blocks are
+    broadcast if they fit, and otherwise repeated once per salt so that each one's rows spread over many tasks.
+    """
+    blocks = materialise(train.select("block").distinct(), "known-blocks")
+    n_bytes = blocks.agg(F.sum(F.octet_length("block") + HASH_ENTRY_BYTES)).first()[0] or 0
+    if n_bytes <= BROADCAST_BYTES.of(train.sparkSession):
+        return stream.join(F.broadcast(blocks), "block", "left_semi")
+    salted_rows = stream.withColumn("salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
+    salted_blocks = blocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted_rows.join(salted_blocks.hint("merge"), ["block", "salt"], "left_semi").drop("salt")
+
+
 def _first_row(columns: Sequence[str], order: Iterable[Column]) -> Column:
     """Aggregate: ``columns`` of the row that is lowest in ``order``, nulls last."""
     return F.min_by(F.struct(*columns), F.struct(*(part for key in order for part in (key.isNull(), key))))
