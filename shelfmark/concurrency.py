@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list:
+def in_parallel(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list:
     """Run ``steps`` concurrently and return their results in order.
 
     One job can then use the executors that another leaves idle. The jobs inherit the caller's job group and tags,

@@ -15,6 +15,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(LETTER_RUN), 0)
 
 
+def wording(text: Column | str) -> Column:
+    """The text's tokens as one string. Texts that differ only in case, digits or punctuation have the same wording."""
+    return F.array_join(tokens(text), " ")
+
+
 def has_letter(text: Column | str) -> Column:
     """Whether the text has any token at all; false for a null text."""
     return F.coalesce(F.rlike(text, F.lit(LETTER_RUN)), F.lit(False))

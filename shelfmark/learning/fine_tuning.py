@@ -20,7 +20,7 @@ from shelfmark.functions.scores import SCORE
 from shelfmark.operators.arrays import as_matrix
 from shelfmark.operators.centres import centres
 from shelfmark.operators.encoders import WordSequences, recurrent_states
-from shelfmark.operators.grouping import join_lookup, stack
+from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.operators.match import best_matches
 from shelfmark.operators.split import Split, in_supplier_wording
 from shelfmark.operators.totals import array_total
@@ -110,10 +110,10 @@ def _examples(train: DataFrame, vectoriser: ModelVectoriser) -> DataFrame:
     example = ["block", "leaf", "text"]
     leaf_centres = centres(train, vectoriser, by=["block", "leaf"])
     leaf_centres = materialise(leaf_centres.withColumn("features", F.col("features").cast("array<float>")), "centres")
-    texts = stack([train, in_supplier_wording(train)]).select(*example)
+    texts = union_all([train, in_supplier_wording(train)]).select(*example)
     rivals = best_matches(texts, leaf_centres, TextsAgainstVectors(vectoriser), per=example, unlike="leaf")
     contests = texts.distinct().join(rivals, example, "left")
     for leaf, centre in (("leaf", "own"), ("leaf_matched", "rival")):
-        contests = join_lookup(contests, leaf_centres.toDF("block", leaf, centre), ["block", leaf], "left")
+        contests = lookup_join(contests, leaf_centres.toDF("block", leaf, centre), ["block", leaf], "left")
     no_rival = F.array_repeat(F.lit(0).cast("float"), vectoriser.dimensions)
     return vectoriser.with_words(contests.dropna(subset=["own"]).withColumn("rival", F.coalesce("rival", no_rival)))

@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import grade
-from shelfmark.operators.grouping import first_per, having_key_in, join_lookup, stack
+from shelfmark.operators.grouping import first_per, lookup_join, semi_join, union_all
 from shelfmark.operators.lemmas import lemma_counts, with_text_id
-from shelfmark.operators.tiles import Reduction, Slab, scan_blocks
+from shelfmark.operators.scoring import Reduction, Slab, scan_blocks
 from shelfmark.operators.vector_sources import TERM_WEIGHTS
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary
@@ -33,7 +33,7 @@ def most_probable_leaves(unlabelled: DataFrame, filed: DataFrame, dictionary: Di
     counts = materialise(lemma_counts(examples, dictionary), "leaf-lemmas")
     products = unlabelled.select("scan_cd", "block", "text").distinct()
     sides = [_text_terms(products, counts, dictionary), _leaf_terms(examples, counts)]
-    texts, leaves = side_by_side(counts.sparkSession, [partial(materialise, side, "terms") for side in sides])
+    texts, leaves = in_parallel(counts.sparkSession, [partial(materialise, side, "terms") for side in sides])
 
     reduction = Reduction(_leading_leaves, yields="log_joint double, log_tile_sum double", order=["leaf"])
     contenders = scan_blocks(texts, leaves, TERM_WEIGHTS, reduction, keep=["block"])
@@ -47,7 +47,7 @@ def most_probable_leaves(unlabelled: DataFrame, filed: DataFrame, dictionary: Di
 
 def _leaf_terms(examples: DataFrame, counts: DataFrame) -> DataFrame:
     """Each leaf's parameters as one sparse vector, which is no longer than the leaf's vocabulary."""
-    facts = stack([counts, examples.groupBy("block", "leaf").agg(F.count("*").alias("n_rows"))])
+    facts = union_all([counts, examples.groupBy("block", "leaf").agg(F.count("*").alias("n_rows"))])
     blocks = facts.groupBy("block").agg(
         F.sum("n_rows").alias("block_rows"), F.count_distinct("lemma").alias("n_lemmas")
     )
@@ -58,7 +58,7 @@ def _leaf_terms(examples: DataFrame, counts: DataFrame) -> DataFrame:
     )
     prior = F.ln(F.col("n_rows") / F.col("block_rows"))
     per_word = -F.ln(F.greatest(F.col("total") + F.col("n_lemmas"), F.lit(1)))
-    return join_lookup(leaves, blocks, ["block"]).select("block", "leaf", _completed(prior, per_word))
+    return lookup_join(leaves, blocks, ["block"]).select("block", "leaf", _completed(prior, per_word))
 
 
 def _text_terms(products: DataFrame, counts: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -66,11 +66,11 @@ def _text_terms(products: DataFrame, counts: DataFrame, dictionary: Dictionary)
     products = with_text_id(products)
     lemmas = lemma_counts(products.select("block", "text_id", "text").distinct(), dictionary)
     known = (
-        having_key_in(lemmas, counts, ["block", "lemma"])
+        semi_join(lemmas, counts, ["block", "lemma"])
         .groupBy("block", "text_id")
         .agg(_lemma_terms(F.col("n_occurrences")).alias("terms"), F.sum("n_occurrences").alias("length"))
     )
-    return join_lookup(products, known, ["block", "text_id"], "left").select(
+    return lookup_join(products, known, ["block", "text_id"], "left").select(
         "scan_cd", "block", "text", _completed(F.lit(1), F.zeroifnull("length"))
     )
 

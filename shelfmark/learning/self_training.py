@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import join_lookup, stack
+from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.operators.vector_sources import VectorSource
 from shelfmark.plans.assignment import best_categories
 from shelfmark.sources.scratch import materialise
@@ -23,9 +23,9 @@ def self_train(unlabelled: DataFrame, filed: DataFrame, source: VectorSource, th
     assigned: list[DataFrame] = []
     for number in itertools.count(1):
         matches = best_categories(waiting, sources, source, threshold)
-        rows = materialise(join_lookup(waiting, matches, ["scan_cd"], "left"), "self-training")
+        rows = materialise(lookup_join(waiting, matches, ["scan_cd"], "left"), "self-training")
         sources = rows.where(F.col("leaf").isNotNull())
         waiting = rows.where(F.col("leaf").isNull()).select(*columns)
         assigned.append(sources.select("scan_cd", "leaf", F.lit(number).alias("round_no"), "scan_cd_matched", SCORE))
         if sources.isEmpty():
-            return stack(assigned).distinct()
+            return union_all(assigned).distinct()

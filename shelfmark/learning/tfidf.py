@@ -1,49 +1,101 @@
-"""Matching on word weights fitted to the catalogue, so that brands and abbreviations count without a vector."""
+"""Matching on word weights fitted to the catalogue, so that brands and abbreviations count without a vector.
 
-from functools import partial
+A lemma weighs its occurrences times its smoothed inverse document frequency, and each text is scaled to unit length.
+Like a pretrained model, the fitted weights are broadcast if they fit the limit and joined otherwise.
+"""
 
-from pyspark.sql import DataFrame
+import math
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import side_by_side
-from shelfmark.functions.vectors import normalise
-from shelfmark.operators.grouping import join_lookup
-from shelfmark.operators.lemmas import lemma_counts, once_per_text, with_text_id
-from shelfmark.operators.vector_sources import TermWeights
+from shelfmark.concurrency import in_parallel
+from shelfmark.functions.text import tokens
+from shelfmark.limits import fits_broadcast
+from shelfmark.operators.grouping import lookup_join, union_all
+from shelfmark.operators.lemmas import lemma_rows, once_per_text, token_rows, with_lemma, with_text_id
+from shelfmark.operators.matrices import SparseVectors
+from shelfmark.operators.vector_sources import VectorLoader, VectorSource
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary
 
+# All weights are positive, so exactly the texts that share a lemma reach this score.
+SHARES_A_LEMMA = 1e-9
+
+
+def fit_tfidf(filed: DataFrame, dictionary: Dictionary) -> VectorSource:
+    """A vector source for the matcher, fitted on each distinct text of each product in ``filed`` that has any lemma."""
+    documents = with_text_id(filed.select("scan_cd", "text")).dropDuplicates(["scan_cd", "text_id"])
+    lemma_sets = lemma_rows(documents, dictionary).groupBy("scan_cd", "text_id").agg(F.collect_set("lemma").alias("set"))
+    # Every document also counts under the null lemma, which gives their total in the same pass.
+    usage = lemma_sets.select(F.explode(F.array_append("set", None)).alias("lemma"))
+    frequencies = materialise(usage.groupBy("lemma").agg(F.count("*").alias("n_documents")), "lemma-frequencies")
+
+    known = union_all([frequencies.dropna().select("lemma").toDF("token"), dictionary.tokens]).distinct()
+    table = lookup_join(with_lemma(known, dictionary, keep_stop_words=True), frequencies, ["lemma"], "left")
+    total = frequencies.where("lemma IS NULL").agg(F.zeroifnull(F.sum("n_documents")))
+    table, (n_documents,) = in_parallel(filed.sparkSession, [partial(materialise, table, "token-weights"), total.first])
+    rarity = 1 + F.ln((n_documents + 1) / (F.zeroifnull("n_documents") + 1))
+    fits = fits_broadcast(table, "octet_length(concat_ws('', token, lemma))")
+    strategy = _BroadcastWeights if fits else _JoinedWeights
+    return strategy(table.select("token", "lemma", rarity.alias("weight")), 1 + math.log(n_documents + 1))
 
-class TfIdf(TermWeights):
-    """A vector source for the matcher: smoothed TF-IDF over lemmas, at unit length.
 
-    It is fitted on each distinct text of each product in ``filed`` that has any lemma.
+class _TokenWeights(VectorSource):
+    """``table`` has each known ``token`` with its ``lemma``, which is null for a stop word, and its ``weight``.
+
+    Any other token is its own lemma and weighs ``unseen_weight``.
     """
 
     column = "text"
-    # All weights are positive, so exactly the texts that share a lemma reach this score.
-    SHARES_A_LEMMA = 1e-9
-
-    def __init__(self, filed: DataFrame, dictionary: Dictionary) -> None:
-        self.dictionary = dictionary
-        texts = with_text_id(filed.select("scan_cd", "text").distinct())
-        texts = texts.groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("n_products"))
-        usage = lemma_counts(texts, dictionary)
-        frequencies = usage.groupBy("lemma").agg(F.sum("n_products").alias("n_containing"))
-        n_fitted = usage.select("text_id", "n_products").distinct().agg(F.zeroifnull(F.sum("n_products")))
-        self.frequencies, (self.n_fitted,) = side_by_side(
-            filed.sparkSession, [partial(materialise, frequencies, "lemma-frequencies"), n_fitted.first]
-        )
 
+    def __init__(self, table: DataFrame, unseen_weight: float) -> None:
+        self.table = table
+        self.unseen_weight = unseen_weight
+
+
+class _BroadcastWeights(_TokenWeights):
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
+
+    def task_input(self) -> Column:
+        return tokens("text")
+
+    def loader(self) -> VectorLoader:
+        return partial(_weigh_tokens, self._broadcast, self.unseen_weight)
+
+
+class _JoinedWeights(_TokenWeights):
     def before_shuffle(self, rows: DataFrame) -> DataFrame:
-        return once_per_text(rows, self._weigh)
+        return once_per_text(rows, self._terms)
 
-    def _weigh(self, texts: DataFrame) -> DataFrame:
-        rarity = 1 + F.ln((self.n_fitted + 1) / (F.zeroifnull("n_containing") + 1))
-        entry = F.struct("lemma", (F.col("n_occurrences") * rarity).alias("weight"))
+    def task_input(self) -> Column:
+        return F.col("terms")
+
+    def loader(self) -> VectorLoader:
+        return lambda terms: SparseVectors.from_arrow(terms).scale_to_unit_length()
+
+    def _terms(self, texts: DataFrame) -> DataFrame:
+        term = F.struct(F.coalesce("lemma", "token"), F.coalesce("weight", F.lit(self.unseen_weight)))
         return (
-            join_lookup(lemma_counts(texts, self.dictionary), self.frequencies, ["lemma"], "left")
+            lookup_join(token_rows(texts), self.table, ["token"], "left")
+            .where("lemma IS NOT NULL OR weight IS NULL")
             .groupBy("text_id")
-            .agg(F.sort_array(F.collect_list(entry)).alias("terms"))
-            .withColumn("terms", F.arrays_zip("terms.lemma", normalise("terms.weight")))
+            .agg(F.collect_list(term).alias("terms"))
         )
+
+
+def _weigh_tokens(table: Broadcast, unseen_weight: float, token_lists: pa.ListArray) -> SparseVectors:
+    all_tokens = token_lists.flatten()
+    found = table.value.take(pc.index_in(all_tokens, table.value["token"]))
+    counts = pc.or_(found["lemma"].is_valid(), found["weight"].is_null()).to_numpy()
+    lemmas = pc.coalesce(found["lemma"], all_tokens).filter(counts).combine_chunks()
+    weights = found["weight"].fill_null(unseen_weight).to_numpy()[counts]
+    lengths = np.bincount(token_lists.value_parent_indices().to_numpy()[counts], minlength=len(token_lists))
+    return SparseVectors(lemmas, weights, lengths).scale_to_unit_length()

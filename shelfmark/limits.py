@@ -22,8 +22,8 @@ class Limit:
 # Nothing is broadcast unless it was measured to be smaller than this. Anything larger is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.shelfmark.broadcastBytes", 256 * 2**20)
 
-# Large blocks are cut into tiles of about this many rows on each side.
-TILE_ROWS = Limit("spark.shelfmark.tileRows", 8192)
+# Large blocks are cut into tiles of at most about this many rows on each side.
+TILE_ROWS = Limit("spark.shelfmark.tileRows", 16384)
 
 # Approximate searches score every pair of a block with at most this many pairs, since indexing it would cost more.
 EXACT_PAIRS = Limit("spark.shelfmark.exactPairs", 2**32)

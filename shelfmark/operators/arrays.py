@@ -39,9 +39,31 @@ def value_codes(columns: Iterable[pa.Array]) -> np.ndarray:
     return codes
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The positions at which a run of equal values begins."""
-    return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1))
+class BatchColumns:
+    """The columns of an Arrow batch as NumPy arrays, each converted when it is first asked for."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self._rows = rows
+        self._codes: dict[tuple[str, ...], np.ndarray] = {}
+        self._values: dict[str, np.ndarray] = {}
+
+    def codes(self, *columns: str) -> np.ndarray:
+        if columns not in self._codes:
+            self._codes[columns] = value_codes(self._rows[column] for column in columns)
+        return self._codes[columns]
+
+    def values(self, column: str) -> np.ndarray:
+        if column not in self._values:
+            self._values[column] = self._rows[column].to_numpy(zero_copy_only=False)
+        return self._values[column]
+
+
+def run_starts(*arrays: np.ndarray) -> np.ndarray:
+    """The positions at which a run begins, within which each of the equally long ``arrays`` keeps its value."""
+    begins = np.arange(len(arrays[0])) == 0
+    for values in arrays:
+        begins[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(begins)
 
 
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

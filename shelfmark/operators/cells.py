@@ -9,23 +9,24 @@ little, the block stays whole and is searched exactly. Samples only shape the in
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
+from shelfmark.functions.scores import grade
 from shelfmark.functions.vectors import normalise, vector_mean
 from shelfmark.limits import EXACT_PAIRS, TILE_ROWS
-from shelfmark.operators.grouping import first_per, having_key_in, join_lookup, lacking_key_in, stack
-from shelfmark.operators.match import best_matches, nearest
+from shelfmark.operators.grouping import anti_join, first_per, lookup_join, semi_join, union_all
+from shelfmark.operators.match import best_matches, nearest, scored_pairs
 from shelfmark.operators.vector_sources import TextsAgainstVectors
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.sources.scratch import materialise
 
 CELL = ("block", "cell")
-TEXT = ("block", "text")
+QUERY = ("scan_cd", "block", "text")
 WHOLE_BLOCK = -1
-CELLS_PER_TILE = 4
-CLUSTERED_TEXTS_PER_CELL = 64
+CELLS_PER_TILE = 8
+CLUSTERED_ROWS_PER_CELL = 64
 SAMPLE_QUERIES = 2000
 FEWEST_SAMPLE_HITS = 200
 
@@ -34,8 +35,7 @@ FEWEST_SAMPLE_HITS = 200
 FEWEST_CELLS = 8
 LARGEST_VISITED_SHARE = 0.25
 
-# From sampled query texts and the catalogue's texts to the pairs of them that an exact search finds, each with the
-# `n_results` that it gives one query row. A catalogue text stands for `n_rows` rows.
+# From sampled queries and the catalogue to the pairs that an exact search finds, with the QUERY columns kept.
 ExactSearch = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -48,49 +48,26 @@ def route_to_cells(
     some match for every query that has one.
     """
     large = _large_blocks(queries, catalogue)
-    most_cells = large.agg(F.max("n_cells")).first()[0]
-    if most_cells is None:
+    if large.isEmpty():
         return _whole(queries), _whole(catalogue)
 
-    large = materialise(large, "indexed-blocks")
-    asking, stocked = side_by_side(large.sparkSession, [partial(_texts, side, large) for side in (queries, catalogue)])
-    index = _CellIndex(stocked, vectoriser)
-    visits = materialise(_visits_needed(asking, index, most_cells, exact, recall), "cell-visits")
+    large, source = materialise(large, "indexed-blocks"), TextsAgainstVectors(vectoriser)
+    centres = _cell_centres(lookup_join(catalogue, large, ["block"]), source)
+    members = materialise(_in_nearest_cell(semi_join(catalogue, large, ["block"]), centres, source), "cell-members")
+    centres = materialise(semi_join(centres, members, CELL), "cell-centres")
+    sample = lookup_join(queries, large, ["block"]).where(_is_sampled(SAMPLE_QUERIES / F.col("n_queries")))
+    sample = materialise(sample.select(*QUERY, "n_cells").distinct(), "sampled-queries")
+    visits = materialise(_visits_needed(sample, centres, members, source, exact, recall), "cell-visits")
     most_visits = visits.agg(F.max("n_visits")).first()[0]
     if most_visits is None:
         return _whole(queries), _whole(catalogue)
 
-    ranked = index.nearest_cells(join_lookup(asking.select(*TEXT), visits, ["block"]), most_visits)
-    routes = materialise(ranked.where("match_rank <= n_visits").select(*TEXT, "cell"), "cell-routes")
-
-    def routed(rows: DataFrame, directions: DataFrame) -> DataFrame:
-        return stack([_whole(lacking_key_in(rows, visits, ["block"])), join_lookup(rows, directions, TEXT)])
-
-    members = having_key_in(index.members.select(*TEXT, "cell"), visits, ["block"])
-    return routed(queries, routes), routed(catalogue, members)
-
-
-class _CellIndex:
-    """The ``centres`` of all blocks' cells, from a k-means step on a sample, and the ``members`` of each cell."""
-
-    def __init__(self, texts: DataFrame, vectoriser: ModelVectoriser) -> None:
-        self._source = TextsAgainstVectors(vectoriser)
-        sample = texts.where(_is_sampled(F.col("n_cells") * CLUSTERED_TEXTS_PER_CELL))
-        scattered = vectoriser.vectorise(sample).withColumn("cell", F.pmod(F.hash("text"), "n_cells"))
-        seeds = first_per(scattered, CELL, [F.xxhash64("text"), "text"]).select(*CELL, "features")
-        clustered = vectoriser.vectorise(self._closest(sample, materialise(seeds, "cell-seeds")))
-        means = clustered.groupBy(*CELL).agg(vector_mean("features", vectoriser.dimensions).alias("mean"))
-        centres = materialise(means.select(*CELL, normalise("mean").alias("features")), "cell-centres")
-        self.members = materialise(self._closest(texts, centres), "cell-members")
-        self.centres = having_key_in(centres, self.members, CELL)
-
-    def nearest_cells(self, texts: DataFrame, k: int) -> DataFrame:
-        ranked = nearest(texts, self.centres, self._source, k, distinct=["cell"], per=TEXT)
-        return ranked.withColumnRenamed("cell_matched", "cell")
-
-    def _closest(self, texts: DataFrame, centres: DataFrame) -> DataFrame:
-        matches = best_matches(texts.select(*TEXT, "n_rows"), centres, self._source, per=TEXT)
-        return matches.select(*TEXT, F.col("cell_matched").alias("cell"), "n_rows")
+    ranked = nearest(lookup_join(queries, visits, ["block"]), centres, source, most_visits, distinct=["cell"], per=QUERY)
+    routes = ranked.where("match_rank <= n_visits").select(*QUERY, F.col("cell_matched").alias("cell"))
+    return (
+        union_all([_whole(anti_join(queries, visits, ["block"])), materialise(routes, "cell-routes")]),
+        union_all([_whole(anti_join(catalogue, visits, ["block"])), semi_join(members, visits, ["block"])]),
+    )
 
 
 def _whole(rows: DataFrame) -> DataFrame:
@@ -98,55 +75,63 @@ def _whole(rows: DataFrame) -> DataFrame:
 
 
 def _large_blocks(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The blocks that are worth an index, with their ``n_cells``."""
+    """The blocks that are worth an index, with their ``n_queries``, ``n_catalogue`` and ``n_cells``."""
     spark = queries.sparkSession
-    rows = stack([queries.select("block", F.lit(True).alias("is_query")), catalogue.select("block")])
-    n_catalogue = F.col("n_rows") - F.col("n_queries")
-    cell_rows = F.greatest(F.sqrt(n_catalogue), F.lit(TILE_ROWS.of(spark) / CELLS_PER_TILE))
+    rows = union_all([queries.select("block", F.lit(True).alias("is_query")), catalogue.select("block")])
+    cell_rows = F.greatest(F.sqrt("n_catalogue"), F.lit(TILE_ROWS.of(spark) / CELLS_PER_TILE))
     return (
         rows.dropna(subset=["block"])
         .groupBy("block")
-        .agg(F.count("*").alias("n_rows"), F.count("is_query").alias("n_queries"))
-        .where(F.col("n_queries").cast("double") * n_catalogue > EXACT_PAIRS.of(spark))
-        .select("block", F.ceil(n_catalogue / cell_rows).alias("n_cells"))
+        .agg(F.count("is_query").alias("n_queries"), F.count_if(F.isnull("is_query")).alias("n_catalogue"))
+        .where(F.col("n_queries").cast("double") * F.col("n_catalogue") > EXACT_PAIRS.of(spark))
+        .withColumn("n_cells", F.ceil(F.col("n_catalogue") / cell_rows))
         .where(F.col("n_cells") >= FEWEST_CELLS)
     )
 
 
-def _texts(rows: DataFrame, large: DataFrame) -> DataFrame:
-    """The texts of the large blocks, each with its distinct ``n_rows`` and its ``block_rows`` and ``n_cells``."""
-    texts = join_lookup(rows, large, ["block"]).distinct().groupBy(*TEXT, "n_cells").agg(F.count("*").alias("n_rows"))
-    sizes = texts.groupBy("block").agg(F.sum("n_rows").alias("block_rows"))
-    return materialise(join_lookup(texts, sizes, ["block"]), "indexed-texts")
+def _is_sampled(share: Column) -> Column:
+    return F.pmod(F.xxhash64("scan_cd", "text"), F.lit(2**52)) < share * 2**52
 
 
-def _chance(sample_size: Column | int) -> Column:
-    """A text's chance to be in a sample. It grows with the text's rows, so a very common text is never missed."""
-    return F.least(F.col("n_rows") * sample_size / F.col("block_rows"), F.lit(1.0))
+def _cell_centres(catalogue: DataFrame, source: TextsAgainstVectors) -> DataFrame:
+    """``block, cell, features`` from one k-means step on a sample, in all blocks at once."""
+    vectoriser = source.vectoriser
+    sample = catalogue.where(_is_sampled(F.col("n_cells") * CLUSTERED_ROWS_PER_CELL / F.col("n_catalogue")))
+    sample = materialise(sample.select("block", "text", "n_cells").distinct(), "sampled-texts")
+    seeds = first_per(sample.withColumn("cell", F.pmod(F.hash("text"), "n_cells")), CELL, [F.xxhash64("text"), "text"])
+    seeds = materialise(vectoriser.vectorise(seeds).select(*CELL, "features"), "cell-seeds")
+    clustered = vectoriser.vectorise(_in_nearest_cell(sample, seeds, source))
+    means = clustered.groupBy(*CELL).agg(vector_mean("features", vectoriser.dimensions).alias("mean"))
+    return materialise(means.select(*CELL, normalise("mean").alias("features")), "cell-means")
 
 
-def _is_sampled(sample_size: Column | int) -> Column:
-    return F.pmod(F.xxhash64("text"), F.lit(2**52)) < _chance(sample_size) * 2**52
+def _in_nearest_cell(rows: DataFrame, centres: DataFrame, source: TextsAgainstVectors) -> DataFrame:
+    """The distinct rows that have a vector, each with its ``cell``."""
+    matches = best_matches(rows, centres, source, per=rows.columns)
+    return matches.select(*rows.columns, F.col("cell_matched").alias("cell"))
 
 
 def _visits_needed(
-    asking: DataFrame, index: _CellIndex, most_cells: int, exact: ExactSearch, recall: float
+    sample: DataFrame,
+    centres: DataFrame,
+    members: DataFrame,
+    source: TextsAgainstVectors,
+    exact: ExactSearch,
+    recall: float,
 ) -> DataFrame:
     """``n_visits`` for each block whose sample shows that few cells hold the share ``recall`` of the exact pairs."""
-    sample = asking.where(_is_sampled(SAMPLE_QUERIES))
-    sample = sample.select(*TEXT, "n_cells", (F.col("n_rows") / _chance(SAMPLE_QUERIES)).alias("stands_for"))
-    ranks, hits = side_by_side(
-        asking.sparkSession,
-        [
-            partial(index.nearest_cells, sample.select(*TEXT), int(most_cells * LARGEST_VISITED_SHARE)),
-            partial(exact, sample, index.members),
-        ],
-    )
-    ranked_hits = join_lookup(hits.withColumnRenamed("cell_matched", "cell"), ranks, [*TEXT, "cell"], "left")
-    rank, weight = F.coalesce("match_rank", "n_cells"), F.ceil(F.col("stands_for") * F.col("n_results"))
+    searches = [partial(scored_pairs, sample, centres, source, keep=QUERY), partial(exact, sample, members)]
+    cells, pairs = in_parallel(sample.sparkSession, searches)
+    nearest_first = Window.partitionBy(*QUERY).orderBy(grade().desc(), "cell_matched")
+    hits = pairs.groupBy(*QUERY, "cell_matched").agg(F.count("*").alias("n_pairs"))
     return (
-        ranked_hits.groupBy("block", "n_cells")
-        .agg(F.ceil(F.percentile(rank, recall, weight)).alias("n_visits"), F.count_distinct("text").alias("n_hits"))
+        cells.withColumn("visit", F.row_number().over(nearest_first))
+        .join(hits, [*QUERY, "cell_matched"])
+        .groupBy("block", "n_cells")
+        .agg(
+            F.ceil(F.percentile("visit", recall, F.col("n_pairs"))).alias("n_visits"),
+            F.count_distinct("text").alias("n_hits"),
+        )
         .where(F.col("n_visits") <= F.col("n_cells") * LARGEST_VISITED_SHARE)
         .where(F.col("n_hits") >= FEWEST_SAMPLE_HITS)
         .select("block", "n_visits")

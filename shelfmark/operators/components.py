@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import lowest_reaching
-from shelfmark.operators.grouping import join_lookup
-from shelfmark.operators.tiles import Reduction, Slab, scan_blocks
+from shelfmark.operators.grouping import lookup_join
+from shelfmark.operators.scoring import Reduction, Slab, score_blocks
+from shelfmark.operators.tiling import Tiling, drop_repeats
+from shelfmark.operators.grouping import first_per
 from shelfmark.operators.vector_sources import VectorSource
 from shelfmark.sources.scratch import materialise
 
@@ -31,34 +33,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     stars = _shortcut(edges.toDF("high", "low"))
     while not _are_stars(stars):
         stars = _shortcut(_small_star(_large_star(stars)))
-    members = join_lookup(nodes, stars.toDF("node", "component"), ["node"], "left")
+    members = lookup_join(nodes, stars.toDF("node", "component"), ["node"], "left")
     sizes = stars.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("component_size"))
     members = members.withColumn("component", F.coalesce("component", "node"))
-    return join_lookup(members, sizes, ["component"], "left").fillna({"component_size": 1})
+    return lookup_join(members, sizes, ["component"], "left").fillna({"component_size": 1})
 
 
 def similarity_links(rows: DataFrame, source: VectorSource, threshold: float) -> DataFrame:
     """Edges that connect the same products as all same-block pairs reaching ``threshold`` would.
 
     Tiles report a spanning forest of their close pairs, so a thousand variants of one product give a few thousand
-    edges instead of a million.
+    edges instead of a million. Products that read exactly alike only need to be linked to one of their number.
     """
     rows = rows.select("scan_cd", "block", source.column)
     reduction = Reduction(partial(_spanning_cells, floor=lowest_reaching(threshold)), yields="")
-    return scan_blocks(rows, rows, source, reduction)
+    tiling = Tiling(drop_repeats, partial(first_per, order=["scan_cd"]))
+    return score_blocks(rows, rows, source, reduction, tiling)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's higher neighbours at its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return join_lookup(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return lookup_join(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its lower neighbours at the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return join_lookup(edges, lowest, ["high"]).select(moved.alias("high"), F.col("lowest").alias("low"))
+    return lookup_join(edges, lowest, ["high"]).select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
 def _shortcut(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfmark.operators.arrays import as_matrix, list_lengths
 Encoder = Callable[[np.ndarray], np.ndarray]
 
 # These bound a task's working memory however long the texts are.
-WORDS_PER_BATCH = 4096
+WORDS_PER_BATCH = 1024
 ATTENTION_ROWS = 256
 
 

@@ -11,15 +11,15 @@ from shelfmark.sources.scratch import materialise
 Ordering = Sequence[Column | str]
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null for its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def with_every(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
+def pad_groups(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Add an otherwise null row for each value, so that grouping by ``column`` reports the empty groups too."""
     one_row = rows.sparkSession.range(1, numPartitions=1)
-    return stack([rows, one_row.select(F.explode(F.array(*map(F.lit, values))).alias(column))])
+    return union_all([rows, one_row.select(F.explode(F.array(*map(F.lit, values))).alias(column))])
 
 
 def sort_keys(order: Ordering) -> list[Column]:
@@ -27,19 +27,26 @@ def sort_keys(order: Ordering) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
 
 
-def top_per(rows: DataFrame, keys: Sequence[str], order: Ordering, k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+def top_per(rows: DataFrame, keys: Sequence[str], order: Ordering, k: int, rank: str | None = None) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank`` if one is named.
 
     Spark applies a limit on ``row_number`` before the shuffle as well, so a group sends at most ``k`` rows from each
     input partition, however large it is.
     """
     window = Window.partitionBy(*keys).orderBy(*sort_keys(order))
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
+    top = rows.withColumn("_rank", F.row_number().over(window)).where(f"_rank <= {k:d}")
+    return top.withColumnRenamed("_rank", rank) if rank else top.drop("_rank")
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
     """The first row of each group. Null keys form a group like any other."""
-    return top_per(rows, keys, order, 1, "_rank").drop("_rank")
+    return top_per(rows, keys, order, 1)
+
+
+def merge_rows(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """One row per group, with the sum of the column ``count`` and the lowest value of every other column."""
+    others = [column for column in rows.columns if column not in (*keys, count)]
+    return rows.groupBy(*keys).agg(F.sum(count).alias(count), *(F.min(column).alias(column) for column in others))
 
 
 def commonest(name: str, count: str) -> Column:
@@ -47,7 +54,7 @@ def commonest(name: str, count: str) -> Column:
     return F.min_by(name, F.struct(-F.col(count), name))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows`` to a table with few rows per key, such that adaptive execution can split a hot key.
 
     Spark only splits a skewed partition if both sides come straight from a shuffle and no later step relies on the
@@ -60,14 +67,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.withColumnsRenamed(dict(zip(on, keys))), same_key, how).drop(*keys)
 
 
-def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+def semi_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. A null key occurs nowhere."""
-    return join_lookup(rows, others.select(*on).distinct(), on, "left_semi")
+    return lookup_join(rows, others.select(*on).distinct(), on, "left_semi")
 
 
-def lacking_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+def anti_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return join_lookup(rows, others.select(*on).distinct(), on, "left_anti")
+    return lookup_join(rows, others.select(*on).distinct(), on, "left_anti")
 
 
 def with_running_total(rows: DataFrame, value: str, keys: Sequence[str], bucket: Column, order: Ordering) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
-from shelfmark.operators.grouping import join_lookup
+from shelfmark.operators.grouping import lookup_join
 from shelfmark.sources.text_model import Dictionary, TextModel
 
 
@@ -19,14 +19,14 @@ def with_text_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text_id", F.unhex(F.sha2("text", 256)))
 
 
-def once_per_text(rows: DataFrame, describe: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
-    """Run ``describe`` on each distinct ``text_id, text`` and join what it returns per ``text_id`` back to the rows.
+def distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each ``text_id, text`` once. They come partitioned by ``text_id``, so regrouping their words costs no shuffle."""
+    return with_text_id(rows.select("text")).dropDuplicates(["text_id"])
 
-    The texts come partitioned by ``text_id``, so exploding them into words and regrouping those costs no shuffle.
-    """
-    rows = with_text_id(rows)
-    described = describe(rows.select("text_id", "text").dropDuplicates(["text_id"]))
-    return join_lookup(rows, described, ["text_id"], how).drop("text_id")
+
+def once_per_text(rows: DataFrame, describe: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
+    """Run ``describe`` on the :func:`distinct_texts`, and join what it returns per ``text_id`` back to the rows."""
+    return lookup_join(with_text_id(rows), describe(distinct_texts(rows)), ["text_id"], how).drop("text_id")
 
 
 def token_rows(rows: DataFrame) -> DataFrame:
@@ -86,4 +86,4 @@ def cut_into_pieces(lemmas: DataFrame, word_pieces: DataFrame) -> DataFrame:
     first_span = F.slice("spans", 1, 1).cast("array<struct<start: int, width: int>>")
     cuts = spans.select("lemma", F.inline(F.aggregate("spans", first_span, unless_overlapping)))
     pieces = cuts.withColumn("piece", F.substring("lemma", "start", "width"))
-    return join_lookup(pieces, word_pieces, ["piece"]).select("lemma", "start", "embedding")
+    return lookup_join(pieces, word_pieces, ["piece"]).select("lemma", "start", "embedding")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfmark.operators.arrays import as_matrix, list_lengths
 from shelfmark.operators.encoders import WordSequences
-from shelfmark.operators.grouping import stack
+from shelfmark.operators.grouping import union_all
 from shelfmark.sources.text_model import TextModel
 
 # Memory that one word takes in a Python dictionary, on top of its letters and its vector.
@@ -28,7 +28,7 @@ def lexicon_entries(model: TextModel) -> DataFrame:
     ]
     if model.embed_type == "bert":
         tables.append(model.word_pieces.selectExpr("'piece' AS kind", "piece AS word", embedding))
-    return stack(tables)
+    return union_all(tables)
 
 
 def lexicon_bytes(entries: DataFrame) -> int:

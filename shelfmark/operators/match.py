@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.scores import GRADES_PER_UNIT, grade, lowest_reaching
 from shelfmark.operators.arrays import concatenated_ranges, run_starts
 from shelfmark.operators.grouping import first_per, top_per
-from shelfmark.operators.tiles import MATCHED_SUFFIX, Reduction, Slab, matched, scan_blocks
+from shelfmark.operators.scoring import MATCHED_SUFFIX, Reduction, Slab, matched, score_blocks
+from shelfmark.operators.tiling import Tiling, drop_repeats
 from shelfmark.operators.vector_sources import VectorSource
 
 BLOCK = ("block",)
@@ -34,8 +35,9 @@ def scored_pairs(
 
     Repeated rows give repeated pairs. A caller that will discard those anyway passes ``repeats=False``.
     """
-    pick = partial(_pick_reaching, floor=lowest_reaching(min_score))
-    return scan_blocks(queries, catalogue, source, Reduction(pick, counts_copies=repeats, keeps_many=True), on, keep)
+    reduction = Reduction(partial(Slab.cells_above, floor=lowest_reaching(min_score)))
+    thin = None if repeats else drop_repeats
+    return score_blocks(queries, catalogue, source, reduction, Tiling(thin, thin, keeps_many=True), on, keep)
 
 
 def best_matches(
@@ -56,8 +58,8 @@ def best_matches(
     ``unlike`` are ignored, which lets a table be matched against itself.
     """
     ties = ties or _default_ties(queries, catalogue, source, on)
-    reduction = _keep_nearest(1, (), ties, min_score, unlike)
-    picks = scan_blocks(queries, catalogue, source, reduction, on, keep=[*per, *ties])
+    reduction, tiling = _nearest_in_tiles(1, (), ties, min_score, unlike)
+    picks = score_blocks(queries, catalogue, source, reduction, tiling, on, keep=[*per, *ties])
     return first_per(picks, per, [grade().desc(), *ties])
 
 
@@ -81,16 +83,22 @@ def nearest(
     neighbour = matched(*distinct)
     ties = list(dict.fromkeys(neighbour + _default_ties(queries, catalogue, source, on)))
     order = [grade().desc(), *ties]
-    picks = scan_blocks(queries, catalogue, source, _keep_nearest(k, distinct, ties, min_score, unlike), on, keep=per)
+    reduction, tiling = _nearest_in_tiles(k, distinct, ties, min_score, unlike)
+    picks = score_blocks(queries, catalogue, source, reduction, tiling, on, keep=per)
     return top_per(first_per(picks, [*per, *neighbour], order), per, order, k, "match_rank")
 
 
-def pick_nearest(slab: Slab, k: int, distinct: Sequence[str], floor: float) -> tuple[np.ndarray, ...]:
+def pick_nearest(
+    slab: Slab, k: int, distinct: Sequence[str], floor: float = -np.inf, unlike: str | None = None
+) -> tuple[np.ndarray, ...]:
     """Each query's ``k`` best cells above ``floor``, at most one per run of ``distinct``. Overwrites the scores.
 
     The catalogue is sorted by the tie-breakers, so among scores of the same grade the leftmost wins.
     """
     scores = slab.scores
+    if unlike:
+        own, others = slab.codes(unlike)
+        scores[own[:, None] == others] = -np.inf
     rows = np.arange(len(scores))
     starts = run_starts(slab.codes(*distinct)[1]) if k > 1 else np.zeros(1, dtype=np.int64)
     columns, values = [], []
@@ -106,42 +114,34 @@ def pick_nearest(slab: Slab, k: int, distinct: Sequence[str], floor: float) -> t
     return tuple(part[kept] for part in picked)
 
 
-def hide_alike(slab: Slab, column: str | None) -> Slab:
-    """Rule out the pairs that are equal in ``column``, if one is named."""
-    if column:
-        own, others = slab.codes(column)
-        slab.scores[own[:, None] == others] = -np.inf
-    return slab
-
-
 def _hide_runs(scores: np.ndarray, starts: np.ndarray, columns: np.ndarray) -> None:
     """In each row, rule out the whole run of catalogue rows around the given column."""
     runs = np.searchsorted(starts, columns, side="right") - 1
-    lengths = np.diff(starts, append=scores.shape[1])[runs]
+    lengths = np.append(starts, scores.shape[1])[runs + 1] - starts[runs]
     scores[np.repeat(np.arange(len(scores)), lengths), concatenated_ranges(starts[runs], lengths)] = -np.inf
 
 
-def _pick_reaching(slab: Slab, floor: float) -> tuple[np.ndarray, ...]:
-    cells = np.flatnonzero(slab.scores > floor)
-    return *np.divmod(cells, slab.scores.shape[1]), slab.scores.ravel()[cells]
-
-
 def _default_ties(queries: DataFrame, catalogue: DataFrame, source: VectorSource, on: Sequence[str]) -> list[str]:
     own = [column for column in queries.columns if column not in (*on, source.column)]
     others = [column for column in catalogue.columns if column not in (*on, source.catalogue_column)]
     return matched(*others) + own
 
 
-def _keep_nearest(
+def _nearest_in_tiles(
     k: int, distinct: Sequence[str], ties: Sequence[str], min_score: float | None, unlike: str | None
-) -> Reduction:
+) -> tuple[Reduction, Tiling]:
     order = [column.removesuffix(MATCHED_SUFFIX) for column in ties if column.endswith(MATCHED_SUFFIX)]
-    floor = lowest_reaching(min_score)
 
-    def thin(catalogue: DataFrame, scoring_alike: Sequence[str]) -> DataFrame:
-        """Of the catalogue rows that share a text, only the first ``k`` by the tie-breakers can ever be chosen."""
-        group = [*scoring_alike, *([unlike] if unlike else [])]
-        neighbours = first_per(catalogue, [*group, *distinct], order)
-        return top_per(neighbours, group, order, k, "_rank").drop("_rank") if distinct else neighbours
+    def first_of_alike(catalogue: DataFrame, alike: Sequence[str]) -> DataFrame:
+        """Of the catalogue rows that score alike, only the first ``k`` by the tie-breakers can ever be chosen.
+
+        A query that rules out one value of ``unlike`` loses at most ``k`` of them, so twice as many serve every query.
+        """
+        group = [*alike, unlike] if unlike else alike
+        kept = first_per(catalogue, [*group, *distinct], order)
+        if distinct:
+            kept = top_per(kept, group, order, k)
+        return top_per(kept, alike, order, 2 * k) if unlike else kept
 
-    return Reduction(lambda slab: pick_nearest(hide_alike(slab, unlike), k, distinct, floor), order=order, thin=thin)
+    pick = partial(pick_nearest, k=k, distinct=distinct, floor=lowest_reaching(min_score), unlike=unlike)
+    return Reduction(pick, order=order), Tiling(drop_repeats, first_of_alike)

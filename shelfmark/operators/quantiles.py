@@ -1,7 +1,8 @@
 """Quantiles of all same-block pair scores, without a row per pair."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE, grade, score_band
 from shelfmark.operators.arrays import run_starts
-from shelfmark.operators.grouping import with_running_total
-from shelfmark.operators.tiles import Reduction, Slab, matched, scan_blocks
+from shelfmark.operators.grouping import merge_rows, with_running_total
+from shelfmark.operators.scoring import Reduction, Slab, score_blocks
+from shelfmark.operators.tiling import Tiling
 from shelfmark.operators.vector_sources import VectorSource
 
 
@@ -24,23 +26,24 @@ def pair_score_quantiles(
 ) -> DataFrame:
     """For each value of the catalogue's column ``by``: the exact ``n_pairs`` and the named score ``quantiles``.
 
-    Each slab of scores is replaced by a few hundred evenly spaced order statistics, each weighted by the scores it
-    stands for. That shifts no rank by more than ``rank_error`` of the slab, and hence of the whole.
+    Each rectangle of scores is replaced by a few hundred evenly spaced order statistics, each weighted by the pairs
+    that it stands for. That shifts no rank by more than ``rank_error`` of the rectangle, and hence of the whole.
     """
-    reduction = Reduction(
-        partial(_order_statistics, by=by, rank_error=rank_error),
-        yields=f"{SCORE} double, weight long",
-        order=[by],
-        counts_copies=True,
-    )
-    points = scan_blocks(
-        queries.select("scan_cd", "block", source.column),
-        catalogue.select("scan_cd", by, "block", source.column),
+
+    def count_alike(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
+        return merge_rows(rows, [*alike, by] if by in rows.columns else alike, "n_rows")
+
+    one_row = F.lit(1).alias("n_rows")
+    pick = partial(_order_statistics, by=by, rank_error=rank_error)
+    points = score_blocks(
+        queries.select("block", source.column, one_row),
+        catalogue.select("block", source.column, one_row, by),
         source,
-        reduction,
+        Reduction(pick, yields=f"{SCORE} double, n_cells long", order=[by, "n_rows"]),
+        Tiling(count_alike, count_alike),
     )
-    graded = points.groupBy(F.col(*matched(by)).alias(by), grade().alias("grade")).agg(
-        F.min(SCORE).alias(SCORE), F.sum("weight").alias("weight")
+    graded = points.groupBy(F.col(f"{by}_matched").alias(by), grade().alias("grade")).agg(
+        F.min(SCORE).alias(SCORE), F.expr("sum(n_cells * n_rows * n_rows_matched)").alias("weight")
     )
     ranked = with_running_total(graded, "weight", [by], score_band(), ["grade"])
     share_reached = (F.col("preceding") + F.col("weight")) / F.col("total")
@@ -51,14 +54,13 @@ def pair_score_quantiles(
 
 
 def _order_statistics(slab: Slab, by: str, rank_error: float) -> tuple[np.ndarray, ...]:
-    starts = run_starts(slab.codes(by)[1])
-    columns, values, weights = [], [], []
-    for column, group in zip(starts, np.split(slab.scores, starts[1:], axis=1)):
-        scores = np.sort(group, axis=None)
-        firsts = np.arange(0, len(scores), 2 * int(rank_error * len(scores)) + 1)
-        sizes = np.diff(firsts, append=len(scores))
-        columns.append(np.full(len(firsts), column))
-        values.append(scores[firsts + sizes // 2])
-        weights.append(sizes)
-    columns = np.concatenate(columns)
-    return np.zeros_like(columns), columns, np.concatenate(values), np.concatenate(weights)
+    """Summarise each rectangle whose cells share their value of ``by`` and stand for equally many pairs."""
+    row_spans, column_spans = (pairwise([*run_starts(codes), len(codes)]) for codes in slab.codes(by, "n_rows"))
+    summaries = []
+    for (top, bottom), (left, right) in product(row_spans, column_spans):
+        scores = np.sort(slab.scores[top:bottom, left:right], axis=None)
+        step = 2 * int(rank_error * len(scores)) + 1
+        firsts = np.arange(0, len(scores), step)
+        sizes = np.minimum(len(scores) - firsts, step)
+        summaries.append((np.full_like(firsts, top), np.full_like(firsts, left), scores[firsts + sizes // 2], sizes))
+    return tuple(np.concatenate(parts) for parts in zip(*summaries))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.draws import SEED, draw_below
-from shelfmark.operators.grouping import first_per, having_key_in, lacking_key_in, stack, with_running_total
+from shelfmark.operators.grouping import anti_join, first_per, semi_join, union_all, with_running_total
 from shelfmark.settings import TRAIN_FRACTION
 from shelfmark.taxonomy import PATH
 
@@ -47,7 +47,7 @@ class Split:
     @property
     def held_out(self) -> DataFrame:
         """All rows of the products without a training row: those not drawn, and those that have no leaf at all."""
-        never_filed = lacking_key_in(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
+        never_filed = anti_join(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
         return self.labelled.where(~self.is_drawn).unionByName(never_filed)
 
     @property
@@ -58,7 +58,7 @@ class Split:
     @property
     def unused(self) -> DataFrame:
         """The rows without a leaf of training products, which belong to neither side."""
-        return having_key_in(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
+        return semi_join(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
 
     @property
     def _drawn_without_leaf(self) -> DataFrame:
@@ -71,7 +71,7 @@ def in_supplier_wording(labelled: DataFrame) -> DataFrame:
 
 def eligible_rows(unlabelled: DataFrame, train: DataFrame) -> DataFrame:
     """The unlabelled rows whose block is known from training."""
-    return having_key_in(unlabelled, train, ["block"])
+    return semi_join(unlabelled, train, ["block"])
 
 
 def choose_queries(unlabelled: DataFrame, train: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ def run_sets(split: Split, unlabelled: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def stack_sets(sets: dict[str, DataFrame]) -> DataFrame:
+def union_sets(sets: dict[str, DataFrame]) -> DataFrame:
     """Several row sets as one frame, told apart by ``set_name``."""
-    return stack(rows.select(F.lit(name).alias("set_name"), "*") for name, rows in sets.items())
+    return union_all(rows.select(F.lit(name).alias("set_name"), "*") for name, rows in sets.items())
 
 
 def current_rows(rows: DataFrame, ties: Sequence[str]) -> DataFrame:

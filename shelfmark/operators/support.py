@@ -1,7 +1,8 @@
 """How many close neighbours a product has in each leaf, counted without listing the neighbours.
 
-A range of near-identical products is all close to itself, so its close pairs grow with the square of its size. They
-are therefore counted inside the tiles. Counts from different tiles only add up if no two products meet in more than
+A range of near-identical products is all close to itself, so its close pairs grow with the square of its size. Two
+things keep them from becoming rows. Products that read exactly alike are merged into one catalogue row with a count.
+All others are counted inside the tiles. Counts from different tiles only add up if no two products meet in more than
 one, so the few pairs for which that can happen are passed on by name and counted distinctly afterwards.
 """
 
@@ -11,94 +12,127 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE, lowest_reaching
 from shelfmark.limits import TILE_ROWS
 from shelfmark.operators.arrays import run_starts
-from shelfmark.operators.grouping import join_lookup
-from shelfmark.operators.match import hide_alike, pick_nearest
-from shelfmark.operators.tiles import PACKS_PER_TILE, Reduction, Slab, scan_blocks
+from shelfmark.operators.grouping import lookup_join, merge_rows
+from shelfmark.operators.match import pick_nearest
+from shelfmark.operators.scoring import Reduction, Slab, score_blocks
+from shelfmark.operators.tiling import Tiling, drop_repeats
 from shelfmark.operators.vector_sources import VectorSource
+from shelfmark.sources.scratch import materialise
 
 # How far a product's rows are spread. Two products can meet twice only if their values add up to MANY_PARTS or more.
 ONE_BLOCK, MANY_BLOCKS, MANY_PARTS = 0, 1, 2
+PARTS_PER_TILE = 16
 
 
 def leaf_support(
-    queries: DataFrame,
-    catalogue: DataFrame,
-    source: VectorSource,
-    threshold: float,
-    *,
-    best_leaves: int = 0,
-    skip_self: bool = False,
+    queries: DataFrame, filed: DataFrame, source: VectorSource, threshold: float, best_leaves: int
 ) -> DataFrame:
-    """For each query product and ``leaf_matched``: the ``best_score``, and ``n_close`` distinct products that reach
-    ``threshold``.
+    """For each query product and ``leaf_matched``: the ``best_score``, and ``n_close`` products that reach ``threshold``.
 
-    Both sides carry ``scan_cd``; the catalogue also carries ``leaf``, and the queries may. The result has every leaf
-    with a close product, and at least each query's ``best_leaves`` top-scoring leaves.
+    The result has every leaf with a close product, and at least each product's ``best_leaves`` top-scoring leaves.
     """
-    product = [column for column in ("scan_cd", "leaf") if column in queries.columns]
-    unit = ("leaf", "scan_cd", "part")
-    reduction = Reduction(
-        partial(_count_close, floor=lowest_reaching(threshold), best_leaves=best_leaves, skip_self=skip_self),
-        yields=f"{SCORE} double, n_counted long, by_name boolean",
-        order=unit,
-        kept_together=unit,
+    sides = [
+        _with_spread(queries.select("scan_cd", "block", source.column), source),
+        _merge_twins(_with_spread(filed.select("scan_cd", "leaf", "block", source.column), source), source),
+    ]
+    queries, catalogue = in_parallel(filed.sparkSession, [partial(materialise, side, "spread") for side in sides])
+    pick = partial(_count_close_and_pick_best, floor=lowest_reaching(threshold), best_leaves=best_leaves)
+    return _add_up_tiles(queries, catalogue, source, pick, ["scan_cd"])
+
+
+def mutual_leaf_support(filed: DataFrame, source: VectorSource, threshold: float) -> DataFrame:
+    """Like :func:`leaf_support` for each labelled ``scan_cd, leaf``, counting only the other labelled products."""
+    rows = materialise(_with_spread(filed.select("scan_cd", "leaf", "block", source.column), source), "spread")
+    catalogue = materialise(_merge_twins(rows, source), "twins")
+    # A row and the catalogue row that contains its product have the same origin.
+    origin = F.when(F.col("has_one_row"), F.xxhash64("leaf", source.signature(rows))).otherwise(F.xxhash64("scan_cd"))
+    pick = partial(_count_close, floor=lowest_reaching(threshold), skip_self=True)
+    return _add_up_tiles(
+        rows.withColumn("origin", origin), catalogue.withColumn("origin", origin), source, pick, ["scan_cd", "leaf"]
     )
-    counts = scan_blocks(_with_spread(queries, source), _with_spread(catalogue, source), source, reduction)
+
+
+def _add_up_tiles(
+    queries: DataFrame, catalogue: DataFrame, source: VectorSource, pick: partial, per: list[str]
+) -> DataFrame:
+    reduction = Reduction(pick, yields=f"{SCORE} double, n_counted long, by_name boolean")
+    tiling = Tiling(thin_queries=drop_repeats, kept_together=("leaf", "scan_cd", "part"))
+    counts = score_blocks(queries.withColumn("n_products", F.lit(1)), catalogue, source, reduction, tiling)
     named = F.count_distinct(F.when(F.col("by_name"), F.col("scan_cd_matched")))
-    return counts.groupBy(*product, "leaf_matched").agg(
+    return counts.groupBy(*per, "leaf_matched").agg(
         F.max(SCORE).alias("best_score"), (F.sum("n_counted") + named).alias("n_close")
     )
 
 
 def _with_spread(rows: DataFrame, source: VectorSource) -> DataFrame:
-    """Add the product's ``spread``, and a ``part`` that divides products with too many rows to keep together."""
-    product = [column for column in ("scan_cd", "leaf") if column in rows.columns]
-    part_rows = max(TILE_ROWS.of(rows.sparkSession) // PACKS_PER_TILE, 1)
-    n_parts = F.ceil(F.count("*") / part_rows)
-    spread = F.when(n_parts > 1, MANY_PARTS).when(F.min("block") != F.max("block"), MANY_BLOCKS)
-    spread_out = rows.groupBy(*product).agg(n_parts.alias("n_parts"), spread.alias("spread")).dropna(subset=["spread"])
-    return join_lookup(rows, spread_out, product, "left").select(
-        *product,
-        "block",
-        source.column,
-        F.coalesce("spread", F.lit(ONE_BLOCK)).alias("spread"),
-        F.pmod(F.xxhash64(source.column), F.coalesce("n_parts", F.lit(1))).alias("part"),
+    """Add the product's ``spread``, whether it ``has_one_row``, and a ``part`` that divides oversized products."""
+    part_rows = max(TILE_ROWS.of(rows.sparkSession) // PARTS_PER_TILE, 1)
+    block = F.xxhash64("block")
+    revised = (
+        rows.groupBy("scan_cd")
+        .agg(F.count("*").alias("n_rows"), (F.min(block) != F.max(block)).alias("changes_block"))
+        .where("n_rows > 1")
+    )
+    n_parts = F.ceil(F.coalesce("n_rows", F.lit(1)) / part_rows)
+    spread = F.when(n_parts > 1, MANY_PARTS).when(F.col("changes_block"), MANY_BLOCKS).otherwise(ONE_BLOCK)
+    return lookup_join(rows, revised, ["scan_cd"], "left").select(
+        *rows.columns,
+        spread.alias("spread"),
+        F.col("n_rows").isNull().alias("has_one_row"),
+        F.pmod(F.xxhash64(source.column), n_parts).alias("part"),
     )
 
 
-def _count_close(slab: Slab, floor: float, best_leaves: int, skip_self: bool) -> tuple[np.ndarray, ...]:
-    scores = hide_alike(slab, "scan_cd" if skip_self else None).scores
-    width = scores.shape[1]
-    own_product, other_product = map(_first_of_run, slab.codes("leaf", "scan_cd"))
-    rows, columns = np.divmod(np.flatnonzero(scores > floor), width)
-    pairs, best, _ = _merge(own_product[rows] * width + other_product[columns], scores[rows, columns])
-
-    rows, columns = np.divmod(pairs, width)
-    own_spread, other_spread = slab.values("spread")
-    by_name = own_spread[rows] + other_spread[columns] >= MANY_PARTS
-    columns = np.where(by_name, columns, _first_of_run(slab.codes("leaf")[1])[columns])
-    cells, best, n_pairs = _merge((rows * width + columns) * 2 + by_name, best)
-    by_name = cells % 2 == 1
-    counted = (*np.divmod(cells // 2, width), best, np.where(by_name, 0, n_pairs), by_name)
-    if not best_leaves:
-        return counted
-
-    top = pick_nearest(slab, best_leaves, ("leaf",), -np.inf)
-    uncounted = (*top, np.zeros(len(top[0]), dtype=np.int64), np.zeros(len(top[0]), dtype=bool))
-    return tuple(np.concatenate(parts) for parts in zip(counted, uncounted))
+def _merge_twins(catalogue: DataFrame, source: VectorSource) -> DataFrame:
+    """Let one row stand for all ``n_products`` that have nothing but the same leaf, block and vector."""
+    keys = {"_signature": source.signature(catalogue), "_own_key": F.when(~F.col("has_one_row"), F.col("scan_cd"))}
+    rows = catalogue.withColumns(keys).withColumn("n_products", F.col("has_one_row").cast("int"))
+    merged = merge_rows(rows, ["_signature", "block", "leaf", "_own_key"], "n_products")
+    return merged.withColumn("n_products", F.greatest("n_products", F.lit(1))).drop(*keys)
+
+
+def _count_close(slab: Slab, floor: float, skip_self: bool = False) -> tuple[np.ndarray, ...]:
+    """One cell per query product and leaf with its count of close products, and one per pair that goes by name."""
+    own_products, other_products = slab.codes("leaf", "scan_cd")
+    _fold_rows(slab.scores, own_products)
+    rows, columns, scores = slab.cells_above(floor)
+    pairs = run_starts(rows, other_products[columns])
+    rows, columns, scores = rows[pairs], columns[pairs], np.maximum.reduceat(scores, pairs)
+
+    counts = slab.values("n_products")[1][columns]
+    if skip_self:
+        own_origins, other_origins = slab.values("origin")
+        counts = counts - (own_origins[rows] == other_origins[columns])
+    own_spreads, other_spreads = slab.values("spread")
+    may_meet_again = own_spreads[rows] + other_spreads[columns] >= MANY_PARTS
+    named, counted = (np.flatnonzero((counts > 0) & chosen) for chosen in (may_meet_again, ~may_meet_again))
+
+    leaves = run_starts(rows[counted], slab.codes("leaf")[1][columns[counted]])
+    kept = np.concatenate([counted[leaves], named])
+    return (
+        rows[kept],
+        columns[kept],
+        np.concatenate([np.maximum.reduceat(scores[counted], leaves), scores[named]]),
+        np.concatenate([np.add.reduceat(counts[counted], leaves), np.zeros_like(named)]),
+        may_meet_again[kept],
+    )
 
 
-def _first_of_run(codes: np.ndarray) -> np.ndarray:
-    starts = run_starts(codes)
-    return np.repeat(starts, np.diff(starts, append=len(codes)))
+def _count_close_and_pick_best(slab: Slab, floor: float, best_leaves: int) -> tuple[np.ndarray, ...]:
+    close = _count_close(slab, floor)
+    rows, columns, scores = pick_nearest(slab, best_leaves, ["leaf"])
+    best = rows, columns, scores, np.zeros_like(rows), np.zeros(len(rows), dtype=bool)
+    return tuple(np.concatenate(parts) for parts in zip(close, best))
 
 
-def _merge(keys: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, each with its highest score and its number of occurrences."""
-    distinct, position, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    best = np.full(len(distinct), -np.inf)
-    np.maximum.at(best, position, scores)
-    return distinct, best, counts
+def _fold_rows(scores: np.ndarray, products: np.ndarray) -> None:
+    """Give the first row of each product the best scores of all its rows, and rule out the others."""
+    starts = run_starts(products)
+    others = np.flatnonzero(products[1:] == products[:-1]) + 1
+    for row, first in zip(others, starts[np.searchsorted(starts, others) - 1]):
+        np.maximum(scores[first], scores[row], out=scores[first])
+        scores[row] = -np.inf

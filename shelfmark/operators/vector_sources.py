@@ -3,73 +3,20 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.text import wording
 from shelfmark.functions.vectors import normalise
-from shelfmark.operators.arrays import as_matrix, concatenated_ranges, list_lengths, value_codes
-from shelfmark.operators.grouping import stack
-from shelfmark.operators.lemmas import once_per_text
+from shelfmark.operators.grouping import union_all
+from shelfmark.operators.lemmas import distinct_texts, once_per_text
+from shelfmark.operators.matrices import DenseVectors, SparseVectors
+from shelfmark.sources.scratch import materialise
 
 # What a vectoriser can add to a row: how many vectors it pooled, their pooled value, and that value normalised.
 FIELDS = {"n_found": "int", "pooled": "array<double>", "features": "array<double>"}
 
-Scorer = Callable[[np.ndarray], np.ndarray]
-
-
-class DenseVectors:
-    """The vectors of one batch of rows inside a task. ``present`` says which rows have one."""
-
-    def __init__(self, matrix: np.ndarray, present: np.ndarray) -> None:
-        self.matrix = matrix
-        self.present = present
-
-    @classmethod
-    def from_arrow(cls, features: pa.ListArray) -> "DenseVectors":
-        return cls(as_matrix(features).astype(np.float64, copy=False), list_lengths(features) > 0)
-
-    def scorer(self, catalogue_rows: np.ndarray) -> Scorer:
-        """A function from query rows to their dot products with ``catalogue_rows``."""
-        catalogue = self.matrix[catalogue_rows].T
-        return lambda query_rows: self.matrix[query_rows] @ catalogue
-
-
-class SparseVectors:
-    """Like :class:`DenseVectors`, for vectors given as lists of ``(term, weight)``."""
-
-    def __init__(self, entries: pa.ListArray) -> None:
-        terms, weights = entries.flatten().flatten()
-        self.terms = value_codes([terms])
-        self.weights = weights.to_numpy()
-        self.lengths = list_lengths(entries)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.present = self.lengths > 0
-
-    def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        positions = concatenated_ranges(self.starts[rows], self.lengths[rows])
-        return np.repeat(np.arange(len(rows)), self.lengths[rows]), self.terms[positions], self.weights[positions]
-
-    def scorer(self, catalogue_rows: np.ndarray) -> Scorer:
-        """Index the catalogue by term, so that a query only touches the rows that share a term with it."""
-        entries = self._entries(catalogue_rows)
-        by_term = np.argsort(entries[1], kind="stable")
-        columns, terms, weights = (part[by_term] for part in entries)
-        width = len(catalogue_rows)
-
-        def scores(query_rows: np.ndarray) -> np.ndarray:
-            rows, own_terms, own_weights = self._entries(query_rows)
-            first = np.searchsorted(terms, own_terms, side="left")
-            n_hits = np.searchsorted(terms, own_terms, side="right") - first
-            hits = concatenated_ranges(first, n_hits)
-            cells = np.repeat(rows * width, n_hits) + columns[hits]
-            sums = np.bincount(cells, np.repeat(own_weights, n_hits) * weights[hits], len(query_rows) * width)
-            return sums.astype(np.float64, copy=False).reshape(-1, width)
-
-        return scores
-
-
 VectorLoader = Callable[[pa.Array], DenseVectors | SparseVectors]
 
 
@@ -88,11 +35,17 @@ class VectorSource:
         """The column that a catalogue row's vector is made from."""
         return self.column
 
+    def signature(self, side: DataFrame) -> Column:
+        """A value that two of the queries, or two catalogue rows, only share if they have the same vector."""
+        column = self.column if self.column in side.columns else self.catalogue_column
+        return wording(column) if column == "text" else F.col(column)
+
     def before_shuffle(self, rows: DataFrame) -> DataFrame:
+        """Add whatever :meth:`task_input` needs and cannot compute from a single row."""
         return rows
 
-    def after_shuffle(self) -> Column:
-        """The value that the scoring task receives for a row."""
+    def task_input(self) -> Column:
+        """The value that the scoring task receives for a row. It is computed after the shuffle."""
         return F.col("features")
 
     def loader(self) -> VectorLoader:
@@ -105,15 +58,15 @@ class TermWeights(VectorSource):
 
     column = "terms"
 
-    def after_shuffle(self) -> Column:
+    def task_input(self) -> Column:
         return F.col("terms")
 
     def loader(self) -> VectorLoader:
-        return SparseVectors
+        return SparseVectors.from_arrow
 
 
 class Vectoriser(VectorSource, ABC):
-    """Gives rows a vector that depends on their ``text`` alone."""
+    """Gives rows a vector that depends on the tokens of their ``text`` alone."""
 
     column = "text"
     norm_p = 2
@@ -122,6 +75,10 @@ class Vectoriser(VectorSource, ABC):
     def vectorise(self, rows: DataFrame, fields: Sequence[str] = ("features",), keep_all: bool = False) -> DataFrame:
         """Add some of the :data:`FIELDS`. Rows without a known word drop out, or get nulls with ``keep_all``."""
 
+    def prepared_for(self, rows: DataFrame) -> "Vectoriser":
+        """A vectoriser for a job that needs the texts of ``rows``, and no others, more than once."""
+        return self
+
 
 class PerTextVectoriser(Vectoriser):
     """Base of the vectorisers that are costly enough to handle each distinct text once and join the result back."""
@@ -139,6 +96,20 @@ class PerTextVectoriser(Vectoriser):
     def before_shuffle(self, rows: DataFrame) -> DataFrame:
         return self.vectorise(rows)
 
+    def prepared_for(self, rows: DataFrame) -> Vectoriser:
+        return _StoredTextVectors(materialise(self.pool(distinct_texts(rows)), "text-vectors"), self.norm_p)
+
+
+class _StoredTextVectors(PerTextVectoriser):
+    """Looks texts up in the table that a costly vectoriser has left."""
+
+    def __init__(self, pooled: DataFrame, norm_p: int) -> None:
+        self._pooled = pooled
+        self.norm_p = norm_p
+
+    def pool(self, texts: DataFrame) -> DataFrame:
+        return self._pooled
+
 
 class TextsAgainstVectors(VectorSource):
     """Queries with a ``text``, matched against a catalogue with ``features``, such as the centres of categories."""
@@ -150,18 +121,19 @@ class TextsAgainstVectors(VectorSource):
         self.vectoriser = vectoriser
 
     def before_shuffle(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_stored", F.col("features"))
-        texts = self.vectoriser.before_shuffle(rows.where(F.col("_stored").isNull()).drop("features"))
-        return stack([texts, rows.where(F.col("_stored").isNotNull())])
+        rows = rows.withColumnRenamed("features", "_stored")
+        if not isinstance(self.vectoriser, PerTextVectoriser):
+            return rows
+        return self.vectoriser.vectorise(rows, keep_all=True)
 
-    def after_shuffle(self) -> Column:
-        return F.struct(self.vectoriser.after_shuffle().alias("text"), "_stored")
+    def task_input(self) -> Column:
+        return F.struct(self.vectoriser.task_input().alias("text"), "_stored")
 
     def loader(self) -> VectorLoader:
         load_texts = self.vectoriser.loader()
 
-        def load(contents: pa.StructArray) -> DenseVectors:
-            parts = load_texts(contents.field("text")), DenseVectors.from_arrow(contents.field("_stored"))
+        def load(inputs: pa.StructArray) -> DenseVectors:
+            parts = load_texts(inputs.field("text")), DenseVectors.from_arrow(inputs.field("_stored"))
             matrix = sum(part.matrix for part in parts if part.present.any())
             return DenseVectors(matrix, parts[0].present | parts[1].present)
 

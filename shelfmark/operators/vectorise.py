@@ -20,11 +20,12 @@ from shelfmark.functions.vectors import vector_mean
 from shelfmark.limits import BROADCAST_BYTES
 from shelfmark.operators.arrays import as_lists
 from shelfmark.operators.encoders import ENCODERS, Encoder, WordSequences, unit_rows
-from shelfmark.operators.grouping import join_lookup, stack
+from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.operators.lemmas import cut_into_pieces, lemma_vector_rows, once_per_text
 from shelfmark.operators.lexicon import broadcast_lexicon, lexicon_bytes, lexicon_entries, look_up
 from shelfmark.operators.network import NetworkVectoriser, onnx_network
-from shelfmark.operators.vector_sources import FIELDS, DenseVectors, PerTextVectoriser, Vectoriser, VectorLoader
+from shelfmark.operators.vector_sources import FIELDS, PerTextVectoriser, Vectoriser, VectorLoader
+from shelfmark.operators.matrices import DenseVectors
 from shelfmark.sources.text_model import TextModel
 
 
@@ -98,7 +99,7 @@ class BroadcastVectoriser(ModelVectoriser):
 
         return rows.select("*", (F.inline_outer if keep_all else F.inline)(text_vectors(tokens("text"))))
 
-    def after_shuffle(self) -> Column:
+    def task_input(self) -> Column:
         return tokens("text")
 
     def loader(self) -> VectorLoader:
@@ -143,8 +144,8 @@ class JoinVectoriser(ModelVectoriser, PerTextVectoriser):
         if self.model.embed_type == "bert":
             lemmas = lemma_vector_rows(texts, self.model, "left")
             unknown = lemmas.where(F.col("embedding").isNull()).drop("embedding")
-            pieces = join_lookup(unknown, cut_into_pieces(unknown, self.model.word_pieces), ["lemma"])
-            vectors = stack([lemmas.where(F.col("embedding").isNotNull()), pieces])
+            pieces = lookup_join(unknown, cut_into_pieces(unknown, self.model.word_pieces), ["lemma"])
+            vectors = union_all([lemmas.where(F.col("embedding").isNotNull()), pieces])
         else:
             vectors = lemma_vector_rows(texts, self.model).withColumn("start", F.lit(1))
         in_order = F.sort_array(F.collect_list(F.struct("pos", "start", "embedding")))

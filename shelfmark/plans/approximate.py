@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
 from shelfmark.operators.cells import CELL, TEXT, route_to_cells
-from shelfmark.operators.grouping import join_lookup, lacking_key_in
+from shelfmark.operators.grouping import anti_join, lookup_join
 from shelfmark.operators.match import best_matches, scored_pairs
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.plans.assignment import best_categories
@@ -59,9 +59,9 @@ def match_orphans(unlabelled: DataFrame, filed: DataFrame, vectoriser: ModelVect
     queries, catalogue = _sides(unlabelled, filed)
     usable = vectoriser.vectorise(queries, ["n_found"])
     stocked = vectoriser.vectorise(catalogue, ["n_found"]).select("block", F.lit(True).alias("has_partners")).distinct()
-    rows = join_lookup(usable, stocked, ["block"], "left").select("scan_cd", "text", "has_partners")
+    rows = lookup_join(usable, stocked, ["block"], "left").select("scan_cd", "text", "has_partners")
     rows = materialise(rows, "usable-rows")
-    orphans = lacking_key_in(rows.where("has_partners IS NULL"), rows.where("has_partners"), ["scan_cd"])
+    orphans = anti_join(rows.where("has_partners IS NULL"), rows.where("has_partners"), ["scan_cd"])
     everything = F.lit("all")
     return nearly_best_categories(
         orphans.withColumn("block", everything), filed.withColumn("block", everything), vectoriser, matters_from=0.80

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE, reaches
-from shelfmark.operators.grouping import commonest, first_per, join_lookup, lacking_key_in, stack
+from shelfmark.operators.grouping import anti_join, commonest, first_per, lookup_join, union_all
 from shelfmark.operators.match import BLOCK, best_matches, nearest
-from shelfmark.operators.tiles import matched
+from shelfmark.operators.scoring import matched
 from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.sources.products import Products
 from shelfmark.sources.scratch import materialise
@@ -61,7 +61,7 @@ def vote(neighbours: DataFrame) -> DataFrame:
 
 def unmatched_rows(unlabelled: DataFrame, filed: DataFrame, source: VectorSource, threshold: float) -> DataFrame:
     """All rows of the products that have no match reaching ``threshold``."""
-    return join_lookup(unlabelled, best_categories(unlabelled, filed, source, threshold), ["scan_cd"], "left_anti")
+    return lookup_join(unlabelled, best_categories(unlabelled, filed, source, threshold), ["scan_cd"], "left_anti")
 
 
 def assignment_status(unlabelled: DataFrame, filed: DataFrame, vectoriser: Vectoriser, threshold: float) -> DataFrame:
@@ -98,7 +98,7 @@ def spread_by_description(
     )
     verdicts = matches.withColumnsRenamed({"scan_cd": "query_scan_cd", "block": "query_block", "leaf_matched": "leaf"})
     return (
-        join_lookup(unlabelled.select("scan_cd", "scan_desc", "block"), verdicts, ["scan_desc"])
+        lookup_join(unlabelled.select("scan_cd", "scan_desc", "block"), verdicts, ["scan_desc"])
         .groupBy("scan_cd", "scan_desc", "query_scan_cd", "leaf", SCORE)
         .agg(F.bool_or(F.col("block").eqNullSafe(F.col("query_block"))).alias("same_block"))
     )
@@ -113,7 +113,7 @@ def assign_with_fallbacks(attempts: Mapping[str, Products], vectoriser: Vectoris
     decided: list[DataFrame] = []
 
     def still_open(rows: DataFrame) -> DataFrame:
-        return lacking_key_in(rows, stack(decided), ["scan_cd"]) if decided else rows
+        return anti_join(rows, union_all(decided), ["scan_cd"]) if decided else rows
 
     for name, products in attempts.items():
         matches = best_categories(still_open(products.unlabelled), products.filed, vectoriser, threshold)
@@ -122,7 +122,7 @@ def assign_with_fallbacks(attempts: Mapping[str, Products], vectoriser: Vectoris
     first = next(iter(attempts.values()))
     guesses = _commonest_leaf_of_block(still_open(first.unlabelled), first.filed)
     by_block = F.when(F.col("leaf").isNotNull(), "block").otherwise("none")
-    return stack([*decided, guesses.withColumn("decided_by", by_block)])
+    return union_all([*decided, guesses.withColumn("decided_by", by_block)])
 
 
 def main_parents(labelled: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ def match_in_sibling_blocks(
     """
     families = parents.select(F.col("leaf").alias("block"), F.col("parent").alias("family"))
     waiting = unmatched_rows(unlabelled.select("scan_cd", "block", source.column), filed, source, threshold)
-    waiting = materialise(join_lookup(waiting, families, ["block"]), "unmatched")
-    return best_categories(waiting, join_lookup(filed, families, ["block"]), source, threshold, on=["family"])
+    waiting = materialise(lookup_join(waiting, families, ["block"]), "unmatched")
+    return best_categories(waiting, lookup_join(filed, families, ["block"]), source, threshold, on=["family"])
 
 
 def rollup(assignments: DataFrame) -> DataFrame:
@@ -158,5 +158,5 @@ def _commonest_leaf_of_block(unlabelled: DataFrame, filed: DataFrame) -> DataFra
     """Per product, the leaf with most labelled products in any one of its blocks; null if its blocks have none."""
     sizes = filed.groupBy("block", "leaf").agg(F.count_distinct("scan_cd").alias("n_products"))
     order = [F.desc_nulls_last("n_products"), "leaf"]
-    options = join_lookup(unlabelled.select("scan_cd", "block"), first_per(sizes, ["block"], order), ["block"], "left")
+    options = lookup_join(unlabelled.select("scan_cd", "block"), first_per(sizes, ["block"], order), ["block"], "left")
     return first_per(options, ["scan_cd"], order).select("scan_cd", "leaf")

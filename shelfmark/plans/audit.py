@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import has_letter
-from shelfmark.operators.grouping import commonest, stack, with_every
+from shelfmark.operators.grouping import commonest, pad_groups, union_all
 from shelfmark.operators.periods import periods
 from shelfmark.operators.split import current_rows
 from shelfmark.sources.products import LABELLED_ROLES, UNLABELLED_ROLES, stored_columns
@@ -26,7 +26,7 @@ def audit_inputs(store: Store, taxonomies: Sequence[Taxonomy]) -> DataFrame:
     flaws = ("n_null_leaf", "n_null_block", "n_no_text")
     product = ("taxonomy", "table_name", "scan_cd")
     products = (
-        stack(tables.values())
+        union_all(tables.values())
         .groupBy(*product)
         .agg(
             F.count("*").alias("n_rows"),
@@ -41,7 +41,7 @@ def audit_inputs(store: Store, taxonomies: Sequence[Taxonomy]) -> DataFrame:
 
     is_labelled = F.col("table_name").isin([taxonomy.labelled_table for taxonomy in taxonomies])
     return (
-        with_every(products, "table_name", tables)
+        pad_groups(products, "table_name", tables)
         .groupBy("table_name")
         .agg(
             total("n_rows").alias("n_rows"),
@@ -107,7 +107,7 @@ def estimate_backlog(unlabelled: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    return stack([blocks, total]).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+    return union_all([blocks, total]).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def _flaws(store: Store, taxonomy: Taxonomy, name: str) -> DataFrame:

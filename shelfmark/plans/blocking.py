@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.split import Split, choose_queries, stack_sets
+from shelfmark.operators.split import Split, choose_queries, union_sets
 from shelfmark.sources.scratch import materialise
 
 
@@ -16,7 +16,7 @@ def block_workload(split: Split, unlabelled: DataFrame) -> DataFrame:
         "n_unlabelled": unlabelled,
         "n_queries": choose_queries(unlabelled, split.train),
     }
-    rows = stack_sets({name: members.select("block") for name, members in sets.items()}).dropna(subset=["block"])
+    rows = union_sets({name: members.select("block") for name, members in sets.items()}).dropna(subset=["block"])
     counts = rows.groupBy("block").agg(*(F.count_if(F.col("set_name") == name).alias(name) for name in sets))
     pairs = materialise(counts, "block-counts").withColumns(
         {

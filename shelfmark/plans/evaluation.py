@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.draws import SEED
 from shelfmark.functions.scores import SCORE, grade, score_band, score_percent
 from shelfmark.operators.bootstrap import resampled_shares
-from shelfmark.operators.grouping import join_lookup, with_every, with_running_total
+from shelfmark.operators.grouping import lookup_join, pad_groups, with_running_total
 from shelfmark.sources.scratch import materialise
 from shelfmark.taxonomy import Taxonomy
 
@@ -19,7 +19,7 @@ LOWEST_THRESHOLD_PCT = 50
 def threshold_sweep(matches: DataFrame, test: DataFrame) -> DataFrame:
     """Coverage and accuracy at every whole-percent threshold, from one pass over the best matches."""
     n_test = test.agg(F.count_distinct("scan_cd")).scalar()
-    counts = _counts_by_threshold(with_every(matches.withColumn("all", F.lit(0)), "all", [0]), "all")
+    counts = _counts_by_threshold(pad_groups(matches.withColumn("all", F.lit(0)), "all", [0]), "all")
     return counts.withColumn("n_test", n_test).select(
         "threshold_pct",
         "n_test",
@@ -84,7 +84,7 @@ def leaf_confusions(matches: DataFrame) -> DataFrame:
     )
     totals = outcomes.groupBy("leaf").agg(F.sum("n_products").alias("n_judged"))
     mistakes = outcomes.where(F.col("leaf") != F.col("leaf_matched"))
-    return join_lookup(mistakes, totals, ["leaf"]).select(
+    return lookup_join(mistakes, totals, ["leaf"]).select(
         "leaf",
         "leaf_matched",
         "n_products",

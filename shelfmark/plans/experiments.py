@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.draws import SEED, draw_slice
 from shelfmark.functions.scores import SCORE, grade, lowest_reaching
-from shelfmark.operators.grouping import first_per, stack, with_every
+from shelfmark.operators.grouping import first_per, pad_groups, union_all
 from shelfmark.operators.match import best_matches, nearest
 from shelfmark.operators.split import Split, in_supplier_wording
 from shelfmark.operators.vector_sources import Vectoriser
@@ -27,9 +27,9 @@ def cross_validate(filed: DataFrame, vectoriser: Vectoriser, n_folds: int = 10,
     columns = ("scan_cd", "leaf", "fold", "block", "text")
     matches = best_matches(in_supplier_wording(rows).select(*columns), rows.select(*columns), vectoriser, unlike="fold")
     sizes = rows.groupBy("fold").agg(F.count_distinct("scan_cd").alias("n_products"))
-    outcomes = stack([matches.select("fold", is_correct().alias("is_correct")), sizes])
+    outcomes = union_all([matches.select("fold", is_correct().alias("is_correct")), sizes])
     return (
-        with_every(outcomes, "fold", range(n_folds))
+        pad_groups(outcomes, "fold", range(n_folds))
         .groupBy("fold")
         .agg(F.zeroifnull(F.sum("n_products")).alias("n_test"), *accuracy_columns())
     )
@@ -63,9 +63,9 @@ def learning_curve(split: Split, vectoriser: Vectoriser, threshold: float | None
         [grade().desc(), "scan_cd_matched", "leaf_matched", "leaf"],
     )
     sizes = in_each_set(train.groupBy("from_pct").agg(F.count_distinct("scan_cd").alias("n_products")), "from_pct")
-    outcomes = stack([matches.select("train_pct", is_correct().alias("is_correct")), sizes])
+    outcomes = union_all([matches.select("train_pct", is_correct().alias("is_correct")), sizes])
     return (
-        with_every(outcomes, "train_pct", range(10, largest + 1, 10))
+        pad_groups(outcomes, "train_pct", range(10, largest + 1, 10))
         .groupBy("train_pct")
         .agg(F.zeroifnull(F.sum("n_products")).alias("n_train"), *accuracy_columns())
     )
@@ -82,19 +82,19 @@ def compare_settings(
         F.struct(F.lit(products.taxonomy.name).alias("run_model_type"), F.lit(products.desc_type).alias("desc_type"))
         for products in inputs
     ]
-    stacked = stack(products.labelled.withColumn("input", F.lit(number)) for number, products in enumerate(inputs))
+    stacked = union_all(products.labelled.withColumn("input", F.lit(number)) for number, products in enumerate(inputs))
     split = Split(stacked, within=["input"])
     test = materialise(split.test.select("input", "scan_cd", "leaf", "block", "text"), "test-sets")
-    sizes = with_every(test, "input", range(len(inputs))).groupBy("input").agg(F.count_distinct("scan_cd").alias("n"))
+    sizes = pad_groups(test, "input", range(len(inputs))).groupBy("input").agg(F.count_distinct("scan_cd").alias("n"))
     floors = F.lit([lowest_reaching(thresholds[products.taxonomy.name]) for products in inputs])
 
     def outcomes(embed_type: str) -> DataFrame:
         matches = holdout_matches(test, split.train, vectorisers[embed_type], within=["input"])
         covered = matches.where(F.col(SCORE) > F.get(floors, "input")).select("input", "is_correct")
-        return stack([covered, sizes]).withColumn("embed_type", F.lit(embed_type))
+        return union_all([covered, sizes]).withColumn("embed_type", F.lit(embed_type))
 
     return (
-        stack(side_by_side(test.sparkSession, [partial(outcomes, embed_type) for embed_type in vectorisers]))
+        union_all(in_parallel(test.sparkSession, [partial(outcomes, embed_type) for embed_type in vectorisers]))
         .withColumn("variant", F.get(F.array(*variants), "input"))
         .groupBy("variant.run_model_type", "variant.desc_type", "embed_type")
         .agg(F.sum("n").alias("n_test"), *accuracy_columns())

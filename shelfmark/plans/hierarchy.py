@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.scores import SCORE
 from shelfmark.operators.centres import centres
 from shelfmark.operators.components import connected_components
-from shelfmark.operators.grouping import commonest, join_lookup
+from shelfmark.operators.grouping import commonest, lookup_join
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.vector_sources import STORED_FEATURES
 from shelfmark.operators.vectorise import ModelVectoriser
@@ -36,7 +36,7 @@ def hierarchy_conflicts(labelled: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         .agg(F.count("*").alias("n_parents"), commonest("parent_name", "n_products").alias("main"))
         .where("n_parents > 1")
     )
-    return join_lookup(parents, conflicts, child).select(
+    return lookup_join(parents, conflicts, child).select(
         F.lit(taxonomy.name).alias("taxonomy"),
         *parents.columns,
         (F.col("parent_name") == F.col("main")).alias("is_main"),
@@ -55,7 +55,7 @@ def crosswalk(pairings: DataFrame) -> DataFrame:
     result = shared
     for name in ("mch", "sdm"):
         totals = shared.groupBy(f"{name}_leaf").agg(F.sum("n_products").alias("total"))
-        result = join_lookup(result, totals, [f"{name}_leaf"])
+        result = lookup_join(result, totals, [f"{name}_leaf"])
         result = result.withColumn(f"share_of_{name}", F.col("n_products") / F.col("total")).drop("total")
     return result
 
@@ -81,7 +81,7 @@ def overlapping_leaves(filed: DataFrame, vectoriser: ModelVectoriser, min_score:
     """Pairs of leaves that compete in some block and whose centres are similar: candidates for a merger."""
     with_vector = vectoriser.vectorise(filed.select("block", "leaf", "text"), ["n_found"])
     presence = with_vector.select("block", "leaf").dropna().distinct()
-    placed = materialise(join_lookup(presence, centres(filed, vectoriser), ["leaf"]), "leaf-centres")
+    placed = materialise(lookup_join(presence, centres(filed, vectoriser), ["leaf"]), "leaf-centres")
     return (
         scored_pairs(placed, placed, STORED_FEATURES, min_score=min_score)
         .where(F.col("leaf") < F.col("leaf_matched"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.vectors import is_finite_vector, normalise
 from shelfmark.operators.match import best_matches, scored_pairs
 from shelfmark.operators.split import Split
-from shelfmark.operators.tiles import matched
+from shelfmark.operators.scoring import matched
 from shelfmark.operators.vector_sources import STORED_FEATURES, VectorSource
 from shelfmark.taxonomy import Taxonomy
 

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import having_key_in, lacking_key_in, stack, with_every
+from shelfmark.operators.grouping import anti_join, pad_groups, semi_join, union_all
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.split import Split, current_rows
 from shelfmark.operators.vector_sources import Vectoriser
@@ -75,24 +75,24 @@ class CandidateTable:
         """
         with scratch_scope(self.table.spark):
             labelled, unlabelled = self._current(
-                stack([old.withColumn("is_revised", F.lit(False)), new.withColumn("is_revised", F.lit(True))])
+                union_all([old.withColumn("is_revised", F.lit(False)), new.withColumn("is_revised", F.lit(True))])
                 for old, new in zip(known, changes)
             )
             new_queries, new_labelled = unlabelled.where("is_revised"), labelled.where("is_revised")
-            kept = lacking_key_in(self.table.read(), new_queries, ["scan_cd"])
-            kept = lacking_key_in(kept, new_labelled.select("scan_cd").toDF("scan_cd_matched"), ["scan_cd_matched"])
+            kept = anti_join(self.table.read(), new_queries, ["scan_cd"])
+            kept = anti_join(kept, new_labelled.select("scan_cd").toDF("scan_cd_matched"), ["scan_cd_matched"])
             fresh = [
-                self._score(new_queries, having_key_in(labelled, new_queries, ["block"])),
-                self._score(having_key_in(unlabelled.where("NOT is_revised"), new_labelled, ["block"]), new_labelled),
+                self._score(new_queries, semi_join(labelled, new_queries, ["block"])),
+                self._score(semi_join(unlabelled.where("NOT is_revised"), new_labelled, ["block"]), new_labelled),
             ]
-            self.table.replace(stack([kept.withColumn("carried_over", F.lit(True)), *fresh]))
+            self.table.replace(union_all([kept.withColumn("carried_over", F.lit(True)), *fresh]))
 
     def _current(self, tables: Iterable[DataFrame]) -> list[DataFrame]:
         def current(rows: DataFrame) -> DataFrame:
             ties = [column for column in ("block", "text", "leaf", "is_revised") if column in rows.columns]
             return materialise(current_rows(rows, ties).select("scan_cd", *ties), "current-rows")
 
-        return side_by_side(self.table.spark, [partial(current, rows) for rows in tables])
+        return in_parallel(self.table.spark, [partial(current, rows) for rows in tables])
 
     def _score(self, unlabelled: DataFrame, labelled: DataFrame) -> DataFrame:
         pairs = scored_pairs(
@@ -121,5 +121,5 @@ def backfill_log(
     split = Split(known, settings.train_fraction, settings.seed, within=["refresh_date"])
     with scratch_scope(labelled.sparkSession):
         matches = holdout_matches(split.test, split.train, vectoriser, settings.threshold, within=split.within)
-        accuracies = with_every(matches, "refresh_date", missing).groupBy("refresh_date").agg(*accuracy_columns())
+        accuracies = pad_groups(matches, "refresh_date", missing).groupBy("refresh_date").agg(*accuracy_columns())
         outputs.append_to_log(accuracies, settings)

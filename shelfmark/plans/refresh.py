@@ -7,12 +7,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import stack
+from shelfmark.operators.grouping import union_all
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.split import Split, run_sets
-from shelfmark.operators.tiles import matched
+from shelfmark.operators.scoring import matched
 from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
@@ -89,8 +89,8 @@ class Refresh:
     def prepare(self) -> None:
         """Check every input's columns, and only then archive the model and the row sets."""
         spark, products = self._inputs.spark, self._products
-        side_by_side(spark, [lambda: products.labelled, lambda: products.unlabelled, lambda: self.vectoriser])
-        side_by_side(spark, [self.save_model, lambda: self.snapshots, self.vectoriser.loader])
+        in_parallel(spark, [lambda: products.labelled, lambda: products.unlabelled, lambda: self.vectoriser])
+        in_parallel(spark, [self.save_model, lambda: self.snapshots, self.vectoriser.loader])
 
     @cached_property
     def model(self) -> TextModel:
@@ -112,7 +112,7 @@ class Refresh:
 
         Later steps read these copies, so that the snapshots show exactly what was evaluated and scored.
         """
-        archived = side_by_side(self._inputs.spark, [partial(self._archive, name) for name in self.row_sets])
+        archived = in_parallel(self._inputs.spark, [partial(self._archive, name) for name in self.row_sets])
         return dict(zip(self.row_sets, archived))
 
     def embedded_sets(self) -> dict[str, DataFrame]:
@@ -169,7 +169,7 @@ def inventory(outputs: Outputs, runs: Sequence[RunSettings]) -> DataFrame:
         artefacts["metrics", run.refresh_date] = log.where(F.col("refresh_date") == run.refresh_date)
         artefacts["candidates_snapshot", run.refresh_date] = outputs.snapshot(run, CANDIDATES)
         artefacts.update({(name, run.refresh_date): outputs.snapshot(run, name) for name in MATCHING_COLUMNS})
-    return stack(
+    return union_all(
         rows.agg(F.lit(name).alias("artefact"), F.lit(day).alias("refresh_date"), F.count("*").alias("n_rows"))
         for (name, day), rows in artefacts.items()
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import grade
 from shelfmark.functions.text import is_subsequence
-from shelfmark.operators.grouping import first_per, join_lookup, stack, top_per
+from shelfmark.operators.grouping import first_per, lookup_join, top_per, union_all
 from shelfmark.operators.lemmas import lemma_rows, lemma_vector_rows, with_text_id
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary, TextModel
@@ -13,7 +13,7 @@ from shelfmark.sources.text_model import Dictionary, TextModel
 
 def vocabulary_gaps(labelled: DataFrame, unlabelled: DataFrame, model: TextModel) -> DataFrame:
     """The lemmas without a pretrained vector, with their occurrences and the products that they affect."""
-    texts = stack(
+    texts = union_all(
         rows.select("scan_cd", "text", F.lit(is_unlabelled).alias("is_unlabelled"))
         for rows, is_unlabelled in ((labelled, False), (unlabelled, True))
     )
@@ -38,7 +38,7 @@ def category_keywords(filed: DataFrame, dictionary: Dictionary, per_leaf: int =
     spread = usage.groupBy("lemma").agg(F.count("*").alias("leaves_using"))
     sizes = texts.groupBy("leaf").agg(F.count_distinct("scan_cd").alias("leaf_size"))
     all_leaves = texts.agg(F.count_distinct("leaf")).scalar()
-    weighted = join_lookup(join_lookup(usage, spread, ["lemma"]), sizes, ["leaf"]).withColumn(
+    weighted = lookup_join(lookup_join(usage, spread, ["lemma"]), sizes, ["leaf"]).withColumn(
         "weight", F.col("n_products") / F.col("leaf_size") * F.ln(all_leaves / F.col("leaves_using"))
     )
     keywords = top_per(weighted, ["leaf"], [grade("weight").desc(), "lemma"], per_leaf, "keyword_rank")
@@ -62,7 +62,7 @@ def abbreviations(labelled: DataFrame, model: TextModel, fewest_products: int =
     short_forms = words(rough, "left_anti", "short_form")
     expansions = words(rows.select("scan_cd", "text_id", "text"), "left_semi", "expansion")
     support = (
-        join_lookup(short_forms, expansions, context)
+        lookup_join(short_forms, expansions, context)
         .where(is_subsequence("short_form", "expansion"))
         .groupBy("short_form", "expansion")
         .agg(F.count_distinct("scan_cd").alias("n_products"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators.grouping import stack
+from shelfmark.operators.grouping import union_all
 from shelfmark.operators.split import Split
 from shelfmark.plans import audit, blocking, hierarchy, review
 from shelfmark.queries.inputs import read_products, read_vectoriser
@@ -39,7 +39,7 @@ def cross_table_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The categories of either taxonomy that hang under more than one parent."""
-    return stack(map(hierarchy.hierarchy_conflicts, _labelled_tables(spark, folder), TAXONOMIES))
+    return union_all(map(hierarchy.hierarchy_conflicts, _labelled_tables(spark, folder), TAXONOMIES))
 
 
 def taxonomy_crosswalk(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
 from shelfmark.operators.encoders import ENCODERS
-from shelfmark.operators.grouping import stack
+from shelfmark.operators.grouping import union_all
 from shelfmark.operators.split import Split
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans import blocking, evaluation, experiments, holdout
@@ -83,7 +83,7 @@ def settings_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy that a run would log for each of the twelve combinations of its three main settings."""
     inputs = [read_products(spark, folder, taxonomy, desc_type) for taxonomy in TAXONOMIES for desc_type in DESC_TYPES]
     model = read_model(spark, folder, "bert")
-    vectorisers = side_by_side(spark, [partial(vectoriser_for, model.using(embed_type)) for embed_type in ENCODERS])
+    vectorisers = in_parallel(spark, [partial(vectoriser_for, model.using(embed_type)) for embed_type in ENCODERS])
     thresholds = {name: preset(name).threshold for name in PRESETS}
     report = experiments.compare_settings(inputs, dict(zip(ENCODERS, vectorisers)), thresholds)
     return report.withColumnRenamed("accuracy", "test_auc")
@@ -109,4 +109,4 @@ def _per_taxonomy(spark: SparkSession, folder: str, report: Callable[[Split], Da
         split = Split(read_products(spark, folder, taxonomy).labelled)
         return report(split).select(F.lit(taxonomy.name).alias("taxonomy"), "*")
 
-    return stack(side_by_side(spark, [partial(named_report, taxonomy) for taxonomy in TAXONOMIES]))
+    return union_all(in_parallel(spark, [partial(named_report, taxonomy) for taxonomy in TAXONOMIES]))

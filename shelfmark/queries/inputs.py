@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
 from shelfmark.operators.split import Split
 from shelfmark.operators.vectorise import ModelVectoriser, vectoriser_for
 from shelfmark.sources.products import Products
@@ -37,7 +37,7 @@ def assignment_inputs(
     """The unlabelled rows, the labelled rows with a leaf, and the vectoriser of static word vectors."""
     products = read_products(spark, folder, taxonomy)
     steps = [lambda: products.unlabelled, lambda: products.filed, lambda: read_vectoriser(spark, folder)]
-    return tuple(side_by_side(spark, steps))
+    return tuple(in_parallel(spark, steps))
 
 
 def holdout_inputs(
@@ -46,4 +46,4 @@ def holdout_inputs(
     """The usual split of the labelled rows, and a vectoriser."""
     products = read_products(spark, folder, taxonomy)
     steps = [lambda: Split(products.labelled), lambda: read_vectoriser(spark, folder, embed_type)]
-    return tuple(side_by_side(spark, steps))
+    return tuple(in_parallel(spark, steps))

@@ -14,7 +14,7 @@ from shelfmark.learning.projection import Projection
 from shelfmark.learning.self_training import self_train
 from shelfmark.learning.tfidf import TfIdf
 from shelfmark.learning.word_vectors import learn_word_vectors
-from shelfmark.operators.grouping import stack
+from shelfmark.operators.grouping import union_all
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.assignment import best_categories, unmatched_rows
 from shelfmark.plans.holdout import with_label_names
@@ -72,7 +72,7 @@ def candidate_reranker(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Word vectors learned from the long descriptions of all sdm products."""
     products = read_products(spark, folder, SDM, "full")
-    return learn_word_vectors(stack([products.labelled, products.unlabelled]), read_dictionary(spark, folder))
+    return learn_word_vectors(union_all([products.labelled, products.unlabelled]), read_dictionary(spark, folder))
 
 
 def unmatched_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +98,6 @@ def encoder_fine_tuning(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_folder(spark, "tuned-model")
     fine_tune(split.train, pretrained).save(path)
     encoders = {"pretrained": pretrained, "fine_tuned": vectoriser_for(TextModel.load(spark, path))}
-    return stack(
+    return union_all(
         encoder_quality(split, encoder).select(F.lit(name).alias("encoder"), "*") for name, encoder in encoders.items()
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators.split import Split, choose_queries, leaf_frequencies, stack_sets
+from shelfmark.operators.split import Split, choose_queries, leaf_frequencies, union_sets
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.refresh import Refresh, inventory
 from shelfmark.queries.inputs import EARLIER_REFRESH_DATE, REFRESH_DATE, read_products
@@ -45,13 +45,13 @@ def sdm_publish_full_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the four row sets of an sdm run and return them as an auditor would find them."""
-    return SDM.with_stored_names(stack_sets(_new_run(spark, folder, SDM_RUN).snapshots))
+    return SDM.with_stored_names(union_sets(_new_run(spark, folder, SDM_RUN).snapshots))
 
 
 def embedded_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the text model of an mch run and return the run's four row sets with their vectors."""
     run = _new_run(spark, folder, MCH_RUN)
-    embedded = stack_sets(run.embedded_sets())
+    embedded = union_sets(run.embedded_sets())
     run.save_model()
     return MCH.with_stored_names(embedded.select("set_name", "scan_cd", "scan_desc", "block", *PATH, "features"))
 
@@ -91,7 +91,7 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Which side of the split each labelled mch row is on: ``train``, ``test`` or ``unused``."""
     split = Split(read_products(spark, folder, MCH).labelled)
-    sides = stack_sets({"train": split.train, "test": split.held_out, "unused": split.unused})
+    sides = union_sets({"train": split.train, "test": split.held_out, "unused": split.unused})
     return MCH.with_stored_names(sides.select("scan_cd", "leaf", "set_name"))
 
 

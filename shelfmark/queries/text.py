@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.centres import centroids
-from shelfmark.operators.grouping import stack
+from shelfmark.operators.grouping import union_all
 from shelfmark.operators.lemmas import lemma_rows, lemma_vector_rows, token_rows
 from shelfmark.operators.split import in_supplier_wording
 from shelfmark.operators.vectorise import vectoriser_for
@@ -59,7 +59,7 @@ def attention_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def network_vectors(spark: SparkSession, folder: str, network: str) -> DataFrame:
     """Every short description that an sdm run reads, in either wording, under the ONNX encoder in ``network``."""
     products = read_products(spark, folder, SDM)
-    texts = stack([products.labelled, in_supplier_wording(products.labelled), products.unlabelled])
+    texts = union_all([products.labelled, in_supplier_wording(products.labelled), products.unlabelled])
     vectoriser = vectoriser_for(TextModel.read(FolderStore(spark, folder), "onnx", network=network))
     return SDM.with_stored_names(vectoriser.vectorise(texts.select("scan_cd", "text").distinct()))
 
@@ -72,7 +72,7 @@ def leaf_centroids(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The words of all short descriptions that have no pretrained vector and so play no part in matching."""
     tables = [read_products(spark, folder, taxonomy) for taxonomy in TAXONOMIES]
-    labelled, unlabelled = stack(t.labelled for t in tables), stack(t.unlabelled for t in tables)
+    labelled, unlabelled = union_all(t.labelled for t in tables), union_all(t.unlabelled for t in tables)
     return vocabulary.vocabulary_gaps(labelled, unlabelled, read_model(spark, folder))
 
 
@@ -84,7 +84,7 @@ def category_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def abbreviation_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Abbreviations and misspellings with the word that each most likely stands for: new rows for ``lemma_forms``."""
-    labelled = stack(read_products(spark, folder, taxonomy).labelled for taxonomy in TAXONOMIES)
+    labelled = union_all(read_products(spark, folder, taxonomy).labelled for taxonomy in TAXONOMIES)
     return vocabulary.abbreviations(labelled, read_model(spark, folder))
 
 

@@ -13,6 +13,9 @@ from shelfmark.taxonomy import Taxonomy
 # The columns of the run log. `test_auc` holds an accuracy; the name is the one that reports already read.
 LOG_SCHEMA = "run_model_type string, desc_type string, embed_type string, test_auc float, refresh_date string"
 
+# Building ORC's string dictionaries takes most of a snapshot's writing time and saves only a tenth of its size.
+ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -34,7 +37,7 @@ class Outputs:
 
     def write_snapshot(self, rows: DataFrame, settings: RunSettings, artefact: str) -> DataFrame:
         """Replace the run date's ORC snapshot of ``artefact`` and return it, read back."""
-        rows.write.orc(self.dated_path(settings, artefact), mode="overwrite")
+        rows.write.options(**ORC_OPTIONS).orc(self.dated_path(settings, artefact), mode="overwrite")
         return self.snapshot(settings, artefact, rows.schema)
 
     def snapshot(self, settings: RunSettings, artefact: str, schema: StructType | None = None) -> DataFrame:

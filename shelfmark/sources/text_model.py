@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.concurrency import side_by_side
+from shelfmark.concurrency import in_parallel
 from shelfmark.sources import folders
 from shelfmark.sources.stores import FolderStore, Store, require_columns
 
@@ -101,7 +101,7 @@ class TextModel(Dictionary):
         tables["settings"] = spark.range(1, numPartitions=1).select([F.lit(v).alias(k) for k, v in settings.items()])
         steps = [partial(store.write, rows, name, "overwrite") for name, rows in tables.items()]
         steps += [partial(folders.copy_file, spark, source, target) for source, target in copies.items()]
-        side_by_side(spark, steps)
+        in_parallel(spark, steps)
 
     def using(self, embed_type: str) -> "TextModel":
         """The same tables behind another embedding type."""
@@ -120,4 +120,4 @@ def _read_tables(store: Store, names: tuple[str, ...]) -> dict[str, DataFrame]:
         columns = StructType.fromDDL(SCHEMAS[name]).fieldNames()
         return require_columns(store.read(name), name, columns).select(*columns)
 
-    return dict(zip(names, side_by_side(store.spark, [partial(read, name) for name in names])))
+    return dict(zip(names, in_parallel(store.spark, [partial(read, name) for name in names])))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.grouping import first_per, stack
+from shelfmark.operators.grouping import first_per, union_all
 from shelfmark.sources import folders
 
 VERSION_FOLDER = re.compile(r"/(full|changes)-(\d+)/_SUCCESS$")
@@ -75,7 +75,7 @@ class VersionedTable:
         base, *changes = layers
         if not changes:
             return base
-        numbered = stack(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(changes))
+        numbered = union_all(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(changes))
         changed = first_per(numbered, self.key, [F.desc("_layer")]).drop("_layer")
         changed_keys = numbered.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key]

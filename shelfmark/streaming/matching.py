@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmark.functions.scores import SCORE, grade, reaches
-from shelfmark.operators.grouping import having_key_in, stack
+from shelfmark.operators.grouping import semi_join, union_all
 from shelfmark.operators.match import best_matches
 from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.plans.assignment import best_categories
@@ -29,7 +29,7 @@ def append_candidates(
     """Add the candidates of arriving unlabelled rows to ``folder``, which has one partition per ``batch``."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        pairs = candidate_pairs(batch, having_key_in(filed, batch, ["block"]), vectoriser, threshold)
+        pairs = candidate_pairs(batch, semi_join(filed, batch, ["block"]), vectoriser, threshold)
         taxonomy.with_stored_names(pairs).write.parquet(f"{folder}/batch={number}", mode="overwrite")
 
     return for_each_batch(unlabelled, handle)
@@ -41,7 +41,7 @@ def improve_matches(
     """Keep each waiting product's best match so far in ``table`` (key ``scan_cd``) as labelled rows arrive."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        offers = best_categories(having_key_in(unlabelled, batch, ["block"]), batch, vectoriser)
+        offers = best_categories(semi_join(unlabelled, batch, ["block"]), batch, vectoriser)
         offers, stored = taxonomy.with_stored_names(offers), table.read()
         if stored is not None:
             merit = F.struct(-grade(), "scan_cd_matched", taxonomy.leaf)
@@ -64,7 +64,7 @@ def track_daily_coverage(
     def handle(batch: DataFrame, number: int) -> None:
         text = ["update_day", "block", "text"]
         texts = batch.groupBy(*text).agg(F.count("*").alias("n_rows"))
-        catalogue = having_key_in(filed, batch, ["block"]).select("scan_cd", "block", "text")
+        catalogue = semi_join(filed, batch, ["block"]).select("scan_cd", "block", "text")
         paired = best_matches(texts, catalogue, vectoriser, per=text).select(
             "update_day",
             F.col("n_rows").alias("n_paired"),
@@ -72,8 +72,8 @@ def track_daily_coverage(
             (F.col("n_rows") * F.col(SCORE)).alias("score_sum"),
         )
         stored = table.read()
-        earlier = [] if stored is None else [having_key_in(stored, batch, ["update_day"])]
-        days = stack([texts, paired, *earlier]).groupBy("update_day").agg(*sums)
+        earlier = [] if stored is None else [semi_join(stored, batch, ["update_day"])]
+        days = union_all([texts, paired, *earlier]).groupBy("update_day").agg(*sums)
         table.upsert(days.withColumn("mean_best_score", F.try_divide("score_sum", "n_paired")), number)
 
     dated = unlabelled.dropna(subset=["updated_at"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmark.limits import BROADCAST_BYTES
-from shelfmark.operators.grouping import join_lookup, stack
+from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.operators.split import REPRESENTATIVE_ORDER
 from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.sources.scratch import materialise
@@ -60,7 +60,7 @@ def release_waiting_products(
     # Labelled rows enter without their key, so that one aggregation dates both the products and the blocks.
     filed = labelled.dropna(subset=["leaf"]).select("block", "updated_at")
     earliest = (
-        stack([unlabelled.select("scan_cd", "block", "updated_at"), filed])
+        union_all([unlabelled.select("scan_cd", "block", "updated_at"), filed])
         .dropna(subset=["block", "updated_at"])
         .groupBy("scan_cd", "block")
         .agg(F.min("updated_at").alias("since"))
@@ -72,10 +72,10 @@ def release_waiting_products(
         blocks.upsert(openings, number)
         changed, stored = batch.dropna(subset=["scan_cd"]).withColumnRenamed("since", "queued_at"), queue.read()
         if stored is not None:
-            reopened = join_lookup(stored.withColumnRenamed(taxonomy.block, "block"), openings, ["block"])
-            changed = stack([changed, reopened.where(~release_time.eqNullSafe(F.col("released_at")))])
+            reopened = lookup_join(stored.withColumnRenamed(taxonomy.block, "block"), openings, ["block"])
+            changed = union_all([changed, reopened.where(~release_time.eqNullSafe(F.col("released_at")))])
             changed = changed.groupBy("scan_cd", "block").agg(F.min("queued_at").alias("queued_at"))
-        dated = join_lookup(changed, blocks.read(), ["block"], "left").withColumn("released_at", release_time)
+        dated = lookup_join(changed, blocks.read(), ["block"], "left").withColumn("released_at", release_time)
         queue.upsert(taxonomy.with_stored_names(dated.drop("opened_at")), number)
 
     return for_each_batch(earliest, handle)
