@@ -18,7 +18,8 @@ from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import grade
 from shelfmark.operators.grouping import first_per, lookup_join, semi_join, union_all
 from shelfmark.operators.lemmas import lemma_counts, with_text_id
-from shelfmark.operators.scoring import Reduction, Slab, scan_blocks
+from shelfmark.operators.scoring import Reduction, Slab, score_blocks
+from shelfmark.operators.tiling import Tiling
 from shelfmark.operators.vector_sources import TERM_WEIGHTS
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary
@@ -36,7 +37,7 @@ def most_probable_leaves(unlabelled: DataFrame, filed: DataFrame, dictionary: Di
     texts, leaves = in_parallel(counts.sparkSession, [partial(materialise, side, "terms") for side in sides])
 
     reduction = Reduction(_leading_leaves, yields="log_joint double, log_tile_sum double", order=["leaf"])
-    contenders = scan_blocks(texts, leaves, TERM_WEIGHTS, reduction, keep=["block"])
+    contenders = score_blocks(texts, leaves, TERM_WEIGHTS, reduction, Tiling(), keep=["block"])
     product = Window.partitionBy(*products.columns)
     relative = contenders.withColumn("top", F.max("log_joint").over(product))
     evidence = F.sum(F.exp(F.col("log_tile_sum") - F.col("top"))).over(product)

@@ -36,8 +36,9 @@ def fit_tfidf(filed: DataFrame, dictionary: Dictionary) -> VectorSource:
     usage = lemma_sets.select(F.explode(F.array_append("set", None)).alias("lemma"))
     frequencies = materialise(usage.groupBy("lemma").agg(F.count("*").alias("n_documents")), "lemma-frequencies")
 
-    known = union_all([frequencies.dropna().select("lemma").toDF("token"), dictionary.tokens]).distinct()
-    table = lookup_join(with_lemma(known, dictionary, keep_stop_words=True), frequencies, ["lemma"], "left")
+    known = frequencies.dropna().select("lemma").union(dictionary.lemma_forms.select("form")).toDF("token").distinct()
+    table = lookup_join(with_lemma(known, dictionary), frequencies, ["lemma"], "left")
+    table = union_all([table, dictionary.stop_words.select(F.lower("word").alias("token"))])
     total = frequencies.where("lemma IS NULL").agg(F.zeroifnull(F.sum("n_documents")))
     table, (n_documents,) = in_parallel(filed.sparkSession, [partial(materialise, table, "token-weights"), total.first])
     rarity = 1 + F.ln((n_documents + 1) / (F.zeroifnull("n_documents") + 1))

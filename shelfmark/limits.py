@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -27,3 +27,12 @@ TILE_ROWS = Limit("spark.shelfmark.tileRows", 16384)
 
 # Approximate searches score every pair of a block with at most this many pairs, since indexing it would cost more.
 EXACT_PAIRS = Limit("spark.shelfmark.exactPairs", 2**32)
+
+# Memory that one entry takes in a hash table, on top of its contents.
+ENTRY_OVERHEAD_BYTES = 160
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: str) -> bool:
+    """Whether ``rows`` are small enough to broadcast. ``row_bytes`` is an SQL expression for the size of one."""
+    n_bytes = rows.selectExpr(f"sum(zeroifnull({row_bytes}) + {ENTRY_OVERHEAD_BYTES})").first()[0] or 0
+    return n_bytes <= BROADCAST_BYTES.of(rows.sparkSession)

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import lowest_reaching
-from shelfmark.operators.grouping import lookup_join
+from shelfmark.operators.grouping import first_per, lookup_join
 from shelfmark.operators.scoring import Reduction, Slab, score_blocks
 from shelfmark.operators.tiling import Tiling, drop_repeats
-from shelfmark.operators.grouping import first_per
 from shelfmark.operators.vector_sources import VectorSource
 from shelfmark.sources.scratch import materialise
 

@@ -34,18 +34,22 @@ def token_rows(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode(tokens("text")).alias("pos", "token")).drop("text")
 
 
-def lemma_rows(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """The token rows that are not stop words, each with its ``lemma``: its dictionary form, or else itself."""
+def with_lemma(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """The rows whose ``token`` is no stop word, each with its ``lemma``: its dictionary form, or else itself."""
     stop_words = dictionary.stop_words.select(F.lower("word").alias("stop_word"))
     return (
-        token_rows(rows)
-        .join(stop_words, F.col("token") == F.col("stop_word"), "left_anti")
+        rows.join(stop_words, F.col("token") == F.col("stop_word"), "left_anti")
         .join(dictionary.lemma_forms, F.col("token") == F.col("form"), "left")
         .withColumn("lemma", F.coalesce("lemma", "token"))
         .drop("form")
     )
 
 
+def lemma_rows(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Replace ``text`` by one row per token that is not a stop word, with its ``pos`` and ``lemma``."""
+    return with_lemma(token_rows(rows), dictionary)
+
+
 def lemma_counts(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Replace ``text`` by each ``lemma`` and its ``n_occurrences``, counted over rows that are otherwise equal."""
     others = [column for column in rows.columns if column != "text"]

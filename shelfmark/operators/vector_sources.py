@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import wording
 from shelfmark.functions.vectors import normalise
-from shelfmark.operators.grouping import union_all
 from shelfmark.operators.lemmas import distinct_texts, once_per_text
 from shelfmark.operators.matrices import DenseVectors, SparseVectors
 from shelfmark.sources.scratch import materialise

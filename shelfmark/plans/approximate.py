@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.cells import CELL, TEXT, route_to_cells
+from shelfmark.operators.cells import CELL, QUERY, route_to_cells
 from shelfmark.operators.grouping import anti_join, lookup_join
 from shelfmark.operators.match import best_matches, scored_pairs
 from shelfmark.operators.vectorise import ModelVectoriser
@@ -31,8 +31,7 @@ def nearly_best_categories(
     """
 
     def exact(sample: DataFrame, catalogue: DataFrame) -> DataFrame:
-        matches = best_matches(sample, catalogue, vectoriser, per=TEXT, min_score=matters_from)
-        return matches.withColumn("n_results", F.lit(1))
+        return best_matches(sample, catalogue, vectoriser, per=QUERY, min_score=matters_from)
 
     queries, catalogue = route_to_cells(*_sides(unlabelled, filed), vectoriser, exact, recall)
     return best_categories(queries, catalogue, vectoriser, on=CELL)
@@ -44,8 +43,7 @@ def nearly_all_candidates(
     """About the share ``recall`` of each block's ``scan_cd, scan_cd_matched, leaf`` that reach ``threshold``."""
 
     def exact(sample: DataFrame, catalogue: DataFrame) -> DataFrame:
-        pairs = scored_pairs(sample, catalogue, vectoriser, min_score=threshold, keep=TEXT)
-        return pairs.withColumnRenamed("n_rows_matched", "n_results")
+        return scored_pairs(sample, catalogue, vectoriser, min_score=threshold, keep=QUERY)
 
     queries, catalogue = route_to_cells(*_sides(unlabelled, filed), vectoriser, exact, recall)
     pairs = scored_pairs(queries, catalogue, vectoriser, min_score=threshold, on=CELL, repeats=False)

@@ -9,7 +9,7 @@ from shelfmark.operators.components import connected_components, similarity_link
 from shelfmark.operators.grouping import commonest, top_per
 from shelfmark.operators.lemmas import lemma_vector_rows
 from shelfmark.operators.match import best_matches, nearest
-from shelfmark.operators.support import leaf_support
+from shelfmark.operators.support import leaf_support, mutual_leaf_support
 from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.plans.assignment import unmatched_rows
@@ -83,10 +83,9 @@ def unmatched_groups(unlabelled: DataFrame, filed: DataFrame, vectoriser: Vector
 
 def misfiled_products(filed: DataFrame, source: VectorSource, threshold: float, fewest: int = 2) -> DataFrame:
     """The labelled products with at least ``fewest`` close neighbours in another leaf, and fewer in their own."""
-    rows = filed.select("scan_cd", "leaf", "block", source.column)
     in_own_leaf = F.when(F.col("leaf") == F.col("leaf_matched"), F.col("n_close"))
     verdicts = (
-        leaf_support(rows, rows, source, threshold, skip_self=True)
+        mutual_leaf_support(filed, source, threshold)
         .groupBy("scan_cd", "leaf")
         .agg(
             commonest("leaf_matched", "n_close").alias("suggested_leaf"),

@@ -12,7 +12,7 @@ from shelfmark.learning.nearest_centre import nearest_centres
 from shelfmark.learning.neighbourhood import rerank, with_confidence
 from shelfmark.learning.projection import Projection
 from shelfmark.learning.self_training import self_train
-from shelfmark.learning.tfidf import TfIdf
+from shelfmark.learning.tfidf import SHARES_A_LEMMA, fit_tfidf
 from shelfmark.learning.word_vectors import learn_word_vectors
 from shelfmark.operators.grouping import union_all
 from shelfmark.operators.vectorise import vectoriser_for
@@ -28,8 +28,8 @@ from shelfmark.taxonomy import MCH, SDM
 def tfidf_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each unlabelled product's best mch match by shared rare words, which needs no pretrained vectors."""
     products = read_products(spark, folder, MCH)
-    weights = TfIdf(products.filed, read_dictionary(spark, folder))
-    return MCH.with_stored_names(best_categories(products.unlabelled, products.filed, weights, TfIdf.SHARES_A_LEMMA))
+    weights = fit_tfidf(products.filed, read_dictionary(spark, folder))
+    return MCH.with_stored_names(best_categories(products.unlabelled, products.filed, weights, SHARES_A_LEMMA))
 
 
 def centroid_classifier(spark: SparkSession, folder: str) -> DataFrame:
