@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import lookup_join, union_all
+from shelfmark.operators.grouping import lookup_join, semi_join, union_all
 from shelfmark.operators.vector_sources import VectorSource
 from shelfmark.plans.assignment import best_categories
 from shelfmark.sources.scratch import materialise
@@ -16,16 +16,18 @@ def self_train(unlabelled: DataFrame, filed: DataFrame, source: VectorSource, th
     """Assign what reaches ``threshold``, treat it as labelled, and repeat until nothing more is assigned.
 
     ``round_no`` counts the passes from 1, and so tells how many steps a category is removed from a real label.
-    Waiting products have failed against all earlier sources, so each pass only compares them with the newest.
+    Waiting products have failed against all earlier sources, so each pass only compares them with the newest, and
+    only touches the blocks that have any.
     """
     columns = ("scan_cd", "block", source.column)
-    waiting, sources = unlabelled.select(*columns), filed
+    waiting = unlabelled.select(*columns)
+    matches = best_categories(waiting, filed, source, threshold)
     assigned: list[DataFrame] = []
     for number in itertools.count(1):
-        matches = best_categories(waiting, sources, source, threshold)
         rows = materialise(lookup_join(waiting, matches, ["scan_cd"], "left"), "self-training")
         sources = rows.where(F.col("leaf").isNotNull())
-        waiting = rows.where(F.col("leaf").isNull()).select(*columns)
         assigned.append(sources.select("scan_cd", "leaf", F.lit(number).alias("round_no"), "scan_cd_matched", SCORE))
         if sources.isEmpty():
             return union_all(assigned).distinct()
+        waiting = rows.where(F.col("leaf").isNull()).select(*columns)
+        matches = best_categories(semi_join(waiting, sources, ["block"]), sources, source, threshold)

@@ -30,12 +30,7 @@ SHARES_A_LEMMA = 1e-9
 
 def fit_tfidf(filed: DataFrame, dictionary: Dictionary) -> VectorSource:
     """A vector source for the matcher, fitted on each distinct text of each product in ``filed`` that has any lemma."""
-    documents = with_text_id(filed.select("scan_cd", "text")).dropDuplicates(["scan_cd", "text_id"])
-    lemma_sets = lemma_rows(documents, dictionary).groupBy("scan_cd", "text_id").agg(F.collect_set("lemma").alias("set"))
-    # Every document also counts under the null lemma, which gives their total in the same pass.
-    usage = lemma_sets.select(F.explode(F.array_append("set", None)).alias("lemma"))
-    frequencies = materialise(usage.groupBy("lemma").agg(F.count("*").alias("n_documents")), "lemma-frequencies")
-
+    frequencies = materialise(_document_frequencies(filed, dictionary), "lemma-frequencies")
     known = frequencies.dropna().select("lemma").union(dictionary.lemma_forms.select("form")).toDF("token").distinct()
     table = lookup_join(with_lemma(known, dictionary), frequencies, ["lemma"], "left")
     table = union_all([table, dictionary.stop_words.select(F.lower("word").alias("token"))])
@@ -47,6 +42,18 @@ def fit_tfidf(filed: DataFrame, dictionary: Dictionary) -> VectorSource:
     return strategy(table.select("token", "lemma", rarity.alias("weight")), 1 + math.log(n_documents + 1))
 
 
+def _document_frequencies(filed: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """``n_documents`` per ``lemma``. Every document also counts under the null lemma, which gives their total."""
+    documents = with_text_id(filed.select("scan_cd", "text")).dropDuplicates(["scan_cd", "text_id"])
+    return (
+        lemma_rows(documents, dictionary)
+        .select("scan_cd", "text_id", F.explode(F.array("lemma", F.lit(None))).alias("lemma"))
+        .distinct()
+        .groupBy("lemma")
+        .agg(F.count("*").alias("n_documents"))
+    )
+
+
 class _TokenWeights(VectorSource):
     """``table`` has each known ``token`` with its ``lemma``, which is null for a stop word, and its ``weight``.
 

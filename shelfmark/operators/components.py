@@ -45,7 +45,8 @@ def similarity_links(rows: DataFrame, source: VectorSource, threshold: float) ->
     edges instead of a million. Products that read exactly alike only need to be linked to one of their number.
     """
     rows = rows.select("scan_cd", "block", source.column)
-    reduction = Reduction(partial(_spanning_cells, floor=lowest_reaching(threshold)), yields="")
+    floor = lowest_reaching(threshold)
+    reduction = Reduction(partial(_spanning_cells, floor=floor), yields="", cutoff=lambda _: floor)
     tiling = Tiling(drop_repeats, partial(first_per, order=["scan_cd"]))
     return score_blocks(rows, rows, source, reduction, tiling)
 

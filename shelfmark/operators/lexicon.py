@@ -1,4 +1,4 @@
-"""The word tables of a text model in the form in which they are broadcast."""
+"""The word tables of a text model in the form in which they are broadcast, and looking up words in them."""
 
 from collections.abc import Iterator
 from types import SimpleNamespace
@@ -9,75 +9,77 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from shelfmark.limits import fits_broadcast
 from shelfmark.operators.arrays import as_matrix, list_lengths
 from shelfmark.operators.encoders import WordSequences
 from shelfmark.operators.grouping import union_all
 from shelfmark.sources.text_model import TextModel
 
-# Memory that one word takes in a Python dictionary, on top of its letters and its vector.
-ENTRY_OVERHEAD_BYTES = 160
 
+def lexicon_fits_broadcast(model: TextModel) -> bool:
+    entry_bytes = "octet_length(concat_ws('', word, lemma)) + 4 * zeroifnull(array_size(embedding))"
+    return fits_broadcast(_entries(model), entry_bytes)
 
-def lexicon_entries(model: TextModel) -> DataFrame:
-    """The model's word tables as one frame, so that one job measures them and one job fetches them."""
-    embedding = "CAST(embedding AS array<float>)"
-    tables = [
-        model.stop_words.selectExpr("'stop' AS kind", "lower(word) AS word"),
-        model.lemma_forms.selectExpr("'form' AS kind", "form AS word", "lemma"),
-        model.word_vectors.selectExpr("'word' AS kind", "token AS word", embedding),
-    ]
-    if model.embed_type == "bert":
-        tables.append(model.word_pieces.selectExpr("'piece' AS kind", "piece AS word", embedding))
-    return union_all(tables)
-
-
-def lexicon_bytes(entries: DataFrame) -> int:
-    """The memory that the entries would take in each Python worker."""
-    size = "octet_length(concat_ws('', word, lemma)) + 4 * zeroifnull(array_size(embedding))"
-    return entries.selectExpr(f"sum({size} + {ENTRY_OVERHEAD_BYTES})").first()[0] or 0
-
-
-def broadcast_lexicon(entries: DataFrame) -> Broadcast:
-    """Look-up dictionaries and one table of the vectors of all words and pieces. Check :func:`lexicon_bytes` first."""
-    fetched = entries.toArrow()
-    stop, forms, words, pieces = (fetched.filter(pc.field("kind") == k) for k in ("stop", "form", "word", "piece"))
-
-    def strings(table: pa.Table, column: str = "word") -> list[str]:
-        return table[column].to_numpy().tolist()
 
+def broadcast_lexicon(model: TextModel) -> Broadcast:
+    """The word lists and one table of the vectors of all words and pieces. Ask :func:`lexicon_fits_broadcast` first."""
+    entries = _entries(model).toArrow()
+    stop, forms, words, pieces = (entries.filter(pc.field("kind") == k) for k in ("stop", "form", "word", "piece"))
+    piece_rows = {piece: row for row, piece in enumerate(pieces["word"].to_pylist(), start=len(words))}
+    # A plain namespace, because executors unpickle a broadcast without having this package's classes.
     lexicon = SimpleNamespace(
-        stop_words=set(strings(stop)),
-        lemmas=dict(zip(strings(forms), strings(forms, "lemma"))),
-        words={word: row for row, word in enumerate(strings(words))},
-        pieces={piece: row for row, piece in enumerate(strings(pieces), start=len(words))},
-        longest_piece=max(map(len, strings(pieces)), default=0),
+        stop_words=stop["word"].combine_chunks(),
+        forms=forms["word"].combine_chunks(),
+        lemmas=forms["lemma"].combine_chunks(),
+        words=words["word"].combine_chunks(),
+        pieces=piece_rows,
+        longest_piece=max(map(len, piece_rows), default=0),
         table=as_matrix(pa.concat_tables([words, pieces])["embedding"].combine_chunks()),
     )
-    return entries.sparkSession.sparkContext.broadcast(lexicon)
+    return model.spark.sparkContext.broadcast(lexicon)
 
 
 def look_up(broadcast: Broadcast, token_lists: pa.ListArray) -> WordSequences:
-    """The vectors that stand for each text's tokens. Each distinct token of the batch is looked up once."""
+    """The vectors that stand for each text's tokens: none for a stop word, else its lemma's or that lemma's pieces'."""
     lexicon = broadcast.value
     encoded = token_lists.flatten().dictionary_encode()
-    per_distinct = [_table_rows(token, lexicon) for token in encoded.dictionary.to_numpy(zero_copy_only=False)]
-    per_token = pa.array(per_distinct, pa.list_(pa.int32())).take(encoded.indices)
+    tokens = encoded.dictionary
+    lemmas = pc.coalesce(lexicon.lemmas.take(pc.index_in(tokens, lexicon.forms)), tokens)
+    lemmas = pc.if_else(pc.is_in(tokens, lexicon.stop_words), None, lemmas)
+    per_token = _table_rows(lemmas, lexicon).take(encoded.indices)
     texts = np.repeat(np.arange(len(token_lists)), list_lengths(token_lists))
     lengths = np.bincount(texts, list_lengths(per_token), len(token_lists)).astype(np.int64)
     return WordSequences(lexicon.table, per_token.flatten().to_numpy(), lengths)
 
 
-def _table_rows(token: str, lexicon: SimpleNamespace) -> list[int]:
-    """The rows of the vector table that stand for a token: none, that of its lemma, or those of its pieces."""
-    if token in lexicon.stop_words:
-        return []
-    lemma = lexicon.lemmas.get(token, token)
-    if lemma in lexicon.words:
-        return [lexicon.words[lemma]]
-    return list(_piece_rows(lemma, lexicon)) if lexicon.pieces else []
+def _entries(model: TextModel) -> DataFrame:
+    """The model's word tables as one frame, so that one job measures them and one job fetches them."""
+    embedding = "CAST(embedding AS array<float>)"
+    tables = [
+        model.stop_words.selectExpr("'stop' AS kind", "lower(word) AS word"),
+        model.lemma_forms.selectExpr("'form' AS kind", "form AS word", "lemma"),
+        model.word_vectors.selectExpr("'word' AS kind", "token AS word", embedding),
+    ]
+    if model.embed_type == "bert":
+        tables.append(model.word_pieces.selectExpr("'piece' AS kind", "piece AS word", embedding))
+    return union_all(tables)
+
+
+def _table_rows(lemmas: pa.Array, lexicon: SimpleNamespace) -> pa.ListArray:
+    """For each lemma, the list of the rows of the vector table that stand for it."""
+    rows = pc.index_in(lemmas, lexicon.words)
+    is_known = rows.is_valid()
+    offsets = np.cumulative_sum(is_known.to_numpy(zero_copy_only=False), dtype=np.int32, include_initial=True)
+    whole_words = pa.ListArray.from_arrays(offsets, rows.drop_null())
+    if not lexicon.pieces:
+        return whole_words
+    unknown = pc.if_else(is_known, None, lemmas).to_pylist()
+    in_pieces = [list(_piece_rows(lemma, lexicon)) if lemma else [] for lemma in unknown]
+    return pc.if_else(is_known, whole_words, pa.array(in_pieces, whole_words.type))
 
 
 def _piece_rows(lemma: str, lexicon: SimpleNamespace) -> Iterator[int]:
+    """Cut the lemma from the left into the longest known pieces, skipping letters that start none."""
     start = 0
     while start < len(lemma):
         ends = range(min(start + lexicon.longest_piece, len(lemma)), start, -1)

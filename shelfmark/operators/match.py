@@ -5,13 +5,14 @@ block and the text or vector. In the result the catalogue's columns have the suf
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.scores import GRADES_PER_UNIT, grade, lowest_reaching
-from shelfmark.operators.arrays import concatenated_ranges, run_starts
+from shelfmark.operators.arrays import run_starts
 from shelfmark.operators.grouping import first_per, top_per
 from shelfmark.operators.scoring import MATCHED_SUFFIX, Reduction, Slab, matched, score_blocks
 from shelfmark.operators.tiling import Tiling, drop_repeats
@@ -35,7 +36,8 @@ def scored_pairs(
 
     Repeated rows give repeated pairs. A caller that will discard those anyway passes ``repeats=False``.
     """
-    reduction = Reduction(partial(Slab.cells_above, floor=lowest_reaching(min_score)))
+    floor = lowest_reaching(min_score)
+    reduction = Reduction(partial(Slab.cells_above, floor=floor), cutoff=None if min_score is None else lambda _: floor)
     thin = None if repeats else drop_repeats
     return score_blocks(queries, catalogue, source, reduction, Tiling(thin, thin, keeps_many=True), on, keep)
 
@@ -88,37 +90,48 @@ def nearest(
     return top_per(first_per(picks, [*per, *neighbour], order), per, order, k, "match_rank")
 
 
-def pick_nearest(
-    slab: Slab, k: int, distinct: Sequence[str], floor: float = -np.inf, unlike: str | None = None
-) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` best cells above ``floor``, at most one per run of ``distinct``. Overwrites the scores.
-
-    The catalogue is sorted by the tie-breakers, so among scores of the same grade the leftmost wins.
-    """
-    scores = slab.scores
-    if unlike:
-        own, others = slab.codes(unlike)
-        scores[own[:, None] == others] = -np.inf
-    rows = np.arange(len(scores))
-    starts = run_starts(slab.codes(*distinct)[1]) if k > 1 else np.zeros(1, dtype=np.int64)
-    columns, values = [], []
-    for _ in range(min(k, len(starts))):
-        if columns:
-            _hide_runs(scores, starts, columns[-1])
-        top = scores.max(axis=1)
-        lowest_of_top_grade = np.minimum((np.rint(top * GRADES_PER_UNIT) - 0.5) / GRADES_PER_UNIT, top)
-        columns.append((scores >= lowest_of_top_grade[:, None]).argmax(axis=1))
-        values.append(scores[rows, columns[-1]])
-    picked = np.tile(rows, len(columns)), np.concatenate(columns), np.concatenate(values)
-    kept = picked[2] > floor
-    return tuple(part[kept] for part in picked)
-
-
-def _hide_runs(scores: np.ndarray, starts: np.ndarray, columns: np.ndarray) -> None:
-    """In each row, rule out the whole run of catalogue rows around the given column."""
-    runs = np.searchsorted(starts, columns, side="right") - 1
-    lengths = np.append(starts, scores.shape[1])[runs + 1] - starts[runs]
-    scores[np.repeat(np.arange(len(scores)), lengths), concatenated_ranges(starts[runs], lengths)] = -np.inf
+@dataclass(frozen=True)
+class NearestCells:
+    """Each query's ``k`` best cells above ``floor``, at most one per run of catalogue rows equal in ``distinct``."""
+
+    k: int
+    distinct: Sequence[str]
+    floor: float = -np.inf
+    unlike: str | None = None
+
+    def pick(self, slab: Slab) -> tuple[np.ndarray, ...]:
+        """The catalogue is sorted by the tie-breakers, so among scores of the same grade the leftmost wins."""
+        scores = self._allowed_scores(slab)
+        width = scores.shape[1]
+        # One number per cell that ranks by grade and then by column, and from which the column can be recovered.
+        merits = np.rint(scores * GRADES_PER_UNIT) * width - np.arange(width)
+        best = self._best_of_parts(merits, self._runs(slab))
+        rows, places = np.nonzero(best > -np.inf)
+        columns = -best[rows, places].astype(np.int64) % width
+        values = scores[rows, columns]
+        kept = values > self.floor
+        return rows[kept], columns[kept], values[kept]
+
+    def cutoff(self, slab: Slab) -> np.ndarray:
+        """If ``k`` separate parts of a row each reach a score, then so do the row's ``k`` best runs."""
+        runs = self._runs(slab)
+        parts = runs[:: max(len(runs) // (4 * self.k), 1)]
+        best = self._best_of_parts(self._allowed_scores(slab), parts)
+        return np.maximum(best.min(axis=1, keepdims=True), self.floor)
+
+    def _allowed_scores(self, slab: Slab) -> np.ndarray:
+        if self.unlike:
+            own, others = slab.codes(self.unlike)
+            slab.scores[own[:, None] == others] = -np.inf
+        return slab.scores
+
+    def _runs(self, slab: Slab) -> Sequence[int]:
+        return run_starts(slab.codes(*self.distinct)[1]) if self.k > 1 else [0]
+
+    def _best_of_parts(self, values: np.ndarray, starts: Sequence[int]) -> np.ndarray:
+        """Cut every row at ``starts``, and return the maxima of its ``k`` best parts in no particular order."""
+        maxima = np.maximum.reduceat(values, starts, axis=1)
+        return maxima if len(starts) <= self.k else np.partition(maxima, -self.k, axis=1)[:, -self.k :]
 
 
 def _default_ties(queries: DataFrame, catalogue: DataFrame, source: VectorSource, on: Sequence[str]) -> list[str]:
@@ -143,5 +156,5 @@ def _nearest_in_tiles(
             kept = top_per(kept, group, order, k)
         return top_per(kept, alike, order, 2 * k) if unlike else kept
 
-    pick = partial(pick_nearest, k=k, distinct=distinct, floor=lowest_reaching(min_score), unlike=unlike)
-    return Reduction(pick, order=order), Tiling(drop_repeats, first_of_alike)
+    cells = NearestCells(k, distinct, lowest_reaching(min_score), unlike)
+    return Reduction(cells.pick, order=order, cutoff=cells.cutoff), Tiling(drop_repeats, first_of_alike)

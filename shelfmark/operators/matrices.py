@@ -1,6 +1,7 @@
 """The vectors of one batch of rows inside a task, dense or sparse, and their dot products."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,17 @@ class DenseVectors:
     def from_arrow(cls, features: pa.ListArray) -> "DenseVectors":
         return cls(as_matrix(features).astype(np.float64, copy=False), list_lengths(features) > 0)
 
+    @cached_property
+    def rough(self) -> "DenseVectors":
+        """A copy in single precision, which multiplies twice as fast."""
+        return DenseVectors(self.matrix.astype(np.float32), self.present)
+
+    @cached_property
+    def rough_error(self) -> float:
+        """The most by which a dot product of :attr:`rough` vectors can miss the true one."""
+        longest_squared = np.einsum("ij,ij->i", self.matrix, self.matrix).max(initial=0)
+        return float((self.matrix.shape[1] + 2) * np.finfo(np.float32).eps * longest_squared)
+
     def scorer(self, catalogue_rows: np.ndarray) -> Scorer:
         """Multiply into one reused buffer, since fresh memory takes as long to map as to fill."""
         catalogue = self.matrix[catalogue_rows].T
@@ -30,7 +42,7 @@ class DenseVectors:
         def scores(query_rows: np.ndarray) -> np.ndarray:
             nonlocal buffer
             if len(buffer) < len(query_rows):
-                buffer = np.empty((len(query_rows), len(catalogue_rows)))
+                buffer = np.empty((len(query_rows), len(catalogue_rows)), self.matrix.dtype)
             return np.matmul(self.matrix[query_rows], catalogue, out=buffer[: len(query_rows)])
 
         return scores

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from shelfmark.concurrency import in_parallel
-from shelfmark.functions.scores import SCORE
+from shelfmark.functions.scores import GRADES_PER_UNIT, SCORE
 from shelfmark.operators.arrays import BatchColumns, run_starts
-from shelfmark.operators.tiling import IS_QUERY, TILE, Tiling, assign_tiles
+from shelfmark.operators.matrices import DenseVectors, SparseVectors
+from shelfmark.operators.tiling import IS_QUERY, TILE, Tiling, partition_into_tiles
 from shelfmark.operators.vector_sources import VectorLoader, VectorSource
 
 MATCHED_SUFFIX = "_matched"
@@ -28,10 +29,13 @@ SCORES_PER_SLAB = 2**18
 FEWEST_QUERIES_PER_SLAB = 128
 ROWS_PER_OUTPUT_BATCH = 2**15
 
+# Screening only pays where a slab has many more columns than rows.
+FEWEST_SCREENED_COLUMNS = 1024
+
 
 @dataclass(frozen=True)
 class Slab:
-    """The ``scores`` of some of a tile's queries (rows) against all of its catalogue (columns)."""
+    """The ``scores`` of some of a tile's queries (rows) against all of its catalogue that matters (columns)."""
 
     scores: np.ndarray
     batch: BatchColumns
@@ -63,6 +67,8 @@ class Reduction:
     yields: str = f"{SCORE} double"
     # The rows and the columns of a slab are sorted by these columns, nulls last.
     order: Sequence[str] = ()
+    # From a slab to the score below which `pick` ignores cells: one for all rows, or a column with one for each.
+    cutoff: Callable[[Slab], np.ndarray | float] | None = None
 
 
 def matched(*columns: str) -> list[str]:
@@ -86,7 +92,7 @@ def score_blocks(
     block and the text or vector are left out unless ``keep`` names them. A reduction sees one tile at a time, so the
     caller still has to combine its picks across tiles.
     """
-    steps = [source.loader, partial(assign_tiles, queries, catalogue, source, on, tiling)]
+    steps = [source.loader, partial(partition_into_tiles, queries, catalogue, source, on, tiling)]
     load, rows = in_parallel(queries.sparkSession, steps)
     consumed = {*on, source.column, source.catalogue_column}
     own = [name for name in queries.columns if name not in consumed or name in keep]
@@ -98,8 +104,7 @@ def score_blocks(
     )
     task = _ScoringTask(load, reduction, on, tiling.kept_together, own, others, schema.fieldNames())
     return (
-        rows.repartition(TILE)
-        .sortWithinPartitions(TILE)
+        rows.sortWithinPartitions(TILE)
         .select(*dict.fromkeys([TILE, IS_QUERY, *on, *own, *others]), source.task_input().alias("_input"))
         .mapInArrow(task.run, schema)
     )
@@ -132,13 +137,32 @@ class _ScoringTask:
         usable = np.flatnonzero(vectors.present)
         for tile in np.split(usable, run_starts(batch.codes(TILE, *self.on)[usable])[1:]):
             is_query = batch.values(IS_QUERY)[tile]
-            all_queries, catalogue = tile[is_query], tile[~is_query]
-            if not len(all_queries) or not len(catalogue):
+            for slab in self._slabs(batch, vectors, tile[is_query], tile[~is_query]):
+                kept_rows, kept_columns, *values = self.reduction.pick(slab)
+                yield slab.queries[kept_rows], slab.catalogue[kept_columns], *values
+
+    def _slabs(
+        self, batch: BatchColumns, vectors: DenseVectors | SparseVectors, queries: np.ndarray, catalogue: np.ndarray
+    ) -> Iterator[Slab]:
+        """Score one tile.
+
+        A wide tile is first screened in single precision. Only the catalogue rows that come within the rounding error
+        of some query's cutoff are then scored in full, which gives the same result in half the time.
+        """
+        if not len(queries) or not len(catalogue):
+            return
+        cutoff = self.reduction.cutoff
+        screens = cutoff and len(catalogue) >= FEWEST_SCREENED_COLUMNS and isinstance(vectors, DenseVectors)
+        score = (vectors.rough if screens else vectors).scorer(catalogue)
+        for rows in self._slab_queries(batch, queries, len(catalogue)):
+            slab = Slab(score(rows), batch, rows, catalogue)
+            if not screens:
+                yield slab
                 continue
-            score = vectors.scorer(catalogue)
-            for queries in self._slab_queries(batch, all_queries, len(catalogue)):
-                kept_rows, kept_columns, *values = self.reduction.pick(Slab(score(queries), batch, queries, catalogue))
-                yield queries[kept_rows], catalogue[kept_columns], *values
+            lowest = cutoff(slab) - (2 * vectors.rough_error + 1 / GRADES_PER_UNIT)
+            contenders = catalogue[(slab.scores >= lowest).any(axis=0)]
+            if len(contenders):
+                yield Slab(vectors.scorer(contenders)(rows), batch, rows, contenders)
 
     def _slab_queries(self, batch: BatchColumns, queries: np.ndarray, width: int) -> list[np.ndarray]:
         height = max(SCORES_PER_SLAB // width, FEWEST_QUERIES_PER_SLAB)

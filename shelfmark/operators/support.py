@@ -17,7 +17,7 @@ from shelfmark.functions.scores import SCORE, lowest_reaching
 from shelfmark.limits import TILE_ROWS
 from shelfmark.operators.arrays import run_starts
 from shelfmark.operators.grouping import lookup_join, merge_rows
-from shelfmark.operators.match import pick_nearest
+from shelfmark.operators.match import NearestCells
 from shelfmark.operators.scoring import Reduction, Slab, score_blocks
 from shelfmark.operators.tiling import Tiling, drop_repeats
 from shelfmark.operators.vector_sources import VectorSource
@@ -27,11 +27,13 @@ from shelfmark.sources.scratch import materialise
 ONE_BLOCK, MANY_BLOCKS, MANY_PARTS = 0, 1, 2
 PARTS_PER_TILE = 16
 
+COUNT_FIELDS = f"{SCORE} double, n_counted long, by_name boolean"
+
 
 def leaf_support(
     queries: DataFrame, filed: DataFrame, source: VectorSource, threshold: float, best_leaves: int
 ) -> DataFrame:
-    """For each query product and ``leaf_matched``: the ``best_score``, and ``n_close`` products that reach ``threshold``.
+    """Per query product and ``leaf_matched``: the ``best_score``, and ``n_close`` products that reach ``threshold``.
 
     The result has every leaf with a close product, and at least each product's ``best_leaves`` top-scoring leaves.
     """
@@ -40,8 +42,10 @@ def leaf_support(
         _merge_twins(_with_spread(filed.select("scan_cd", "leaf", "block", source.column), source), source),
     ]
     queries, catalogue = in_parallel(filed.sparkSession, [partial(materialise, side, "spread") for side in sides])
-    pick = partial(_count_close_and_pick_best, floor=lowest_reaching(threshold), best_leaves=best_leaves)
-    return _add_up_tiles(queries, catalogue, source, pick, ["scan_cd"])
+    floor, best = lowest_reaching(threshold), NearestCells(best_leaves, ["leaf"])
+    pick = partial(_count_close_and_pick_best, floor=floor, best=best)
+    reduction = Reduction(pick, COUNT_FIELDS, cutoff=lambda slab: np.minimum(best.cutoff(slab), floor))
+    return _add_up_tiles(queries, catalogue, source, reduction, ["scan_cd"])
 
 
 def mutual_leaf_support(filed: DataFrame, source: VectorSource, threshold: float) -> DataFrame:
@@ -50,16 +54,15 @@ def mutual_leaf_support(filed: DataFrame, source: VectorSource, threshold: float
     catalogue = materialise(_merge_twins(rows, source), "twins")
     # A row and the catalogue row that contains its product have the same origin.
     origin = F.when(F.col("has_one_row"), F.xxhash64("leaf", source.signature(rows))).otherwise(F.xxhash64("scan_cd"))
-    pick = partial(_count_close, floor=lowest_reaching(threshold), skip_self=True)
-    return _add_up_tiles(
-        rows.withColumn("origin", origin), catalogue.withColumn("origin", origin), source, pick, ["scan_cd", "leaf"]
-    )
+    rows, catalogue = (side.withColumn("origin", origin) for side in (rows, catalogue))
+    floor = lowest_reaching(threshold)
+    reduction = Reduction(partial(_count_close, floor=floor, skip_self=True), COUNT_FIELDS, cutoff=lambda _: floor)
+    return _add_up_tiles(rows, catalogue, source, reduction, ["scan_cd", "leaf"])
 
 
 def _add_up_tiles(
-    queries: DataFrame, catalogue: DataFrame, source: VectorSource, pick: partial, per: list[str]
+    queries: DataFrame, catalogue: DataFrame, source: VectorSource, reduction: Reduction, per: list[str]
 ) -> DataFrame:
-    reduction = Reduction(pick, yields=f"{SCORE} double, n_counted long, by_name boolean")
     tiling = Tiling(thin_queries=drop_repeats, kept_together=("leaf", "scan_cd", "part"))
     counts = score_blocks(queries.withColumn("n_products", F.lit(1)), catalogue, source, reduction, tiling)
     named = F.count_distinct(F.when(F.col("by_name"), F.col("scan_cd_matched")))
@@ -122,11 +125,11 @@ def _count_close(slab: Slab, floor: float, skip_self: bool = False) -> tuple[np.
     )
 
 
-def _count_close_and_pick_best(slab: Slab, floor: float, best_leaves: int) -> tuple[np.ndarray, ...]:
+def _count_close_and_pick_best(slab: Slab, floor: float, best: NearestCells) -> tuple[np.ndarray, ...]:
     close = _count_close(slab, floor)
-    rows, columns, scores = pick_nearest(slab, best_leaves, ["leaf"])
-    best = rows, columns, scores, np.zeros_like(rows), np.zeros(len(rows), dtype=bool)
-    return tuple(np.concatenate(parts) for parts in zip(close, best))
+    rows, columns, scores = best.pick(slab)
+    uncounted = rows, columns, scores, np.zeros_like(rows), np.zeros(len(rows), dtype=bool)
+    return tuple(np.concatenate(parts) for parts in zip(close, uncounted))
 
 
 def _fold_rows(scores: np.ndarray, products: np.ndarray) -> None:

@@ -3,8 +3,8 @@
 An ordinary block is one tile. A large one becomes a grid: each query goes to one row of the grid and each catalogue
 row to one column. Every pair then meets in exactly one tile, and no task ever holds the whole block.
 
-Large blocks are often large because of copies, so a search may *thin* them out first. That makes a million products
-with the same description cost as much as one.
+Large blocks are often large because of copies, so a search may *thin* them out first. A million catalogue products
+with the same description then cost no more than a few.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,10 +46,10 @@ class Tiling:
     kept_together: Sequence[str] = ()
 
 
-def assign_tiles(
+def partition_into_tiles(
     queries: DataFrame, catalogue: DataFrame, source: VectorSource, on: Sequence[str], tiling: Tiling
 ) -> DataFrame:
-    """Both sides as one frame, with each row repeated for every :data:`TILE` that it takes part in."""
+    """Both sides as one frame partitioned by :data:`TILE`, with each row repeated for every tile that it is in."""
     rows = _both_sides(queries, catalogue, on)
     grids = _grids_of_large_blocks(rows, tiling)
     if grids is not None:
@@ -69,9 +69,12 @@ def assign_tiles(
 
     rows = source.before_shuffle(rows)
     if grids is None:
-        return rows.withColumnRenamed("_block", TILE)
+        return rows.withColumnRenamed("_block", TILE).repartition(TILE)
     numbered = lookup_join(rows, grids, ["_block"], "left").withColumn("_number", F.explode(_tile_numbers()))
-    return numbered.withColumn(TILE, F.col("_block").bitwiseXOR(F.col("_number")))
+    tiles = numbered.withColumn(TILE, F.shiftright("_block", 1) + F.col("_number"))
+    # A grid's tiles are few and costly. Dealing them out in turn loads the tasks more evenly than hashing would.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartitionById(n_tasks, F.pmod(TILE, F.lit(n_tasks)).cast("int"))
 
 
 def _both_sides(queries: DataFrame, catalogue: DataFrame, on: Sequence[str]) -> DataFrame:

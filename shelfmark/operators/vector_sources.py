@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import wording
 from shelfmark.functions.vectors import normalise
+from shelfmark.operators.grouping import union_all
 from shelfmark.operators.lemmas import distinct_texts, once_per_text
 from shelfmark.operators.matrices import DenseVectors, SparseVectors
 from shelfmark.sources.scratch import materialise
@@ -74,8 +75,8 @@ class Vectoriser(VectorSource, ABC):
     def vectorise(self, rows: DataFrame, fields: Sequence[str] = ("features",), keep_all: bool = False) -> DataFrame:
         """Add some of the :data:`FIELDS`. Rows without a known word drop out, or get nulls with ``keep_all``."""
 
-    def prepared_for(self, rows: DataFrame) -> "Vectoriser":
-        """A vectoriser for a job that needs the texts of ``rows``, and no others, more than once."""
+    def prepared_for(self, *tables: DataFrame) -> "Vectoriser":
+        """A vectoriser for a job that needs the texts of ``tables``, and no others, more than once."""
         return self
 
 
@@ -95,8 +96,9 @@ class PerTextVectoriser(Vectoriser):
     def before_shuffle(self, rows: DataFrame) -> DataFrame:
         return self.vectorise(rows)
 
-    def prepared_for(self, rows: DataFrame) -> Vectoriser:
-        return _StoredTextVectors(materialise(self.pool(distinct_texts(rows)), "text-vectors"), self.norm_p)
+    def prepared_for(self, *tables: DataFrame) -> Vectoriser:
+        texts = distinct_texts(union_all(rows.select("text") for rows in tables))
+        return _StoredTextVectors(materialise(self.pool(texts), "text-vectors"), self.norm_p)
 
 
 class _StoredTextVectors(PerTextVectoriser):
@@ -132,9 +134,10 @@ class TextsAgainstVectors(VectorSource):
         load_texts = self.vectoriser.loader()
 
         def load(inputs: pa.StructArray) -> DenseVectors:
-            parts = load_texts(inputs.field("text")), DenseVectors.from_arrow(inputs.field("_stored"))
-            matrix = sum(part.matrix for part in parts if part.present.any())
-            return DenseVectors(matrix, parts[0].present | parts[1].present)
+            texts, stored = load_texts(inputs.field("text")), DenseVectors.from_arrow(inputs.field("_stored"))
+            if not texts.present.any() or not stored.present.any():
+                return texts
+            return DenseVectors(texts.matrix + stored.matrix, texts.present | stored.present)
 
         return load
 

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
 from shelfmark.functions.vectors import vector_mean
-from shelfmark.limits import BROADCAST_BYTES
 from shelfmark.operators.arrays import as_lists
 from shelfmark.operators.encoders import ENCODERS, Encoder, WordSequences, unit_rows
 from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.operators.lemmas import cut_into_pieces, lemma_vector_rows, once_per_text
-from shelfmark.operators.lexicon import broadcast_lexicon, lexicon_bytes, lexicon_entries, look_up
+from shelfmark.operators.lexicon import broadcast_lexicon, lexicon_fits_broadcast, look_up
 from shelfmark.operators.matrices import DenseVectors
 from shelfmark.operators.network import NetworkVectoriser, onnx_network
 from shelfmark.operators.vector_sources import FIELDS, PerTextVectoriser, Vectoriser, VectorLoader
@@ -70,7 +69,7 @@ class BroadcastVectoriser(ModelVectoriser):
 
     @cached_property
     def _lexicon(self) -> Broadcast:
-        return broadcast_lexicon(lexicon_entries(self.model))
+        return broadcast_lexicon(self.model)
 
     @cached_property
     def dimensions(self) -> int:
@@ -95,7 +94,7 @@ class BroadcastVectoriser(ModelVectoriser):
                 pooled = words.encode(encoder)[found]
                 columns.update(pooled=as_lists(pooled), features=as_lists(unit_rows(pooled, p)))
             results = pa.StructArray.from_arrays([columns[name] for name in fields], names=list(fields))
-            return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(found))).astype(np.int32), results)
+            return pa.ListArray.from_arrays(np.cumulative_sum(found, dtype=np.int32, include_initial=True), results)
 
         return rows.select("*", (F.inline_outer if keep_all else F.inline)(text_vectors(tokens("text"))))
 
@@ -156,5 +155,4 @@ def vectoriser_for(model: TextModel) -> Vectoriser:
     """The fastest vectoriser that the model allows. It is a :class:`ModelVectoriser` unless the model is a network."""
     if model.embed_type == "onnx":
         return NetworkVectoriser(model, onnx_network(model.spark, model.network), model.norm_p)
-    fits = lexicon_bytes(lexicon_entries(model)) <= BROADCAST_BYTES.of(model.spark)
-    return BroadcastVectoriser(model) if fits else JoinVectoriser(model)
+    return BroadcastVectoriser(model) if lexicon_fits_broadcast(model) else JoinVectoriser(model)

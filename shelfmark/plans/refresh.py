@@ -54,8 +54,8 @@ def candidate_pairs(
 class Refresh:
     """One run for one taxonomy and date.
 
-    :meth:`run` does everything that the settings ask for. Each step can also be called on its own and then does the
-    earlier steps that it depends on. All of them can be repeated, so a failed run is simply started again.
+    :meth:`run` does everything that the settings ask for. Each step can also be called on its own, and all of them
+    can be repeated, so a failed run is simply started again.
 
     The product tables come from ``inputs``, and so does the text model unless another ``model`` is passed. With
     ``known_before`` the run only sees the rows dated before that day.
@@ -79,12 +79,18 @@ class Refresh:
         self._products = Products(inputs, settings.taxonomy, settings.desc_type, known_before)
 
     def run(self) -> None:
+        """Archive the inputs, evaluate and score side by side, and publish only once all of that has succeeded."""
+        spark, settings = self._inputs.spark, self.settings
         self.prepare()
-        with scratch_scope(self._inputs.spark):
-            if self.settings.evaluate:
-                self.log_accuracy()
-            if self.settings.publish:
-                self.publish()
+        switches = {self.log_accuracy: settings.evaluate, self.archive_candidates: settings.publish}
+        steps = [step for step, is_on in switches.items() if is_on]
+        with scratch_scope(spark):
+            source = self.vectoriser
+            if len(steps) > 1:
+                source = source.prepared_for(self._products.labelled, self.snapshots["test"], self.snapshots["pred"])
+            in_parallel(spark, [partial(step, source) for step in steps])
+        if settings.publish:
+            self.publish()
 
     def prepare(self) -> None:
         """Check every input's columns, and only then archive the model and the row sets."""
@@ -110,7 +116,7 @@ class Refresh:
     def snapshots(self) -> dict[str, DataFrame]:
         """The row sets as archived, which happens on first use.
 
-        Later steps read these copies, so that the snapshots show exactly what was evaluated and scored.
+        Later steps read these copies, so the split is computed once and the archive shows exactly what they used.
         """
         archived = in_parallel(self._inputs.spark, [partial(self._archive, name) for name in self.row_sets])
         return dict(zip(self.row_sets, archived))
@@ -127,26 +133,23 @@ class Refresh:
         self.model.save(path, {"taxonomy": settings.taxonomy.name, "desc_type": settings.desc_type})
         logger.info("saved the text model in %s", path)
 
-    def accuracy(self) -> DataFrame:
-        """One row: how many held-out products have a match, and how many of those matches have the right leaf."""
-        test, train = self.snapshots["test"], self.snapshots["train"]
-        return holdout_matches(test, train, self.vectoriser, self.settings.threshold).agg(*accuracy_columns())
+    def log_accuracy(self, source: VectorSource | None = None) -> None:
+        """Append to the log the share of the held-out products' best matches that have the right leaf."""
+        settings, test, train = self.settings, self.snapshots["test"], self.snapshots["train"]
+        accuracy = holdout_matches(test, train, source or self.vectoriser, settings.threshold).agg(*accuracy_columns())
+        self.outputs.append_to_log(accuracy.withColumn("refresh_date", F.lit(settings.refresh_date)), settings)
+        logger.info("logged the hold-out accuracy in table %s", settings.taxonomy.log_table)
 
-    def log_accuracy(self) -> None:
-        dated = self.accuracy().withColumn("refresh_date", F.lit(self.settings.refresh_date))
-        self.outputs.append_to_log(dated, self.settings)
-        logger.info("logged the hold-out accuracy in table %s", self.settings.taxonomy.log_table)
-
-    def candidates(self) -> DataFrame:
-        """The queries' candidates among all labelled rows, held out or not."""
-        queries, catalogue = self.snapshots["pred"], self._products.labelled
-        pairs = candidate_pairs(queries, catalogue, self.vectoriser, self.settings.threshold)
-        return self.settings.taxonomy.with_stored_names(pairs)
+    def archive_candidates(self, source: VectorSource | None = None) -> None:
+        """Score the queries against all labelled rows, held out or not, into the dated snapshot."""
+        settings, queries, catalogue = self.settings, self.snapshots["pred"], self._products.labelled
+        pairs = candidate_pairs(queries, catalogue, source or self.vectoriser, settings.threshold)
+        self.outputs.write_snapshot(settings.taxonomy.with_stored_names(pairs), settings, CANDIDATES)
+        logger.info("archived the candidates in %s", self.outputs.dated_path(settings, CANDIDATES))
 
     def publish(self) -> None:
-        """Score once, into the dated snapshot. The published table is only replaced after that has succeeded."""
-        snapshot = self.outputs.write_snapshot(self.candidates(), self.settings, CANDIDATES)
-        self.outputs.publish(snapshot, self.settings.taxonomy)
+        """Replace the published table by this date's archived candidates. On an earlier date, this is a rollback."""
+        self.outputs.publish(self.outputs.snapshot(self.settings, CANDIDATES), self.settings.taxonomy)
         logger.info("published the candidates in table %s", self.settings.taxonomy.candidates_table)
 
     def _archive(self, name: str) -> DataFrame:

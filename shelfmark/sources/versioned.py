@@ -18,7 +18,7 @@ class VersionedTable:
     """Each write adds a numbered folder with either the whole table or just the rows that changed.
 
     Readers take each key's newest row, and ignore a folder until its write has completed. A job that dies halfway
-    therefore leaves the table as it was, and writing a version number for the second time does nothing. Folders
+    therefore leaves the table as it was, and writing the latest version for the second time does nothing. Folders
     before the latest ``full`` one are no longer read and can be left to a retention rule.
     """
 
@@ -41,9 +41,15 @@ class VersionedTable:
         rows.write.parquet(self._folder("full", self.next_version()), mode="overwrite")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
+        """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys.
+
+        A stream passes its batch number as the ``version``. It only ever replays its last batch, so a lower number
+        means that the stream has lost its checkpoint, and skipping that batch would silently lose rows.
+        """
         upcoming = self.next_version()
         version = upcoming if version is None else version
+        if version < upcoming - 1:
+            raise ValueError(f"{self.path} is at version {upcoming - 1} and cannot go back to version {version}")
         if version < upcoming:
             return
         layers = self._layers()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmark.limits import BROADCAST_BYTES
+from shelfmark.limits import fits_broadcast
 from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.operators.split import REPRESENTATIVE_ORDER
 from shelfmark.operators.vector_sources import Vectoriser
@@ -19,7 +19,6 @@ from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming.arrivals import for_each_batch
 from shelfmark.taxonomy import Taxonomy
 
-HASH_ENTRY_BYTES = 64
 SALTS = 64
 
 
@@ -88,8 +87,7 @@ def _in_known_blocks(stream: DataFrame, train: DataFrame) -> DataFrame:
     broadcast if they fit, and otherwise repeated once per salt so that each one's rows spread over many tasks.
     """
     blocks = materialise(train.select("block").distinct(), "known-blocks")
-    n_bytes = blocks.agg(F.sum(F.octet_length("block") + HASH_ENTRY_BYTES)).first()[0] or 0
-    if n_bytes <= BROADCAST_BYTES.of(train.sparkSession):
+    if fits_broadcast(blocks, "octet_length(block)"):
         return stream.join(F.broadcast(blocks), "block", "left_semi")
     salted_rows = stream.withColumn("salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
     salted_blocks = blocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
