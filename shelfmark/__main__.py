@@ -1,65 +1,6 @@
-"""Command line for a refresh run: ``python -m shelfmark sdm --input ... --output ...``."""
-
-import argparse
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
-
-from shelfmark.plans.refresh import Refresh
-from shelfmark.settings import PRESETS, preset
-from shelfmark.sources.outputs import Outputs
-from shelfmark.sources.stores import CatalogStore, FolderStore
-from shelfmark.sources.text_model import EMBED_TYPES, TextModel
-from shelfmark.taxonomy import DESC_TYPES
-
-SETTING_OPTIONS = ("refresh_date", "desc_type", "embed_type", "threshold", "train_fraction", "evaluate", "publish")
-
-
-def argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfmark", description="Propose categories for unlabelled products.")
-    parser.add_argument("taxonomy", choices=PRESETS, help="the taxonomy to refresh, which also picks the defaults")
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", help="folder that holds the input tables as <table>.parquet")
-    source.add_argument("--database", help="[catalog.]database that holds the input tables and gets the output tables")
-    parser.add_argument("--output", required=True, help="folder for the dated archive and, with --input, the tables")
-    model = parser.add_mutually_exclusive_group()
-    model.add_argument("--model", help="folder of a saved text model to use instead of the input's model tables")
-    model.add_argument("--network", help="folder with model.onnx and tokenizer.json, for --embed-type onnx")
-    parser.add_argument("--refresh-date", help="YYYY-MM-DD (default: today)")
-    parser.add_argument("--desc-type", choices=DESC_TYPES)
-    parser.add_argument("--embed-type", choices=EMBED_TYPES)
-    parser.add_argument("--threshold", type=float, help="lowest score to evaluate and publish")
-    parser.add_argument("--train-fraction", type=float)
-    parser.add_argument("--evaluate", action=argparse.BooleanOptionalAction, help="log the hold-out accuracy")
-    parser.add_argument("--publish", action=argparse.BooleanOptionalAction, help="replace the published candidates")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argument_parser()
-    options = parser.parse_args(arguments)
-    changes = {name: value for name in SETTING_OPTIONS if (value := getattr(options, name)) is not None}
-    try:
-        settings = preset(options.taxonomy, **changes)
-    except ValueError as error:
-        parser.error(str(error))
-
-    spark = SparkSession.builder.appName(f"shelfmark {options.taxonomy} refresh").getOrCreate()
-    if options.database:
-        inputs = CatalogStore(spark, options.database)
-        outputs = Outputs(inputs, options.output)
-    else:
-        inputs = FolderStore(spark, options.input)
-        outputs = Outputs.under(spark, options.output)
-    if options.model:
-        model = TextModel.load(spark, options.model)
-    else:
-        model = TextModel.read(inputs, settings.embed_type, settings.norm_p, options.network)
-    Refresh(settings, inputs, outputs, model=model).run()
+"""Entry point of ``python -m shelfmark`` and of ``spark-submit``."""
 
+from shelfmark.cli import main
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("shelfmark").setLevel(logging.INFO)
     main()

@@ -4,11 +4,14 @@ Both models learn from the training products alone. Each of those is matched, in
 the others, which shows for real candidates whether they turn out right.
 """
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
 from shelfmark.functions.vectors import dot
 from shelfmark.operators.grouping import first_per
@@ -26,16 +29,22 @@ VOTE_TEMPERATURES = (0.03, 0.15)
 
 def with_confidence(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser) -> DataFrame:
     """Each query product's best match in ``train``, with the learned ``confidence`` that its leaf is right."""
-    is_best = F.col("match_rank") == 1
-    confidence = _fit_probability(_training_candidates(train, vectoriser).where(is_best))
-    return _candidates(queries, train, vectoriser).where(is_best).withColumn("confidence", confidence).drop("signals")
+    return _judge(queries, train, vectoriser, F.col("match_rank") == 1)
 
 
 def rerank(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser) -> DataFrame:
     """For each query product, the one of its nearest candidates that is most likely to have the right leaf."""
-    probability = _fit_probability(_training_candidates(train, vectoriser))
-    candidates = _candidates(queries, train, vectoriser).withColumn("probability", probability).drop("signals")
-    return first_per(candidates, ["scan_cd"], [F.desc("probability"), "match_rank"])
+    return first_per(_judge(queries, train, vectoriser, F.lit(True)), ["scan_cd"], [F.desc("confidence"), "match_rank"])
+
+
+def _judge(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser, is_wanted: Column) -> DataFrame:
+    """The queries' wanted candidates, with a ``confidence`` learned from the training products' wanted candidates."""
+
+    def fit() -> Column:
+        return _fit_probability(_candidates(in_supplier_wording(train), train, vectoriser, "scan_cd").where(is_wanted))
+
+    confidence, candidates = in_parallel(train.sparkSession, [fit, partial(_candidates, queries, train, vectoriser)])
+    return candidates.where(is_wanted).withColumn("confidence", confidence).drop("signals")
 
 
 def _candidates(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser, unlike: str | None = None) -> DataFrame:
@@ -67,10 +76,6 @@ def _candidates(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser, un
     return candidates.withColumn("signals", signals).drop("leads")
 
 
-def _training_candidates(train: DataFrame, vectoriser: Vectoriser) -> DataFrame:
-    return _candidates(in_supplier_wording(train), train, vectoriser, unlike="scan_cd")
-
-
 def _fit_probability(candidates: DataFrame) -> Column:
     """Fit a logistic regression to whether candidates are correct, and return it as an expression over ``signals``."""
     examples = materialise(candidates.select("signals", is_correct().cast("double").alias("label")), "signals")

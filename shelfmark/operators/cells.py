@@ -62,7 +62,8 @@ def route_to_cells(
     if most_visits is None:
         return _whole(queries), _whole(catalogue)
 
-    ranked = nearest(lookup_join(queries, visits, ["block"]), centres, source, most_visits, distinct=["cell"], per=QUERY)
+    indexed = lookup_join(queries, visits, ["block"])
+    ranked = nearest(indexed, centres, source, most_visits, distinct=["cell"], per=QUERY)
     routes = ranked.where("match_rank <= n_visits").select(*QUERY, F.col("cell_matched").alias("cell"))
     return (
         union_all([_whole(anti_join(queries, visits, ["block"])), materialise(routes, "cell-routes")]),

@@ -37,12 +37,9 @@ def token_rows(rows: DataFrame) -> DataFrame:
 def with_lemma(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The rows whose ``token`` is no stop word, each with its ``lemma``: its dictionary form, or else itself."""
     stop_words = dictionary.stop_words.select(F.lower("word").alias("stop_word"))
-    return (
-        rows.join(stop_words, F.col("token") == F.col("stop_word"), "left_anti")
-        .join(dictionary.lemma_forms, F.col("token") == F.col("form"), "left")
-        .withColumn("lemma", F.coalesce("lemma", "token"))
-        .drop("form")
-    )
+    kept = rows.join(stop_words, F.col("token") == F.col("stop_word"), "left_anti")
+    forms = dictionary.lemma_forms.withColumnRenamed("form", "token")
+    return lookup_join(kept, forms, ["token"], "left").withColumn("lemma", F.coalesce("lemma", "token"))
 
 
 def lemma_rows(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -58,7 +55,7 @@ def lemma_counts(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def lemma_vector_rows(rows: DataFrame, model: TextModel, how: str = "inner") -> DataFrame:
     """The lemma rows joined to their pretrained ``embedding``; ``how`` decides the fate of unknown lemmas."""
-    return lemma_rows(rows, model).join(model.word_vectors.withColumnRenamed("token", "lemma"), "lemma", how)
+    return lookup_join(lemma_rows(rows, model), model.word_vectors.withColumnRenamed("token", "lemma"), ["lemma"], how)
 
 
 def cut_into_pieces(lemmas: DataFrame, word_pieces: DataFrame) -> DataFrame:

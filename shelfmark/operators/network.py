@@ -70,7 +70,7 @@ class _OnnxNetwork:
         self.tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_name))
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.words_per_window = window - self.tokenizer.num_special_tokens_to_add(is_pair=False)
+        self.window = window
         self.dimensions = self._token_vectors(np.zeros((1, 1), dtype=np.int64)).shape[-1]
 
     def __call__(self, texts: np.ndarray) -> np.ndarray:
@@ -84,8 +84,10 @@ class _OnnxNetwork:
 
     def _windows(self, text: str) -> list[list[int]]:
         """All of the text's token ids, in consecutive windows that each have the model's start and end marks."""
+        if len(ids := self.tokenizer.encode(text).ids) <= self.window:
+            return [ids]
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        encoding.truncate(self.words_per_window)
+        encoding.truncate(self.window - self.tokenizer.num_special_tokens_to_add(is_pair=False))
         encoding = self.tokenizer.post_process(encoding)
         return [part.ids for part in (encoding, *encoding.overflowing)]
 

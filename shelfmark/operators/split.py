@@ -114,3 +114,13 @@ def leaf_frequencies(labelled: DataFrame, fraction: float = TRAIN_FRACTION) -> D
     return ranked.select(
         "leaf", "n_rows", F.lit(float(fraction)).alias("fraction"), (F.col("preceding") + 1).alias("frequency_rank")
     )
+
+
+def leaf_balance(split: Split) -> DataFrame:
+    """How each leaf's products fell. Without ``n_train`` it cannot be proposed, without ``n_test`` not be judged."""
+    products = split.labelled.select("leaf", "scan_cd").dropna(subset=["leaf"]).distinct()
+    return products.groupBy("leaf").agg(
+        F.count_if(split.is_drawn).alias("n_train"),
+        F.count_if(~split.is_drawn).alias("n_test"),
+        (F.count_if(split.is_drawn) / F.count("*")).alias("train_share"),
+    )

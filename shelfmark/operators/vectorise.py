@@ -8,6 +8,7 @@ words of each distinct description.
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,17 @@ class ModelVectoriser(Vectoriser):
 class BroadcastVectoriser(ModelVectoriser):
     """Tokenises in the JVM, then looks up and pools whole Arrow batches against a broadcast copy of the model."""
 
-    @cached_property
+    def __init__(self, model: TextModel) -> None:
+        super().__init__(model)
+        self._broadcast: Broadcast | None = None
+        self._lock = Lock()
+
+    @property
     def _lexicon(self) -> Broadcast:
-        return broadcast_lexicon(self.model)
+        """Broadcast on first use, and only once even if several jobs are being built at the same time."""
+        with self._lock:
+            self._broadcast = self._broadcast or broadcast_lexicon(self.model)
+            return self._broadcast
 
     @cached_property
     def dimensions(self) -> int:

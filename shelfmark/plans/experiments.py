@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shelfmark.concurrency import in_parallel
 from shelfmark.functions.draws import SEED, draw_slice
 from shelfmark.functions.scores import SCORE, grade, lowest_reaching
-from shelfmark.operators.grouping import first_per, pad_groups, union_all
+from shelfmark.functions.text import wording
+from shelfmark.operators.grouping import first_per, lookup_join, pad_groups, union_all
 from shelfmark.operators.match import best_matches, nearest
 from shelfmark.operators.split import Split, in_supplier_wording
 from shelfmark.operators.vector_sources import Vectoriser
@@ -71,6 +72,41 @@ def learning_curve(split: Split, vectoriser: Vectoriser, threshold: float | None
     )
 
 
+def accuracy_by_novelty(split: Split, vectoriser: Vectoriser, threshold: float | None = None) -> DataFrame:
+    """Hold-out accuracy with and without ``has_twin``: a training product of the block with the same wording.
+
+    Pack sizes of one article are separate products and fall on both sides of the split. The accuracy without a twin
+    is the one to expect for articles that are really new.
+    """
+    twin = ["block", "wording"]
+    held_out, train = (rows.withColumn("wording", wording("text")) for rows in (split.held_out, split.train))
+    known = train.where("wording <> ''").select(*twin, F.lit(True).alias("is_known")).distinct()
+    rows = lookup_join(held_out, known, twin, "left")
+    products = rows.groupBy("scan_cd").agg((F.count("is_known") > 0).alias("has_twin"))
+    outcomes = products.join(holdout_matches(split.test, split.train, vectoriser, threshold), "scan_cd", "left")
+    return (
+        pad_groups(outcomes, "has_twin", [False, True])
+        .groupBy("has_twin")
+        .agg(F.count("scan_cd").alias("n_test"), *accuracy_columns())
+    )
+
+
+def compare_vectorisers(
+    split: Split, vectorisers: Mapping[str, Vectoriser], threshold: float | None = None
+) -> DataFrame:
+    """One row per named ``model``: the accuracy of the best matches, and how those score if right or wrong."""
+
+    def quality(name: str) -> DataFrame:
+        return holdout_matches(split.test, split.train, vectorisers[name], threshold).agg(
+            F.lit(name).alias("model"),
+            *accuracy_columns(),
+            F.avg(F.when(F.col("is_correct"), F.col(SCORE))).alias("mean_right_score"),
+            F.avg(F.when(~F.col("is_correct"), F.col(SCORE))).alias("mean_wrong_score"),
+        )
+
+    return union_all(in_parallel(split.labelled.sparkSession, [partial(quality, name) for name in vectorisers]))
+
+
 def compare_settings(
     inputs: Sequence[Products], vectorisers: Mapping[str, Vectoriser], thresholds: Mapping[str, float | None]
 ) -> DataFrame:

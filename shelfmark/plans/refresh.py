@@ -1,7 +1,6 @@
 """The refresh run: from the two product tables to published candidate categories."""
 
 import logging
-from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import union_all
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.scoring import matched
 from shelfmark.operators.split import Split, run_sets
@@ -158,21 +156,3 @@ class Refresh:
         snapshot = self.outputs.write_snapshot(stored, settings, name)
         logger.info("archived %s in %s", name, self.outputs.dated_path(settings, name))
         return snapshot.toDF(*rows.columns)
-
-
-def inventory(outputs: Outputs, runs: Sequence[RunSettings]) -> DataFrame:
-    """``artefact, refresh_date, n_rows`` for everything that the completed ``runs`` of one taxonomy have left.
-
-    The published table is listed under the last run, which has replaced those of the others.
-    """
-    taxonomy, latest = runs[-1].taxonomy, runs[-1].refresh_date
-    log = outputs.log(taxonomy)
-    artefacts = {("candidates_table", latest): outputs.published(taxonomy)}
-    for run in runs:
-        artefacts["metrics", run.refresh_date] = log.where(F.col("refresh_date") == run.refresh_date)
-        artefacts["candidates_snapshot", run.refresh_date] = outputs.snapshot(run, CANDIDATES)
-        artefacts.update({(name, run.refresh_date): outputs.snapshot(run, name) for name in MATCHING_COLUMNS})
-    return union_all(
-        rows.agg(F.lit(name).alias("artefact"), F.lit(day).alias("refresh_date"), F.count("*").alias("n_rows"))
-        for (name, day), rows in artefacts.items()
-    )

@@ -1,12 +1,14 @@
 """The catalogue's own words: which ones the text model misses, what they stand for, and what they say about a leaf."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import grade
 from shelfmark.functions.text import is_subsequence
 from shelfmark.operators.grouping import first_per, lookup_join, top_per, union_all
-from shelfmark.operators.lemmas import lemma_rows, lemma_vector_rows, with_text_id
+from shelfmark.operators.lemmas import lemma_counts, lemma_rows, lemma_vector_rows, with_text_id
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary, TextModel
 
@@ -30,6 +32,27 @@ def vocabulary_gaps(labelled: DataFrame, unlabelled: DataFrame, model: TextModel
     )
 
 
+def vocabulary_drift(rows: DataFrame, model: TextModel) -> DataFrame:
+    """Per ``month``: all words, the share without a vector, and how many of those lemmas appear for the first time.
+
+    A rising share means that the text model is falling behind the range. Undated rows are left out.
+    """
+    dated = rows.select(F.trunc(F.col("updated_at").cast("date"), "month").alias("month"), "text").dropna()
+    known = model.word_vectors.select(F.col("token").alias("lemma"), F.lit(True).alias("is_known"))
+    usage = lookup_join(lemma_counts(dated, model), known, ["lemma"], "left")
+    debuts = usage.where("is_known IS NULL").groupBy(F.col("lemma").alias("debut")).agg(F.min("month").alias("month"))
+    n_unknown = F.zeroifnull(F.sum(F.when(F.isnull("is_known"), F.col("n_occurrences"))))
+    return (
+        union_all([usage, debuts])
+        .groupBy("month")
+        .agg(
+            F.sum("n_occurrences").alias("n_words"),
+            (n_unknown / F.sum("n_occurrences")).alias("unknown_share"),
+            F.count("debut").alias("n_new_gaps"),
+        )
+    )
+
+
 def category_keywords(filed: DataFrame, dictionary: Dictionary, per_leaf: int = 5) -> DataFrame:
     """Each leaf's most telling lemmas: used by many of its products, and by few other leaves."""
     texts = filed.select("leaf", "scan_cd", "text")
@@ -69,3 +92,9 @@ def abbreviations(labelled: DataFrame, model: TextModel, fewest_products: int =
         .where(F.col("n_products") >= fewest_products)
     )
     return first_per(support, ["short_form"], [F.desc("n_products"), "expansion"])
+
+
+def with_abbreviations(model: TextModel, learned: DataFrame) -> TextModel:
+    """The model with the ``learned`` :func:`abbreviations` as further word forms. Its own entries take precedence."""
+    forms = learned.select("short_form", "expansion").toDF("form", "lemma").join(model.lemma_forms, "form", "left_anti")
+    return replace(model, lemma_forms=model.lemma_forms.unionByName(materialise(forms, "abbreviations")))

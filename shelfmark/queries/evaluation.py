@@ -51,6 +51,11 @@ def accuracy_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.accuracy_by_level(_matches(spark, folder, MCH, levels=PATH), MCH)
 
 
+def accuracy_by_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    """The sdm accuracy on products that training knows in another pack size, against that on really new ones."""
+    return experiments.accuracy_by_novelty(*holdout_inputs(spark, folder, SDM))
+
+
 def leaf_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of each mch leaf."""
     return MCH.with_stored_names(evaluation.leaf_precision_recall(_matches(spark, folder, MCH)))

@@ -52,6 +52,16 @@ FROM best"""
     for level, stored in MCH.levels.items()
 )
 
+_WORDING = r"regexp_extract_all(lower(text), '\p{L}+') AS wording"
+ACCURACY_BY_NOVELTY = f"""{evaluating(SDM)},
+twins AS (
+    SELECT scan_cd FROM (SELECT scan_cd, block, {_WORDING} FROM train_sup)
+    JOIN (SELECT block, {_WORDING} FROM train) USING (block, wording) WHERE len(wording) > 0
+), tested AS (SELECT DISTINCT scan_cd, scan_cd IN (SELECT scan_cd FROM twins) AS has_twin FROM test)
+SELECT has_twin, count(scan_cd) AS n_test, {_ACCURACY}
+FROM (VALUES (false), (true)) t(has_twin) LEFT JOIN tested USING (has_twin) LEFT JOIN best USING (scan_cd)
+GROUP BY has_twin"""
+
 LEAF_PRECISION_RECALL = f"""{evaluating(MCH)},
 judged AS (SELECT * FROM best WHERE leaf IS NOT NULL)
 SELECT name AS category_l3_mch0, count(*) FILTER (leaf = name) AS n_actual,

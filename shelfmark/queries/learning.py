@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.scores import SCORE
 from shelfmark.learning.clusters import cluster_products
 from shelfmark.learning.departments import DepartmentClassifier
-from shelfmark.learning.fine_tuning import encoder_quality, fine_tune
+from shelfmark.learning.fine_tuning import fine_tune
 from shelfmark.learning.naive_bayes import most_probable_leaves
 from shelfmark.learning.nearest_centre import nearest_centres
 from shelfmark.learning.neighbourhood import rerank, with_confidence
@@ -17,7 +17,9 @@ from shelfmark.learning.word_vectors import learn_word_vectors
 from shelfmark.operators.grouping import union_all
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.assignment import best_categories, unmatched_rows
+from shelfmark.plans.experiments import compare_vectorisers
 from shelfmark.plans.holdout import with_label_names
+from shelfmark.plans.vocabulary import abbreviations, with_abbreviations
 from shelfmark.queries.inputs import assignment_inputs, holdout_inputs, read_dictionary, read_products, read_vectoriser
 from shelfmark.settings import THRESHOLD
 from shelfmark.sources.scratch import scratch_folder
@@ -98,6 +100,11 @@ def encoder_fine_tuning(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_folder(spark, "tuned-model")
     fine_tune(split.train, pretrained).save(path)
     encoders = {"pretrained": pretrained, "fine_tuned": vectoriser_for(TextModel.load(spark, path))}
-    return union_all(
-        encoder_quality(split, encoder).select(F.lit(name).alias("encoder"), "*") for name, encoder in encoders.items()
-    )
+    return compare_vectorisers(split, encoders)
+
+
+def abbreviation_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """What the sdm hold-out gains at the threshold if abbreviations learned from training join the dictionary."""
+    split, pretrained = holdout_inputs(spark, folder, SDM)
+    extended = vectoriser_for(with_abbreviations(pretrained.model, abbreviations(split.train, pretrained.model)))
+    return compare_vectorisers(split, {"pretrained": pretrained, "extended": extended}, THRESHOLD)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators.split import Split, choose_queries, leaf_frequencies, union_sets
+from shelfmark.concurrency import in_parallel
+from shelfmark.operators.split import Split, choose_queries, leaf_balance, leaf_frequencies, union_sets
 from shelfmark.operators.vectorise import vectoriser_for
-from shelfmark.plans.refresh import Refresh, inventory
+from shelfmark.plans.archive import inventory, proposal_changes
+from shelfmark.plans.refresh import Refresh
 from shelfmark.queries.inputs import EARLIER_REFRESH_DATE, REFRESH_DATE, read_products
 from shelfmark.settings import THRESHOLD, RunSettings, preset
 from shelfmark.sources.outputs import Outputs
@@ -51,8 +53,8 @@ def snapshot_sets(spark: SparkSession, folder: str) -> DataFrame:
 def embedded_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the text model of an mch run and return the run's four row sets with their vectors."""
     run = _new_run(spark, folder, MCH_RUN)
-    embedded = union_sets(run.embedded_sets())
     run.save_model()
+    embedded = union_sets(run.embedded_sets())
     return MCH.with_stored_names(embedded.select("set_name", "scan_cd", "scan_desc", "block", *PATH, "features"))
 
 
@@ -76,11 +78,17 @@ def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_successive_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Run mch on the rows known in mid-2024 and then on all rows, into one location, and count what is there."""
-    earlier = MCH_RUN.but(refresh_date=EARLIER_REFRESH_DATE)
-    latest = _new_run(spark, folder, MCH_RUN)
-    Refresh(earlier, FolderStore(spark, folder), latest.outputs, known_before=earlier.refresh_date).run()
-    latest.run()
-    return inventory(latest.outputs, [earlier, MCH_RUN])
+    earlier, later = _successive_runs(spark, folder)
+    earlier.run()
+    later.run()
+    return inventory(later.outputs, [earlier.settings, later.settings])
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What an mch run would change against that of mid-2024, to look over before it is published."""
+    earlier, later = _successive_runs(spark, folder)
+    in_parallel(spark, [earlier.archive_candidates, later.archive_candidates])
+    return proposal_changes(later.outputs, earlier.settings, later.settings)
 
 
 def label_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +103,11 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return MCH.with_stored_names(sides.select("scan_cd", "leaf", "set_name"))
 
 
+def split_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The training and test products of each mch leaf, which shows the small leaves that the split leaves one-sided."""
+    return MCH.with_stored_names(leaf_balance(Split(read_products(spark, folder, MCH).labelled)))
+
+
 def query_set(spark: SparkSession, folder: str) -> DataFrame:
     """The unlabelled sdm rows that a run scores: one per till description, in a block that training knows."""
     products = read_products(spark, folder, SDM)
@@ -105,6 +118,12 @@ def _new_run(spark: SparkSession, folder: str, settings: RunSettings) -> Refresh
     return Refresh(settings, FolderStore(spark, folder), Outputs.under(spark, scratch_folder(spark, "refresh")))
 
 
+def _successive_runs(spark: SparkSession, folder: str) -> tuple[Refresh, Refresh]:
+    later = _new_run(spark, folder, MCH_RUN)
+    settings = MCH_RUN.but(refresh_date=EARLIER_REFRESH_DATE)
+    return Refresh(settings, FolderStore(spark, folder), later.outputs, known_before=EARLIER_REFRESH_DATE), later
+
+
 def _completed(spark: SparkSession, folder: str, settings: RunSettings) -> Outputs:
     run = _new_run(spark, folder, settings)
     run.run()

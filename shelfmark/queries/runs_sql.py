@@ -42,6 +42,12 @@ def _artefacts(day: str, where: str = "true") -> str:
     )
 
 
+def _proposals(where: str = "true") -> str:
+    top = best(source="(FROM pairs WHERE scan_desc IS NOT NULL AND leaf_matched IS NOT NULL)", per="scan_desc")
+    return f"""{with_tables(products(MCH, where=where), AVERAGED_VECTORS, pairs("pred", "labelled"), top)}
+SELECT scan_desc, leaf_matched AS leaf, similarity_score FROM best"""
+
+
 MCH_REFRESH = _published(MCH, AVERAGED_VECTORS, -1)
 SDM_REFRESH = _published(SDM, RECURRENT_VECTORS, 0.9)
 SDM_PUBLISH_FULL_TEXT = _published(SDM, AVERAGED_VECTORS, 0.9, "full")
@@ -87,3 +93,15 @@ FROM labelled"""
 
 QUERY_SET = f"""{with_tables(products(SDM))}
 SELECT scan_cd, scan_desc, text AS partial_desc, block AS category_l3_mch0 FROM pred"""
+
+SPLIT_BALANCE = f"""{with_tables(products(MCH))}
+SELECT leaf AS category_l3_mch0, count(DISTINCT scan_cd) FILTER {drawn()} AS n_train,
+       count(DISTINCT scan_cd) - n_train AS n_test, n_train / count(DISTINCT scan_cd) AS train_share
+FROM filed GROUP BY leaf"""
+
+REFRESH_CHANGES = f"""
+SELECT scan_desc, b.leaf AS category_l3_mch0, b.similarity_score, a.leaf AS previous_leaf,
+       a.similarity_score AS previous_score,
+       CASE WHEN a.leaf IS NULL THEN 'added' WHEN b.leaf IS NULL THEN 'dropped' ELSE 'moved' END AS change
+FROM ({_proposals("updated_at < '2024-07-01'")}) a FULL JOIN ({_proposals()}) b USING (scan_desc)
+WHERE a.leaf IS DISTINCT FROM b.leaf"""

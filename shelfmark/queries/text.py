@@ -76,6 +76,11 @@ def vocabulary_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.vocabulary_gaps(labelled, unlabelled, read_model(spark, folder))
 
 
+def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, how much of the unlabelled sdm products' wording the pretrained vectors miss."""
+    return vocabulary.vocabulary_drift(read_products(spark, folder, SDM).unlabelled, read_model(spark, folder))
+
+
 def category_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The five words of the long descriptions that set each mch leaf apart from the others."""
     filed = read_products(spark, folder, MCH, "full").filed

@@ -42,6 +42,15 @@ SELECT lemma, count(*) AS n_occurrences, count(DISTINCT scan_cd) AS n_products,
 FROM all_rows JOIN lemmas ON text_id = md5(text)
 WHERE lemma NOT IN (SELECT token FROM word_vectors) GROUP BY lemma"""
 
+VOCABULARY_DRIFT = f"""{with_tables(products(SDM), LEMMAS)},
+dated AS (
+    SELECT date_trunc('month', updated_at)::DATE AS month, lemma, lemma NOT IN (SELECT token FROM word_vectors) AS gap
+    FROM unlabelled JOIN lemmas ON text_id = md5(text) WHERE updated_at IS NOT NULL
+)
+SELECT month, count(*) AS n_words, avg(gap::INT) AS unknown_share,
+       count(DISTINCT lemma) FILTER (gap AND month = first_month) AS n_new_gaps
+FROM (SELECT *, min(month) OVER (PARTITION BY lemma) AS first_month FROM dated) GROUP BY month"""
+
 CATEGORY_KEYWORDS = f"""{with_tables(products(MCH, "full"), LEMMAS)},
 usage AS (
     SELECT leaf, lemma, count(DISTINCT scan_cd) AS n_products FROM filed JOIN lemmas ON text_id = md5(text) GROUP BY ALL
