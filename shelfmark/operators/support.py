@@ -27,7 +27,7 @@ from shelfmark.sources.scratch import materialise
 ONE_BLOCK, MANY_BLOCKS, MANY_PARTS = 0, 1, 2
 PARTS_PER_TILE = 16
 
-COUNT_FIELDS = f"{SCORE} double, n_counted long, by_name boolean"
+COUNT_FIELDS = f"{SCORE} double, n_close long, by_name boolean"
 
 
 def leaf_support(
@@ -65,9 +65,13 @@ def _add_up_tiles(
 ) -> DataFrame:
     tiling = Tiling(thin_queries=drop_repeats, kept_together=("leaf", "scan_cd", "part"))
     counts = score_blocks(queries.withColumn("n_products", F.lit(1)), catalogue, source, reduction, tiling)
-    named = F.count_distinct(F.when(F.col("by_name"), F.col("scan_cd_matched")))
-    return counts.groupBy(*per, "leaf_matched").agg(
-        F.max(SCORE).alias("best_score"), (F.sum("n_counted") + named).alias("n_close")
+    named_product = F.when(F.col("by_name"), F.col("scan_cd_matched"))
+    n_close = F.when(F.bool_or("by_name"), F.max("n_close")).otherwise(F.sum("n_close"))
+    return (
+        counts.groupBy(*per, "leaf_matched", named_product)
+        .agg(F.max(SCORE).alias(SCORE), n_close.alias("n_close"))
+        .groupBy(*per, "leaf_matched")
+        .agg(F.max(SCORE).alias("best_score"), F.sum("n_close").alias("n_close"))
     )
 
 
@@ -120,7 +124,7 @@ def _count_close(slab: Slab, floor: float, skip_self: bool = False) -> tuple[np.
         rows[kept],
         columns[kept],
         np.concatenate([np.maximum.reduceat(scores[counted], leaves), scores[named]]),
-        np.concatenate([np.add.reduceat(counts[counted], leaves), np.zeros_like(named)]),
+        np.concatenate([np.add.reduceat(counts[counted], leaves), counts[named]]),
         may_meet_again[kept],
     )
 

@@ -89,7 +89,8 @@ class Model:
             attention = np.exp(query @ key.T / np.sqrt(self.size))
             words = words + attention @ value / attention.sum(axis=1, keepdims=True)
         mean = words.mean(axis=0)
-        return mean / (np.linalg.norm(mean) or 1)
+        # Words that cancel exactly leave rounding noise, which must not be scaled up to unit length.
+        return mean / np.linalg.norm(mean) if np.linalg.norm(mean) > 1e-14 else np.zeros(self.size)
 
     def _look_up(self, lemma: str) -> list[list[float]]:
         if lemma in self.words:

@@ -1,6 +1,8 @@
 """Comparing results as bags of rows, and running SQL statements on a folder of tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,18 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame: DataFrame) -> list[tuple]:
+    """The rows in ascending order, nulls first."""
+    return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as adaptive execution has left it if the frame was collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns in the same order, and the same rows in any order. Numbers may differ in their last digits."""
     actual, expected = (
@@ -31,7 +45,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     )
     for found, wanted in zip(actual, expected):
         assert list(found) == list(wanted)
-        assert _is_close(list(found.values()), list(wanted.values())), f"{found} is not {wanted}"
+        is_equal = _is_close(list(found.values()), list(wanted.values()))
+        assert is_equal, f"{found} is not {wanted}"
     assert len(actual) == len(expected)
 
 

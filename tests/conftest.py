@@ -4,8 +4,9 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.limits import TILE_ROWS
 from shelfmark.operators.vectorise import ModelVectoriser
@@ -18,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -29,6 +32,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Make a DataFrame from one list of values per column."""
+    return lambda **columns: spark.createDataFrame(pa.table(columns))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change settings of the session for the length of one test."""
@@ -70,6 +79,18 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_catalogue.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["odd_folder", "sample_folder"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Runs a test once on the odd catalogue and once on the sample."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A text model, and product tables without any rows."""
+    return odd_catalogue.write(tmp_path_factory.mktemp("empty"), rows_per_table=0)
+
+
 @pytest.fixture(scope="session")
 def vectoriser(spark: SparkSession, odd_folder: str) -> ModelVectoriser:
     """Averaged word vectors of the odd catalogue's small vocabulary."""

@@ -1,10 +1,11 @@
 """Every ready-made query that has an SQL statement returns what that statement returns."""
 
 import importlib
+import re
 
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 TOPICS = ("runs", "text", "assignment", "evaluation", "catalogue", "maintenance", "learning")
 
@@ -28,4 +29,6 @@ def test_on_odd_rows_in_tiny_tiles(spark, odd_folder, tiny_tiles, query, stateme
 
 @pytest.mark.parametrize(("query", "statement"), stated_queries())
 def test_on_sample_tables(spark, sample_folder, query, statement):
-    assert_same_rows(query(spark, sample_folder), run_sql(sample_folder, statement))
+    result = query(spark, sample_folder)
+    assert_same_rows(result, run_sql(sample_folder, statement))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
