@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.grouping import across_cores
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.sources.scratch import materialise
 
@@ -23,9 +24,9 @@ class DepartmentClassifier:
         self.regression = None
         if len(self.departments) > 1:
             label = F.array_position(F.lit(self.departments), F.col("root")) - 1
-            examples = materialise(self._with_input(examples).select(label.alias("label"), "input"), "departments")
+            examples = self._with_input(across_cores(examples)).select(label.alias("label"), "input")
             regression = LogisticRegression(featuresCol="input", family="multinomial", regParam=1e-3, tol=1e-4)
-            self.regression = regression.setMaxIter(max_iterations).fit(examples)
+            self.regression = regression.setMaxIter(max_iterations).fit(materialise(examples, "departments"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_department`` and its ``probability``, which are null if training saw no department."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import grade
-from shelfmark.operators.grouping import first_per, lookup_join, semi_join, union_all
+from shelfmark.operators.grouping import across_cores, first_per, lookup_join, semi_join, union_all
 from shelfmark.operators.lemmas import lemma_counts, with_text_id
 from shelfmark.operators.scoring import Reduction, Slab, score_blocks
 from shelfmark.operators.tiling import Tiling
@@ -31,7 +31,7 @@ PRIOR_TERM, LENGTH_TERM = "\x00prior", "\x00length"
 def most_probable_leaves(unlabelled: DataFrame, filed: DataFrame, dictionary: Dictionary) -> DataFrame:
     """For each distinct ``scan_cd, block, text`` whose block has labelled rows: its ``leaf`` and ``probability``."""
     examples = filed.select("block", "leaf", "text").dropna(subset=["block"])
-    counts = materialise(lemma_counts(examples, dictionary), "leaf-lemmas")
+    counts = materialise(lemma_counts(across_cores(examples), dictionary), "leaf-lemmas")
     products = unlabelled.select("scan_cd", "block", "text").distinct()
     sides = [_text_terms(products, counts, dictionary), _leaf_terms(examples, counts)]
     texts, leaves = in_parallel(counts.sparkSession, [partial(materialise, side, "terms") for side in sides])

@@ -48,7 +48,10 @@ def _judge(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser, is_want
 
 
 def _candidates(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser, unlike: str | None = None) -> DataFrame:
-    """Each product's nearest candidates with their ``signals``. A query's own leaf is carried along but never used."""
+    """The best of a product's nearest candidates in each leaf, with ``signals`` that sum up all of them.
+
+    A query's own leaf is carried along but never used.
+    """
     columns = ("scan_cd", "leaf", "block", "text")
     candidates = nearest(
         queries.select(*(column for column in columns if column in queries.columns)),
@@ -59,21 +62,20 @@ def _candidates(queries: DataFrame, train: DataFrame, vectoriser: Vectoriser, un
         unlike=unlike,
     )
     product, leaf = Window.partitionBy("scan_cd"), Window.partitionBy("scan_cd", "leaf_matched")
-    candidates = candidates.withColumn("leads", F.min("match_rank").over(leaf) == 1)
-    top_score = F.max(SCORE).over(product)
-    runner_up = F.max(F.when(~F.col("leads"), F.col(SCORE))).over(product)
-    rival_score = F.when(F.col("leads"), F.coalesce(runner_up, F.min(SCORE).over(product))).otherwise(top_score)
+    candidates = candidates.withColumn("best_rank", F.min("match_rank").over(leaf))
+    leads, top_score = F.col("best_rank") == 1, F.max(SCORE).over(product)
+    runner_up = F.max(F.when(~leads, F.col(SCORE))).over(product)
+    rival_score = F.when(leads, F.coalesce(runner_up, F.min(SCORE).over(product))).otherwise(top_score)
     votes = [F.exp(F.col(SCORE) / temperature) for temperature in VOTE_TEMPERATURES]
     signals = F.array(
         F.col(SCORE),
-        F.max(SCORE).over(leaf),
         F.avg(SCORE).over(leaf),
-        F.max(SCORE).over(leaf) - rival_score,
+        F.col(SCORE) - rival_score,
         F.ln(F.count("*").over(leaf)),
         F.ln(F.count("*").over(product)),
         *(F.sum(vote).over(leaf) / F.sum(vote).over(product) for vote in votes),
     )
-    return candidates.withColumn("signals", signals).drop("leads")
+    return candidates.withColumn("signals", signals).where("match_rank = best_rank").drop("best_rank")
 
 
 def _fit_probability(candidates: DataFrame) -> Column:

@@ -2,14 +2,16 @@
 
 The method is reflective random indexing (Cohen, Schvaneveldt and Widdows, 2010). Lemmas start with random vectors; a
 text is the sum of its lemmas, and a lemma then becomes the mean of its texts. After one pass, words that occur
-together are alike, and after two also words that occur in the same company. Each pass is one aggregation over the
-words, with no pairs of words and no parameters to synchronise.
+together are alike, and after two also words that occur in the same company. The larger the catalogue, the more the
+second pass matters. Each pass is one aggregation over the words, with no pairs of words and no parameters to
+synchronise.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import normalise, vector_mean
+from shelfmark.operators.grouping import across_cores
 from shelfmark.operators.lemmas import lemma_counts, lemma_rows
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.sources.scratch import materialise
@@ -20,7 +22,7 @@ def learn_word_vectors(
     rows: DataFrame, dictionary: Dictionary, dimensions: int = 64, fewest_occurrences: int = 5, passes: int = 2
 ) -> DataFrame:
     """``lemma, n_occurrences, embedding`` for the lemmas that occur often enough in the rows' ``text``."""
-    texts = rows.select("text")
+    texts = across_cores(rows.select("text"))
     vocabulary = lemma_counts(texts, dictionary).where(F.col("n_occurrences") >= fewest_occurrences)
     signs = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.signum(F.xxhash64("lemma", axis)))
     vectors = vocabulary.withColumn("embedding", signs)

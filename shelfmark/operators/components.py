@@ -41,14 +41,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def similarity_links(rows: DataFrame, source: VectorSource, threshold: float) -> DataFrame:
     """Edges that connect the same products as all same-block pairs reaching ``threshold`` would.
 
-    Tiles report a spanning forest of their close pairs, so a thousand variants of one product give a few thousand
-    edges instead of a million. Products that read exactly alike only need to be linked to one of their number.
+    Tiles link each product to the lowest one that their close pairs connect it with, so a thousand variants of one
+    product give a thousand distinct edges instead of a million. Of products that read exactly alike, only one needs
+    to be in the catalogue.
     """
-    rows = rows.select("scan_cd", "block", source.column)
-    floor = lowest_reaching(threshold)
-    reduction = Reduction(partial(_spanning_cells, floor=floor), yields="", cutoff=lambda _: floor)
-    tiling = Tiling(drop_repeats, partial(first_per, order=["scan_cd"]))
-    return score_blocks(rows, rows, source, reduction, tiling)
+    rows, floor = rows.select("scan_cd", "block", source.column), lowest_reaching(threshold)
+    anchor = f"anchor {rows.schema['scan_cd'].dataType.simpleString()}"
+    reduction = Reduction(partial(_anchor_cells, floor=floor), anchor, order=["scan_cd"], cutoff=lambda _: floor)
+    cells = score_blocks(rows, rows, source, reduction, Tiling(drop_repeats, partial(first_per, order=["scan_cd"])))
+    return cells.select(F.explode(F.array("scan_cd", "scan_cd_matched")).alias("scan_cd"), "anchor")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -103,14 +104,13 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.n
     return lowest
 
 
-def _spanning_cells(slab: Slab, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Link each query to one of its close rows, and each close row to the first query that it is connected with."""
+def _anchor_cells(slab: Slab, floor: float) -> tuple[np.ndarray, ...]:
+    """One close cell from each row and each column that has any, with the lowest product that it is connected to."""
     close = slab.scores > floor
     height, width = close.shape
-    rows, columns = np.divmod(np.flatnonzero(close), width)
-    first_query = _lowest_connected(rows, columns + height, height + width)[height:]
+    close_rows, close_columns = np.divmod(np.flatnonzero(close), width)
+    first_column = _lowest_connected(close_columns, close_rows + width, width + height)
     linked_rows, linked_columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-    return (
-        np.concatenate([linked_rows, first_query[linked_columns]]),
-        np.concatenate([close.argmax(axis=1)[linked_rows], linked_columns]),
-    )
+    rows = np.concatenate([linked_rows, close.argmax(axis=0)[linked_columns]])
+    columns = np.concatenate([close.argmax(axis=1)[linked_rows], linked_columns])
+    return rows, columns, slab.values("scan_cd")[1][first_column[columns]]

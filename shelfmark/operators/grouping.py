@@ -16,6 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Rebalance rows ahead of costly per-row work if they come from too few files to keep all cores busy."""
+    has_few_files = 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if has_few_files else rows
+
+
 def pad_groups(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Add an otherwise null row for each value, so that grouping by ``column`` reports the empty groups too."""
     one_row = rows.sparkSession.range(1, numPartitions=1)

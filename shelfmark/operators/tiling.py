@@ -22,7 +22,7 @@ from shelfmark.sources.scratch import materialise
 IS_QUERY, TILE = "_is_query", "_tile"
 
 GRID_ROW_BYTES = 64
-TILES_PER_CORE = 4
+TILES_PER_CORE = 2
 
 # Shrinks one side of the large blocks without changing the result of the search. It gets that side's rows, and the
 # columns in which two rows must agree to have the same partners and scores.
@@ -69,11 +69,21 @@ def partition_into_tiles(
 
     rows = source.before_shuffle(rows)
     if grids is None:
-        return rows.withColumnRenamed("_block", TILE).repartition(TILE)
+        return _shuffled(rows.withColumnRenamed("_block", TILE), has_grids=False)
     numbered = lookup_join(rows, grids, ["_block"], "left").withColumn("_number", F.explode(_tile_numbers()))
-    tiles = numbered.withColumn(TILE, F.shiftright("_block", 1) + F.col("_number"))
-    # A grid's tiles are few and costly. Dealing them out in turn loads the tasks more evenly than hashing would.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _shuffled(numbered.withColumn(TILE, F.shiftright("_block", 1) + F.col("_number")), has_grids=True)
+
+
+def _shuffled(tiles: DataFrame, has_grids: bool) -> DataFrame:
+    """Deal the tiles out to the tasks in turn, which spreads a grid's few costly tiles more evenly than hashing.
+
+    Adaptive execution merges partitions by their bytes, which understate the work of scoring. It is left to do so
+    only if all tiles are small and there are more partitions than cores.
+    """
+    spark = tiles.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not has_grids and n_tasks > spark.sparkContext.defaultParallelism:
+        return tiles.repartition(TILE)
     return tiles.repartitionById(n_tasks, F.pmod(TILE, F.lit(n_tasks)).cast("int"))
 
 

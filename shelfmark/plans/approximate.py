@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
 from shelfmark.operators.cells import CELL, QUERY, route_to_cells
-from shelfmark.operators.grouping import anti_join, lookup_join
+from shelfmark.operators.grouping import across_cores, anti_join, lookup_join
 from shelfmark.operators.match import best_matches, scored_pairs
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.plans.assignment import best_categories
@@ -54,7 +54,7 @@ def nearly_all_candidates(
 
 def match_orphans(unlabelled: DataFrame, filed: DataFrame, vectoriser: ModelVectoriser) -> DataFrame:
     """Search the whole catalogue, as one block, for the products that share no block with any labelled product."""
-    queries, catalogue = _sides(unlabelled, filed)
+    queries, catalogue = map(across_cores, _sides(unlabelled, filed))
     usable = vectoriser.vectorise(queries, ["n_found"])
     stocked = vectoriser.vectorise(catalogue, ["n_found"]).select("block", F.lit(True).alias("has_partners")).distinct()
     rows = lookup_join(usable, stocked, ["block"], "left").select("scan_cd", "text", "has_partners")

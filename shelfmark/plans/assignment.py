@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE, reaches
-from shelfmark.operators.grouping import anti_join, commonest, first_per, lookup_join, union_all
+from shelfmark.operators.grouping import across_cores, anti_join, commonest, first_per, lookup_join, union_all
 from shelfmark.operators.match import BLOCK, best_matches, nearest
 from shelfmark.operators.scoring import matched
 from shelfmark.operators.vector_sources import Vectoriser, VectorSource
@@ -66,7 +66,7 @@ def unmatched_rows(unlabelled: DataFrame, filed: DataFrame, source: VectorSource
 
 def assignment_status(unlabelled: DataFrame, filed: DataFrame, vectoriser: Vectoriser, threshold: float) -> DataFrame:
     """Account for every product: the leaf that it gets, or the first obstacle on its way to one."""
-    rows = vectoriser.vectorise(unlabelled.select("scan_cd", "block", "text"), ["n_found"], keep_all=True)
+    rows = vectoriser.vectorise(across_cores(unlabelled.select("scan_cd", "block", "text")), ["n_found"], keep_all=True)
     has_vector = F.col("n_found").isNotNull()
     products = rows.groupBy("scan_cd").agg(
         F.bool_or(has_vector).alias("has_vector"), F.bool_or(has_vector & F.col("block").isNotNull()).alias("has_block")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.scores import SCORE
 from shelfmark.operators.centres import centres
 from shelfmark.operators.components import connected_components
-from shelfmark.operators.grouping import commonest, lookup_join
+from shelfmark.operators.grouping import across_cores, commonest, lookup_join
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.vector_sources import STORED_FEATURES
 from shelfmark.operators.vectorise import ModelVectoriser
@@ -79,7 +79,7 @@ def linked_leaves(pairings: DataFrame, fewest_products: int = 2) -> DataFrame:
 
 def overlapping_leaves(filed: DataFrame, vectoriser: ModelVectoriser, min_score: float = 0.80) -> DataFrame:
     """Pairs of leaves that compete in some block and whose centres are similar: candidates for a merger."""
-    with_vector = vectoriser.vectorise(filed.select("block", "leaf", "text"), ["n_found"])
+    with_vector = vectoriser.vectorise(across_cores(filed.select("block", "leaf", "text")), ["n_found"])
     presence = with_vector.select("block", "leaf").dropna().distinct()
     placed = materialise(lookup_join(presence, centres(filed, vectoriser), ["leaf"]), "leaf-centres")
     return (

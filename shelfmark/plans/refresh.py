@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
+from shelfmark.operators.grouping import across_cores
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.scoring import matched
-from shelfmark.operators.split import Split, run_sets
+from shelfmark.operators.split import Split, run_sets, union_sets
 from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
@@ -77,24 +78,16 @@ class Refresh:
         self._products = Products(inputs, settings.taxonomy, settings.desc_type, known_before)
 
     def run(self) -> None:
-        """Archive the inputs, evaluate and score side by side, and publish only once all of that has succeeded."""
-        spark, settings = self._inputs.spark, self.settings
-        self.prepare()
-        switches = {self.log_accuracy: settings.evaluate, self.archive_candidates: settings.publish}
-        steps = [step for step, is_on in switches.items() if is_on]
-        with scratch_scope(spark):
-            source = self.vectoriser
-            if len(steps) > 1:
-                source = source.prepared_for(self._products.labelled, self.snapshots["test"], self.snapshots["pred"])
-            in_parallel(spark, [partial(step, source) for step in steps])
-        if settings.publish:
+        """Archive, evaluate and score side by side, and publish only once all of that has succeeded."""
+        self.check_inputs()
+        in_parallel(self._inputs.spark, [self.save_model, self._evaluate_and_score])
+        if self.settings.publish:
             self.publish()
 
-    def prepare(self) -> None:
-        """Check every input's columns, and only then archive the model and the row sets."""
-        spark, products = self._inputs.spark, self._products
-        in_parallel(spark, [lambda: products.labelled, lambda: products.unlabelled, lambda: self.vectoriser])
-        in_parallel(spark, [self.save_model, lambda: self.snapshots, self.vectoriser.loader])
+    def check_inputs(self) -> None:
+        """Open every input table, which fails if one lacks a column that the run needs."""
+        products = self._products
+        in_parallel(self._inputs.spark, [lambda: products.labelled, lambda: products.unlabelled, lambda: self.model])
 
     @cached_property
     def model(self) -> TextModel:
@@ -119,12 +112,10 @@ class Refresh:
         archived = in_parallel(self._inputs.spark, [partial(self._archive, name) for name in self.row_sets])
         return dict(zip(self.row_sets, archived))
 
-    def embedded_sets(self) -> dict[str, DataFrame]:
-        """The row sets with ``features`` in place of their text, for tools that want the vectors themselves."""
-        return {
-            name: self.vectoriser.vectorise(rows).select(*MATCHING_COLUMNS[name], "features")
-            for name, rows in self.row_sets.items()
-        }
+    def embedded_sets(self) -> DataFrame:
+        """All row sets by ``set_name`` with ``features`` in place of their text, for tools that want the vectors."""
+        sets = union_sets({name: rows.select(*MATCHING_COLUMNS[name], "text") for name, rows in self.row_sets.items()})
+        return self.vectoriser.vectorise(across_cores(sets)).drop("text")
 
     def save_model(self) -> None:
         settings, path = self.settings, self.outputs.model_path(self.settings)
@@ -150,6 +141,16 @@ class Refresh:
         self.outputs.publish(self.outputs.snapshot(self.settings, CANDIDATES), self.settings.taxonomy)
         logger.info("published the candidates in table %s", self.settings.taxonomy.candidates_table)
 
+    def _evaluate_and_score(self) -> None:
+        spark, settings = self._inputs.spark, self.settings
+        switches = {self.log_accuracy: settings.evaluate, self.archive_candidates: settings.publish}
+        steps = [step for step, is_on in switches.items() if is_on]
+        snapshots, source = in_parallel(spark, [lambda: self.snapshots, lambda: self.vectoriser])
+        with scratch_scope(spark):
+            if len(steps) > 1:
+                source = source.prepared_for(self._products.labelled, snapshots["test"], snapshots["pred"])
+            in_parallel(spark, [partial(step, source) for step in steps])
+
     def _archive(self, name: str) -> DataFrame:
         rows, settings = self.row_sets[name], self.settings
         stored = settings.taxonomy.with_stored_names(rows, settings.desc_type)

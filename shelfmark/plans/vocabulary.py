@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import grade
 from shelfmark.functions.text import is_subsequence
-from shelfmark.operators.grouping import first_per, lookup_join, top_per, union_all
+from shelfmark.operators.grouping import across_cores, first_per, lookup_join, top_per, union_all
 from shelfmark.operators.lemmas import lemma_counts, lemma_rows, lemma_vector_rows, with_text_id
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary, TextModel
@@ -20,7 +20,7 @@ def vocabulary_gaps(labelled: DataFrame, unlabelled: DataFrame, model: TextModel
         for rows, is_unlabelled in ((labelled, False), (unlabelled, True))
     )
     return (
-        lemma_vector_rows(texts, model, "left_anti")
+        lemma_vector_rows(across_cores(texts), model, "left_anti")
         .groupBy("lemma", "scan_cd")
         .agg(F.count("*").alias("n"), F.bool_or("is_unlabelled").alias("is_unlabelled"))
         .groupBy("lemma")
@@ -39,7 +39,7 @@ def vocabulary_drift(rows: DataFrame, model: TextModel) -> DataFrame:
     """
     dated = rows.select(F.trunc(F.col("updated_at").cast("date"), "month").alias("month"), "text").dropna()
     known = model.word_vectors.select(F.col("token").alias("lemma"), F.lit(True).alias("is_known"))
-    usage = lookup_join(lemma_counts(dated, model), known, ["lemma"], "left")
+    usage = lookup_join(lemma_counts(across_cores(dated), model), known, ["lemma"], "left")
     debuts = usage.where("is_known IS NULL").groupBy(F.col("lemma").alias("debut")).agg(F.min("month").alias("month"))
     n_unknown = F.zeroifnull(F.sum(F.when(F.isnull("is_known"), F.col("n_occurrences"))))
     return (
@@ -56,7 +56,8 @@ def vocabulary_drift(rows: DataFrame, model: TextModel) -> DataFrame:
 def category_keywords(filed: DataFrame, dictionary: Dictionary, per_leaf: int = 5) -> DataFrame:
     """Each leaf's most telling lemmas: used by many of its products, and by few other leaves."""
     texts = filed.select("leaf", "scan_cd", "text")
-    usage = lemma_rows(texts, dictionary).groupBy("leaf", "lemma").agg(F.count_distinct("scan_cd").alias("n_products"))
+    words = lemma_rows(across_cores(texts), dictionary)
+    usage = words.groupBy("leaf", "lemma").agg(F.count_distinct("scan_cd").alias("n_products"))
     usage = materialise(usage, "lemma-usage")
     spread = usage.groupBy("lemma").agg(F.count("*").alias("leaves_using"))
     sizes = texts.groupBy("leaf").agg(F.count_distinct("scan_cd").alias("leaf_size"))
@@ -74,7 +75,7 @@ def abbreviations(labelled: DataFrame, model: TextModel, fewest_products: int =
     An unknown word of a row's till description or supplier wording is supported by each known word of its proper
     description that starts with the same letter and contains its letters in order. The best-supported word wins.
     """
-    rows = with_text_id(labelled.select("scan_cd", "text", "scan_desc", "test_text"))
+    rows = with_text_id(across_cores(labelled.select("scan_cd", "text", "scan_desc", "test_text")))
     context = ["scan_cd", "text_id", "initial"]
 
     def words(texts: DataFrame, how: str, name: str) -> DataFrame:

@@ -53,8 +53,8 @@ def snapshot_sets(spark: SparkSession, folder: str) -> DataFrame:
 def embedded_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the text model of an mch run and return the run's four row sets with their vectors."""
     run = _new_run(spark, folder, MCH_RUN)
-    run.save_model()
-    embedded = union_sets(run.embedded_sets())
+    run.check_inputs()
+    _, embedded = in_parallel(spark, [run.save_model, run.embedded_sets])
     return MCH.with_stored_names(embedded.select("set_name", "scan_cd", "scan_desc", "block", *PATH, "features"))
 
 
@@ -70,8 +70,8 @@ def saved_model_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: abandon an mch run once it has logged, start it again, and count the rows of every artefact."""
     abandoned = _new_run(spark, folder, MCH_RUN)
-    abandoned.prepare()
-    abandoned.log_accuracy()
+    abandoned.check_inputs()
+    in_parallel(spark, [abandoned.save_model, abandoned.log_accuracy])
     Refresh(MCH_RUN, FolderStore(spark, folder), abandoned.outputs).run()
     return inventory(abandoned.outputs, [MCH_RUN]).drop("refresh_date")
 

@@ -6,6 +6,15 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution splits the partitions of hot keys in joins, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of descriptions is a second's work, so even small shuffles are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and iterations repeat more distinct stages than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep one entry per product for ever, which is more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression takes longer than building the plans themselves.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.sources.folders import resolve
 
+# Scratch tables are read a few times at most, which does not repay building dictionaries for their columns.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _tables_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
 
@@ -39,7 +42,7 @@ def materialise(
     lets later steps skip columns and gives the optimiser its true size.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="errorifexists", partitionBy=partition_by)
     if (written := _tables_in_scope.get()) is not None:
         written.append(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
