@@ -1,4 +1,4 @@
-"""The command line: ``refresh`` a taxonomy, store the result of a ready-made ``query``, or ``list`` those queries."""
+"""The command line: ``refresh`` a taxonomy, catch up with a ``stream``, store a ``query``, or ``list`` them."""
 
 import argparse
 import logging
@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from shelfmark.plans.refresh import Refresh
 from shelfmark.queries.index import ready_made_queries
 from shelfmark.session import session_builder
-from shelfmark.settings import PRESETS, preset
+from shelfmark.settings import PRESETS, RunSettings, preset
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.scratch import scratch_scope
 from shelfmark.sources.stores import CatalogStore, FolderStore
 from shelfmark.sources.text_model import EMBED_TYPES, TextModel
+from shelfmark.streaming.jobs import JOB_NAMES, StreamJobs
 from shelfmark.taxonomy import DESC_TYPES
 
 SETTING_OPTIONS = ("refresh_date", "desc_type", "embed_type", "threshold", "train_fraction", "evaluate", "publish")
@@ -29,9 +30,15 @@ def argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfmark", description="Propose categories for unlabelled products.")
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", help="evaluate one taxonomy and publish its candidate categories")
+    matching = argparse.ArgumentParser(add_help=False)
+    matching.add_argument("taxonomy", choices=PRESETS, help="the taxonomy to work on, which also picks the defaults")
+    matching.add_argument("--desc-type", choices=DESC_TYPES, help="match on the short or on the long description")
+    matching.add_argument("--embed-type", choices=EMBED_TYPES, help="how a description becomes a vector")
+    matching.add_argument("--threshold", type=float, help="lowest score that counts; -1 keeps all pairs")
+    matching.add_argument("--train-fraction", type=float, help="share of the labelled products that is not held out")
+
+    refresh = commands.add_parser("refresh", parents=[matching], help="evaluate and publish candidate categories")
     refresh.set_defaults(command=_refresh)
-    refresh.add_argument("taxonomy", choices=PRESETS, help="the taxonomy to refresh, which also picks the defaults")
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help=INPUT_HELP)
     source.add_argument("--database", help="[catalog.]database that holds the input tables and gets the output tables")
@@ -40,30 +47,36 @@ def argument_parser() -> argparse.ArgumentParser:
     model.add_argument("--model", help="folder of a saved text model to use instead of the input's model tables")
     model.add_argument("--network", help="folder with model.onnx and tokenizer.json, for --embed-type onnx")
     refresh.add_argument("--refresh-date", help="YYYY-MM-DD (default: today)")
-    refresh.add_argument("--desc-type", choices=DESC_TYPES, help="match on the short or on the long description")
-    refresh.add_argument("--embed-type", choices=EMBED_TYPES, help="how a description becomes a vector")
-    refresh.add_argument("--threshold", type=float, help="lowest score to evaluate and publish; -1 keeps all")
-    refresh.add_argument("--train-fraction", type=float, help="share of the labelled products that is not held out")
     refresh.add_argument("--evaluate", action=argparse.BooleanOptionalAction, help="log the hold-out accuracy")
     refresh.add_argument("--publish", action=argparse.BooleanOptionalAction, help="replace the published candidates")
 
+    stream = commands.add_parser("stream", parents=[matching], help="process the files that have arrived, then stop")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=JOB_NAMES)
+    stream.add_argument("--input", required=True, help=INPUT_HELP)
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive under <table>/")
+    stream.add_argument("--output", required=True, help="folder for this taxonomy's results and checkpoints")
+
     query = commands.add_parser("query", help="run a ready-made query and store its result as Parquet")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the names that `list` shows")
     query.add_argument("--input", required=True, help=INPUT_HELP)
     query.add_argument("--output", required=True, help="folder for the result, which must not exist yet")
 
-    commands.add_parser("list", help="show the ready-made queries").set_defaults(command=_list)
+    commands.add_parser("list", help="describe the ready-made queries and streaming jobs").set_defaults(command=_list)
     return parser
 
 
-def _refresh(options: argparse.Namespace) -> None:
-    changes = {name: value for name in SETTING_OPTIONS if (value := getattr(options, name)) is not None}
+def _settings(options: argparse.Namespace) -> RunSettings:
+    changes = {name: value for name in SETTING_OPTIONS if (value := getattr(options, name, None)) is not None}
     try:
-        settings = preset(options.taxonomy, **changes)
+        return preset(options.taxonomy, **changes)
     except ValueError as error:
         raise SystemExit(f"shelfmark: {error}") from None
 
+
+def _refresh(options: argparse.Namespace) -> None:
+    settings = _settings(options)
     spark = session_builder(f"shelfmark {options.taxonomy} refresh").getOrCreate()
     if options.database:
         inputs = CatalogStore(spark, options.database)
@@ -78,6 +91,13 @@ def _refresh(options: argparse.Namespace) -> None:
     Refresh(settings, inputs, outputs, model=model).run()
 
 
+def _stream(options: argparse.Namespace) -> None:
+    settings = _settings(options)
+    spark = session_builder(f"shelfmark {options.taxonomy} {options.job}").getOrCreate()
+    jobs = StreamJobs(settings, FolderStore(spark, options.input), options.landing, options.output)
+    getattr(jobs, options.job)().catch_up()
+
+
 def _query(options: argparse.Namespace) -> None:
     spark = session_builder(f"shelfmark {options.name}").getOrCreate()
     with scratch_scope(spark):
@@ -86,4 +106,6 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     for name, query in ready_made_queries().items():
-        print(f"{name:26}{query.__doc__}")
+        print(f"query  {name:26}{query.__doc__}")
+    for name in JOB_NAMES:
+        print(f"stream {name:26}{getattr(StreamJobs, name).__doc__}")

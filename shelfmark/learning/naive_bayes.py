@@ -5,7 +5,8 @@ A leaf's log-probability for a text is linear in the text's lemma counts::
     log prior  +  sum over lemmas of count * log(occurrences in leaf + 1)  -  length * log(leaf total + vocabulary size)
 
 Leaves and texts are therefore written as sparse vectors and scored by the tiled matcher, which spares a row for every
-combination of a text and a leaf of its block.
+combination of a text and a leaf of its block. A leaf with too many lemmas for one row is joined to the texts term by
+term instead.
 """
 
 from functools import partial
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import grade
+from shelfmark.limits import TILE_ROWS
 from shelfmark.operators.grouping import across_cores, first_per, lookup_join, semi_join, union_all
-from shelfmark.operators.lemmas import lemma_counts, with_text_id
+from shelfmark.operators.lemmas import lemma_rows, text_id
 from shelfmark.operators.scoring import Reduction, Slab, score_blocks
 from shelfmark.operators.tiling import Tiling
 from shelfmark.operators.vector_sources import TERM_WEIGHTS
@@ -27,66 +29,110 @@ from shelfmark.sources.text_model import Dictionary
 # Two further terms of every vector. The control character keeps them apart from all lemmas.
 PRIOR_TERM, LENGTH_TERM = "\x00prior", "\x00length"
 
+TEXT, LEAF = ["block", "text_id"], ["block", "leaf"]
 
-def most_probable_leaves(unlabelled: DataFrame, filed: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """For each distinct ``scan_cd, block, text`` whose block has labelled rows: its ``leaf`` and ``probability``."""
-    examples = filed.select("block", "leaf", "text").dropna(subset=["block"])
-    counts = materialise(lemma_counts(across_cores(examples), dictionary), "leaf-lemmas")
-    products = unlabelled.select("scan_cd", "block", "text").distinct()
-    sides = [_text_terms(products, counts, dictionary), _leaf_terms(examples, counts)]
-    texts, leaves = in_parallel(counts.sparkSession, [partial(materialise, side, "terms") for side in sides])
+# A leaf's vector may have this many terms for each row that a tile may have.
+TERMS_PER_TILE_ROW = 0.25
 
-    reduction = Reduction(_leading_leaves, yields="log_joint double, log_tile_sum double", order=["leaf"])
-    contenders = score_blocks(texts, leaves, TERM_WEIGHTS, reduction, Tiling(), keep=["block"])
-    product = Window.partitionBy(*products.columns)
-    relative = contenders.withColumn("top", F.max("log_joint").over(product))
-    evidence = F.sum(F.exp(F.col("log_tile_sum") - F.col("top"))).over(product)
-    posteriors = relative.withColumn("probability", F.exp(F.col("log_joint") - F.col("top")) / evidence)
-    winners = first_per(posteriors, products.columns, [grade("probability").desc(), "leaf_matched"])
-    return winners.select(*products.columns, F.col("leaf_matched").alias("leaf"), "probability")
 
+def most_probable_leaves(
+    unlabelled: DataFrame, filed: DataFrame, dictionary: Dictionary, keep_all: bool = False
+) -> DataFrame:
+    """For each distinct ``scan_cd, block, text``: its ``leaf`` and that leaf's ``probability``.
 
-def _leaf_terms(examples: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each leaf's parameters as one sparse vector, which is no longer than the leaf's vocabulary."""
-    facts = union_all([counts, examples.groupBy("block", "leaf").agg(F.count("*").alias("n_rows"))])
-    blocks = facts.groupBy("block").agg(
-        F.sum("n_rows").alias("block_rows"), F.count_distinct("lemma").alias("n_lemmas")
-    )
-    leaves = facts.groupBy("block", "leaf").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.zeroifnull(F.sum("n_occurrences")).alias("total"),
-        _lemma_terms(F.log1p("n_occurrences")).alias("terms"),
+    Rows whose block has no labelled rows drop out, or get nulls with ``keep_all``.
+    """
+    spark, examples = filed.sparkSession, filed.select(*LEAF, "text").dropna(subset=["block"])
+    # Every example also counts under the null lemma, which gives the priors in the same pass.
+    counts = union_all([lemma_rows(across_cores(examples), dictionary), examples]).groupBy(*LEAF, "lemma").count()
+    counts = materialise(counts, "leaf-lemmas")
+
+    plain_text = F.lower(F.coalesce("text", F.lit("")))
+    products = unlabelled.select("scan_cd", "block", "text", text_id(plain_text))
+    texts = products.select(*TEXT, plain_text.alias("text")).distinct()
+    sides = [_text_vectors(texts, counts, dictionary), _leaf_statistics(counts)]
+    texts, leaves = in_parallel(spark, [partial(materialise, side, "terms") for side in sides])
+
+    fits_a_row = F.col("n_lemmas") <= TERMS_PER_TILE_ROW * TILE_ROWS.of(spark)
+    contenders = _score_in_tiles(texts, leaves.where(fits_a_row), counts)
+    if not leaves.where(~fits_a_row).isEmpty():
+        contenders = contenders.unionByName(_score_by_join(texts, leaves.where(~fits_a_row), counts))
+    return lookup_join(products.distinct(), _winners(contenders), TEXT, "left" if keep_all else "inner").drop("text_id")
+
+
+def most_probable_departments(unlabelled: DataFrame, labelled: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Each distinct ``scan_cd, text`` with its ``pred_department`` and ``probability``, from one model for all blocks.
+
+    This routes products that have no usable block. Both columns are null if no labelled row has a department.
+    """
+    everything = F.lit("all").alias("block")
+    examples = labelled.select(everything, F.col("root").alias("leaf"), "text").dropna(subset=["leaf"])
+    texts = unlabelled.select("scan_cd", everything, "text")
+    predictions = most_probable_leaves(texts, examples, dictionary, keep_all=True)
+    return predictions.drop("block").withColumnRenamed("leaf", "pred_department")
+
+
+def _text_vectors(texts: DataFrame, counts: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Each text's ``terms``: one for every occurrence of a lemma that its block knows, and the two fixed ones."""
+    known = semi_join(lemma_rows(texts, dictionary), counts, ["block", "lemma"])
+    terms = F.concat(_fixed_terms(F.lit(1), F.count("lemma")), _lemma_terms(F.lit(1)))
+    return union_all([known, texts]).groupBy(*TEXT).agg(terms.alias("terms"))
+
+
+def _leaf_statistics(counts: DataFrame) -> DataFrame:
+    """Each leaf's ``n_lemmas`` and its two ``fixed_terms``."""
+    n_rows = F.sum(F.when(F.col("lemma").isNull(), F.col("count")))
+    blocks = counts.groupBy("block").agg(n_rows.alias("block_rows"), F.count_distinct("lemma").alias("vocabulary"))
+    leaves = counts.groupBy(*LEAF).agg(
+        n_rows.alias("n_rows"), (F.sum("count") - n_rows).alias("n_words"), F.count("lemma").alias("n_lemmas")
     )
     prior = F.ln(F.col("n_rows") / F.col("block_rows"))
-    per_word = -F.ln(F.greatest(F.col("total") + F.col("n_lemmas"), F.lit(1)))
-    return lookup_join(leaves, blocks, ["block"]).select("block", "leaf", _completed(prior, per_word))
-
-
-def _text_terms(products: DataFrame, counts: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Each text's counts of the lemmas that its block knows."""
-    products = with_text_id(products)
-    lemmas = lemma_counts(products.select("block", "text_id", "text").distinct(), dictionary)
-    known = (
-        semi_join(lemmas, counts, ["block", "lemma"])
-        .groupBy("block", "text_id")
-        .agg(_lemma_terms(F.col("n_occurrences")).alias("terms"), F.sum("n_occurrences").alias("length"))
-    )
-    return lookup_join(products, known, ["block", "text_id"], "left").select(
-        "scan_cd", "block", "text", _completed(F.lit(1), F.zeroifnull("length"))
+    per_word = -F.ln(F.greatest(F.col("n_words") + F.col("vocabulary"), F.lit(1)))
+    fixed_terms = _fixed_terms(prior, per_word).alias("fixed_terms")
+    return lookup_join(leaves, blocks, ["block"]).select(*LEAF, "n_lemmas", fixed_terms)
+
+
+def _score_in_tiles(texts: DataFrame, leaves: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each text's leading leaves with their ``log_joint``. Their ``log_evidence`` adds up to that of all leaves."""
+    terms = F.concat(F.first("fixed_terms"), _lemma_terms(F.log1p("count")))
+    vectors = materialise(lookup_join(counts, leaves, LEAF).groupBy(*LEAF).agg(terms.alias("terms")), "leaf-terms")
+    reduction = Reduction(_leading_leaves, yields="log_joint double, log_evidence double", order=["leaf"])
+    return score_blocks(texts, vectors, TERM_WEIGHTS, reduction, Tiling(), keep=["block"])
+
+
+def _score_by_join(texts: DataFrame, leaves: DataFrame, counts: DataFrame) -> DataFrame:
+    """Like :func:`_score_in_tiles`, but with a row for each of the leaves, and without gathering any leaf's terms."""
+    lemma_terms = semi_join(counts, leaves, LEAF).selectExpr(*LEAF, "lemma AS term", "log1p(count) AS weight")
+    parameters = lemma_terms.unionByName(leaves.select(*LEAF, F.inline("fixed_terms")))
+    parameters = parameters.withColumnsRenamed({"leaf": "leaf_matched", "weight": "parameter"})
+    log_joint = F.sum(F.col("weight") * F.col("parameter"))
+    return (
+        lookup_join(texts.select(*TEXT, F.inline("terms")), parameters, ["block", "term"])
+        .groupBy(*TEXT, "leaf_matched")
+        .agg(log_joint.alias("log_joint"), log_joint.alias("log_evidence"))
     )
 
 
+def _winners(contenders: DataFrame) -> DataFrame:
+    """Each text's most probable leaf. Everything is taken relative to the top leaf, so that nothing underflows."""
+    text = Window.partitionBy(*TEXT)
+    relative = contenders.withColumn("top", F.max("log_joint").over(text))
+    evidence = F.sum(F.exp(F.col("log_evidence") - F.col("top"))).over(text)
+    posteriors = relative.withColumn("probability", F.exp(F.col("log_joint") - F.col("top")) / evidence)
+    winners = first_per(posteriors, TEXT, [grade("probability").desc(), "leaf_matched"])
+    return winners.select(*TEXT, F.col("leaf_matched").alias("leaf"), "probability")
+
+
 def _term(name: Column, weight: Column) -> Column:
     return F.struct(name.alias("term"), weight.cast("double").alias("weight"))
 
 
 def _lemma_terms(weight: Column) -> Column:
-    return F.sort_array(F.collect_list(F.when(F.col("lemma").isNotNull(), _term(F.col("lemma"), weight))))
+    return F.collect_list(F.when(F.col("lemma").isNotNull(), _term(F.col("lemma"), weight)))
 
 
-def _completed(prior: Column, length: Column) -> Column:
-    fixed = F.array(_term(F.lit(PRIOR_TERM), prior), _term(F.lit(LENGTH_TERM), length))
-    return F.coalesce(F.concat(fixed, "terms"), fixed).alias("terms")
+def _fixed_terms(prior: Column, length: Column) -> Column:
+    return F.array(_term(F.lit(PRIOR_TERM), prior), _term(F.lit(LENGTH_TERM), length))
 
 
 def _leading_leaves(slab: Slab) -> tuple[np.ndarray, ...]:

@@ -18,7 +18,7 @@ from shelfmark.concurrency import in_parallel
 from shelfmark.functions.text import tokens
 from shelfmark.limits import fits_broadcast
 from shelfmark.operators.grouping import lookup_join, union_all
-from shelfmark.operators.lemmas import lemma_rows, once_per_text, token_rows, with_lemma, with_text_id
+from shelfmark.operators.lemmas import lemma_rows, once_per_text, text_id, token_rows, with_lemma
 from shelfmark.operators.matrices import SparseVectors
 from shelfmark.operators.vector_sources import VectorLoader, VectorSource
 from shelfmark.sources.scratch import materialise
@@ -44,7 +44,7 @@ def fit_tfidf(filed: DataFrame, dictionary: Dictionary) -> VectorSource:
 
 def _document_frequencies(filed: DataFrame, dictionary: Dictionary) -> DataFrame:
     """``n_documents`` per ``lemma``. Every document also counts under the null lemma, which gives their total."""
-    documents = with_text_id(filed.select("scan_cd", "text")).dropDuplicates(["scan_cd", "text_id"])
+    documents = filed.select("scan_cd", "text", text_id()).dropDuplicates(["scan_cd", "text_id"])
     return (
         lemma_rows(documents, dictionary)
         .select("scan_cd", "text_id", F.explode(F.array("lemma", F.lit(None))).alias("lemma"))

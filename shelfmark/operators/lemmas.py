@@ -6,7 +6,7 @@ the partitions of frequent words.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
@@ -14,19 +14,19 @@ from shelfmark.operators.grouping import lookup_join
 from shelfmark.sources.text_model import Dictionary, TextModel
 
 
-def with_text_id(rows: DataFrame) -> DataFrame:
-    """Add ``text_id``, a digest that stands in for a long text while its words are shuffled."""
-    return rows.withColumn("text_id", F.unhex(F.sha2("text", 256)))
+def text_id(text: Column | str = "text") -> Column:
+    """A digest that stands in for a long text while its words are shuffled."""
+    return F.unhex(F.sha2(text, 256)).alias("text_id")
 
 
 def distinct_texts(rows: DataFrame) -> DataFrame:
     """Each ``text_id, text`` once. They come partitioned by ``text_id``, so regrouping their words costs no shuffle."""
-    return with_text_id(rows.select("text")).dropDuplicates(["text_id"])
+    return rows.select("text", text_id()).dropDuplicates(["text_id"])
 
 
 def once_per_text(rows: DataFrame, describe: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
     """Run ``describe`` on the :func:`distinct_texts`, and join what it returns per ``text_id`` back to the rows."""
-    return lookup_join(with_text_id(rows), describe(distinct_texts(rows)), ["text_id"], how).drop("text_id")
+    return lookup_join(rows.select("*", text_id()), describe(distinct_texts(rows)), ["text_id"], how).drop("text_id")
 
 
 def token_rows(rows: DataFrame) -> DataFrame:

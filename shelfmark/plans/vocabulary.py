@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.scores import grade
 from shelfmark.functions.text import is_subsequence
 from shelfmark.operators.grouping import across_cores, first_per, lookup_join, top_per, union_all
-from shelfmark.operators.lemmas import lemma_counts, lemma_rows, lemma_vector_rows, with_text_id
+from shelfmark.operators.lemmas import lemma_counts, lemma_rows, lemma_vector_rows, text_id
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_model import Dictionary, TextModel
 
@@ -75,7 +75,7 @@ def abbreviations(labelled: DataFrame, model: TextModel, fewest_products: int =
     An unknown word of a row's till description or supplier wording is supported by each known word of its proper
     description that starts with the same letter and contains its letters in order. The best-supported word wins.
     """
-    rows = with_text_id(across_cores(labelled.select("scan_cd", "text", "scan_desc", "test_text")))
+    rows = across_cores(labelled).select("scan_cd", "text", "scan_desc", "test_text", text_id())
     context = ["scan_cd", "text_id", "initial"]
 
     def words(texts: DataFrame, how: str, name: str) -> DataFrame:

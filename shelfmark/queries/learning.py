@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
 from shelfmark.learning.clusters import cluster_products
-from shelfmark.learning.departments import DepartmentClassifier
 from shelfmark.learning.fine_tuning import fine_tune
-from shelfmark.learning.naive_bayes import most_probable_leaves
+from shelfmark.learning.naive_bayes import most_probable_departments, most_probable_leaves
 from shelfmark.learning.nearest_centre import nearest_centres
 from shelfmark.learning.neighbourhood import rerank, with_confidence
 from shelfmark.learning.projection import Projection
@@ -15,6 +14,7 @@ from shelfmark.learning.self_training import self_train
 from shelfmark.learning.tfidf import SHARES_A_LEMMA, fit_tfidf
 from shelfmark.learning.word_vectors import learn_word_vectors
 from shelfmark.operators.grouping import union_all
+from shelfmark.operators.split import Split
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.assignment import best_categories, unmatched_rows
 from shelfmark.plans.experiments import compare_vectorisers
@@ -52,8 +52,8 @@ def self_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The sdm department of each held-out description, predicted from its text alone."""
-    split, vectoriser = holdout_inputs(spark, folder, SDM)
-    predictions = DepartmentClassifier(split.train, vectoriser).predict(split.test.select("scan_cd", "text").distinct())
+    split = Split(read_products(spark, folder, SDM).labelled)
+    predictions = most_probable_departments(split.test, split.train, read_dictionary(spark, folder))
     return SDM.with_stored_names(predictions.withColumnRenamed("text", "test_text"))
 
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep results current while product files keep arriving.
 
-Each job takes a stream from :mod:`shelfmark.streaming.arrivals` and returns a writer for the caller to start, with a
-checkpoint location and a trigger of their choice. No job has a watermark, because product rows arrive up to months
-late and all of them count. Results depend neither on batch boundaries nor on arrival order, and a batch that is
-replayed after a failure is not applied twice.
+:mod:`shelfmark.streaming.jobs` has them ready to start. Underneath, each is a function from a stream to a writer, for
+use with any source and trigger. No job has a watermark, because product rows arrive up to months late and all of them
+count. Results depend neither on batch boundaries nor on arrival order, and a batch that is replayed after a failure is
+not applied twice.
 """

@@ -31,7 +31,8 @@ ODD_TEXTS = (
     "unheard of ナミ",
 )
 BLOCKS = ("bath", "Bath", "bath ", "drinks", "", None)
-LEAVES = ("A", "a", "A ", "B", "Ä", "🌿", "Ａ", "x:y")
+# Some leaves are also blocks, as each taxonomy is blocked on the other's leaves.
+LEAVES = ("A", "a", "A ", "B", "Ä", "🌿", "Ａ", "x:y", "bath", "drinks", "misc", "unknown")
 HOT_KEY = 7
 
 

@@ -7,8 +7,8 @@ from itertools import count
 import numpy as np
 import pytest
 
-from shelfmark.learning.departments import DepartmentClassifier
 from shelfmark.learning.fine_tuning import TEMPERATURE, loss_gradient
+from shelfmark.learning.naive_bayes import most_probable_departments
 from shelfmark.learning.self_training import self_train
 from shelfmark.operators.encoders import WordSequences, recurrent, unit_rows
 from shelfmark.operators.vector_sources import STORED_FEATURES
@@ -93,7 +93,7 @@ def test_departments_are_predicted_far_better_than_by_guessing(spark, large_samp
     ((commonest, _),) = Counter(row["root"] for row in train).most_common(1)
     judged = [row for row in test if row["root"] is not None]
     n_wrong = sum(found[row["scan_cd"], row["text"]] != row["root"] for row in judged)
-    assert n_wrong < sum(row["root"] != commonest for row in judged) / 3
+    assert n_wrong < sum(row["root"] != commonest for row in judged) / 10
 
 
 def test_every_odd_text_gets_a_known_department(spark, odd_folder):
@@ -102,11 +102,15 @@ def test_every_odd_text_gets_a_known_department(spark, odd_folder):
     assert Counter(row[:2] for row in found) == Counter({(row["scan_cd"], row["text"]) for row in test})
     assert {row.pred_department for row in found} <= {row["root"] for row in train} - {None}
     assert all(0 < row.probability <= 1 for row in found)
+    answers = {((text or "").lower(), department, probability) for _, text, department, probability in found}
+    assert len(answers) == len({text for text, *_ in answers})
 
 
-def test_a_single_department_is_certain(frame, vectoriser):
-    classifier = DepartmentClassifier(frame(root=["drinks", None], text=["tea", "soap"]), vectoriser)
-    assert tuples_of(classifier.predict(frame(text=["soap"]))) == [("soap", "drinks", 1.0)]
+def test_a_single_department_is_certain_and_none_gives_nulls(frame, vectoriser):
+    rows, train = frame(scan_cd=[1], text=["soap"]), frame(root=["drinks", None], text=["tea", "soap"])
+    assert tuples_of(most_probable_departments(rows, train, vectoriser.model)) == [(1, "soap", "drinks", 1.0)]
+    untrained = most_probable_departments(rows, train.where("root IS NULL"), vectoriser.model)
+    assert tuples_of(untrained) == [(1, "soap", None, None)]
 
 
 def test_confidence_is_attached_to_the_best_match(spark, odd_folder):

@@ -1,6 +1,7 @@
 """The streaming jobs on a few made-up deliveries, with late rows and with a crash after every batch."""
 
 import datetime
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfmark.cli import main
 from shelfmark.limits import BROADCAST_BYTES
+from shelfmark.queries.runs_sql import QUERY_SET
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming import matching, standing
 from shelfmark.streaming.arrivals import catch_up, labelled_stream, unlabelled_stream
-from shelfmark.taxonomy import MCH
-from tests.compare import tuples_of
+from shelfmark.taxonomy import MCH, SDM
+from tests.compare import assert_same_rows, run_sql, tuples_of
 
 MAY, JUNE, JULY = (datetime.datetime(2024, month, 1) for month in (5, 6, 7))
 
@@ -117,3 +120,12 @@ def test_products_are_released_as_of_their_blocks_earliest_labelled_row(landing)
     landing.deliver("labelled", scan_cd=[9] * 3, block=["a", "b", "c"], leaf=["x", "x", None], updated_at=[JUNE] * 3)
     landing.run_twice(job)
     assert tuples_of(queue.read()) == [(1, "a", MAY, JUNE), (2, "b", JULY, JULY), (3, "c", MAY, None)]
+
+
+def test_command_line_catches_up_with_a_landing_folder(spark, odd_folder, tmp_path):
+    (tmp_path / SDM.unlabelled_table).mkdir()
+    shutil.copy(f"{odd_folder}/{SDM.unlabelled_table}.parquet", tmp_path / SDM.unlabelled_table)
+    main(["stream", "sdm", "query_set", "--input", odd_folder, "--landing", str(tmp_path), "--output", f"{tmp_path}/o"])
+    stored = VersionedTable(spark, f"{tmp_path}/o/query_set", ["scan_desc"]).read()
+    queries = stored.select("scan_cd", "scan_desc", "partial_desc", SDM.block)
+    assert_same_rows(queries, run_sql(odd_folder, QUERY_SET))
