@@ -49,6 +49,7 @@ def argument_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--refresh-date", help="YYYY-MM-DD (default: today)")
     refresh.add_argument("--evaluate", action=argparse.BooleanOptionalAction, help="log the hold-out accuracy")
     refresh.add_argument("--publish", action=argparse.BooleanOptionalAction, help="replace the published candidates")
+    refresh.add_argument("--from-archive", action="store_true", help="only publish the date's archived candidates")
 
     stream = commands.add_parser("stream", parents=[matching], help="process the files that have arrived, then stop")
     stream.set_defaults(command=_stream)
@@ -84,6 +85,9 @@ def _refresh(options: argparse.Namespace) -> None:
     else:
         inputs = FolderStore(spark, options.input)
         outputs = Outputs.under(spark, options.output)
+    if options.from_archive:
+        Refresh(settings, inputs, outputs).publish()
+        return
     if options.model:
         model = TextModel.load(spark, options.model)
     else:

@@ -26,7 +26,7 @@ BROADCAST_BYTES = Limit("spark.shelfmark.broadcastBytes", 256 * 2**20)
 TILE_ROWS = Limit("spark.shelfmark.tileRows", 16384)
 
 # Approximate searches score every pair of a block with at most this many pairs, since indexing it would cost more.
-EXACT_PAIRS = Limit("spark.shelfmark.exactPairs", 2**33)
+EXACT_PAIRS = Limit("spark.shelfmark.exactPairs", 2**34)
 
 # Memory that one entry takes in a hash table, on top of its contents.
 ENTRY_OVERHEAD_BYTES = 160

@@ -39,7 +39,8 @@ def scored_pairs(
     floor = lowest_reaching(min_score)
     reduction = Reduction(partial(Slab.cells_above, floor=floor), cutoff=None if min_score is None else lambda _: floor)
     thin = None if repeats else drop_repeats
-    return score_blocks(queries, catalogue, source, reduction, Tiling(thin, thin, keeps_many=True), on, keep)
+    tiling = Tiling(thin, thin, shortest_side=1 / 16 if min_score is None else 1 / 4)
+    return score_blocks(queries, catalogue, source, reduction, tiling, on, keep)
 
 
 def best_matches(

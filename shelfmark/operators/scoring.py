@@ -1,9 +1,11 @@
 """Scoring queries against the catalogue rows of their block, without shuffling a single pair.
 
 Spark shuffles both sides once, by tile (see :mod:`shelfmark.operators.tiling`). A task multiplies each tile's query
-and catalogue vectors as matrices, and a *reduction* picks the few scores that are worth a row, such as each query's
-best. This is a cogroup in all but name. It uses ``mapInArrow`` because most blocks have only a few dozen rows, and one
-Python call per block would cost more than scoring them.
+and catalogue vectors as matrices, a *slab* of some hundred queries at a time, and a *reduction* picks the few scores
+that are worth a row, such as each query's best.
+
+This is a cogroup in all but name. It uses ``mapInArrow`` because most blocks have only a few dozen rows, and one Python
+call per block would cost more than scoring them.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence

@@ -1,12 +1,17 @@
 """Cutting the comparisons within each block into *tiles* of bounded size.
 
 An ordinary block is one tile. A large one becomes a grid: each query goes to one row of the grid and each catalogue
-row to one column. Every pair then meets in exactly one tile, and no task ever holds the whole block.
+row to one column. Every pair then meets in exactly one tile, and no task ever holds the whole block::
+
+                       catalogue part 0   catalogue part 1   catalogue part 2
+    queries, part 0         tile 0             tile 1             tile 2
+    queries, part 1         tile 3             tile 4             tile 5
 
 Large blocks are often large because of copies, so a search may *thin* them out first. A million catalogue products
 with the same description then cost no more than a few.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +26,9 @@ from shelfmark.sources.scratch import materialise
 # The columns that tiling adds. Tiles of different blocks may share a number, though hardly ever.
 IS_QUERY, TILE = "_is_query", "_tile"
 
+# The columns by which thinning recognises rows with the same vector: their signature, and a hash of it.
+SIGNATURE, DIGEST = "_signature", "_digest"
+
 GRID_ROW_BYTES = 64
 TILES_PER_CORE = 2
 
@@ -31,7 +39,7 @@ Thinning = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 def drop_repeats(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
     """A :data:`Thinning` for searches to which a repeated row adds nothing."""
-    return rows.drop("_digest", "_signature").distinct()
+    return rows.drop(DIGEST, SIGNATURE).distinct()
 
 
 @dataclass(frozen=True)
@@ -40,8 +48,9 @@ class Tiling:
 
     thin_queries: Thinning | None = None
     thin_catalogue: Thinning | None = None
-    # Whether a large share of all pairs may become rows, which calls for cutting much smaller blocks.
-    keeps_many: bool = False
+    # The side of the smallest block worth cutting, as a share of the longest side that a tile may have. The more
+    # pairs a search turns into rows, the lower this should be.
+    shortest_side: float = 1 / 2
     # Rows of one side and block that agree in these columns are never separated.
     kept_together: Sequence[str] = ()
 
@@ -97,8 +106,8 @@ def _thinned(side: DataFrame, thin: Thinning | None, source: VectorSource, on: S
     if thin is None:
         return side
     # Leading with a hash lets Spark's sorts settle almost all comparisons without looking at a text or a vector.
-    signed = side.withColumn("_signature", source.signature(side)).withColumn("_digest", F.xxhash64("_signature"))
-    return thin(signed, ["_digest", *on, "_signature"]).select(*side.columns)
+    signed = side.withColumn(SIGNATURE, source.signature(side)).withColumn(DIGEST, F.xxhash64(SIGNATURE))
+    return thin(signed, [DIGEST, *on, SIGNATURE]).select(*side.columns)
 
 
 def _grids_of_large_blocks(rows: DataFrame, tiling: Tiling) -> DataFrame | None:
@@ -108,7 +117,7 @@ def _grids_of_large_blocks(rows: DataFrame, tiling: Tiling) -> DataFrame | None:
     """
     spark = rows.sparkSession
     longest_side = TILE_ROWS.of(spark)
-    shortest_side = max(longest_side // (8 if tiling.keeps_many else 2), 1)
+    shortest_side = math.ceil(longest_side * tiling.shortest_side)
     enough_tiles = TILES_PER_CORE * spark.sparkContext.defaultParallelism
     side = f"least(greatest(sqrt(n_pairs / {enough_tiles}), {shortest_side}), {longest_side})"
     grids = (

@@ -21,7 +21,7 @@ VectorLoader = Callable[[pa.Array], DenseVectors | SparseVectors]
 
 
 class VectorSource:
-    """Rows that carry their vector in ``features``, and the base class of all other sources.
+    """Rows that carry a vector of at most unit length in ``features``, and the base class of all other sources.
 
     A source may do its work before the matcher's shuffle, after it, or inside the scoring task. Descriptions are
     far smaller than their vectors, so a source that can wait until after the shuffle should.

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.sources.folders import resolve
 
-# Scratch tables are read a few times at most, which does not repay building dictionaries for their columns.
-PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+PARQUET_OPTIONS = {
+    # Scratch tables are read a few times at most, which does not repay building dictionaries for their columns.
+    "parquet.enable.dictionary": False,
+    # They often feed steps that are costly per row. Small row groups let all cores share even a single file.
+    "parquet.block.size": 4 * 2**20,
+}
 
 _tables_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 

@@ -38,7 +38,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        rows.write.parquet(self._folder("full", self.next_version()), mode="overwrite")
+        self._write(rows, "full", self.next_version())
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys.
@@ -54,10 +54,14 @@ class VersionedTable:
             return
         layers = self._layers()
         if 0 < len(layers) <= self.most_changes:
-            rows.write.parquet(self._folder("changes", version), mode="overwrite")
+            self._write(rows, "changes", version)
         else:
-            whole = self._newest([*self._read_layers(layers), rows])
-            whole.write.parquet(self._folder("full", version), mode="overwrite")
+            self._write(self._newest([*self._read_layers(layers), rows]), "full", version)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        """Readers go by the success marker, so it is written even on a cluster that has turned markers off."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(kind, version), mode="overwrite")
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:08d}"

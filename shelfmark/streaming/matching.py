@@ -13,6 +13,7 @@ from shelfmark.operators.match import best_matches
 from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.plans.assignment import best_categories
 from shelfmark.plans.refresh import candidate_pairs
+from shelfmark.sources.scratch import materialise
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming.arrivals import for_each_batch
 from shelfmark.taxonomy import Taxonomy
@@ -43,11 +44,7 @@ def improve_matches(
     def handle(batch: DataFrame, number: int) -> None:
         offers = best_categories(semi_join(unlabelled, batch, ["block"]), batch, vectoriser)
         offers, stored = taxonomy.with_stored_names(offers), table.read()
-        if stored is not None:
-            merit = F.struct(-grade(), "scan_cd_matched", taxonomy.leaf)
-            compared = offers.join(stored.select("scan_cd", merit.alias("standing")), "scan_cd", "left")
-            offers = compared.where(F.col("standing").isNull() | (merit < F.col("standing"))).drop("standing")
-        table.upsert(offers, number)
+        table.upsert(offers if stored is None else _improvements(offers, stored, taxonomy), number)
 
     return for_each_batch(labelled.dropna(subset=["leaf"]), handle)
 
@@ -78,3 +75,11 @@ def track_daily_coverage(
 
     dated = unlabelled.dropna(subset=["updated_at"])
     return for_each_batch(dated.select(F.col("updated_at").cast("date").alias("update_day"), "block", "text"), handle)
+
+
+def _improvements(offers: DataFrame, stored: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """The offers that beat the stored match. Only the stored rows of products with an offer enter the comparison."""
+    offers, merit = materialise(offers, "offers"), F.struct(-grade(), "scan_cd_matched", taxonomy.leaf)
+    standing = semi_join(stored, offers, ["scan_cd"]).select("scan_cd", merit.alias("standing"))
+    compared = offers.join(standing, "scan_cd", "left")
+    return compared.where(F.col("standing").isNull() | (merit < F.col("standing"))).drop("standing")

@@ -17,8 +17,8 @@ from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.scratch import checkpoint_root
 from shelfmark.sources.stores import FolderStore, MissingColumnError
 from shelfmark.sources.text_model import tables_for
-from shelfmark.taxonomy import MCH
-from tests.compare import assert_same_rows, rows_of, run_sql
+from shelfmark.taxonomy import MCH, Taxonomy
+from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
 
 PREPARED = {"model_word_partial", "train", "train_sup", "test", "pred"}
 
@@ -110,7 +110,7 @@ def test_a_failed_run_publishes_nothing_and_can_be_started_again(refresh, output
     assert_same_rows(outputs.published(MCH), run_sql(odd_folder, runs_sql.MCH_REFRESH))
 
 
-def test_a_later_run_keeps_the_earlier_archive_to_roll_back_to(refresh, outputs):
+def test_a_later_run_keeps_the_earlier_archive_to_roll_back_to(refresh, outputs, odd_folder, tmp_path):
     earlier, later = refresh(refresh_date="2024-07-01", threshold=0.99), refresh()
     earlier.run()
     archived, published = files_in(outputs.archive, "*/*/*=2024-07-01/**/*"), rows_of(outputs.published(MCH))
@@ -118,7 +118,8 @@ def test_a_later_run_keeps_the_earlier_archive_to_roll_back_to(refresh, outputs)
     assert archived and files_in(outputs.archive, "*/*/*=2024-07-01/**/*") == archived
     assert outputs.published(MCH).count() > len(published)
     assert outputs.log(MCH).count() == 2
-    earlier.publish()
+    locations = ["--input", odd_folder, "--output", f"{tmp_path}/out"]
+    main(["refresh", "mch", *locations, "--refresh-date", "2024-07-01", "--from-archive"])
     assert_same_rows(outputs.published(MCH), published)
 
 
@@ -129,6 +130,18 @@ def test_a_run_leaves_no_scratch_tables(spark, refresh, tiny_tiles):
     assert files_in(*scratch) == before
 
 
+def test_a_taxonomy_of_ones_own_with_text_keys_in_orc_tables(spark, frame, vectoriser, outputs, tmp_path):
+    shop = Taxonomy("shop", leaf="shelf", ancestors=("bay", "aisle", "floor"), block="brand")
+    store = FolderStore(spark, str(tmp_path), "orc")
+    texts = dict.fromkeys(["scan_desc", "partial_desc", "partial_desc_test"], ["Tea", "Soap"])
+    path = dict.fromkeys(shop.levels.values(), ["drinks", "bath"])
+    store.write(frame(scan_cd=["A-1", "A-2"], brand=["own"] * 2, **texts, **path), shop.labelled_table, "error")
+    store.write(frame(scan_cd=["B-1", "B-2"], brand=["own", "other"], **texts), shop.unlabelled_table, "error")
+    Refresh(RunSettings(shop, threshold=0.99, train_fraction=1), store, outputs, model=vectoriser.model).run()
+    published = outputs.published(shop).select("scan_cd", "scan_cd_matched", "shelf")
+    assert tuples_of(published) == [("B-1", "A-1", "drinks")]
+
+
 def test_command_line_refresh_of_catalog_tables_with_upper_case_columns(spark, odd_folder, tmp_path):
     spark.sql("CREATE DATABASE retail")
     for name in (*MCH.product_tables, *tables_for("word")):
