@@ -100,7 +100,7 @@ def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Coverage and accuracy for sdm with ever more labelled products, to judge whether labelling more would pay."""
+    """Coverage and accuracy for sdm with ever more labelled products, to show whether labelling more would pay."""
     return experiments.learning_curve(*holdout_inputs(spark, folder, SDM), THRESHOLD)
 
 
