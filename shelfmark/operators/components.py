@@ -19,7 +19,7 @@ from shelfmark.operators.grouping import first_per, lookup_join
 from shelfmark.operators.scoring import Reduction, Slab, score_blocks
 from shelfmark.operators.tiling import Tiling, drop_repeats
 from shelfmark.operators.vector_sources import VectorSource
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import discard, materialise
 
 EDGES_PER_SHORTCUT = 2**20
 
@@ -31,7 +31,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     stars = _shortcut(edges.toDF("high", "low"))
     while not _are_stars(stars):
-        stars = _shortcut(_small_star(_large_star(stars)))
+        earlier, stars = stars, _shortcut(_small_star(_large_star(stars)))
+        discard(earlier)
     members = lookup_join(nodes, stars.toDF("node", "component"), ["node"], "left")
     sizes = stars.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("component_size"))
     members = members.withColumn("component", F.coalesce("component", "node"))
@@ -86,12 +87,12 @@ def _shortcut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             held.append(batch)
         edges = pa.concat_batches(held)
         nodes = pa.concat_arrays(edges.columns).unique().sort()
-        lowest = _lowest_connected(*(pc.index_in(end, nodes).to_numpy() for end in edges.columns), len(nodes))
+        lowest = lowest_connected(*(pc.index_in(end, nodes).to_numpy() for end in edges.columns), len(nodes))
         others = np.flatnonzero(lowest != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(others), nodes.take(lowest[others])], names=["high", "low"])
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the edges connect each one to."""
     lowest = np.arange(n_nodes)
     while len(left):
@@ -109,7 +110,7 @@ def _anchor_cells(slab: Slab, floor: float) -> tuple[np.ndarray, ...]:
     close = slab.scores > floor
     height, width = close.shape
     close_rows, close_columns = np.divmod(np.flatnonzero(close), width)
-    first_column = _lowest_connected(close_columns, close_rows + width, width + height)
+    first_column = lowest_connected(close_columns, close_rows + width, width + height)
     linked_rows, linked_columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
     rows = np.concatenate([linked_rows, close.argmax(axis=0)[linked_columns]])
     columns = np.concatenate([close.argmax(axis=1)[linked_rows], linked_columns])

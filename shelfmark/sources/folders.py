@@ -39,3 +39,10 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     target_system, target_path = resolve(spark, target)
     reader, writer = source_system.open(source_path), target_system.create(target_path)
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(reader, writer, COPY_BUFFER_BYTES, True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that does not exist yet."""
+    file_system, source_path = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(source_path, resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")

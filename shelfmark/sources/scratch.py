@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +19,37 @@ PARQUET_OPTIONS = {
     "parquet.block.size": 4 * 2**20,
 }
 
-_tables_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+
+class Scope:
+    """The scratch tables written within one :func:`scratch_scope`."""
+
+    def __init__(self, outer: "Scope | None") -> None:
+        self.outer = outer
+        self.paths: set[str] = set()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that was materialised in this scope outlive it."""
+        self.paths.remove(_paths[table])
+        if self.outer:
+            self.outer.paths.add(_paths[table])
+        return table
+
+
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a folder that is removed when the process ends.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
-    return context.getCheckpointDir()
+    return f"file://{_folder_of_process().name}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -47,20 +67,37 @@ def materialise(
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="errorifexists", partitionBy=partition_by)
-    if (written := _tables_in_scope.get()) is not None:
-        written.append(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    if scope := _scope.get():
+        scope.paths.add(path)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that :func:`materialise` returned, once nothing will read it again. Other frames are left alone."""
+    if path := _paths.pop(table, None):
+        _remove(table.sparkSession, path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
     """On leaving, remove the tables that :func:`materialise` has written inside. For jobs that store their results."""
-    written: list[str] = []
-    token = _tables_in_scope.set(written)
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _tables_in_scope.reset(token)
-        for path in written:
-            file_system, table = resolve(spark, path)
-            file_system.delete(table, True)
+        _scope.reset(token)
+        for path in scope.paths:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, table = resolve(spark, path)
+    file_system.delete(table, True)
+
+
+@cache
+def _folder_of_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="shelfmark-", ignore_cleanup_errors=True)
