@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import look_up, text_digest, unused_name
-from shelfmark.llm.lsh_forest import Forest, prefix_shifts
+from shelfmark.llm.lsh_forest import Forest, neighbourhoods, prefix_lengths, prefix_shifts
 from shelfmark.llm.overlaps import Links, verify
 from shelfmark.operators.components import connected_components, lowest_connected
 from shelfmark.operators.grouping import first_per, lookup_join, semi_join
@@ -82,8 +82,8 @@ class _Index:
 
     def verified(self, report: Callable[[pa.RecordBatch, Links], pa.Table], schema: str) -> DataFrame:
         """What ``report`` makes of each tile and its links. Every link is in exactly one tile."""
-        forest, lengths = self.forest, self.forest.prefix_lengths(self.texts)
-        members = materialise(forest.neighbourhoods(self.texts, lengths), "neighbourhoods")
+        forest, lengths = self.forest, prefix_lengths(self.forest, self.texts)
+        members = materialise(neighbourhoods(forest, self.texts, lengths), "neighbourhoods")
         bodies = materialise(self._with_text(semi_join(self.texts, members, ["text_id"])), "candidates")
 
         load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))

@@ -52,39 +52,6 @@ class Forest:
         """A text's ``n_shingles``, its ``labels``, and the step of the search at which its twin is ``found_at``."""
         return by_slices(self._sketch, "n_shingles long, labels array<long>, found_at long", text)
 
-    def prefix_lengths(self, sketches: DataFrame) -> list[int]:
-        """For each tree, the digits that candidates must share for the target recall.
-
-        A small corpus cannot show a rare miss. The twins are therefore pooled with as many imagined ones, found as
-        theory says, as it would take to see three misses at the target.
-        """
-        found_at = dict(sketches.groupBy("found_at").count().collect())
-        n_twins = n_missed = sum(found_at.values())
-        n_imagined = 3 / (1 - self.recall)
-        lengths = np.full(self.trees, np.inf)
-        for step in range((DIGITS + 1) * self.trees):
-            level, tree = divmod(step, self.trees)
-            lengths[tree] = DIGITS - level
-            n_missed -= found_at.get(step, 0)
-            miss_rate = (n_missed + n_imagined * np.prod(1 - self.threshold**lengths)) / (n_twins + n_imagined)
-            if miss_rate <= 1 - self.recall:
-                break
-        return [int(length) for length in lengths if length <= DIGITS]
-
-    def neighbourhoods(self, sketches: DataFrame, lengths: list[int]) -> DataFrame:
-        """The candidates among ``text_id``s, as rows of ``anchor, text_id, trees`` instead of pairs.
-
-        A node's anchor is its lowest leaf. Nodes with the same anchor make one neighbourhood, so that close texts are
-        brought together about once and not once per tree. ``trees`` has a bit for each of these nodes the text is in.
-        """
-        leaves = sketches.select("text_id", F.posexplode(F.slice("labels", 1, len(lengths))).alias("tree", "label"))
-        tries = leaves.repartitionByRange("tree", "label", "text_id").sortWithinPartitions("tree", "label")
-        in_company = partial(_leaves_in_company, shifts=prefix_shifts(lengths))
-        shared = materialise(tries.mapInArrow(in_company, "text_id long, tree int, prefix long"), "leaves")
-        nodes = shared.groupBy("tree", "prefix").agg(F.min("text_id").alias("anchor"), F.count("*").alias("n_leaves"))
-        members = lookup_join(shared, nodes.where("n_leaves > 1"), ["tree", "prefix"])
-        return members.groupBy("anchor", "text_id").agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"))
-
     def _sketch(self, texts: pa.Array) -> pa.StructArray:
         hashes, owners = self.shingles(texts)
         keys = np.sort(owners.view(np.uint64) << 32 | hashes >> 32)
@@ -110,6 +77,41 @@ class Forest:
         return struct_array(n_shingles=sizes, labels=as_lists(labels), found_at=found_at)
 
 
+def prefix_lengths(forest: Forest, sketches: DataFrame) -> list[int]:
+    """For each tree, the digits that candidates must share for the target recall.
+
+    A small corpus cannot show a rare miss. The twins are therefore pooled with as many imagined ones, found as
+    theory says, as it would take to see three misses at the target.
+    """
+    found_at = dict(sketches.groupBy("found_at").count().collect())
+    n_twins = n_missed = sum(found_at.values())
+    n_imagined = 3 / (1 - forest.recall)
+    lengths = np.full(forest.trees, np.inf)
+    for step in range((DIGITS + 1) * forest.trees):
+        level, tree = divmod(step, forest.trees)
+        lengths[tree] = DIGITS - level
+        n_missed -= found_at.get(step, 0)
+        miss_rate = (n_missed + n_imagined * np.prod(1 - forest.threshold**lengths)) / (n_twins + n_imagined)
+        if miss_rate <= 1 - forest.recall:
+            break
+    return [int(length) for length in lengths if length <= DIGITS]
+
+
+def neighbourhoods(forest: Forest, sketches: DataFrame, lengths: list[int]) -> DataFrame:
+    """The candidates among ``text_id``s, as rows of ``anchor, text_id, trees`` instead of pairs.
+
+    A node's anchor is its lowest leaf. Nodes with the same anchor make one neighbourhood, so that close texts are
+    brought together about once and not once per tree. ``trees`` has a bit for each of these nodes the text is in.
+    """
+    leaves = sketches.select("text_id", F.posexplode(F.slice("labels", 1, len(lengths))).alias("tree", "label"))
+    tries = leaves.repartitionByRange("tree", "label", "text_id").sortWithinPartitions("tree", "label")
+    in_company = partial(_leaves_in_company, shifts=prefix_shifts(lengths))
+    shared = materialise(tries.mapInArrow(in_company, "text_id long, tree int, prefix long"), "leaves")
+    nodes = shared.groupBy("tree", "prefix").agg(F.min("text_id").alias("anchor"), F.count("*").alias("n_leaves"))
+    members = lookup_join(shared, nodes.where("n_leaves > 1"), ["tree", "prefix"])
+    return members.groupBy("anchor", "text_id").agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"))
+
+
 def prefix_shifts(lengths: Iterable[int]) -> np.ndarray:
     """How far to shift labels right to leave prefixes of these lengths."""
     return (DIGITS - np.array(lengths)) * DIGIT_BITS
