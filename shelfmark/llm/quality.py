@@ -32,14 +32,15 @@ class QualityRules:
     """The limits of the surface rules, the model's shape, and the width of the bands.
 
     A band reaches from the lower quartile of the language's prose divided by ``below``, to the upper quartile times
-    ``above``. So it rejects outliers, not a fixed share: of a clean corpus it keeps everything.
+    ``above``. So it rejects outliers, not a fixed share: of a clean corpus it keeps everything. N-grams seen
+    fewer than ``min_count`` times are left to the backoff, or else a piece of gibberish would vouch for itself.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     prose_symbols_per_word: float = 0.1
     order: int = 5
-    min_count: int = 1
+    min_count: int = 2
     below: float = 2.0
     above: float = 2.0
 
