@@ -74,7 +74,7 @@ class LanguageModels:
         return docs.withColumn("perplexity", by_slices(score, "double", "text", _language()))
 
     def _score_by_join(self, docs: DataFrame) -> DataFrame:
-        key = F.struct(_language().alias("language"), text_digest("text").alias("digest"))
+        key = F.named_struct(F.lit("language"), _language(), F.lit("digest"), text_digest("text"))
         tallies = by_slices(partial(_tally, self.order), "array<struct<gram long, seen long>>", "text")
         uses = materialise(docs.select(key.alias("key"), F.inline(tallies)).select("*", "key.language"), "ngram-uses")
 

@@ -7,11 +7,14 @@ records belong together if one's id or ``WARC-Concurrent-To`` meets the other's,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.grouping import first_per, lookup_join
+from shelfmark.operators.grouping import first_per, lookup_join, semi_join, union_all
 from shelfmark.sources.scratch import materialise
 
 CAPTURE_TYPES = ("response", "resource", "revisit")
 
+_CONTENT = ("payload_bytes", "payload_digest", "payload")
+_OWN_COLUMNS = ("record_type", "url", "date", "http_headers", "refers_to", "stated_digest", *_CONTENT)
+
 
 def assemble_captures(records: DataFrame, *, keep_payloads: bool = True) -> DataFrame:
     """One row for each response, resource or revisit among :func:`~shelfmark.llm.warc_reader.read_records`.
@@ -29,11 +32,12 @@ def assemble_captures(records: DataFrame, *, keep_payloads: bool = True) -> Data
     """
     kind = F.col("record_type")
     records = records.where(F.col("record_id").isNotNull()).select(
-        *("record_type", "record_id", "refers_to", "url", "date", "stated_digest", "http_headers"),
+        "record_id",
         F.array_prepend("concurrent_to", F.col("record_id")).alias("links"),
         F.when(kind == "metadata", F.make_valid_utf8(F.col("payload").cast("string"))).alias("fields"),
-        F.when(kind.isin(*CAPTURE_TYPES) & (kind != "revisit"), _content(keep_payloads)).alias("content"),
+        *_OWN_COLUMNS,
     )
+    records = records.withColumn("payload", F.when(kind.isin(*CAPTURE_TYPES) & keep_payloads, F.col("payload")))
     records = materialise(records, "records")
     captures = records.where(kind.isin(*CAPTURE_TYPES))
 
@@ -41,12 +45,8 @@ def assemble_captures(records: DataFrame, *, keep_payloads: bool = True) -> Data
     requests = _attach(records.where(kind == "request"), "http_headers", links)
     links = links.union(requests.select("capture", "part.record_id"))
     metadata = _attach(records.where(kind == "metadata"), "fields", links)
-    own = F.struct("record_type", "url", "date", "http_headers", "content", "refers_to", "stated_digest")
-    parts = (
-        captures.select(F.col("record_id").alias("capture"), own.alias("own"))
-        .unionByName(requests.withColumnRenamed("part", "request"), allowMissingColumns=True)
-        .unionByName(metadata.withColumnRenamed("part", "metadata"), allowMissingColumns=True)
-    )
+    own = captures.select(F.col("record_id").alias("capture"), F.struct(*_OWN_COLUMNS).alias("own"))
+    parts = union_all([own, requests.toDF("capture", "request"), metadata.toDF("capture", "metadata")])
     assembled = parts.groupBy(F.col("capture").alias("record_id")).agg(
         F.min("own").alias("own"),
         F.min("request").alias("request"),
@@ -55,11 +55,6 @@ def assemble_captures(records: DataFrame, *, keep_payloads: bool = True) -> Data
     return _resolve_revisits(materialise(assembled.select("record_id", "own.*", "request", "metadata"), "captures"))
 
 
-def _content(keep_payloads: bool) -> Column:
-    payload = F.col("payload") if keep_payloads else F.lit(None).cast("binary")
-    return F.struct("payload_bytes", "payload_digest", payload.alias("payload"))
-
-
 def _attach(companions: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Each companion's id and ``column`` as a ``part`` of every ``capture`` that it shares a link with."""
     parts = companions.select(F.struct("record_id", column).alias("part"), F.explode("links").alias("link"))
@@ -68,22 +63,13 @@ def _attach(companions: DataFrame, column: str, links: DataFrame) -> DataFrame:
 
 def _resolve_revisits(captures: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
-    revisits = captures.where(is_revisit).withColumn("name", F.coalesce("refers_to", "stated_digest")).drop("content")
-    originals = captures.where(~is_revisit).select(
-        F.explode(F.array("record_id", F.coalesce("stated_digest", "content.payload_digest"))).alias("name"),
-        F.struct("record_id", "url", "metadata").alias("original"),
-        "content",
-    )
-    wanted = lookup_join(originals, revisits.select("name").distinct(), ["name"], "left_semi")
-    revisits = lookup_join(revisits, first_per(wanted, ["name"], ["original.record_id"]), ["name"], "left")
-    response = F.struct(
-        "http_headers",
-        "content.payload_bytes",
-        F.coalesce("content.payload_digest", "stated_digest").alias("payload_digest"),
-        "content.payload",
-    )
-    return (
-        captures.where(~is_revisit)
-        .unionByName(revisits, allowMissingColumns=True)
-        .select("record_id", "record_type", "url", "date", "request", response.alias("response"), "metadata", "original")
+    revisits = captures.where(is_revisit).withColumn("name", F.coalesce("refers_to", "stated_digest")).drop(*_CONTENT)
+    names = F.explode(F.array("record_id", F.coalesce("stated_digest", "payload_digest")))
+    originals = captures.where(~is_revisit).withColumn("name", names)
+    originals = first_per(semi_join(originals, revisits, ["name"]), ["name"], ["record_id"])
+    originals = originals.select("name", F.struct("record_id", "url", "metadata").alias("original"), *_CONTENT)
+    resolved = lookup_join(revisits, materialise(originals, "originals"), ["name"], "left")
+    response = F.struct("http_headers", *_CONTENT).alias("response")
+    return union_all([captures.where(~is_revisit), resolved]).select(
+        "record_id", "record_type", "url", "date", "request", response, "metadata", "original"
     )
