@@ -46,6 +46,7 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, table_key: Column, i
     The rows keep their columns whatever these are called. The join has a partitioning of its own, which leaves adaptive
     execution free to split a hot key, or to broadcast a table that it has measured to be small.
     """
-    name = unused_name("key")
-    packed = table.select(F.struct(table_key.alias("key")).alias(name), F.struct("*").alias(into))
-    return rows.join(packed, F.struct(key.alias("key")) == F.col(name), "left").drop(name)
+    own, other = unused_name("key"), unused_name("key")
+    packed = table.select(F.struct(table_key.alias("key")).alias(other), F.struct("*").alias(into))
+    keyed = rows.withColumn(own, F.struct(key.alias("key")))
+    return keyed.join(packed, F.col(own) == F.col(other), "left").drop(own, other)
