@@ -29,14 +29,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one row per node. ``edges`` has two columns, the nodes at either end.
     """
-    stars = _shortcut(edges.toDF("high", "low"))
-    while not _are_stars(stars):
-        earlier, stars = stars, _shortcut(_small_star(_large_star(stars)))
-        discard(earlier)
-    members = lookup_join(nodes, stars.toDF("node", "component"), ["node"], "left")
+    stars = _stars(edges)
     sizes = stars.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("component_size"))
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    return lookup_join(members, sizes, ["component"], "left").fillna({"component_size": 1})
+    return lookup_join(_named(nodes, stars), sizes, ["component"], "left").fillna({"component_size": 1})
+
+
+def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Like :func:`connected_components` without the sizes. A ``node`` may have several rows."""
+    return _named(rows, _stars(edges))
 
 
 def similarity_links(rows: DataFrame, source: VectorSource, threshold: float) -> DataFrame:
@@ -53,6 +53,20 @@ def similarity_links(rows: DataFrame, source: VectorSource, threshold: float) ->
     return cells.select(F.explode(F.array("scan_cd", "scan_cd_matched")).alias("scan_cd"), "anchor")
 
 
+def _stars(edges: DataFrame) -> DataFrame:
+    """One edge from every node to the lowest of its component."""
+    stars = _shortcut(edges.toDF("high", "low"))
+    while not _are_stars(stars):
+        earlier, stars = stars, _shortcut(_small_star(_large_star(stars)))
+        discard(earlier)
+    return stars
+
+
+def _named(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    members = lookup_join(rows, stars.toDF("node", "component"), ["node"], "left")
+    return members.withColumn("component", F.coalesce("component", "node"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's higher neighbours at its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
