@@ -15,14 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import look_up, text_digest, unused_name
 from shelfmark.llm.lsh_forest import Forest, neighbourhoods, prefix_lengths, prefix_shifts
 from shelfmark.llm.overlaps import Links, verify
-from shelfmark.operators.components import connected_components, lowest_connected
-from shelfmark.operators.grouping import first_per, lookup_join, semi_join
+from shelfmark.operators.components import lowest_connected, with_component
+from shelfmark.operators.grouping import commonest, first_per, lookup_join, semi_join
 from shelfmark.sources.scratch import materialise
 
 # Each side of a tile holds at most about this many texts, and this many shingles.
@@ -32,18 +32,21 @@ TILE_TEXTS, TILE_SHINGLES = 2**10, 2**19
 def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Add each document's ``n_links`` to other documents, and the ``class_id`` and ``class_size`` of its class.
 
-    A class is a set of documents that are linked directly or through others. Its id is its lowest ``doc_id``.
+    A class is a set of documents that are linked directly or through others. Its id is its lowest ``doc_id``. Counting
+    takes arithmetic in proportion to the links between distinct texts; :func:`drop_near_duplicates` does not.
     """
-    found = unused_name("class")
+    index, found = _Index.of(docs, forest), unused_name("class")
+    classes = index.classes(index.link_summaries(index.members, F.lit(True)))
+    joined = look_up(docs, text_digest("text"), classes, F.col("digest"), found)
     alone = {"class_id": F.col("doc_id"), "class_size": F.lit(1), "n_links": F.lit(0)}
-    joined = look_up(docs, text_digest("text"), _classes(docs, forest), F.col("digest"), found)
     return joined.withColumns({name: F.coalesce(F.col(found)[name], alone[name]) for name in alone}).drop(found)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row of each class of :func:`jaccard_join`: that with the lowest ``doc_id``, nulls last."""
+    index = _Index.of(docs, forest)
+    classes = materialise(index.classes(index.spanning_links()).select("digest", "class_id", "component"), "class-ids")
     rows = docs.select(F.struct("*").alias("row"), text_digest("text").alias("digest"))
-    classes = _classes(docs, forest).select("digest", "class_id", "component")
     contenders = lookup_join(rows, classes, ["digest"]).where(F.col("row.doc_id").eqNullSafe(F.col("class_id")))
     winners = first_per(contenders, ["component"], ["digest", F.xxhash64(F.to_json("row"))])
     return lookup_join(rows, classes, ["digest"], "left_anti").select("row.*").union(winners.select("row.*"))
@@ -52,70 +55,104 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The links themselves, as ``doc_id <= other_id`` and ``similarity``. Exact copies go by their lowest ``doc_id``.
 
-    The result grows with the square of a group of near copies; :func:`jaccard_join` does not.
+    The result grows with the square of a group of near copies; that of :func:`jaccard_join` does not.
     """
-    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-    pairs = _Index.of(docs, forest).verified(_list_pairs, f"one {id_type}, other {id_type}, similarity double")
+    index, id_type = _Index.of(docs, forest), docs.select("doc_id").schema[0].dataType.simpleString()
+    schema = f"one {id_type}, other {id_type}, similarity double"
+    pairs = index.verified(index.members, F.lit(True), _list_pairs, schema)
     in_order = F.sort_array(F.array("one", "other"))
     return pairs.select(in_order[0].alias("doc_id"), in_order[1].alias("other_id"), "similarity")
 
 
 @dataclass(frozen=True)
 class _Index:
-    """``texts`` has one row for each distinct text with a word: its sketch, its first ``doc_id`` and its ``copies``."""
+    """A corpus, ready for verification.
+
+    ``texts`` has one row for each distinct text with a word: its sketch, its first ``doc_id`` and its ``copies``.
+    ``members`` are the forest's neighbourhoods, with the share of a tile's side that each text is a ``load`` of, and
+    ``bodies`` are the texts that occur in any.
+    """
 
-    docs: DataFrame
-    texts: DataFrame
     forest: Forest
+    prefix_lengths: list[int]
+    texts: DataFrame
+    members: DataFrame
+    bodies: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, forest: Forest) -> "_Index":
         docs = docs.select("doc_id", "text", text_digest("text").alias("digest"))
-        texts = (
+        texts = materialise(
             docs.select("doc_id", "digest", forest.sketch("text").alias("sketch"))
             .where("sketch.n_shingles > 0")
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("sketch").alias("sketch"))
-            .select(F.monotonically_increasing_id().alias("text_id"), "digest", "doc_id", "copies", "sketch.*")
+            .select(F.monotonically_increasing_id().alias("text_id"), "digest", "doc_id", "copies", "sketch.*"),
+            "sketches",
         )
-        return cls(docs, materialise(texts, "sketches"), forest)
-
-    def verified(self, report: Callable[[pa.RecordBatch, Links], pa.Table], schema: str) -> DataFrame:
-        """What ``report`` makes of each tile and its links. Every link is in exactly one tile."""
-        forest, lengths = self.forest, prefix_lengths(self.forest, self.texts)
-        members = materialise(neighbourhoods(forest, self.texts, lengths), "neighbourhoods")
-        bodies = materialise(self._with_text(semi_join(self.texts, members, ["text_id"])), "candidates")
-
-        load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
-        loads = lookup_join(members, bodies.select("text_id", load.alias("load")), ["text_id"])
-        cuts = loads.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("n_parts"))
-        placed = lookup_join(lookup_join(members, cuts, ["anchor"]), bodies, ["text_id"])
-        placed = placed.withColumn("part", F.pmod(F.xxhash64("text_id"), "n_parts"))
-        placed = placed.withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        tiles = placed.withColumns({"left": F.least("part", "meets"), "right": F.greatest("part", "meets")})
-        in_tile = partial(_report_on_tile, report, forest, prefix_shifts(lengths))
-        return tiles.groupBy("anchor", "left", "right").applyInArrow(lambda tile: in_tile(tile), schema)
+        lengths = prefix_lengths(forest, texts)
+        load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS)).cast("decimal(18, 9)")
+        loads = texts.select("text_id", load.alias("load"))
+        members = materialise(lookup_join(neighbourhoods(forest, texts, lengths), loads, ["text_id"]), "neighbourhoods")
 
-    def _with_text(self, wanted: DataFrame) -> DataFrame:
         first = F.struct("digest", "doc_id").alias("first")
-        wanted = wanted.select(first, "text_id", "doc_id", "copies", "n_shingles", "labels")
-        return lookup_join(self.docs.select(first, "text"), wanted, ["first"]).drop("first").distinct()
-
+        wanted = semi_join(texts, members, ["text_id"]).select(first, "text_id", "doc_id", "copies", "labels")
+        bodies = lookup_join(docs.select(first, "text"), wanted, ["first"]).drop("first").distinct()
+        return cls(forest, lengths, texts, members, materialise(bodies, "candidates"))
+
+    def verified(self, members: DataFrame, is_open: Column, report: Callable, schema: str) -> DataFrame:
+        """What ``report`` makes of each tile and its links. Every link with an open member is in exactly one tile.
+
+        A neighbourhood is cut into parts, those of its open members first. A tile is an open part and any other.
+        """
+        members = members.withColumn("is_open", is_open).select("anchor", "text_id", "trees", "load", "is_open")
+        is_open, n_open, n_others = F.col("is_open"), F.col("n_open"), F.col("n_others")
+        parts = (F.ceil(F.sum(F.when(side, F.col("load")).otherwise(0))).cast("int") for side in (is_open, ~is_open))
+        cuts = members.groupBy("anchor").agg(*parts).toDF("anchor", "n_open", "n_others").where(n_open > 0)
+        draw = F.xxhash64("text_id")
+        tiles = (
+            lookup_join(lookup_join(members, cuts, ["anchor"]), self.bodies, ["text_id"])
+            .withColumn("part", F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_others)))
+            .withColumn("meets", F.explode(F.sequence(F.lit(0), n_open + F.when(is_open, n_others).otherwise(0) - 1)))
+            .withColumns({"left": F.least("part", "meets"), "right": F.greatest("part", "meets")})
+        )
+        in_tile = partial(_report_on_tile, report, self.forest, prefix_shifts(self.prefix_lengths))
+        return tiles.groupBy("anchor", "left", "right").applyInArrow(lambda tile: in_tile(tile), schema)
 
-def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
-    """One row for each ``digest`` of a text that has a copy or a link."""
-    index = _Index.of(docs, forest)
-    reports = materialise(index.verified(_sum_up_links, "text_id long, joined_to long, n_links long"), "links")
-    links = reports.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
-    linked = (
-        index.texts.join(links, "text_id", "left")
-        .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
-        .where("n_links > 0")
-        .select(F.col("text_id").alias("node"), "digest", "doc_id", "copies", "n_links")
-    )
-    members = materialise(connected_components(linked, reports.select("text_id", "joined_to")), "classes")
-    classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    return lookup_join(members.select("digest", "n_links", "component"), classes, ["component"])
+    def link_summaries(self, members: DataFrame, is_open: Column) -> DataFrame:
+        summaries = self.verified(members, is_open, _sum_up_links, "text_id long, joined_to long, n_links long")
+        return materialise(summaries, "links")
+
+    def spanning_links(self) -> DataFrame:
+        """Enough links to give the same classes as all of them.
+
+        In each neighbourhood one part's worth of scouts first meets everybody. That usually joins a flood of near
+        copies into one class, and then only the texts outside that class still have to meet the rest.
+        """
+        n_parts = self.members.groupBy("anchor").agg(F.ceil(F.sum("load")).cast("int").alias("n_parts"))
+        members, is_scout = lookup_join(self.members, n_parts, ["anchor"]), F.pmod(F.hash("text_id"), "n_parts") == 0
+        scouted, rest = self.link_summaries(members, is_scout), members.where(~is_scout)
+        if n_parts.where("n_parts > 1").isEmpty():
+            return scouted
+        rest = with_component(rest.withColumn("node", F.col("text_id")), scouted.select("text_id", "joined_to"))
+        rest = materialise(rest, "scouted-classes")
+        sizes = rest.groupBy("anchor", "component").count()
+        largest = sizes.groupBy("anchor").agg(commonest("component", "count").alias("largest"))
+        is_stray = F.col("component") != F.col("largest")
+        return scouted.union(self.link_summaries(lookup_join(rest, largest, ["anchor"]), is_stray))
+
+    def classes(self, summaries: DataFrame) -> DataFrame:
+        """One row for each ``digest`` of a text that has a copy or a link."""
+        links = summaries.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+        linked = (
+            self.texts.join(links, "text_id", "left")
+            .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
+            .where("n_links > 0")
+            .select(F.col("text_id").alias("node"), "digest", "doc_id", "copies", "n_links")
+        )
+        texts = materialise(with_component(linked, summaries.select("text_id", "joined_to")), "classes")
+        classes = texts.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
+        return lookup_join(texts.select("digest", "n_links", "component"), classes, ["component"])
 
 
 def _report_on_tile(report: Callable, forest: Forest, shifts: np.ndarray, rows: pa.Table) -> pa.Table:
@@ -126,10 +163,10 @@ def _report_on_tile(report: Callable, forest: Forest, shifts: np.ndarray, rows:
 
 def _sum_up_links(tile: pa.RecordBatch, links: Links) -> pa.Table:
     """For each linked text, how many documents it is linked to here, and one text that stands for all it reaches."""
-    copies, ids = tile["copies"].to_numpy(), tile["text_id"].to_numpy()
-    n_links = np.bincount(links.left, copies[links.right], len(ids)) + np.bincount(links.right, copies[links.left], len(ids))
-    linked, joined_to = np.flatnonzero(n_links), lowest_connected(links.left, links.right, len(ids))
-    return pa.table({"text_id": ids[linked], "joined_to": ids[joined_to[linked]], "n_links": n_links[linked].astype(np.int64)})
+    ids, copies, (left, right, _) = tile["text_id"].to_numpy(), tile["copies"].to_numpy(), links
+    n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    joined_to = ids[lowest_connected(left, right, len(ids))]
+    return pa.table({"text_id": ids, "joined_to": joined_to, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
 
 def _list_pairs(tile: pa.RecordBatch, links: Links) -> pa.Table:

@@ -51,6 +51,26 @@ def test_classes_and_link_counts_in_small_tiles(documents, tangle, monkeypatch,
     assert tuples_of(found) == [(*row, "kept") for row in all_classes(tangle)]
 
 
+def test_scouts_find_the_same_classes_as_all_links(documents, tangle, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_TEXTS", 3)
+    kept = joins.drop_near_duplicates(documents(tangle))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in all_classes(tangle)})
+
+
+def test_dropping_a_flood_of_near_copies_compares_few_of_its_pairs(spark, documents, monkeypatch):
+    n_pairs, verify = spark.sparkContext.accumulator(0), joins.verify
+
+    def counted(tile, is_left, is_right, *settings):
+        n_pairs.add(int(is_left.sum() * is_right.sum()))
+        return verify(tile, is_left, is_right, *settings)
+
+    monkeypatch.setattr(joins, "TILE_TEXTS", 16)
+    monkeypatch.setattr(joins, "verify", counted)
+    texts = [f"{prose(0)} {number}" for number in range(1500)]
+    assert [row.doc_id for row in joins.drop_near_duplicates(documents(texts)).collect()] == [0]
+    assert n_pairs.value < 0.1 * len(texts) ** 2 / 2
+
+
 def test_pairs_have_their_exact_similarity_at_other_settings(documents, tangle):
     texts = list(dict.fromkeys(tangle))
     found = joins.similar_pairs(documents(texts), Forest(threshold=0.6, width=3))
