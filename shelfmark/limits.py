@@ -25,8 +25,11 @@ BROADCAST_BYTES = Limit("spark.shelfmark.broadcastBytes", 256 * 2**20)
 # Large blocks are cut into tiles of at most about this many rows on each side.
 TILE_ROWS = Limit("spark.shelfmark.tileRows", 16384)
 
-# Approximate searches score every pair of a block with at most this many pairs, since indexing it would cost more.
-EXACT_PAIRS = Limit("spark.shelfmark.exactPairs", 2**34)
+# Tables that are read a few keys at a time are stored in buckets of about this many rows.
+BUCKET_ROWS = Limit("spark.shelfmark.bucketRows", 2**20)
+
+# A stream works off a backlog in batches of at most about this many bytes of files.
+BATCH_BYTES = Limit("spark.shelfmark.batchBytes", 16 * 2**30)
 
 # Memory that one entry takes in a hash table, on top of its contents.
 ENTRY_OVERHEAD_BYTES = 160

@@ -1,139 +1,76 @@
-"""An index that spares most pairs of very large blocks, at a measured loss of recall.
+"""An index that spares most pairs of a block, at a small loss of recall.
 
-The catalogue of such a block is clustered into *cells*, and a query only visits the cells whose centres are nearest.
-How many it must visit is not guessed: a sample of the block's queries is searched exactly, and the block gets the
-number of visits that finds the wanted share of their matches. Where that would save little, or the sample says too
-little, the block stays whole and is searched exactly. Samples only shape the index; every row is searched.
+Some of a block's catalogue rows, about half the square root of their number, become centres, and every row belongs to
+the *cell* of its nearest centre. A query visits its own cell, and those whose centres score at most ``reach * d`` lower,
+where ``d`` is the greatest distance at which a match would still be of use. So the better a wanted match, the fewer
+cells can hold it. A reach of 2 is exact by the Cauchy-Schwarz inequality; a much lower one loses little, because the
+step from a query to its match hardly ever points from one centre straight at another.
+
+Blocks of all sizes are treated alike, and nothing limits the cells that a query may visit.
 """
 
-from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.concurrency import in_parallel
-from shelfmark.functions.scores import grade
-from shelfmark.functions.vectors import normalise, vector_mean
-from shelfmark.limits import EXACT_PAIRS, TILE_ROWS
-from shelfmark.operators.grouping import anti_join, first_per, lookup_join, semi_join, union_all
-from shelfmark.operators.match import best_matches, nearest, scored_pairs
-from shelfmark.operators.vector_sources import TextsAgainstVectors
-from shelfmark.operators.vectorise import ModelVectoriser
+from shelfmark.functions.scores import GRADES_PER_UNIT, SCORE
+from shelfmark.operators.grouping import across_cores, first_per, lookup_join, union_all
+from shelfmark.operators.match import best_matches
+from shelfmark.operators.scoring import Reduction, Slab, score_blocks
+from shelfmark.operators.tiling import Tiling
+from shelfmark.operators.vector_sources import TextsAgainstVectors, Vectoriser
 from shelfmark.sources.scratch import materialise
 
 CELL = ("block", "cell")
 QUERY = ("scan_cd", "block", "text")
-WHOLE_BLOCK = -1
-CELLS_PER_TILE = 8
-CLUSTERED_ROWS_PER_CELL = 64
-SAMPLE_QUERIES = 2000
-FEWEST_SAMPLE_HITS = 200
-
-# Sending a query to one more cell costs about as much as scoring it against a few thousand rows. An index therefore
-# only pays if the block has some cells and a query visits few of them.
-FEWEST_CELLS = 8
-LARGEST_VISITED_SHARE = 0.25
-
-# From sampled queries and the catalogue to the pairs that an exact search finds, with the QUERY columns kept.
-ExactSearch = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def route_to_cells(
-    queries: DataFrame, catalogue: DataFrame, vectoriser: ModelVectoriser, exact: ExactSearch, recall: float
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``cell`` to both sides, repeating a query for each cell that it visits.
-
-    Matching the results on :data:`CELL` finds about the share ``recall`` of what ``exact`` finds in each block, and
-    some match for every query that has one.
-    """
-    large = _large_blocks(queries, catalogue)
-    if large.isEmpty():
-        return _whole(queries), _whole(catalogue)
-
-    large, source = materialise(large, "indexed-blocks"), TextsAgainstVectors(vectoriser)
-    centres = _cell_centres(lookup_join(catalogue, large, ["block"]), source)
-    members = materialise(_in_nearest_cell(semi_join(catalogue, large, ["block"]), centres, source), "cell-members")
-    centres = materialise(semi_join(centres, members, CELL), "cell-centres")
-    sample = lookup_join(queries, large, ["block"]).where(_is_sampled(SAMPLE_QUERIES / F.col("n_queries")))
-    sample = materialise(sample.select(*QUERY, "n_cells").distinct(), "sampled-queries")
-    visits = materialise(_visits_needed(sample, centres, members, source, exact, recall), "cell-visits")
-    most_visits = visits.agg(F.max("n_visits")).first()[0]
-    if most_visits is None:
-        return _whole(queries), _whole(catalogue)
-
-    indexed = lookup_join(queries, visits, ["block"])
-    ranked = nearest(indexed, centres, source, most_visits, distinct=["cell"], per=QUERY)
-    routes = ranked.where("match_rank <= n_visits").select(*QUERY, F.col("cell_matched").alias("cell"))
-    return (
-        union_all([_whole(anti_join(queries, visits, ["block"])), materialise(routes, "cell-routes")]),
-        union_all([_whole(anti_join(catalogue, visits, ["block"])), semi_join(members, visits, ["block"])]),
-    )
-
-
-def _whole(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cell", F.lit(WHOLE_BLOCK).cast("long"))
-
-
-def _large_blocks(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The blocks that are worth an index, with their ``n_queries``, ``n_catalogue`` and ``n_cells``."""
-    spark = queries.sparkSession
-    rows = union_all([queries.select("block", F.lit(True).alias("is_query")), catalogue.select("block")])
-    cell_rows = F.greatest(F.sqrt("n_catalogue"), F.lit(TILE_ROWS.of(spark) / CELLS_PER_TILE))
-    return (
-        rows.dropna(subset=["block"])
-        .groupBy("block")
-        .agg(F.count("is_query").alias("n_queries"), F.count_if(F.isnull("is_query")).alias("n_catalogue"))
-        .where(F.col("n_queries").cast("double") * F.col("n_catalogue") > EXACT_PAIRS.of(spark))
-        .withColumn("n_cells", F.ceil(F.col("n_catalogue") / cell_rows))
-        .where(F.col("n_cells") >= FEWEST_CELLS)
-    )
-
-
-def _is_sampled(share: Column) -> Column:
-    return F.pmod(F.xxhash64("scan_cd", "text"), F.lit(2**52)) < share * 2**52
-
-
-def _cell_centres(catalogue: DataFrame, source: TextsAgainstVectors) -> DataFrame:
-    """``block, cell, features`` from one k-means step on a sample, in all blocks at once."""
-    vectoriser = source.vectoriser
-    sample = catalogue.where(_is_sampled(F.col("n_cells") * CLUSTERED_ROWS_PER_CELL / F.col("n_catalogue")))
-    sample = materialise(sample.select("block", "text", "n_cells").distinct(), "sampled-texts")
-    seeds = first_per(sample.withColumn("cell", F.pmod(F.hash("text"), "n_cells")), CELL, [F.xxhash64("text"), "text"])
-    seeds = materialise(vectoriser.vectorise(seeds).select(*CELL, "features"), "cell-seeds")
-    clustered = vectoriser.vectorise(_in_nearest_cell(sample, seeds, source))
-    means = clustered.groupBy(*CELL).agg(vector_mean("features", vectoriser.dimensions).alias("mean"))
-    return materialise(means.select(*CELL, normalise("mean").alias("features")), "cell-means")
-
-
-def _in_nearest_cell(rows: DataFrame, centres: DataFrame, source: TextsAgainstVectors) -> DataFrame:
-    """The distinct rows that have a vector, each with its ``cell``."""
-    matches = best_matches(rows, centres, source, per=rows.columns)
-    return matches.select(*rows.columns, F.col("cell_matched").alias("cell"))
-
-
-def _visits_needed(
-    sample: DataFrame,
-    centres: DataFrame,
-    members: DataFrame,
-    source: TextsAgainstVectors,
-    exact: ExactSearch,
-    recall: float,
-) -> DataFrame:
-    """``n_visits`` for each block whose sample shows that few cells hold the share ``recall`` of the exact pairs."""
-    searches = [partial(scored_pairs, sample, centres, source, keep=QUERY), partial(exact, sample, members)]
-    cells, pairs = in_parallel(sample.sparkSession, searches)
-    nearest_first = Window.partitionBy(*QUERY).orderBy(grade().desc(), "cell_matched")
-    hits = pairs.groupBy(*QUERY, "cell_matched").agg(F.count("*").alias("n_pairs"))
-    return (
-        cells.withColumn("visit", F.row_number().over(nearest_first))
-        .join(hits, [*QUERY, "cell_matched"])
-        .groupBy("block", "n_cells")
-        .agg(
-            F.ceil(F.percentile("visit", recall, F.col("n_pairs"))).alias("n_visits"),
-            F.count_distinct("text").alias("n_hits"),
-        )
-        .where(F.col("n_visits") <= F.col("n_cells") * LARGEST_VISITED_SHARE)
-        .where(F.col("n_hits") >= FEWEST_SAMPLE_HITS)
-        .select("block", "n_visits")
-    )
+
+# This reach finds over 99 percent of the matches among vectors of this many dimensions. With fewer, chance directions
+# agree more often, and the reach is widened to make up for that.
+REACH, REACH_DIMENSIONS = 0.4, 64
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """The distinct ``queries`` and ``catalogue`` rows that can pair at all, each with its own ``cell``."""
+
+    queries: DataFrame
+    catalogue: DataFrame
+    centres: DataFrame
+    vectoriser: Vectoriser
+
+    @classmethod
+    def of(cls, unlabelled: DataFrame, filed: DataFrame, vectoriser: Vectoriser) -> "CellIndex":
+        centres = materialise(_centres(filed, vectoriser), "cell-centres")
+        rows = union_all([unlabelled.select(*QUERY, F.lit(True).alias("is_query")), filed.select(*QUERY, "leaf")])
+        placed = best_matches(rows, centres, TextsAgainstVectors(vectoriser), per=rows.columns)
+        placed = materialise(placed.withColumnsRenamed({"cell_matched": "cell", SCORE: "centre_score"}), "cell-members")
+        queries = placed.where("is_query").select(*QUERY, "cell", "centre_score")
+        catalogue = placed.where("is_query IS NULL").select("scan_cd", "leaf", *CELL, "text")
+        return cls(queries, catalogue, centres, vectoriser)
+
+    def further_visits(self, queries: DataFrame, lowest_useful: Column, reach: float = REACH) -> DataFrame:
+        """Some of the index's queries, once for each other ``cell`` that may hold a score of ``lowest_useful``."""
+        for centre in self.centres.take(1):
+            reach *= max(REACH_DIMENSIONS / len(centre.features), 1) ** 0.5
+        distance = F.sqrt(F.greatest(2 - 2 * lowest_useful, F.lit(0)))
+        floor = F.col("centre_score") - reach * distance - 1 / GRADES_PER_UNIT
+        searching = queries.where(lowest_useful <= 1).select(*QUERY, "cell", floor.alias("floor"))
+        source, reduction = TextsAgainstVectors(self.vectoriser), Reduction(_other_cells_above_floor)
+        visits = score_blocks(searching, self.centres, source, reduction, Tiling(), keep=QUERY)
+        return materialise(visits.select(*QUERY, F.col("cell_matched").alias("cell")), "cell-visits")
+
+
+def _centres(filed: DataFrame, vectoriser: Vectoriser) -> DataFrame:
+    """``block, cell, features``: a block's texts are dealt into as many lots as it gets cells, and one wins each."""
+    n_cells = filed.groupBy("block").agg(F.ceil(F.sqrt(F.count("*")) / 2).alias("n_cells"))
+    usable = vectoriser.vectorise(across_cores(filed.select("block", "text")), ["n_found"])
+    lots = lookup_join(usable, n_cells, ["block"]).withColumn("cell", F.pmod(F.hash("text"), "n_cells"))
+    return vectoriser.vectorise(first_per(lots, CELL, [F.xxhash64("text"), "text"])).select(*CELL, "features")
+
+
+def _other_cells_above_floor(slab: Slab) -> tuple[np.ndarray, ...]:
+    (floors, _), (own_cells, cells) = slab.values("floor"), slab.values("cell")
+    rows, columns = np.nonzero((slab.scores >= floors[:, None]) & (own_cells[:, None] != cells))
+    return rows, columns, slab.scores[rows, columns]

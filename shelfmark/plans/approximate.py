@@ -1,70 +1,69 @@
-"""Searches that may miss a few matches in exchange for not scoring every pair of a very large block.
+"""Searches that may miss a few matches in exchange for not scoring every pair of a block.
 
-Every score that they return is the true score of a real pair. See :mod:`shelfmark.operators.cells` for the index.
+Every score that they return is the true score of a real pair. See :mod:`shelfmark.operators.cells` for the index and
+for ``reach``, which trades work for recall.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.scores import SCORE
-from shelfmark.operators.cells import CELL, QUERY, route_to_cells
-from shelfmark.operators.grouping import across_cores, anti_join, lookup_join
+from shelfmark.functions.scores import SCORE, grade
+from shelfmark.operators.cells import CELL, QUERY, REACH, CellIndex
+from shelfmark.operators.grouping import across_cores, anti_join, first_per, lookup_join, union_all
 from shelfmark.operators.match import best_matches, scored_pairs
-from shelfmark.operators.vectorise import ModelVectoriser
-from shelfmark.plans.assignment import best_categories
+from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.sources.scratch import materialise
 
-RECALL = 0.98
+# Below this score a match from outside a product's block is a guess, and it does not matter whether it is the best.
+PLAUSIBLE_SCORE = 0.80
 
 
 def nearly_best_categories(
     unlabelled: DataFrame,
     filed: DataFrame,
-    vectoriser: ModelVectoriser,
-    recall: float = RECALL,
-    matters_from: float | None = None,
+    vectoriser: Vectoriser,
+    *,
+    tolerance: float = 0.01,
+    matters_from: float = -1,
+    reach: float = REACH,
 ) -> DataFrame:
-    """A match for every product that has any, and the best one for about the share ``recall`` of each block.
+    """A match for every product that has any, and for nearly all of them one within ``tolerance`` of their best.
 
-    With ``matters_from``, that share refers to the products whose best match reaches this score. Good matches are
-    easier to find than poor ones, so this saves further work.
+    A product first searches its own cell, and then only as far as a clearly better match could lie. Matches that score
+    below ``matters_from`` are not searched for in other cells, which saves most where there is no good match at all.
     """
-
-    def exact(sample: DataFrame, catalogue: DataFrame) -> DataFrame:
-        return best_matches(sample, catalogue, vectoriser, per=QUERY, min_score=matters_from)
-
-    queries, catalogue = route_to_cells(*_sides(unlabelled, filed), vectoriser, exact, recall)
-    return best_categories(queries, catalogue, vectoriser, on=CELL)
+    index = CellIndex.of(unlabelled, filed, vectoriser)
+    at_home = best_matches(index.queries, index.catalogue, vectoriser, per=[*QUERY, "cell"], on=CELL)
+    at_home = materialise(first_per(union_all([at_home, index.queries]), QUERY, [SCORE]), "home-matches")
+    lowest_useful = F.when(F.isnull(SCORE), float("-inf")).otherwise(
+        F.greatest(F.col(SCORE) + tolerance, F.lit(matters_from))
+    )
+    visits = index.further_visits(at_home, lowest_useful, reach)
+    matches = union_all([at_home.dropna(subset=[SCORE]), best_matches(visits, index.catalogue, vectoriser, on=CELL)])
+    best = first_per(matches, ["scan_cd"], [grade().desc(), "scan_cd_matched", "leaf_matched"])
+    return best.select("scan_cd", "scan_cd_matched", F.col("leaf_matched").alias("leaf"), SCORE)
 
 
 def nearly_all_candidates(
-    unlabelled: DataFrame, filed: DataFrame, vectoriser: ModelVectoriser, threshold: float, recall: float = 0.99
+    unlabelled: DataFrame, filed: DataFrame, vectoriser: Vectoriser, threshold: float, reach: float = REACH
 ) -> DataFrame:
-    """About the share ``recall`` of each block's ``scan_cd, scan_cd_matched, leaf`` that reach ``threshold``."""
-
-    def exact(sample: DataFrame, catalogue: DataFrame) -> DataFrame:
-        return scored_pairs(sample, catalogue, vectoriser, min_score=threshold, keep=QUERY)
-
-    queries, catalogue = route_to_cells(*_sides(unlabelled, filed), vectoriser, exact, recall)
-    pairs = scored_pairs(queries, catalogue, vectoriser, min_score=threshold, on=CELL, repeats=False)
+    """Nearly all of each block's distinct ``scan_cd, scan_cd_matched, leaf`` that reach ``threshold``."""
+    index = CellIndex.of(unlabelled, filed, vectoriser)
+    visits = index.further_visits(index.queries, F.lit(threshold), reach)
+    visits = visits.unionByName(index.queries.select(*visits.columns))
+    pairs = scored_pairs(visits, index.catalogue, vectoriser, min_score=threshold, on=CELL)
     return pairs.groupBy("scan_cd", "scan_cd_matched", F.col("leaf_matched").alias("leaf")).agg(
         F.max(SCORE).alias(SCORE)
     )
 
 
-def match_orphans(unlabelled: DataFrame, filed: DataFrame, vectoriser: ModelVectoriser) -> DataFrame:
-    """Search the whole catalogue, as one block, for the products that share no block with any labelled product."""
-    queries, catalogue = map(across_cores, _sides(unlabelled, filed))
+def match_orphans(unlabelled: DataFrame, filed: DataFrame, vectoriser: Vectoriser) -> DataFrame:
+    """Search the cells of the whole catalogue for the products that share no block with any labelled product."""
+    queries, catalogue = (across_cores(rows.select(*QUERY)) for rows in (unlabelled, filed))
     usable = vectoriser.vectorise(queries, ["n_found"])
     stocked = vectoriser.vectorise(catalogue, ["n_found"]).select("block", F.lit(True).alias("has_partners")).distinct()
     rows = lookup_join(usable, stocked, ["block"], "left").select("scan_cd", "text", "has_partners")
     rows = materialise(rows, "usable-rows")
     orphans = anti_join(rows.where("has_partners IS NULL"), rows.where("has_partners"), ["scan_cd"])
-    everything = F.lit("all")
-    return nearly_best_categories(
-        orphans.withColumn("block", everything), filed.withColumn("block", everything), vectoriser, matters_from=0.80
-    )
-
-
-def _sides(unlabelled: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return unlabelled.select("scan_cd", "block", "text"), filed.select("scan_cd", "leaf", "block", "text")
+    sides = (rows.withColumn("block", F.lit("all")) for rows in (orphans, filed))
+    return nearly_best_categories(*sides, vectoriser, tolerance=0.02, matters_from=PLAUSIBLE_SCORE)

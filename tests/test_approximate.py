@@ -1,41 +1,65 @@
 """The approximate queries stay within their stated distance of the exact answers."""
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SCORE
-from shelfmark.limits import EXACT_PAIRS, TILE_ROWS
-from shelfmark.operators.cells import CELL, QUERY, WHOLE_BLOCK, route_to_cells
-from shelfmark.operators.match import scored_pairs
-from shelfmark.plans.approximate import nearly_best_categories
+from shelfmark.limits import TILE_ROWS
+from shelfmark.operators.cells import CELL
+from shelfmark.operators.network import NetworkVectoriser
+from shelfmark.plans import approximate as searches
 from shelfmark.plans.assignment import best_categories
 from shelfmark.queries import approximate, approximate_sql
 from shelfmark.queries.inputs import assignment_inputs
 from shelfmark.settings import THRESHOLD
-from shelfmark.taxonomy import MCH, SDM
-from tests.compare import run_sql
+from shelfmark.taxonomy import SDM
+from tests import brute_force
+from tests.compare import assert_same_rows, run_sql
 
 MATCH = ["scan_cd", "scan_cd_matched", SDM.leaf]
+CATCH_ALL = "ASSORTED GOODS"
 
 
 @pytest.fixture(params=["odd_folder", "sample_folder"])
 def folder(request, configure) -> str:
-    """The odd catalogue with limits so low that its blocks are tiled and considered for an index, or the sample."""
+    """The odd catalogue with a limit so low that its cells are tiled, or the sample."""
     if request.param == "odd_folder":
         configure(TILE_ROWS.key, 32)
-        configure(EXACT_PAIRS.key, 100)
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def large_sample(large_sample_folder) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The distinct unlabelled and filed rows that have a ``vector``."""
+    model, (labelled, unlabelled) = brute_force.Model(large_sample_folder), brute_force.read_products(large_sample_folder, SDM)
+    sides = (pd.DataFrame(rows).filter(["scan_cd", "block", "leaf", "text"]) for rows in (unlabelled, brute_force.filed(labelled)))
+    return tuple(rows.drop_duplicates().assign(vector=rows.text.map(model.vector)).dropna(subset="vector") for rows in sides)
+
+
 @pytest.fixture
-def one_large_block(spark, large_sample_folder, configure) -> tuple:
-    configure(TILE_ROWS.key, 2048)
-    configure(EXACT_PAIRS.key, 10**6)
-    unlabelled, filed, vectoriser = assignment_inputs(spark, large_sample_folder, MCH)
-    block = F.lit("all").alias("block")
-    return unlabelled.select("scan_cd", block, "text"), filed.select("scan_cd", "leaf", block, "text"), vectoriser
+def pairs_scored(monkeypatch) -> Counter:
+    """Counts, by block, the pairs of rows that the approximate searches hand to the exact ones."""
+    counts = Counter()
+
+    def counted(search, queries, catalogue, *arguments, **options):
+        visitors, members = (side.select(*CELL).toArrow().to_pandas().value_counts() for side in (queries, catalogue))
+        counts.update((visitors * members).groupby("block").sum().to_dict())
+        return search(queries, catalogue, *arguments, **options)
+
+    for name in ("best_matches", "scored_pairs"):
+        monkeypatch.setattr(searches, name, partial(counted, getattr(searches, name)))
+    return counts
+
+
+def scores_by_block(queries: pd.DataFrame, catalogue: pd.DataFrame) -> Iterator[tuple]:
+    partners = dict(list(catalogue.groupby("block")))
+    for block, own in queries[queries.block.isin(partners)].groupby("block"):
+        yield block, own, partners[block], np.stack(own.vector) @ np.stack(partners[block].vector).T
 
 
 def assert_real_pairs(found: pd.DataFrame, pairs: pd.DataFrame) -> None:
@@ -45,18 +69,18 @@ def assert_real_pairs(found: pd.DataFrame, pairs: pd.DataFrame) -> None:
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"),
+    ("query", "statement", "matters_from"),
     [
-        pytest.param(approximate.approx_best_match, approximate_sql.SAME_BLOCK_PAIRS, id="same block"),
-        pytest.param(approximate.approx_unblocked_match, approximate_sql.ORPHAN_PAIRS, id="orphans"),
+        pytest.param(approximate.approx_best_match, approximate_sql.SAME_BLOCK_PAIRS, -1, id="same block"),
+        pytest.param(approximate.approx_unblocked_match, approximate_sql.ORPHAN_PAIRS, 0.8, id="orphans"),
     ],
 )
-def test_every_product_gets_a_real_and_nearly_best_match(spark, folder, query, statement):
+def test_every_product_gets_a_real_and_nearly_best_match(spark, folder, query, statement, matters_from):
     found, pairs = query(spark, folder).toPandas(), pd.DataFrame(run_sql(folder, statement))
     best = pairs.groupby("scan_cd")[SCORE].max()
     assert_real_pairs(found, pairs)
     assert sorted(found.scan_cd) == best.index.tolist()
-    assert (best - found.set_index("scan_cd")[SCORE] <= 0.01).mean() >= 0.95
+    assert (best - found.set_index("scan_cd")[SCORE] <= 0.01)[best >= matters_from].mean() >= 0.95
 
 
 def test_nearly_all_candidates_and_no_others(spark, folder):
@@ -66,30 +90,52 @@ def test_nearly_all_candidates_and_no_others(spark, folder):
     assert len(found) >= 0.95 * len(close.drop_duplicates(MATCH))
 
 
-def test_the_index_finds_close_pairs_among_a_fraction_of_all_pairs(one_large_block):
-    queries, catalogue, vectoriser = one_large_block
-
-    def close_pairs(left, right, on=("block",)):
-        return scored_pairs(left, right, vectoriser, min_score=THRESHOLD, on=on, keep=QUERY)
-
-    routed = route_to_cells(queries, catalogue, vectoriser, close_pairs, recall=0.99)
-    visitors, members = (side.toPandas().cell.value_counts() for side in routed)
-    assert WHOLE_BLOCK not in members
-    assert (visitors * members).sum() < 0.3 * queries.count() * catalogue.count()
-    found, exact = (
-        pairs.select("scan_cd", "scan_cd_matched").distinct().count()
-        for pairs in (close_pairs(*routed, on=CELL), close_pairs(queries, catalogue))
-    )
-    assert 0.97 * exact <= found <= exact
-
-
-def test_the_index_matches_every_product_and_nearly_all_good_matches_best(one_large_block):
-    exact = best_categories(*one_large_block).toPandas().set_index("scan_cd")[SCORE]
-    found = nearly_best_categories(*one_large_block, matters_from=THRESHOLD).toPandas().set_index("scan_cd")[SCORE]
-    assert sorted(found.index) == sorted(exact.index)
-    shortfall = exact - found[exact.index]
-    assert shortfall.min() > -1e-9 and shortfall.max() > 0.01
-    assert (shortfall[exact >= THRESHOLD] < 1e-9).mean() >= 0.95
+def test_best_matches_hold_in_every_large_block_for_fewer_pairs(spark, large_sample_folder, large_sample, pairs_scored):
+    found = approximate.approx_best_match(spark, large_sample_folder).toPandas().set_index("scan_cd")[SCORE]
+    blocks = list(scores_by_block(*large_sample))
+    rows = pd.concat(own.assign(best=scores.max(axis=1)) for _, own, _, scores in blocks)
+    best = rows.groupby("scan_cd").best.max()
+    assert sorted(found.index) == best.index.tolist()
+    is_near = best - found[best.index] <= 0.01
+    recalls = {block: is_near[keys].mean() for block, keys in rows.groupby("block").scan_cd.unique().items() if len(keys) >= 200}
+    assert CATCH_ALL in recalls and min(recalls.values()) >= 0.95 and is_near.mean() >= 0.99
+    n_pairs = Counter({block: scores.size for block, *_, scores in blocks})
+    assert pairs_scored[CATCH_ALL] < 0.95 * n_pairs[CATCH_ALL] and pairs_scored.total() < 0.75 * n_pairs.total()
+
+
+def test_candidates_hold_in_every_large_block_for_fewer_pairs(spark, large_sample_folder, large_sample, pairs_scored):
+    found = {row[:3] for row in approximate.approx_candidates(spark, large_sample_folder).collect()}
+    exact, n_pairs = {}, Counter()
+    for block, own, partners, scores in scores_by_block(*large_sample):
+        rows, columns = np.nonzero(scores.round(9) >= THRESHOLD)
+        exact[block] = set(zip(own.scan_cd.values[rows], partners.scan_cd.values[columns], partners.leaf.values[columns]))
+        n_pairs[block] = scores.size
+    every = set().union(*exact.values())
+    assert found <= every and len(found) >= 0.99 * len(every)
+    recalls = {block: len(own & found) / len(own) for block, own in exact.items() if len(own) >= 200}
+    assert CATCH_ALL in recalls and min(recalls.values()) >= 0.95
+    assert pairs_scored[CATCH_ALL] < 0.95 * n_pairs[CATCH_ALL] and pairs_scored.total() < 0.75 * n_pairs.total()
+
+
+def test_orphans_find_their_good_matches_in_a_part_of_the_catalogue(spark, large_sample_folder, large_sample, pairs_scored):
+    found = approximate.approx_unblocked_match(spark, large_sample_folder).toPandas().set_index("scan_cd")[SCORE]
+    queries, catalogue = large_sample
+    orphans = queries[~queries.scan_cd.isin(queries[queries.block.isin(catalogue.block.dropna())].scan_cd)]
+    scores = np.stack(orphans.vector) @ np.stack(catalogue.vector).T
+    best = pd.Series(scores.max(axis=1), orphans.scan_cd).groupby("scan_cd").max()
+    assert sorted(found.index) == best.index.tolist()
+    assert (best - found[best.index] <= 0.02)[best >= 0.8].mean() >= 0.97
+    assert pairs_scored.total() < 0.4 * scores.size
+
+
+def test_the_index_works_with_a_network_and_is_exact_at_full_reach(spark, odd_folder):
+    def load_network():
+        return lambda texts: np.array([[text.count(letter) - 0.7 for letter in "aeprst"] for text in texts])
+
+    unlabelled, filed, vectoriser = assignment_inputs(spark, odd_folder, SDM)
+    network = NetworkVectoriser(vectoriser.model, load_network).prepared_for(unlabelled, filed)
+    found = searches.nearly_best_categories(unlabelled, filed, network, tolerance=0, reach=2)
+    assert_same_rows(found.select("scan_cd", SCORE), best_categories(unlabelled, filed, network).select("scan_cd", SCORE))
 
 
 def test_score_quantiles_are_within_half_a_percent_in_rank(spark, folder):
