@@ -46,3 +46,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, source_path = resolve(spark, source)
     if exists(spark, target) or not file_system.rename(source_path, resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, resolved = resolve(spark, path)
+    file_system.createNewFile(resolved)

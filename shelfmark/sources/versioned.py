@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.grouping import first_per, union_all
 from shelfmark.sources import folders
+from shelfmark.sources.buckets import in_buckets_of, into_buckets
 
 VERSION_FOLDER = re.compile(r"/(full|changes)-(\d+)/_SUCCESS$")
 
@@ -27,11 +28,18 @@ class VersionedTable:
     key: Sequence[str]
     # An upsert that would leave more change folders than this rewrites the table instead, to keep reads short.
     most_changes: int = 8
+    # A column of the key by which the rows are stored in buckets.
+    bucket_by: str | None = None
+    # A column that is null only in rows that stand for the deletion of their key.
+    deleted_without: str | None = None
 
-    def read(self) -> DataFrame | None:
-        """The table's current rows, or ``None`` if nothing was ever written."""
+    def read(self, near: DataFrame | None = None) -> DataFrame | None:
+        """The table's current rows, or ``None`` if nothing was ever written.
+
+        With ``near``, only the buckets are read in which its values of ``bucket_by`` fall.
+        """
         layers = self._layers()
-        return self._newest(self._read_layers(layers)) if layers else None
+        return self._newest(self._read_layers(layers, near)) if layers else None
 
     def next_version(self) -> int:
         return max(self._versions(), default=-1) + 1
@@ -60,8 +68,9 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         """Readers go by the success marker, so it is written even on a cluster that has turned markers off."""
+        rows, bucket = into_buckets(rows, self.bucket_by) if self.bucket_by else (rows, None)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(kind, version), mode="overwrite")
+        writer.parquet(self._folder(kind, version), mode="overwrite", partitionBy=bucket)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:08d}"
@@ -76,9 +85,12 @@ class VersionedTable:
         base = max((version for version, kind in versions.items() if kind == "full"), default=0)
         return [self._folder(kind, version) for version, kind in sorted(versions.items()) if version >= base]
 
-    def _read_layers(self, layers: list[str]) -> list[DataFrame]:
-        frames = [self.spark.read.parquet(layer) for layer in layers[:1]]
-        return frames + [self.spark.read.schema(frames[0].schema).parquet(layer) for layer in layers[1:]]
+    def _read_layers(self, layers: list[str], near: DataFrame | None = None) -> list[DataFrame]:
+        frames: list[DataFrame] = []
+        for layer in layers:
+            stored = self.spark.read.load(layer, format="parquet", schema=frames[0].schema if frames else None)
+            frames.append(in_buckets_of(stored, self.bucket_by, near) if self.bucket_by else stored)
+        return frames
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """Each key's row from the last layer that has one. The large first layer is only filtered, never ranked."""
@@ -87,6 +99,8 @@ class VersionedTable:
             return base
         numbered = union_all(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(changes))
         changed = first_per(numbered, self.key, [F.desc("_layer")]).drop("_layer")
+        if self.deleted_without:
+            changed = changed.dropna(subset=[self.deleted_without])
         changed_keys = numbered.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key]
         return base.join(changed_keys, same_key, "left_anti").unionByName(changed)

@@ -3,17 +3,31 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
+from shelfmark.limits import BATCH_BYTES
+from shelfmark.sources import folders
 from shelfmark.sources.products import LABELLED_ROLES, UNLABELLED_ROLES, stored_columns
 from shelfmark.sources.scratch import materialise, scratch_scope
 from shelfmark.taxonomy import Taxonomy
 
+# Each column's type, and the value that Spark is told to read for it from a file that lacks it.
+COLUMN_TYPES = {
+    "scan_cd": (LongType(), "-9223372036854775807L"),
+    "updated_at": (TimestampNTZType(), "TIMESTAMP_NTZ '0001-02-03 04:05:06.789'"),
+}
+TEXT_TYPE = (StringType(), "'(shelfmark: no such column)'")
+
 
 def labelled_stream(
     spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str = "partial", **options
 ) -> DataFrame:
-    """The labelled rows of the Parquet files that appear in ``folder``. ``options`` go to Spark's file source."""
+    """The labelled rows of the Parquet files that appear in ``folder``. ``options`` go to Spark's file source.
+
+    A file that lacks a column which the job reads fails its batch, before anything is written.
+    """
     return _product_stream(spark, folder, taxonomy, desc_type, LABELLED_ROLES, options)
 
 
@@ -24,16 +38,20 @@ def unlabelled_stream(
     return _product_stream(spark, folder, taxonomy, desc_type, UNLABELLED_ROLES, options)
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str) -> DataStreamWriter:
     """A writer that calls ``handle`` with each batch and its number, and clears the batch's scratch tables after it.
 
     For an aggregated stream, a batch holds the groups that have changed. The batch is written down first and read by
     the application's own session. That way the stream's state advances exactly once, whatever ``handle`` does, and
     ``handle`` has adaptive execution to split skewed joins, which the session of a stateful stream has not.
+
+    Batch numbers mean something only within one checkpoint, so the folder ``output`` that ``handle`` writes to is tied
+    to the checkpoint that first wrote there. A stream with a new or lost checkpoint fails and changes nothing.
     """
     spark = stream.sparkSession
 
     def handle_in_scope(batch: DataFrame, number: int) -> None:
+        _claim(spark, output, number)
         with scratch_scope(spark):
             handle(materialise(batch, "batch", reader=spark), number)
 
@@ -45,10 +63,24 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def _claim(spark: SparkSession, output: str, batch_number: int) -> None:
+    own_mark = f"_stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if folders.exists(spark, f"{output}/{own_mark}"):
+        return
+    # Rows without any mark may be this stream's own, unless it is only just starting.
+    if folders.matching_paths(spark, f"{output}/{'_stream-*' if batch_number else '*'}"):
+        raise ValueError(f"{output} was written under another checkpoint; restore that, or use a new output folder")
+    folders.touch(spark, f"{output}/{own_mark}")
+
+
 def _product_stream(
     spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str, roles: tuple[str, ...], options: dict
 ) -> DataFrame:
-    columns = stored_columns(taxonomy, desc_type, roles)
-    fields = [f"{column} {'bigint' if column == 'scan_cd' else 'string'}" for column in columns]
-    schema = ", ".join([*fields, "updated_at timestamp_ntz"])
-    return spark.readStream.schema(schema).options(**options).parquet(folder).toDF(*roles, "updated_at")
+    schema, checked = StructType(), []
+    for role, column in zip([*roles, "updated_at"], [*stored_columns(taxonomy, desc_type, roles), "updated_at"]):
+        data_type, if_absent = COLUMN_TYPES.get(role, TEXT_TYPE)
+        schema.add(column, data_type, metadata={"EXISTS_DEFAULT": if_absent})
+        complaint = F.raise_error(F.lit(f"a file of table {folder} lacks the column {column}"))
+        checked.append(F.when(F.col(column) == F.expr(if_absent), complaint).otherwise(F.col(column)).alias(role))
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": BATCH_BYTES.of(spark)}
+    return spark.readStream.schema(schema).options(**(limit | options)).parquet(folder).select(*checked)

@@ -11,12 +11,14 @@ from shelfmark.operators.split import Split
 from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.settings import THRESHOLD, RunSettings
+from shelfmark.sources.buckets import Buckets
 from shelfmark.sources.products import Products
 from shelfmark.sources.stores import Store
 from shelfmark.sources.text_model import TextModel
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming import matching, standing
 from shelfmark.streaming.arrivals import catch_up, labelled_stream, unlabelled_stream
+from shelfmark.taxonomy import PATH
 
 JOB_NAMES = ("candidates", "best_matches", "daily_coverage", "query_set", "catalogue", "waiting_list")
 
@@ -36,10 +38,14 @@ class StreamJob:
 class StreamJobs:
     """Files arrive in ``<landing>/<product table>``, and each job keeps its result in ``<output>/<job name>``.
 
-    ``inputs`` holds the text model and the product table that a job does not stream.
+    ``inputs`` holds the product table that a job does not stream, and the text model unless another ``model`` is passed.
+    That table is sorted into buckets under ``<output>/buckets`` once, and again only when its files change.
     """
 
-    def __init__(self, settings: RunSettings, inputs: Store, landing: str, output: str) -> None:
+    def __init__(
+        self, settings: RunSettings, inputs: Store, landing: str, output: str, model: TextModel | None = None
+    ) -> None:
+        self._model = model
         self._spark = inputs.spark
         self._settings = settings
         self._taxonomy = settings.taxonomy
@@ -51,13 +57,14 @@ class StreamJobs:
         """Append the candidate categories of unlabelled products as they arrive."""
         folder, threshold = f"{self._output}/candidates", self._settings.threshold
         writer = matching.append_candidates(
-            self._unlabelled, self._static.filed, self._vectoriser, threshold, self._taxonomy, folder
+            self._unlabelled, self._filed, self._vectoriser, threshold, self._taxonomy, folder
         )
         return self._job("candidates", writer, lambda: self._spark.read.parquet(folder).drop("batch"))
 
     def best_matches(self) -> StreamJob:
         """Improve each unlabelled product's best match as labelled products arrive."""
-        table, waiting = self._table("best_matches", "scan_cd"), self._static.unlabelled
+        table = self._table("best_matches", "scan_cd")
+        waiting = self._by_block(self._static.unlabelled.select("scan_cd", "block", "text"), "unlabelled")
         writer = matching.improve_matches(self._labelled, waiting, self._vectoriser, self._taxonomy, table)
         return self._job("best_matches", writer, table.read)
 
@@ -65,7 +72,7 @@ class StreamJobs:
         """Count per day the arriving unlabelled rows that have a match, and those that have a good one."""
         table = self._table("daily_coverage", "update_day")
         good = THRESHOLD if self._settings.threshold is None else self._settings.threshold
-        writer = matching.track_daily_coverage(self._unlabelled, self._static.filed, self._vectoriser, good, table)
+        writer = matching.track_daily_coverage(self._unlabelled, self._filed, self._vectoriser, good, table)
         return self._job("daily_coverage", writer, lambda: table.read().drop("score_sum"))
 
     def query_set(self) -> StreamJob:
@@ -83,8 +90,8 @@ class StreamJobs:
 
     def waiting_list(self) -> StreamJob:
         """Hold back arriving unlabelled products until the first labelled product of their block arrives."""
-        blocks = self._table("opened_blocks", "block")
-        queue = self._table("waiting_list", "scan_cd", self._taxonomy.block)
+        blocks = self._table("opened_blocks", "block", bucket_by="block")
+        queue = self._table("waiting_list", "scan_cd", self._taxonomy.block, bucket_by=self._taxonomy.block)
         writer = standing.release_waiting_products(self._unlabelled, self._labelled, self._taxonomy, blocks, queue)
         return self._job("waiting_list", writer, queue.read)
 
@@ -100,10 +107,18 @@ class StreamJobs:
 
     @cached_property
     def _vectoriser(self) -> Vectoriser:
-        return vectoriser_for(TextModel.read(self._static.store, self._settings.embed_type, self._settings.norm_p))
+        settings = self._settings
+        return vectoriser_for(self._model or TextModel.read(self._static.store, settings.embed_type, settings.norm_p))
 
-    def _table(self, name: str, *key: str) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._output}/{name}", key)
+    @cached_property
+    def _filed(self) -> Buckets:
+        return self._by_block(self._static.filed.select("scan_cd", *PATH, "block", "text"), "filed")
+
+    def _by_block(self, rows: DataFrame, name: str) -> Buckets:
+        return Buckets.kept_in(f"{self._output}/buckets/{name}-{self._settings.desc_type}", rows, "block")
+
+    def _table(self, name: str, *key: str, bucket_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._output}/{name}", key, bucket_by=bucket_by)
 
     def _job(self, name: str, writer: DataStreamWriter, result: Callable[[], DataFrame]) -> StreamJob:
         return StreamJob(writer, f"{self._output}/checkpoints/{name}", result)

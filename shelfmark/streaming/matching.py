@@ -1,6 +1,6 @@
 """Matching arriving rows against a static table.
 
-Only the blocks that occur in a batch are taken from the static side, so a small batch causes a small shuffle.
+The static side is stored in buckets by block, and a batch reads only the buckets of its own blocks.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from shelfmark.operators.match import best_matches
 from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.plans.assignment import best_categories
 from shelfmark.plans.refresh import candidate_pairs
+from shelfmark.sources.buckets import Buckets
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming.arrivals import for_each_batch
@@ -21,7 +22,7 @@ from shelfmark.taxonomy import Taxonomy
 
 def append_candidates(
     unlabelled: DataFrame,
-    filed: DataFrame,
+    filed: Buckets,
     vectoriser: Vectoriser,
     threshold: float | None,
     taxonomy: Taxonomy,
@@ -30,27 +31,28 @@ def append_candidates(
     """Add the candidates of arriving unlabelled rows to ``folder``, which has one partition per ``batch``."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        pairs = candidate_pairs(batch, semi_join(filed, batch, ["block"]), vectoriser, threshold)
+        pairs = candidate_pairs(batch, filed.rows_for(batch), vectoriser, threshold)
         taxonomy.with_stored_names(pairs).write.parquet(f"{folder}/batch={number}", mode="overwrite")
 
-    return for_each_batch(unlabelled, handle)
+    return for_each_batch(unlabelled.drop("updated_at"), handle, folder)
 
 
 def improve_matches(
-    labelled: DataFrame, unlabelled: DataFrame, vectoriser: Vectoriser, taxonomy: Taxonomy, table: VersionedTable
+    labelled: DataFrame, unlabelled: Buckets, vectoriser: Vectoriser, taxonomy: Taxonomy, table: VersionedTable
 ) -> DataStreamWriter:
     """Keep each waiting product's best match so far in ``table`` (key ``scan_cd``) as labelled rows arrive."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        offers = best_categories(semi_join(unlabelled, batch, ["block"]), batch, vectoriser)
+        offers = best_categories(unlabelled.rows_for(batch), batch, vectoriser)
         offers, stored = taxonomy.with_stored_names(offers), table.read()
         table.upsert(offers if stored is None else _improvements(offers, stored, taxonomy), number)
 
-    return for_each_batch(labelled.dropna(subset=["leaf"]), handle)
+    filed = labelled.select("scan_cd", "leaf", "block", "text").dropna(subset=["leaf"])
+    return for_each_batch(filed, handle, table.path)
 
 
 def track_daily_coverage(
-    unlabelled: DataFrame, filed: DataFrame, vectoriser: Vectoriser, threshold: float, table: VersionedTable
+    unlabelled: DataFrame, filed: Buckets, vectoriser: Vectoriser, threshold: float, table: VersionedTable
 ) -> DataStreamWriter:
     """Count in ``table`` (key ``update_day``) each day's rows, those with any match and those with a good one.
 
@@ -61,7 +63,7 @@ def track_daily_coverage(
     def handle(batch: DataFrame, number: int) -> None:
         text = ["update_day", "block", "text"]
         texts = batch.groupBy(*text).agg(F.count("*").alias("n_rows"))
-        catalogue = semi_join(filed, batch, ["block"]).select("scan_cd", "block", "text")
+        catalogue = filed.rows_for(batch).select("scan_cd", "block", "text")
         paired = best_matches(texts, catalogue, vectoriser, per=text).select(
             "update_day",
             F.col("n_rows").alias("n_paired"),
@@ -73,8 +75,8 @@ def track_daily_coverage(
         days = union_all([texts, paired, *earlier]).groupBy("update_day").agg(*sums)
         table.upsert(days.withColumn("mean_best_score", F.try_divide("score_sum", "n_paired")), number)
 
-    dated = unlabelled.dropna(subset=["updated_at"])
-    return for_each_batch(dated.select(F.col("updated_at").cast("date").alias("update_day"), "block", "text"), handle)
+    dated = unlabelled.select(F.col("updated_at").cast("date").alias("update_day"), "block", "text")
+    return for_each_batch(dated.dropna(subset=["update_day"]), handle, table.path)
 
 
 def _improvements(offers: DataFrame, stored: DataFrame, taxonomy: Taxonomy) -> DataFrame:

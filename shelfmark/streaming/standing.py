@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmark.limits import fits_broadcast
-from shelfmark.operators.grouping import lookup_join, union_all
+from shelfmark.operators.grouping import first_per, lookup_join, union_all
 from shelfmark.operators.split import REPRESENTATIVE_ORDER
 from shelfmark.operators.vector_sources import Vectoriser
 from shelfmark.sources.scratch import materialise
@@ -32,7 +32,8 @@ def keep_query_set(
         .groupBy("scan_desc")
         .agg(representative.alias("row"), F.count("*").alias("n_rows"))
     )
-    return for_each_batch(taxonomy.with_stored_names(descriptions.select("scan_desc", "row.*", "n_rows")), table.upsert)
+    representatives = taxonomy.with_stored_names(descriptions.select("scan_desc", "row.*", "n_rows"))
+    return for_each_batch(representatives, table.upsert, table.path)
 
 
 def keep_vectorised_catalogue(
@@ -45,7 +46,8 @@ def keep_vectorised_catalogue(
     def handle(batch: DataFrame, number: int) -> None:
         table.upsert(taxonomy.with_stored_names(vectoriser.vectorise(batch, keep_all=True).drop("text")), number)
 
-    return for_each_batch(labelled.groupBy("scan_cd").agg(latest.alias("row")).select("scan_cd", "row.*"), handle)
+    products = labelled.groupBy("scan_cd").agg(latest.alias("row")).select("scan_cd", "row.*")
+    return for_each_batch(products, handle, table.path)
 
 
 def release_waiting_products(
@@ -54,7 +56,8 @@ def release_waiting_products(
     """Track from when each product has waited in its block, and from when there was anything to match it with.
 
     ``blocks`` (key ``block``) holds when each block got its first labelled row. ``queue`` (key ``scan_cd`` and the
-    taxonomy's block column) holds ``queued_at`` and ``released_at``, which is null while the product still waits.
+    taxonomy's block column) holds ``queued_at`` and ``released_at``, which is null while the product still waits. If it
+    is bucketed by block, a batch reads only the buckets of those blocks whose opening time it changes.
     """
     # Labelled rows enter without their key, so that one aggregation dates both the products and the blocks.
     filed = labelled.dropna(subset=["leaf"]).select("block", "updated_at")
@@ -68,16 +71,22 @@ def release_waiting_products(
 
     def handle(batch: DataFrame, number: int) -> None:
         openings = batch.where(F.col("scan_cd").isNull()).select("block", F.col("since").alias("opened_at"))
-        blocks.upsert(openings, number)
-        changed, stored = batch.dropna(subset=["scan_cd"]).withColumnRenamed("since", "queued_at"), queue.read()
+        changed = batch.dropna(subset=["scan_cd"]).withColumnRenamed("since", "queued_at")
+        known = blocks.read(near=batch)
+        if known is not None:
+            openings = materialise(openings.subtract(known), "new-openings")
+        stored = None if openings.isEmpty() else queue.read(near=taxonomy.with_stored_names(openings))
         if stored is not None:
             reopened = lookup_join(stored.withColumnRenamed(taxonomy.block, "block"), openings, ["block"])
             changed = union_all([changed, reopened.where(~release_time.eqNullSafe(F.col("released_at")))])
             changed = changed.groupBy("scan_cd", "block").agg(F.min("queued_at").alias("queued_at"))
-        dated = lookup_join(changed, blocks.read(), ["block"], "left").withColumn("released_at", release_time)
-        queue.upsert(taxonomy.with_stored_names(dated.drop("opened_at")), number)
+        opened = openings if known is None else first_per(openings.union(known), ["block"], ["opened_at"])
+        dated = lookup_join(changed, opened, ["block"], "left").withColumn("released_at", release_time)
+        # The blocks come last, so that a batch which is replayed after a crash still sees its openings as new.
+        queue.upsert(materialise(taxonomy.with_stored_names(dated.drop("opened_at")), "queue-changes"), number)
+        blocks.upsert(openings, number)
 
-    return for_each_batch(earliest, handle)
+    return for_each_batch(earliest, handle, queue.path)
 
 
 def _in_known_blocks(stream: DataFrame, train: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.limits import TILE_ROWS
+from shelfmark.limits import BUCKET_ROWS, TILE_ROWS
 from shelfmark.operators.vectorise import ModelVectoriser
 from shelfmark.queries.inputs import read_vectoriser
 from tests import odd_catalogue
@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -57,7 +58,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def tiny_tiles(configure: Callable[[str, object], None]) -> None:
-    """Make a few hundred rows behave like a large table: blocks are tiled, and tiles straddle Arrow batches."""
+    """Make a few hundred rows behave like a large table: it has buckets, and tiles that straddle Arrow batches."""
+    configure(BUCKET_ROWS.key, 64)
     configure(TILE_ROWS.key, 32)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
 

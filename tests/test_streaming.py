@@ -7,12 +7,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmark.cli import main
-from shelfmark.limits import BROADCAST_BYTES
+from shelfmark.limits import BATCH_BYTES, BROADCAST_BYTES, BUCKET_ROWS
 from shelfmark.queries.runs_sql import QUERY_SET
+from shelfmark.sources.buckets import Buckets
+from shelfmark.sources.products import LABELLED_ROLES
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming import matching, standing
 from shelfmark.streaming.arrivals import catch_up, labelled_stream, unlabelled_stream
@@ -32,12 +35,15 @@ class Landing:
         self.labelled = labelled_stream(spark, f"{root}/labelled", MCH)
         self.unlabelled = unlabelled_stream(spark, f"{root}/unlabelled", MCH)
 
-    def deliver(self, folder: str, **columns: list) -> None:
-        stored = {MCH.stored_names().get(role, role): values for role, values in columns.items()}
+    def deliver(self, folder: str, without: str | None = None, **columns: list) -> None:
+        """Add a file in which all other columns are null."""
+        types = dict.fromkeys(LABELLED_ROLES, pa.string()) | {"updated_at": pa.timestamp("us")}
+        columns = {role: pa.nulls(len(columns["scan_cd"]), kind) for role, kind in types.items()} | columns
+        stored = {MCH.stored_names().get(role, role): values for role, values in columns.items() if role != without}
         pq.write_to_dataset(pa.table(stored), self.root / folder)
 
-    def table(self, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/by_{key[0]}", key)
+    def table(self, *key: str, **options: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/by_{key[0]}", key, **options)
 
     def run_twice(self, job: DataStreamWriter) -> None:
         """Catch up, then lose the record of that, as a crash after writing would, so that the batch is replayed."""
@@ -60,8 +66,24 @@ def filed(frame):
     return frame(scan_cd=[10, 11], block=["a", "a"], text=["tea", "soap"], **path)
 
 
-def test_candidates_are_appended_once(spark, landing, filed, vectoriser, tmp_path):
-    job = matching.append_candidates(landing.unlabelled, filed, vectoriser, 0.99, MCH, f"{tmp_path}/candidates")
+@pytest.fixture
+def by_block(filed) -> Buckets:
+    return Buckets.of(filed, "block")
+
+
+def spoil_buckets(folder: Path, column: str, spared: str | None) -> int:
+    """Deliberately corrupt the rows of all buckets but one, so that reading any of them would fail."""
+    others = [path for path in folder.glob("**/bucket_of_*/*.parquet") if spared not in pq.read_table(path)[column].to_pylist()]
+    for path in others:
+        content = path.read_bytes()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(len(content) - 4 - footer) + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    return len(others)
+
+
+def test_candidates_are_appended_once(spark, landing, by_block, vectoriser, tmp_path):
+    job = matching.append_candidates(landing.unlabelled, by_block, vectoriser, 0.99, MCH, f"{tmp_path}/candidates")
     for key, text in [(1, "Teas"), (2, "SOAP")]:
         landing.deliver("unlabelled", scan_cd=[key, key, 3], block=["a", "a", "b"], text=[text] * 3)
         landing.run_twice(job)
@@ -71,16 +93,16 @@ def test_candidates_are_appended_once(spark, landing, filed, vectoriser, tmp_pat
 
 def test_a_match_is_only_replaced_by_a_better_one(landing, frame, vectoriser):
     waiting, table = frame(scan_cd=[1, 2, 3], block=["a", "b", "c"], text=["tea"] * 3), landing.table("scan_cd")
-    job = matching.improve_matches(landing.labelled, waiting, vectoriser, MCH, table)
+    job = matching.improve_matches(landing.labelled, Buckets.of(waiting, "block"), vectoriser, MCH, table)
     for keys, texts in [([21, 22, 23], ["green tea", "tea", "tea"]), ([31, 12, 13], ["tea", "green tea", "tea"])]:
         landing.deliver("labelled", scan_cd=keys, block=["a", "b", "c"], leaf=["teas"] * 3, text=texts)
         landing.run_twice(job)
     assert tuples_of(table.read().select("scan_cd", "scan_cd_matched")) == [(1, 31), (2, 22), (3, 13)]
 
 
-def test_late_rows_are_added_to_their_own_day_once(landing, filed, vectoriser):
+def test_late_rows_are_added_to_their_own_day_once(landing, by_block, vectoriser):
     table = landing.table("update_day")
-    job = matching.track_daily_coverage(landing.unlabelled, filed, vectoriser, 0.99, table)
+    job = matching.track_daily_coverage(landing.unlabelled, by_block, vectoriser, 0.99, table)
     for days, texts in [([MAY, JULY, None], ["tea", "12", "tea"]), ([MAY, MAY, MAY], ["tea", "battery", None])]:
         landing.deliver("unlabelled", scan_cd=[1, 1, 2], block=["a"] * 3, text=texts, updated_at=days)
         landing.run_twice(job)
@@ -122,6 +144,60 @@ def test_products_are_released_as_of_their_blocks_earliest_labelled_row(landing)
     assert tuples_of(queue.read()) == [(1, "a", MAY, JUNE), (2, "b", JULY, JULY), (3, "c", MAY, None)]
 
 
+@pytest.mark.parametrize("sink", ["folder", "table"])
+def test_a_foreign_checkpoint_or_a_missing_column_changes_nothing(landing, by_block, vectoriser, tmp_path, sink):
+    table = landing.table("scan_cd")
+    if sink == "folder":
+        side, job = "unlabelled", matching.append_candidates(landing.unlabelled, by_block, vectoriser, 0, MCH, table.path)
+    else:
+        side, job = "labelled", standing.keep_vectorised_catalogue(landing.labelled, vectoriser, MCH, table)
+
+    def written() -> dict[Path, int]:
+        return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("**/*")}
+
+    landing.deliver(side, scan_cd=[1], block=["a"], text=["tea"])
+    catch_up(job, f"{tmp_path}/checkpoint")
+    after_one_batch = written()
+    landing.deliver(side, scan_cd=[2], block=["a"], text=["soap"])
+    with pytest.raises(StreamingQueryException, match="written under another checkpoint"):
+        catch_up(job, f"{tmp_path}/new checkpoint")
+    landing.deliver(side, scan_cd=[3], block=["a"], without="text")
+    with pytest.raises(StreamingQueryException, match=f"/{side} lacks the column partial_desc"):
+        catch_up(job, f"{tmp_path}/checkpoint")
+    assert written() == after_one_batch
+
+
+def test_a_batch_reads_only_its_own_bucket_and_a_backlog_is_cut_up(spark, landing, frame, vectoriser, configure, tmp_path):
+    configure(BUCKET_ROWS.key, 2)
+    configure(BATCH_BYTES.key, 1)
+    path = dict.fromkeys(["leaf", "parent", "grandparent", "root"], ["teas"] * 8)
+    frame(scan_cd=range(10, 18), block=list("abcdefgh"), text=["tea"] * 8, **path).write.parquet(f"{tmp_path}/filed")
+    Buckets.kept_in(f"{tmp_path}/kept", spark.read.parquet(f"{tmp_path}/filed"), "block")
+    assert spoil_buckets(tmp_path / "kept", "block", spared="c") >= 2
+
+    reopened = Buckets.kept_in(f"{tmp_path}/kept", spark.read.parquet(f"{tmp_path}/filed"), "block")
+    for key in (1, 2):
+        landing.deliver("unlabelled", scan_cd=[key], block=["c"], text=["tea"], without="updated_at")
+    arrivals = unlabelled_stream(spark, f"{tmp_path}/unlabelled", MCH)
+    catch_up(matching.append_candidates(arrivals, reopened, vectoriser, 0, MCH, f"{tmp_path}/out"), f"{tmp_path}/c")
+    found = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted((row.scan_cd, row.scan_cd_matched) for row in found) == [(1, 12), (2, 12)]
+    assert {row.batch for row in found} == {0, 1}
+
+
+def test_only_blocks_whose_opening_changes_are_looked_up_in_the_queue(landing, configure, tmp_path):
+    configure(BUCKET_ROWS.key, 2)
+    queue, blocks = landing.table("scan_cd", MCH.block, bucket_by=MCH.block), landing.table("block", bucket_by="block")
+    job = standing.release_waiting_products(landing.unlabelled, landing.labelled, MCH, blocks, queue)
+    landing.deliver("unlabelled", scan_cd=range(8), block=list("abcdefgh"), updated_at=[MAY] * 8)
+    landing.deliver("labelled", scan_cd=range(7), block=list("bcdefgh"), leaf=["x"] * 7, updated_at=[JUNE] * 7)
+    catch_up(job, f"{tmp_path}/checkpoint")
+    assert spoil_buckets(Path(queue.path), MCH.block, spared="a") >= 2
+    landing.deliver("labelled", scan_cd=range(8), block=list("abcdefgh"), leaf=["x"] * 8, updated_at=[JULY] * 8)
+    catch_up(job, f"{tmp_path}/checkpoint")
+    assert tuples_of(landing.spark.read.parquet(f"{queue.path}/changes-00000001")) == [(0, "a", MAY, JULY)]
+
+
 def test_command_line_catches_up_with_a_landing_folder(spark, odd_folder, tmp_path):
     (tmp_path / SDM.unlabelled_table).mkdir()
     shutil.copy(f"{odd_folder}/{SDM.unlabelled_table}.parquet", tmp_path / SDM.unlabelled_table)
