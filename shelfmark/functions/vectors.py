@@ -1,8 +1,13 @@
 """Arithmetic on vectors that are stored as arrays of numbers."""
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark generates no code for an aggregate with more than a hundred fields.
+MOST_UNROLLED_DIMENSIONS = 96
+
 
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product, in double precision."""
@@ -43,7 +48,9 @@ def is_finite_vector(vector: Column | str) -> Column:
 def vector_mean(column: str, dimensions: int) -> Column:
     """Aggregate: the component-wise mean of non-null vectors.
 
-    The components share one count. An ``avg`` each would double the buffer, and make it too wide for code generation.
+    Short vectors get a sum for each component and one count for all; an ``avg`` each would double the buffer.
     """
+    if dimensions > MOST_UNROLLED_DIMENSIONS:
+        return vector_to_array(Summarizer.mean(array_to_vector(F.col(f"`{column}`").cast("array<double>"))))
     components = (f"try_divide(sum(get(`{column}`, {i})), count(*))" for i in range(dimensions))
     return F.expr(f"array({', '.join(components)})")

@@ -25,13 +25,13 @@ def broadcast_lexicon(model: TextModel) -> Broadcast:
     """The word lists and one table of the vectors of all words and pieces. Ask :func:`lexicon_fits_broadcast` first."""
     entries = _entries(model).toArrow()
     stop, forms, words, pieces = (entries.filter(pc.field("kind") == k) for k in ("stop", "form", "word", "piece"))
+    forms, words = forms.filter(pc.field("lemma").is_valid()), words.filter(pc.field("word").is_valid())
     piece_rows = {piece: row for row, piece in enumerate(pieces["word"].to_pylist(), start=len(words))}
-    # A plain namespace, because executors unpickle a broadcast without having this package's classes.
+    # A plain namespace, because executors unpickle a broadcast without having this package's classes. Its hash
+    # tables are built then, once per worker. The lemma of a stop word is None.
     lexicon = SimpleNamespace(
-        stop_words=stop["word"].combine_chunks(),
-        forms=forms["word"].combine_chunks(),
-        lemmas=forms["lemma"].combine_chunks(),
-        words=words["word"].combine_chunks(),
+        lemmas=dict(zip(_strings(forms["word"]), _strings(forms["lemma"]))) | dict.fromkeys(_strings(stop["word"])),
+        words=dict(zip(_strings(words["word"]), range(len(words)))),
         pieces=piece_rows,
         longest_piece=max(map(len, piece_rows), default=0),
         table=as_matrix(pa.concat_tables([words, pieces])["embedding"].combine_chunks()),
@@ -43,9 +43,7 @@ def look_up(broadcast: Broadcast, token_lists: pa.ListArray) -> WordSequences:
     """The vectors that stand for each text's tokens: none for a stop word, else its lemma's or that lemma's pieces'."""
     lexicon = broadcast.value
     encoded = token_lists.flatten().dictionary_encode()
-    tokens = encoded.dictionary
-    lemmas = pc.coalesce(lexicon.lemmas.take(pc.index_in(tokens, lexicon.forms)), tokens)
-    lemmas = pc.if_else(pc.is_in(tokens, lexicon.stop_words), None, lemmas)
+    lemmas = [lexicon.lemmas.get(token, token) for token in _strings(encoded.dictionary)]
     per_token = _table_rows(lemmas, lexicon).take(encoded.indices)
     texts = np.repeat(np.arange(len(token_lists)), list_lengths(token_lists))
     lengths = np.bincount(texts, list_lengths(per_token), len(token_lists)).astype(np.int64)
@@ -65,16 +63,19 @@ def _entries(model: TextModel) -> DataFrame:
     return union_all(tables)
 
 
-def _table_rows(lemmas: pa.Array, lexicon: SimpleNamespace) -> pa.ListArray:
+def _strings(values: pa.Array | pa.ChunkedArray) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _table_rows(lemmas: list[str | None], lexicon: SimpleNamespace) -> pa.ListArray:
     """For each lemma, the list of the rows of the vector table that stand for it."""
-    rows = pc.index_in(lemmas, lexicon.words)
-    is_known = rows.is_valid()
-    offsets = np.cumulative_sum(is_known.to_numpy(zero_copy_only=False), dtype=np.int32, include_initial=True)
+    rows = pa.array(map(lexicon.words.get, lemmas), pa.int32())
+    is_known = rows.is_valid().to_numpy(zero_copy_only=False)
+    offsets = np.cumulative_sum(is_known, dtype=np.int32, include_initial=True)
     whole_words = pa.ListArray.from_arrays(offsets, rows.drop_null())
     if not lexicon.pieces:
         return whole_words
-    unknown = pc.if_else(is_known, None, lemmas).to_pylist()
-    in_pieces = [list(_piece_rows(lemma, lexicon)) if lemma else [] for lemma in unknown]
+    in_pieces = [[] if known else list(_piece_rows(lemma or "", lexicon)) for lemma, known in zip(lemmas, is_known)]
     return pc.if_else(is_known, whole_words, pa.array(in_pieces, whole_words.type))
 
 

@@ -73,3 +73,8 @@ def test_vector_arithmetic(frame):
 def test_only_whole_finite_vectors_are_usable(frame):
     rows = frame(v=[[0.0], [], None, [1.0, None], [float("nan")], [float("-inf")]])
     assert values(rows, is_finite_vector("v")) == [True] + [False] * 5
+
+
+def test_the_mean_of_wide_vectors(frame):
+    rows = frame(v=[[1] * 768, [*[2] * 767, 4]])
+    assert rows.agg(vector_mean("v", 768)).first()[0] == [*[1.5] * 767, 2.5]
