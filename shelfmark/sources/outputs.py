@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.settings import RunSettings
+from shelfmark.sources.scratch import materialise, scratch_scope
 from shelfmark.sources.stores import FolderStore, Store
 from shelfmark.taxonomy import Taxonomy
 
 # The columns of the run log. `test_auc` holds an accuracy; the name is the one that reports already read.
 LOG_SCHEMA = "run_model_type string, desc_type string, embed_type string, test_auc float, refresh_date string"
+LOG_KEY = ["run_model_type", "desc_type", "embed_type", "refresh_date"]
 
 # Building ORC's string dictionaries takes most of a snapshot's writing time and saves only a tenth of its size.
 ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
@@ -32,8 +34,8 @@ class Outputs:
     def dated_path(self, settings: RunSettings, artefact: str) -> str:
         return f"{self.archive}/{settings.taxonomy.name}/{artefact}/refresh_date={settings.refresh_date}"
 
-    def model_path(self, settings: RunSettings) -> str:
-        return self.dated_path(settings, f"model_{settings.embed_type}_{settings.desc_type}")
+    def model_path(self, settings: RunSettings, kind: str = "model") -> str:
+        return self.dated_path(settings, f"{kind}_{settings.embed_type}_{settings.desc_type}")
 
     def write_snapshot(self, rows: DataFrame, settings: RunSettings, artefact: str) -> DataFrame:
         """Replace the run date's ORC snapshot of ``artefact`` and return it, read back."""
@@ -44,7 +46,7 @@ class Outputs:
         return self.tables.spark.read.load(self.dated_path(settings, artefact), format="orc", schema=schema)
 
     def publish(self, candidates: DataFrame, taxonomy: Taxonomy) -> None:
-        self.tables.write(candidates, taxonomy.candidates_table, "overwrite")
+        self.tables.replace(candidates, taxonomy.candidates_table)
 
     def published(self, taxonomy: Taxonomy) -> DataFrame:
         return self.tables.read(taxonomy.candidates_table)
@@ -56,7 +58,7 @@ class Outputs:
         return self.tables.read(taxonomy.log_table, LOG_SCHEMA)
 
     def append_to_log(self, accuracies: DataFrame, settings: RunSettings) -> None:
-        """Log rows of ``refresh_date, accuracy``, except those that an earlier attempt at the same run has logged."""
+        """Log rows of ``refresh_date, accuracy``, in place of what an earlier attempt at the same run has logged."""
         entries = accuracies.select(
             F.lit(settings.taxonomy.name).alias("run_model_type"),
             F.lit(settings.desc_type).alias("desc_type"),
@@ -64,5 +66,14 @@ class Outputs:
             F.col("accuracy").cast("float").alias("test_auc"),
             "refresh_date",
         )
-        new_entries = entries.subtract(self.log(settings.taxonomy).select(*entries.columns))
-        self.tables.write(new_entries, settings.taxonomy.log_table, "append")
+        table = settings.taxonomy.log_table
+        if not self.tables.has(table):
+            self.tables.write(entries, table, "append")
+            return
+        with scratch_scope(self.tables.spark):
+            entries, log = materialise(entries, "log-entries"), self.log(settings.taxonomy)
+            if log.join(entries, LOG_KEY, "left_semi").isEmpty():
+                self.tables.write(entries, table, "append")
+            else:
+                others = log.join(entries, LOG_KEY, "left_anti")
+                self.tables.replace(entries.unionByName(others, allowMissingColumns=True), table)

@@ -1,5 +1,6 @@
 """Named tables, kept either as files in a folder or in a Spark catalog."""
 
+import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfmark.sources import folders
+from shelfmark.sources.scratch import materialise, scratch_scope
 
 
 class MissingColumnError(ValueError):
@@ -40,6 +42,10 @@ class Store(ABC):
     def has(self, name: str) -> bool:
         """Whether the table exists."""
 
+    @abstractmethod
+    def replace(self, rows: DataFrame, name: str) -> None:
+        """Make ``rows``, which may be derived from it, the whole table. If they fail, it stays as it was."""
+
 
 @dataclass(frozen=True)
 class FolderStore(Store):
@@ -61,6 +67,19 @@ class FolderStore(Store):
     def has(self, name: str) -> bool:
         return folders.exists(self.spark, self.path(name))
 
+    def replace(self, rows: DataFrame, name: str) -> None:
+        """Write beside the table, and switch once that has succeeded. The old version is kept in ``_versions``."""
+        version = f"{self.root}/_versions/{name}-{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}"
+        rows.write.save(f"{version}-next", format=self.file_format, mode="errorifexists")
+        if was_there := self.has(name):
+            folders.rename(self.spark, self.path(name), f"{version}-replaced")
+        try:
+            folders.rename(self.spark, f"{version}-next", self.path(name))
+        except BaseException:
+            if was_there:
+                folders.rename(self.spark, f"{version}-replaced", self.path(name))
+            raise
+
 
 @dataclass(frozen=True)
 class CatalogStore(Store):
@@ -80,3 +99,8 @@ class CatalogStore(Store):
 
     def has(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+
+    def replace(self, rows: DataFrame, name: str) -> None:
+        """Compute the rows first. The copy that follows is as atomic as the catalog's table format makes it."""
+        with scratch_scope(self.spark):
+            self.write(materialise(rows, "replacement"), name, "overwrite")
