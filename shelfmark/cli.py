@@ -1,22 +1,28 @@
-"""The command line: ``refresh`` a taxonomy, catch up with a ``stream``, store a ``query``, or ``list`` them."""
+"""The command line: build a ``model``, ``refresh`` a taxonomy, catch up with a ``stream``, or store a ``query``."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from shelfmark.plans.refresh import Refresh
 from shelfmark.queries.index import ready_made_queries
+from shelfmark.queries.inputs import OPTIONS
 from shelfmark.session import session_builder
 from shelfmark.settings import PRESETS, RunSettings, preset
 from shelfmark.sources.outputs import Outputs
+from shelfmark.sources.pretrained import model_from_files
 from shelfmark.sources.scratch import scratch_scope
-from shelfmark.sources.stores import CatalogStore, FolderStore
+from shelfmark.sources.stores import CatalogStore, FolderStore, Store
 from shelfmark.sources.text_model import EMBED_TYPES, TextModel
 from shelfmark.streaming.jobs import JOB_NAMES, StreamJobs
 from shelfmark.taxonomy import DESC_TYPES
 
 SETTING_OPTIONS = ("refresh_date", "desc_type", "embed_type", "threshold", "train_fraction", "evaluate", "publish")
 INPUT_HELP = "folder that holds the input tables as <table>.parquet"
+MODEL_HELP = "folder of a saved text model to use instead of the input's model tables"
+NETWORK_HELP = "folder with model.onnx and tokenizer.json"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,6 +42,16 @@ def argument_parser() -> argparse.ArgumentParser:
     matching.add_argument("--embed-type", choices=EMBED_TYPES, help="how a description becomes a vector")
     matching.add_argument("--threshold", type=float, help="lowest score that counts; -1 keeps all pairs")
     matching.add_argument("--train-fraction", type=float, help="share of the labelled products that is not held out")
+    model = matching.add_mutually_exclusive_group()
+    model.add_argument("--model", help=f"{MODEL_HELP}, which also sets the default --embed-type")
+    model.add_argument("--network", help=f"{NETWORK_HELP}, which implies --embed-type onnx")
+
+    build = commands.add_parser("model", help="build a text model from published word vectors")
+    build.set_defaults(command=_build_model)
+    build.add_argument("--vectors", required=True, help="text file in the format of GloVe, word2vec or fastText")
+    build.add_argument("--lemmas", help="text file with lines like 'dry -> dried dries'")
+    build.add_argument("--language", default="english", help="language of the stop words (default: english)")
+    build.add_argument("--output", required=True, help="folder for the model, to pass as --model later")
 
     refresh = commands.add_parser("refresh", parents=[matching], help="evaluate and publish candidate categories")
     refresh.set_defaults(command=_refresh)
@@ -43,9 +59,6 @@ def argument_parser() -> argparse.ArgumentParser:
     source.add_argument("--input", help=INPUT_HELP)
     source.add_argument("--database", help="[catalog.]database that holds the input tables and gets the output tables")
     refresh.add_argument("--output", required=True, help="folder for the dated archive and, with --input, the tables")
-    model = refresh.add_mutually_exclusive_group()
-    model.add_argument("--model", help="folder of a saved text model to use instead of the input's model tables")
-    model.add_argument("--network", help="folder with model.onnx and tokenizer.json, for --embed-type onnx")
     refresh.add_argument("--refresh-date", help="YYYY-MM-DD (default: today)")
     refresh.add_argument("--evaluate", action=argparse.BooleanOptionalAction, help="log the hold-out accuracy")
     refresh.add_argument("--publish", action=argparse.BooleanOptionalAction, help="replace the published candidates")
@@ -63,6 +76,11 @@ def argument_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the names that `list` shows")
     query.add_argument("--input", required=True, help=INPUT_HELP)
     query.add_argument("--output", required=True, help="folder for the result, which must not exist yet")
+    query.add_argument("--model", help=MODEL_HELP)
+    query.add_argument("--network", help=NETWORK_HELP)
+    query.add_argument("--threshold", type=float, help="lowest score that counts, for queries that have one")
+    query.add_argument("--refresh-date", help="YYYY-MM-DD, for queries that make a dated run")
+    query.add_argument("--model-output", help="root of the dated archive, for queries that save a model")
 
     commands.add_parser("list", help="describe the ready-made queries and streaming jobs").set_defaults(command=_list)
     return parser
@@ -76,9 +94,25 @@ def _settings(options: argparse.Namespace) -> RunSettings:
         raise SystemExit(f"shelfmark: {error}") from None
 
 
+def _text_model(options: argparse.Namespace, settings: RunSettings, inputs: Store) -> TextModel:
+    if options.model:
+        saved = TextModel.load(inputs.spark, options.model)
+        return saved.using(options.embed_type or saved.embed_type)
+    embed_type = options.embed_type or ("onnx" if options.network else settings.embed_type)
+    return TextModel.read(inputs, embed_type, settings.norm_p, options.network)
+
+
+def _session(*purpose: str) -> SparkSession:
+    return session_builder(" ".join(["shelfmark", *purpose])).getOrCreate()
+
+
+def _build_model(options: argparse.Namespace) -> None:
+    model_from_files(_session("model"), options.vectors, options.lemmas, options.language).save(options.output)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     settings = _settings(options)
-    spark = session_builder(f"shelfmark {options.taxonomy} refresh").getOrCreate()
+    spark = _session(options.taxonomy, "refresh")
     if options.database:
         inputs = CatalogStore(spark, options.database)
         outputs = Outputs(inputs, options.output)
@@ -88,24 +122,29 @@ def _refresh(options: argparse.Namespace) -> None:
     if options.from_archive:
         Refresh(settings, inputs, outputs).publish()
         return
-    if options.model:
-        model = TextModel.load(spark, options.model)
-    else:
-        model = TextModel.read(inputs, settings.embed_type, settings.norm_p, options.network)
-    Refresh(settings, inputs, outputs, model=model).run()
+    model = _text_model(options, settings, inputs)
+    Refresh(settings.but(embed_type=model.embed_type, norm_p=model.norm_p), inputs, outputs, model=model).run()
 
 
 def _stream(options: argparse.Namespace) -> None:
     settings = _settings(options)
-    spark = session_builder(f"shelfmark {options.taxonomy} {options.job}").getOrCreate()
-    jobs = StreamJobs(settings, FolderStore(spark, options.input), options.landing, options.output)
-    getattr(jobs, options.job)().catch_up()
+    inputs = FolderStore(_session(options.taxonomy, options.job), options.input)
+    model = _text_model(options, settings, inputs) if options.model or options.network else None
+    with scratch_scope(inputs.spark):
+        getattr(StreamJobs(settings, inputs, options.landing, options.output, model), options.job)().catch_up()
 
 
 def _query(options: argparse.Namespace) -> None:
-    spark = session_builder(f"shelfmark {options.name}").getOrCreate()
-    with scratch_scope(spark):
-        ready_made_queries()[options.name](spark, options.input).write.parquet(options.output, mode="errorifexists")
+    spark = _session(options.name)
+    chosen = {key: str(value) for name, key in OPTIONS.items() if (value := getattr(options, name)) is not None}
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
+    try:
+        with scratch_scope(spark):
+            ready_made_queries()[options.name](spark, options.input).write.parquet(options.output, mode="errorifexists")
+    finally:
+        for key in chosen:
+            spark.conf.unset(key)
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -1,9 +1,9 @@
-"""Fine-tuning the recurrent encoder, so that the products of one leaf lie closer together.
+"""Fine-tuning the recurrent encoder, so that the products of one leaf lie closer to each other than to the rest.
 
-Each training text, in both its wordings, is pulled towards the centre of its own leaf and pushed away from the
-nearest rival leaf of its block. The centres stay those of the pretrained encoder, which keeps the vectors from
-collapsing into one point. Training is one pass over all texts, divided into steps of Adam. In each step, tasks compute
-the gradient of their own rows and Spark adds those up.
+Each training text, in both its wordings, is rewarded for its lead: how much nearer it is to the centre of its own leaf
+than to the nearest rival leaf of its block. Closeness alone earns nothing, as that would draw all vectors together and
+raise wrong scores with the right ones. The centres stay those of the pretrained encoder. Training is one pass over all
+texts, divided into steps of Adam. In each step, tasks compute the gradient of their own rows and Spark adds those up.
 """
 
 import logging
@@ -62,7 +62,7 @@ def fine_tune(train: DataFrame, vectoriser: ModelVectoriser, steps: int = 10, le
 
 
 def loss_gradient(sequences: WordSequences, own: np.ndarray, rival: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The gradient, for both matrices, of the summed loss ``softplus((u.rival - u.own) / TEMPERATURE) - u.own``.
+    """The gradient, for both matrices, of the summed loss ``softplus((u.rival - u.own) / TEMPERATURE)``.
 
     ``u`` is a text's vector at unit length; ``own`` and ``rival`` hold one centre per text.
     """
@@ -74,7 +74,7 @@ def loss_gradient(sequences: WordSequences, own: np.ndarray, rival: np.ndarray,
         length[length == 0] = np.inf
         unit = total / length
         towards_rival = (rival[texts] - own[texts]) / TEMPERATURE
-        d_unit = towards_rival / (1 + np.exp(-(unit * towards_rival).sum(axis=1, keepdims=True))) - own[texts]
+        d_unit = towards_rival / (1 + np.exp(-(unit * towards_rival).sum(axis=1, keepdims=True)))
         d_total = (d_unit - unit * (unit * d_unit).sum(axis=1, keepdims=True)) / length
         gradient += [_transition_gradient(*direction, d_total) for direction in zip(states, weights)]
     return gradient

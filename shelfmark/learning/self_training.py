@@ -1,33 +1,37 @@
 """Letting confidently assigned products pass their category on to similar ones."""
 
 import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import lookup_join, semi_join, union_all
+from shelfmark.operators.grouping import anti_join, lookup_join, union_all
 from shelfmark.operators.vector_sources import VectorSource
 from shelfmark.plans.assignment import best_categories
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.buckets import Buckets
+from shelfmark.sources.scratch import materialise, scratch_scope
 
 
 def self_train(unlabelled: DataFrame, filed: DataFrame, source: VectorSource, threshold: float) -> DataFrame:
     """Assign what reaches ``threshold``, treat it as labelled, and repeat until nothing more is assigned.
 
     ``round_no`` counts the passes from 1, and so tells how many steps a category is removed from a real label.
-    Waiting products have failed against all earlier sources, so each pass only compares them with the newest, and
-    only touches the blocks that have any.
+    Waiting products have failed against all earlier sources, so each pass only compares them with the newest. The rows
+    are stored once by product and once by block; a pass reads the buckets that it needs and writes its assignments.
     """
-    columns = ("scan_cd", "block", source.column)
-    waiting = unlabelled.select(*columns)
-    matches = best_categories(waiting, filed, source, threshold)
+    spark, rows = unlabelled.sparkSession, unlabelled.select("scan_cd", "block", source.column)
     assigned: list[DataFrame] = []
-    for number in itertools.count(1):
-        rows = materialise(lookup_join(waiting, matches, ["scan_cd"], "left"), "self-training")
-        sources = rows.where(F.col("leaf").isNotNull())
-        assigned.append(sources.select("scan_cd", "leaf", F.lit(number).alias("round_no"), "scan_cd_matched", SCORE))
-        if sources.isEmpty():
-            return union_all(assigned).distinct()
-        waiting = rows.where(F.col("leaf").isNull()).select(*columns)
-        matches = best_categories(semi_join(waiting, sources, ["block"]), sources, source, threshold)
+    with scratch_scope(spark) as scope:
+        by_product, by_block = in_parallel(spark, [partial(Buckets.of, rows, key) for key in ("scan_cd", "block")])
+        waiting, sources = rows, filed
+        for number in itertools.count(1):
+            matches = best_categories(waiting, sources, source, threshold).withColumn("round_no", F.lit(number))
+            newest = materialise(matches.select("scan_cd", "leaf", "round_no", "scan_cd_matched", SCORE), "assigned")
+            assigned.append(scope.keep(newest))
+            if newest.isEmpty():
+                return union_all(assigned)
+            sources = materialise(lookup_join(by_product.near(newest), newest, ["scan_cd"]), "new-sources")
+            waiting = anti_join(by_block.rows_for(sources), union_all(assigned), ["scan_cd"])

@@ -1,7 +1,7 @@
 """The row sets of a run: products to learn from, products to test on and products to score."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.draws import SEED, draw_below
 from shelfmark.operators.grouping import anti_join, first_per, semi_join, union_all, with_running_total
 from shelfmark.settings import TRAIN_FRACTION
+from shelfmark.sources.scratch import materialise
 from shelfmark.taxonomy import PATH
 
 LABELLED_COLUMNS = ("scan_cd", "scan_desc", *PATH, "block", "text")
@@ -30,6 +31,12 @@ class Split:
     seed: int = SEED
     # Columns that tell stacked tables apart, each of which is split on its own.
     within: Sequence[str] = ()
+    # The rows of drawn products that have no leaf at all, once :meth:`settled` has found them.
+    never_filed: DataFrame | None = None
+
+    def settled(self) -> "Split":
+        """The same split with its only join done, for a job that reads the held-out rows more than once."""
+        return replace(self, never_filed=materialise(self._never_filed, "never-filed"))
 
     @property
     def is_drawn(self) -> Column:
@@ -47,8 +54,7 @@ class Split:
     @property
     def held_out(self) -> DataFrame:
         """All rows of the products without a training row: those not drawn, and those that have no leaf at all."""
-        never_filed = anti_join(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
-        return self.labelled.where(~self.is_drawn).unionByName(never_filed)
+        return self.labelled.where(~self.is_drawn).unionByName(self._never_filed)
 
     @property
     def test(self) -> DataFrame:
@@ -60,6 +66,12 @@ class Split:
         """The rows without a leaf of training products, which belong to neither side."""
         return semi_join(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
 
+    @property
+    def _never_filed(self) -> DataFrame:
+        if self.never_filed is not None:
+            return self.never_filed
+        return anti_join(self._drawn_without_leaf, self.train, [*self.within, "scan_cd"])
+
     @property
     def _drawn_without_leaf(self) -> DataFrame:
         return self.labelled.where(F.col("leaf").isNull() & self.is_drawn)

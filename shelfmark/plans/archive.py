@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.scores import SCORE, grade
-from shelfmark.operators.grouping import first_per, union_all
-from shelfmark.plans.refresh import CANDIDATES, MATCHING_COLUMNS
+from shelfmark.concurrency import in_parallel
+from shelfmark.operators.grouping import union_all
+from shelfmark.plans.refresh import CANDIDATES, MATCHING_COLUMNS, Refresh
 from shelfmark.settings import RunSettings
 from shelfmark.sources.outputs import Outputs
 
@@ -30,22 +30,16 @@ def inventory(outputs: Outputs, runs: Sequence[RunSettings]) -> DataFrame:
     )
 
 
-def proposal_changes(outputs: Outputs, earlier: RunSettings, later: RunSettings) -> DataFrame:
+def proposal_changes(earlier: Refresh, later: Refresh) -> DataFrame:
     """The till descriptions whose top proposed leaf was ``added``, ``dropped`` or ``moved`` between two runs.
 
     Descriptions are compared rather than products, since the product that stands for one may differ between runs.
     """
-    leaf = later.taxonomy.leaf
-
-    def proposals(run: RunSettings) -> DataFrame:
-        candidates = outputs.snapshot(run, CANDIDATES).dropna(subset=["scan_desc", leaf])
-        top = first_per(candidates, ["scan_desc"], [grade().desc(), "scan_cd_matched", leaf])
-        return top.select("scan_desc", leaf, SCORE)
-
-    before = proposals(earlier).toDF("scan_desc", "previous_leaf", "previous_score")
+    before, after = in_parallel(later.outputs.tables.spark, [earlier.proposals, later.proposals])
     change = (
         F.when(F.col("previous_leaf").isNull(), "added")
-        .when(F.col(leaf).isNull(), "dropped")
-        .when(F.col(leaf) != F.col("previous_leaf"), "moved")
+        .when(F.col("leaf").isNull(), "dropped")
+        .when(F.col("leaf") != F.col("previous_leaf"), "moved")
     )
-    return proposals(later).join(before, "scan_desc", "full").withColumn("change", change).dropna(subset=["change"])
+    compared = after.join(before.toDF("scan_desc", "previous_leaf", "previous_score"), "scan_desc", "full")
+    return later.settings.taxonomy.with_stored_names(compared.withColumn("change", change).dropna(subset=["change"]))

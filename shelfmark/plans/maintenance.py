@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.concurrency import in_parallel
 from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import anti_join, pad_groups, semi_join, union_all
+from shelfmark.operators.grouping import first_per, pad_groups, semi_join, union_all
 from shelfmark.operators.match import scored_pairs
 from shelfmark.operators.split import Split, current_rows
 from shelfmark.operators.vector_sources import Vectoriser
@@ -51,17 +51,21 @@ class Delivery(NamedTuple):
 
 
 class CandidateTable:
-    """The pairs of current product versions that reach a threshold, with the labelled product's leaf.
+    """The pairs of current product versions that reach a threshold, with the labelled product's leaf."""
 
-    ``carried_over`` tells whether a pair came through the latest update without being scored again.
-    """
+    PAIR = ["scan_cd", "scan_cd_matched"]
 
     def __init__(self, spark: SparkSession, path: str, taxonomy: Taxonomy, vectoriser: Vectoriser, threshold: float):
-        self.table = VersionedTable(spark, path, ["scan_cd", "scan_cd_matched"])
+        self.table = VersionedTable(spark, path, self.PAIR, deleted_without=SCORE)
         self.leaf = taxonomy.leaf
         self.vectoriser = vectoriser
         self.threshold = threshold
 
+    def read(self) -> DataFrame:
+        """The pairs. ``carried_over`` tells whether one came through the latest update without being scored again."""
+        carried_over = F.col("scored_in") < self.table.next_version() - 1
+        return self.table.read().withColumn("carried_over", carried_over).drop("scored_in")
+
     def rebuild(self, rows: Delivery) -> None:
         """Score everything."""
         with scratch_scope(self.table.spark):
@@ -69,23 +73,30 @@ class CandidateTable:
             self.table.replace(self._score(unlabelled, labelled))
 
     def update(self, known: Delivery, changes: Delivery) -> None:
-        """Apply ``changes`` to a table that reflects the ``known`` rows, scoring only pairs with a revised product.
+        """Apply ``changes`` to a table that reflects the ``known`` rows.
 
-        A late row that is older than its product's known version revises nothing.
+        Only the changed products and those in their blocks are ranked, and only pairs with a revised product are
+        scored, written or deleted. A late row that is older than its product's known version revises nothing.
         """
+        histories = [
+            union_all([old.withColumn("is_revised", F.lit(False)), new.withColumn("is_revised", F.lit(True))])
+            for old, new in zip(known, changes)
+        ]
         with scratch_scope(self.table.spark):
+            changed = self._current(semi_join(rows, new, ["scan_cd"]) for rows, new in zip(histories, changes))
+            new_labelled, new_queries = (rows.where("is_revised") for rows in changed)
             labelled, unlabelled = self._current(
-                union_all([old.withColumn("is_revised", F.lit(False)), new.withColumn("is_revised", F.lit(True))])
-                for old, new in zip(known, changes)
+                semi_join(rows, semi_join(rows, partners, ["block"]), ["scan_cd"])
+                for rows, partners in zip(histories, (new_queries, new_labelled))
             )
-            new_queries, new_labelled = unlabelled.where("is_revised"), labelled.where("is_revised")
-            kept = anti_join(self.table.read(), new_queries, ["scan_cd"])
-            kept = anti_join(kept, new_labelled.select("scan_cd").toDF("scan_cd_matched"), ["scan_cd_matched"])
-            fresh = [
-                self._score(new_queries, semi_join(labelled, new_queries, ["block"])),
-                self._score(semi_join(unlabelled.where("NOT is_revised"), new_labelled, ["block"]), new_labelled),
+            stored = self.table.read().select(*self.PAIR)
+            fresh_or_stale = [
+                self._score(new_queries, labelled),
+                self._score(unlabelled.where("NOT is_revised"), new_labelled),
+                semi_join(stored, new_queries, ["scan_cd"]),
+                semi_join(stored, new_labelled.select("scan_cd").toDF("scan_cd_matched"), ["scan_cd_matched"]),
             ]
-            self.table.replace(union_all([kept.withColumn("carried_over", F.lit(True)), *fresh]))
+            self.table.upsert(first_per(union_all(fresh_or_stale), self.PAIR, [SCORE]))
 
     def _current(self, tables: Iterable[DataFrame]) -> list[DataFrame]:
         def current(rows: DataFrame) -> DataFrame:
@@ -101,7 +112,8 @@ class CandidateTable:
             self.vectoriser,
             min_score=self.threshold,
         )
-        return pairs.withColumnRenamed("leaf_matched", self.leaf).withColumn("carried_over", F.lit(False))
+        version = F.lit(self.table.next_version())
+        return pairs.withColumnRenamed("leaf_matched", self.leaf).withColumn("scored_in", version)
 
 
 def backfill_log(

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.concurrency import in_parallel
-from shelfmark.functions.scores import SCORE
-from shelfmark.operators.grouping import across_cores
-from shelfmark.operators.match import scored_pairs
+from shelfmark.functions.scores import SCORE, grade
+from shelfmark.operators.grouping import across_cores, first_per
+from shelfmark.operators.match import best_matches, scored_pairs
 from shelfmark.operators.scoring import matched
 from shelfmark.operators.split import Split, run_sets, union_sets
 from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
 from shelfmark.settings import RunSettings
+from shelfmark.sources import folders
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.products import Products
 from shelfmark.sources.scratch import scratch_scope
@@ -136,6 +137,19 @@ class Refresh:
         self.outputs.write_snapshot(settings.taxonomy.with_stored_names(pairs), settings, CANDIDATES)
         logger.info("archived the candidates in %s", self.outputs.dated_path(settings, CANDIDATES))
 
+    def proposals(self) -> DataFrame:
+        """Each till description's top ``leaf`` with its score: from this date's archive, or else without any pairs."""
+        settings = self.settings
+        if folders.exists(self._inputs.spark, f"{self.outputs.dated_path(settings, CANDIDATES)}/_SUCCESS"):
+            pairs = self.outputs.snapshot(settings, CANDIDATES).withColumnRenamed(settings.taxonomy.leaf, "leaf")
+            pairs = pairs.dropna(subset=["scan_desc", "leaf"])
+            top = first_per(pairs, ["scan_desc"], [grade().desc(), "scan_cd_matched", "leaf"])
+        else:
+            queries = self.row_sets["pred"].dropna(subset=["scan_desc"]).drop("scan_cd")
+            filed = self._products.filed.select("scan_cd", "leaf", "block", "text")
+            top = best_matches(queries, filed, self.vectoriser, per=["scan_desc"], min_score=settings.threshold)
+        return top.withColumnRenamed("leaf_matched", "leaf").select("scan_desc", "leaf", SCORE)
+
     def publish(self) -> None:
         """Replace the published table by this date's archived candidates. On an earlier date, this is a rollback."""
         self.outputs.publish(self.outputs.snapshot(self.settings, CANDIDATES), self.settings.taxonomy)

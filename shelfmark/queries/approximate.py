@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.quantiles import pair_score_quantiles
 from shelfmark.plans import approximate, audit
-from shelfmark.queries.inputs import assignment_inputs, read_products
-from shelfmark.settings import THRESHOLD
+from shelfmark.queries.inputs import assignment_inputs, read_products, threshold
 from shelfmark.taxonomy import MCH, SDM
 
 
 def approx_best_match(spark: SparkSession, folder: str) -> DataFrame:
-    """An sdm match for every product that has one, and nearly always its best. Very large blocks use an index."""
+    """An sdm match for every product that has one, and nearly always its best, from a part of the pairs."""
     return SDM.with_stored_names(approximate.nearly_best_categories(*assignment_inputs(spark, folder, SDM)))
 
 
 def approx_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly all distinct sdm candidates that reach the threshold. Very large blocks use an index."""
-    return SDM.with_stored_names(approximate.nearly_all_candidates(*assignment_inputs(spark, folder, SDM), THRESHOLD))
+    """Nearly all distinct sdm candidates that reach the threshold, from a part of the pairs."""
+    found = approximate.nearly_all_candidates(*assignment_inputs(spark, folder, SDM), threshold(spark))
+    return SDM.with_stored_names(found)
 
 
 def approx_unblocked_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.split import Split, choose_queries
 from shelfmark.plans import assignment, review
-from shelfmark.queries.inputs import assignment_inputs, read_products, read_vectoriser
-from shelfmark.settings import THRESHOLD
+from shelfmark.queries.inputs import assignment_inputs, read_products, read_vectoriser, threshold
 from shelfmark.sources.scratch import materialise
 from shelfmark.taxonomy import DESC_TYPES, MCH, PATH, SDM
 
@@ -19,7 +18,7 @@ def best_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def assignment_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every unlabelled sdm product with the leaf that it gets, or with the reason why it gets none."""
-    return SDM.with_stored_names(assignment.assignment_status(*assignment_inputs(spark, folder, SDM), THRESHOLD))
+    return SDM.with_stored_names(assignment.assignment_status(*assignment_inputs(spark, folder, SDM), threshold(spark)))
 
 
 def spread_by_description(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,30 +42,32 @@ def neighbour_vote(spark: SparkSession, folder: str) -> DataFrame:
 def fallback_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """An sdm leaf for as many products as possible: by short description, by long description, or by block."""
     attempts = {desc_type: read_products(spark, folder, SDM, desc_type) for desc_type in DESC_TYPES}
-    return SDM.with_stored_names(assignment.assign_with_fallbacks(attempts, read_vectoriser(spark, folder), THRESHOLD))
+    found = assignment.assign_with_fallbacks(attempts, read_vectoriser(spark, folder), threshold(spark))
+    return SDM.with_stored_names(found)
 
 
 def parent_block_match(spark: SparkSession, folder: str) -> DataFrame:
     """Good sdm matches in neighbouring blocks, for the products that have none in their own."""
     unlabelled, filed, vectoriser = assignment_inputs(spark, folder, SDM)
     parents = assignment.main_parents(read_products(spark, folder, MCH).labelled)
-    return SDM.with_stored_names(assignment.match_in_sibling_blocks(unlabelled, filed, parents, vectoriser, THRESHOLD))
+    found = assignment.match_in_sibling_blocks(unlabelled, filed, parents, vectoriser, threshold(spark))
+    return SDM.with_stored_names(found)
 
 
 def assignment_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """How many products would join each sdm category, with subtotals up to the whole catalogue."""
-    assigned = assignment.best_categories(*assignment_inputs(spark, folder, SDM), THRESHOLD, levels=PATH)
+    assigned = assignment.best_categories(*assignment_inputs(spark, folder, SDM), threshold(spark), levels=PATH)
     return SDM.with_stored_names(assignment.rollup(assigned))
 
 
 def category_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     """Three mch leaves per product for a category manager to choose from."""
-    return MCH.with_stored_names(review.category_shortlist(*assignment_inputs(spark, folder, MCH), THRESHOLD))
+    return MCH.with_stored_names(review.category_shortlist(*assignment_inputs(spark, folder, MCH), threshold(spark)))
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The products that would get an sdm leaf automatically although a second one fits almost as well."""
-    return review.close_calls(*assignment_inputs(spark, folder, SDM), THRESHOLD)
+    return review.close_calls(*assignment_inputs(spark, folder, SDM), threshold(spark))
 
 
 def match_explanation(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,4 +77,4 @@ def match_explanation(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The products without an mch category, grouped into ranges that can be labelled together."""
-    return review.unmatched_groups(*assignment_inputs(spark, folder, MCH), THRESHOLD)
+    return review.unmatched_groups(*assignment_inputs(spark, folder, MCH), threshold(spark))

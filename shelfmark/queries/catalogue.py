@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators.grouping import union_all
 from shelfmark.operators.split import Split
 from shelfmark.plans import audit, blocking, hierarchy, review
-from shelfmark.queries.inputs import read_products, read_vectoriser
-from shelfmark.settings import THRESHOLD
+from shelfmark.queries.inputs import read_products, read_vectoriser, threshold
 from shelfmark.sources.stores import FolderStore
 from shelfmark.taxonomy import MCH, SDM, TAXONOMIES
 
@@ -55,7 +54,7 @@ def taxonomy_components(spark: SparkSession, folder: str) -> DataFrame:
 def misfiled_products(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled products that look as if they belonged in another sdm leaf, and that leaf."""
     filed = read_products(spark, folder, SDM).filed
-    return SDM.with_stored_names(review.misfiled_products(filed, read_vectoriser(spark, folder), THRESHOLD))
+    return SDM.with_stored_names(review.misfiled_products(filed, read_vectoriser(spark, folder), threshold(spark)))
 
 
 def overlapping_leaves(spark: SparkSession, folder: str) -> DataFrame:

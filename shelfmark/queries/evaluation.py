@@ -13,8 +13,8 @@ from shelfmark.operators.grouping import union_all
 from shelfmark.operators.split import Split
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans import blocking, evaluation, experiments, holdout
-from shelfmark.queries.inputs import holdout_inputs, read_model, read_products, read_vectoriser
-from shelfmark.settings import PRESETS, THRESHOLD, preset
+from shelfmark.queries.inputs import holdout_inputs, read_model, read_products, read_vectoriser, threshold
+from shelfmark.settings import PRESETS, preset
 from shelfmark.taxonomy import DESC_TYPES, MCH, PATH, SDM, TAXONOMIES, Taxonomy
 
 PAIR_COLUMNS = ("scan_cd", "scan_cd_matched", "leaf", "leaf_matched", SCORE)
@@ -23,7 +23,7 @@ PAIR_COLUMNS = ("scan_cd", "scan_cd_matched", "leaf", "leaf_matched", SCORE)
 def holdout_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of a held-out and a training sdm row that reach the threshold, with the true and the proposed leaf."""
     split, vectoriser = holdout_inputs(spark, folder, SDM)
-    pairs = holdout.holdout_pairs(split.test, split.train, vectoriser, THRESHOLD)
+    pairs = holdout.holdout_pairs(split.test, split.train, vectoriser, threshold(spark))
     return holdout.with_label_names(pairs.select(*PAIR_COLUMNS), SDM)
 
 
@@ -101,7 +101,7 @@ def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage and accuracy for sdm with ever more labelled products, to show whether labelling more would pay."""
-    return experiments.learning_curve(*holdout_inputs(spark, folder, SDM), THRESHOLD)
+    return experiments.learning_curve(*holdout_inputs(spark, folder, SDM), threshold(spark))
 
 
 def _matches(spark: SparkSession, folder: str, taxonomy: Taxonomy, **options) -> DataFrame:

@@ -11,12 +11,10 @@ TOPICS = (runs, text, assignment, evaluation, catalogue, maintenance, approximat
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The topics' public functions that need nothing but a session and the input folder."""
+    """The topics' public functions, each of which takes a session and the input folder."""
     return {
         name: function
         for topic in TOPICS
         for name, function in inspect.getmembers(topic, inspect.isfunction)
-        if function.__module__ == topic.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "folder"]
+        if function.__module__ == topic.__name__ and not name.startswith("_")
     }

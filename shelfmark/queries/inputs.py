@@ -1,30 +1,63 @@
-"""Opening the input tables of a ready-made query."""
+"""The input tables and the options of a ready-made query."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.concurrency import in_parallel
 from shelfmark.operators.split import Split
 from shelfmark.operators.vectorise import ModelVectoriser, vectoriser_for
+from shelfmark.settings import THRESHOLD, RunSettings
+from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.products import Products
+from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.stores import FolderStore
 from shelfmark.sources.text_model import Dictionary, TextModel
 from shelfmark.taxonomy import Taxonomy
 
-# The queries that make dated runs use fixed dates, so that their results can be repeated.
+# The queries that make dated runs use fixed dates unless told otherwise, so that their results can be repeated.
 REFRESH_DATE = "2025-01-15"
 EARLIER_REFRESH_DATE = "2024-07-01"
 
+# The settings of the session that change what the queries do, by the name of their command-line option.
+OPTIONS = {
+    "model": "spark.shelfmark.query.model",
+    "network": "spark.shelfmark.query.network",
+    "threshold": "spark.shelfmark.query.threshold",
+    "refresh_date": "spark.shelfmark.query.refreshDate",
+    "model_output": "spark.shelfmark.query.modelOutput",
+}
+
+
+def option(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(OPTIONS[name], None)
+
+
+def threshold(spark: SparkSession, usual: float | None = THRESHOLD) -> float | None:
+    return float(chosen) if (chosen := option(spark, "threshold")) else usual
+
+
+def refresh_date(spark: SparkSession) -> str:
+    return option(spark, "refresh_date") or REFRESH_DATE
+
+
+def with_options(spark: SparkSession, settings: RunSettings) -> RunSettings:
+    return settings.but(threshold=threshold(spark, settings.threshold), refresh_date=refresh_date(spark))
+
+
+def model_outputs(spark: SparkSession) -> Outputs:
+    """Where a query keeps a model that it has fitted: under the chosen root, or else in the shared scratch folder."""
+    return Outputs.under(spark, option(spark, "model_output") or scratch_folder(spark, "models"))
+
 
 def read_products(spark: SparkSession, folder: str, taxonomy: Taxonomy, desc_type: str = "partial") -> Products:
     return Products(FolderStore(spark, folder), taxonomy, desc_type)
 
 
 def read_dictionary(spark: SparkSession, folder: str) -> Dictionary:
-    return Dictionary.read(FolderStore(spark, folder))
+    return Dictionary.read(FolderStore(spark, option(spark, "model") or folder))
 
 
 def read_model(spark: SparkSession, folder: str, embed_type: str = "word", norm_p: int = 2) -> TextModel:
-    return TextModel.read(FolderStore(spark, folder), embed_type, norm_p)
+    return TextModel.read(FolderStore(spark, option(spark, "model") or folder), embed_type, norm_p)
 
 
 def read_vectoriser(spark: SparkSession, folder: str, embed_type: str = "word", norm_p: int = 2) -> ModelVectoriser:
@@ -45,5 +78,5 @@ def holdout_inputs(
 ) -> tuple[Split, ModelVectoriser]:
     """The usual split of the labelled rows, and a vectoriser."""
     products = read_products(spark, folder, taxonomy)
-    steps = [lambda: Split(products.labelled), lambda: read_vectoriser(spark, folder, embed_type)]
+    steps = [lambda: Split(products.labelled).settled(), lambda: read_vectoriser(spark, folder, embed_type)]
     return tuple(in_parallel(spark, steps))

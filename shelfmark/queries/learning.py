@@ -20,9 +20,17 @@ from shelfmark.plans.assignment import best_categories, unmatched_rows
 from shelfmark.plans.experiments import compare_vectorisers
 from shelfmark.plans.holdout import with_label_names
 from shelfmark.plans.vocabulary import abbreviations, with_abbreviations
-from shelfmark.queries.inputs import assignment_inputs, holdout_inputs, read_dictionary, read_products, read_vectoriser
-from shelfmark.settings import THRESHOLD
-from shelfmark.sources.scratch import scratch_folder
+from shelfmark.queries.inputs import (
+    assignment_inputs,
+    holdout_inputs,
+    model_outputs,
+    read_dictionary,
+    read_products,
+    read_vectoriser,
+    refresh_date,
+    threshold,
+)
+from shelfmark.settings import preset
 from shelfmark.sources.text_model import TextModel
 from shelfmark.taxonomy import MCH, SDM
 
@@ -47,7 +55,7 @@ def naive_bayes_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def self_training(spark: SparkSession, folder: str) -> DataFrame:
     """The mch leaves that spread from the labelled products through chains of close matches."""
-    return MCH.with_stored_names(self_train(*assignment_inputs(spark, folder, MCH), THRESHOLD))
+    return MCH.with_stored_names(self_train(*assignment_inputs(spark, folder, MCH), threshold(spark)))
 
 
 def department_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +88,8 @@ def catalogue_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Fifty themes among the products that get no sdm category, which show where labels are missing."""
     unlabelled, filed, vectoriser = assignment_inputs(spark, folder, SDM)
-    return SDM.with_stored_names(cluster_products(unmatched_rows(unlabelled, filed, vectoriser, THRESHOLD), vectoriser))
+    found = cluster_products(unmatched_rows(unlabelled, filed, vectoriser, threshold(spark)), vectoriser)
+    return SDM.with_stored_names(found)
 
 
 def vector_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,16 +104,16 @@ def vector_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoder_fine_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """Tune the recurrent encoder on the sdm training products and save it. Compares it with the pretrained one."""
+    """Tune the recurrent encoder on sdm training products, save it in ``model_path``, and compare the two."""
     split, pretrained = holdout_inputs(spark, folder, SDM, "elmo")
-    path = scratch_folder(spark, "tuned-model")
+    path = model_outputs(spark).model_path(preset("sdm", refresh_date=refresh_date(spark)), "tuned_model")
     fine_tune(split.train, pretrained).save(path)
     encoders = {"pretrained": pretrained, "fine_tuned": vectoriser_for(TextModel.load(spark, path))}
-    return compare_vectorisers(split, encoders)
+    return compare_vectorisers(split, encoders).withColumn("model_path", F.when(F.col("model") == "fine_tuned", path))
 
 
 def abbreviation_gain(spark: SparkSession, folder: str) -> DataFrame:
     """What the sdm hold-out gains at the threshold if abbreviations learned from training join the dictionary."""
     split, pretrained = holdout_inputs(spark, folder, SDM)
     extended = vectoriser_for(with_abbreviations(pretrained.model, abbreviations(split.train, pretrained.model)))
-    return compare_vectorisers(split, {"pretrained": pretrained, "extended": extended}, THRESHOLD)
+    return compare_vectorisers(split, {"pretrained": pretrained, "extended": extended}, threshold(spark))

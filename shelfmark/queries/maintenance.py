@@ -7,12 +7,13 @@ from shelfmark.plans.assignment import best_categories
 from shelfmark.plans.maintenance import AssignmentTable, CandidateTable, Delivery, backfill_log
 from shelfmark.queries.inputs import (
     EARLIER_REFRESH_DATE,
-    REFRESH_DATE,
     assignment_inputs,
     read_products,
     read_vectoriser,
+    refresh_date,
+    threshold,
 )
-from shelfmark.settings import THRESHOLD, preset
+from shelfmark.settings import preset
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.products import updated_before
 from shelfmark.sources.scratch import scratch_folder
@@ -29,7 +30,7 @@ def assignment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     is_early = updated_before(EARLIER_REFRESH_DATE)
     early = best_categories(unlabelled.where(is_early), filed.where(is_early), vectoriser)
     assignments.merge(early, EARLIER_REFRESH_DATE)
-    assignments.merge(best_categories(unlabelled, filed, vectoriser), REFRESH_DATE)
+    assignments.merge(best_categories(unlabelled, filed, vectoriser), refresh_date(spark))
     return assignments.table.read()
 
 
@@ -39,10 +40,10 @@ def incremental_candidates(spark: SparkSession, folder: str) -> DataFrame:
     is_old = F.coalesce(updated_before(CHANGES_FROM), F.lit(True))
     known = Delivery(products.labelled.where(is_old), products.unlabelled.where(is_old))
     changes = Delivery(products.labelled.where(~is_old), products.unlabelled.where(~is_old))
-    candidates = CandidateTable(spark, scratch_folder(spark, "candidates"), SDM, vectoriser, THRESHOLD)
+    candidates = CandidateTable(spark, scratch_folder(spark, "candidates"), SDM, vectoriser, threshold(spark))
     candidates.rebuild(known)
     candidates.update(known, changes)
-    return candidates.table.read()
+    return candidates.read()
 
 
 def metrics_backfill(spark: SparkSession, folder: str) -> DataFrame:

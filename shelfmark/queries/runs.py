@@ -7,7 +7,7 @@ from shelfmark.operators.split import Split, choose_queries, leaf_balance, leaf_
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.archive import inventory, proposal_changes
 from shelfmark.plans.refresh import Refresh
-from shelfmark.queries.inputs import EARLIER_REFRESH_DATE, REFRESH_DATE, read_products
+from shelfmark.queries.inputs import EARLIER_REFRESH_DATE, REFRESH_DATE, option, read_model, read_products, with_options
 from shelfmark.settings import THRESHOLD, RunSettings, preset
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.scratch import scratch_folder
@@ -62,7 +62,7 @@ def saved_model_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the mch text model, then vectorise the unlabelled products as a later job would: from that copy alone."""
     run = _new_run(spark, folder, MCH_RUN)
     run.save_model()
-    vectoriser = vectoriser_for(TextModel.load(spark, run.outputs.model_path(MCH_RUN)))
+    vectoriser = vectoriser_for(TextModel.load(spark, run.outputs.model_path(run.settings)))
     texts = read_products(spark, folder, MCH).unlabelled.select("scan_cd", "text").distinct()
     return MCH.with_stored_names(vectoriser.vectorise(texts))
 
@@ -72,8 +72,8 @@ def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     abandoned = _new_run(spark, folder, MCH_RUN)
     abandoned.check_inputs()
     in_parallel(spark, [abandoned.save_model, abandoned.log_accuracy])
-    Refresh(MCH_RUN, FolderStore(spark, folder), abandoned.outputs).run()
-    return inventory(abandoned.outputs, [MCH_RUN]).drop("refresh_date")
+    _run(spark, folder, abandoned.settings, abandoned.outputs).run()
+    return inventory(abandoned.outputs, [abandoned.settings]).drop("refresh_date")
 
 
 def refresh_successive_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +86,7 @@ def refresh_successive_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What an mch run would change against that of mid-2024, to look over before it is published."""
-    earlier, later = _successive_runs(spark, folder)
-    in_parallel(spark, [earlier.archive_candidates, later.archive_candidates])
-    return proposal_changes(later.outputs, earlier.settings, later.settings)
+    return proposal_changes(*_successive_runs(spark, folder))
 
 
 def label_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,14 +112,21 @@ def query_set(spark: SparkSession, folder: str) -> DataFrame:
     return SDM.with_stored_names(choose_queries(products.unlabelled, Split(products.labelled).train))
 
 
+def _run(
+    spark: SparkSession, folder: str, settings: RunSettings, outputs: Outputs, known_before: str | None = None
+) -> Refresh:
+    model = read_model(spark, folder, settings.embed_type) if option(spark, "model") else None
+    return Refresh(settings, FolderStore(spark, folder), outputs, model=model, known_before=known_before)
+
+
 def _new_run(spark: SparkSession, folder: str, settings: RunSettings) -> Refresh:
-    return Refresh(settings, FolderStore(spark, folder), Outputs.under(spark, scratch_folder(spark, "refresh")))
+    return _run(spark, folder, with_options(spark, settings), Outputs.under(spark, scratch_folder(spark, "refresh")))
 
 
 def _successive_runs(spark: SparkSession, folder: str) -> tuple[Refresh, Refresh]:
     later = _new_run(spark, folder, MCH_RUN)
-    settings = MCH_RUN.but(refresh_date=EARLIER_REFRESH_DATE)
-    return Refresh(settings, FolderStore(spark, folder), later.outputs, known_before=EARLIER_REFRESH_DATE), later
+    settings = later.settings.but(refresh_date=EARLIER_REFRESH_DATE)
+    return _run(spark, folder, settings, later.outputs, known_before=EARLIER_REFRESH_DATE), later
 
 
 def _completed(spark: SparkSession, folder: str, settings: RunSettings) -> Outputs:

@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators.centres import centroids
 from shelfmark.operators.grouping import union_all
 from shelfmark.operators.lemmas import lemma_rows, lemma_vector_rows, token_rows
+from shelfmark.operators.network import NetworkVectoriser, onnx_network
 from shelfmark.operators.split import in_supplier_wording
-from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans import vocabulary
-from shelfmark.queries.inputs import read_dictionary, read_model, read_products, read_vectoriser
-from shelfmark.sources.stores import FolderStore
-from shelfmark.sources.text_model import TextModel
+from shelfmark.queries.inputs import OPTIONS, option, read_dictionary, read_model, read_products, read_vectoriser
 from shelfmark.taxonomy import MCH, SDM, TAXONOMIES, Taxonomy
 
 
@@ -56,11 +54,14 @@ def attention_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return MCH.with_stored_names(read_vectoriser(spark, folder, "bert").vectorise(texts), "full")
 
 
-def network_vectors(spark: SparkSession, folder: str, network: str) -> DataFrame:
-    """Every short description that an sdm run reads, in either wording, under the ONNX encoder in ``network``."""
+def pretrained_network_vectors(spark: SparkSession, folder: str, network: str | None = None) -> DataFrame:
+    """Every short description that an sdm run reads, in either wording, under your own ONNX network."""
+    network = network or option(spark, "network")
+    if not network:
+        raise ValueError(f"name the folder of a network with --network or in {OPTIONS['network']}")
     products = read_products(spark, folder, SDM)
     texts = union_all([products.labelled, in_supplier_wording(products.labelled), products.unlabelled])
-    vectoriser = vectoriser_for(TextModel.read(FolderStore(spark, folder), "onnx", network=network))
+    vectoriser = NetworkVectoriser(read_dictionary(spark, folder), onnx_network(spark, network))
     return SDM.with_stored_names(vectoriser.vectorise(texts.select("scan_cd", "text").distinct()))
 
 

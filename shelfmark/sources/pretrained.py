@@ -5,6 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
+from shelfmark.sources.text_model import SCHEMAS, TextModel
+
+
+def model_from_files(
+    spark: SparkSession, vectors: str, lemmas: str | None = None, language: str = "english"
+) -> TextModel:
+    """A model of static word vectors from a vector file, a lemma list if there is one, and Spark's stop words."""
+    no_lemmas = spark.createDataFrame([], SCHEMAS["lemma_forms"])
+    lemma_forms = read_lemma_list(spark, lemmas) if lemmas else no_lemmas
+    return TextModel(default_stop_words(spark, language), lemma_forms, read_word_vectors(spark, vectors))
 
 
 def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
@@ -24,10 +34,12 @@ def read_lemma_list(spark: SparkSession, path: str) -> DataFrame:
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """``word_vectors`` from the text format of GloVe, word2vec and fastText: per line a word and its numbers.
 
-    Only words that can occur as a token are kept, which also skips the count that may head the file.
+    Words are put in lower case; of several spellings, one that already was wins. Only words that can occur as a token
+    are kept, which also skips the count that may head the file.
     """
     fields = F.split(F.trim("value"), r"\s+", 2)
-    lines = spark.read.text(path).select(fields[0].alias("token"), F.get(fields, 1).alias("numbers"))
+    lines = spark.read.text(path).select(fields[0].alias("spelling"), F.get(fields, 1).alias("numbers"))
+    lines = lines.withColumn("token", F.lower("spelling"))
     words = lines.where((tokens("token") == F.array("token")) & F.col("numbers").isNotNull())
-    distinct = words.groupBy("token").agg(F.min("numbers").alias("numbers"))
-    return distinct.select("token", F.split("numbers", r"\s+").cast("array<float>").alias("embedding"))
+    preferred = F.min(F.struct(F.col("spelling") != F.col("token"), "spelling", "numbers"))["numbers"]
+    return words.groupBy("token").agg(F.split(preferred, r"\s+").cast("array<float>").alias("embedding"))

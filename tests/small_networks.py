@@ -1,37 +1,25 @@
-"""A stand-in for the pretrained network that a user would supply, since none can be downloaded here.
+"""Small networks, made up for the tests, with the files and the interface of an exported BERT-style encoder.
 
-It has the files and the interface of an exported BERT-style encoder (ONNX graph plus `tokenizer.json`), and the
-weights of the attention encoder in the model tables. The `onnx` package is not installed, so the graph is written in
-the protobuf wire format directly.
+The graph is written in the protobuf wire format directly, so that the tests do not need the ``onnx`` package.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
 
-from shelfmark.operators.arrays import as_matrix
-from shelfmark.operators.vectorise import JoinVectoriser
-from shelfmark.queries.inputs import read_model
-from shelfmark.queries.text import network_vectors
-from shelfmark.sources.folders import resolve
-from shelfmark.sources.scratch import scratch_folder
+import numpy as np
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-MOST_TOKENS = 100_000
 FLOAT, INT64 = 1, 7
 
 
-def pretrained_network_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All short sdm descriptions, vectorised by ONNX Runtime on the executors."""
-    model = read_model(spark, sf_dir, "bert")
-    vocabulary = model.word_pieces.union(model.word_vectors).limit(MOST_TOKENS + 1).toArrow()
-    if len(vocabulary) > MOST_TOKENS:
-        raise ValueError(f"the stand-in network is for vocabularies of at most {MOST_TOKENS} tokens")
-    table = as_matrix(vocabulary["embedding"].combine_chunks())
-    table = np.vstack([np.zeros_like(table[:1]), table])
-
-    folder = scratch_folder(spark, "stand-in-network")
-    _write(spark, f"{folder}/model.onnx", attention_graph(table, JoinVectoriser(model).weights))
-    _write(spark, f"{folder}/tokenizer.json", _tokenizer(vocabulary["piece"].to_pylist()))
-    return network_vectors(spark, sf_dir, folder)
+def write_network(folder: Path, vectors: dict[str, list[float]], weights: dict[str, np.ndarray]) -> str:
+    """One attention layer over the ``vectors`` of words and word pieces. An unknown token has a zero vector."""
+    table = np.array(list(vectors.values()))
+    (folder / "model.onnx").write_bytes(attention_graph(np.vstack([np.zeros_like(table[:1]), table]), weights))
+    ids = {token: number for number, token in enumerate(["[UNK]", *vectors])}
+    tokenizer = Tokenizer(models.WordPiece(ids, unk_token="[UNK]", continuing_subword_prefix=""))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(folder / "tokenizer.json"))
+    return str(folder)
 
 
 def attention_graph(table: np.ndarray, weights: dict[str, np.ndarray]) -> bytes:
@@ -64,22 +52,6 @@ def attention_graph(table: np.ndarray, weights: dict[str, np.ndarray]) -> bytes:
     return _message((1, 8), (7, graph), (8, _message((2, 17))))
 
 
-def _tokenizer(tokens: list[str]) -> bytes:
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    ids = {token: number for number, token in enumerate(["[UNK]", *tokens])}
-    tokenizer = Tokenizer(models.WordPiece(ids, unk_token="[UNK]", continuing_subword_prefix=""))
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    return tokenizer.to_str().encode()
-
-
-def _write(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, resolved = resolve(spark, path)
-    stream = file_system.create(resolved)
-    stream.write(bytearray(content))
-    stream.close()
-
-
 def _node(operator: str, inputs: list[str], output: str) -> bytes:
     return _message(*((1, name) for name in inputs), (2, output), (4, operator))
 

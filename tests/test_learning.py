@@ -7,13 +7,21 @@ from itertools import count
 import numpy as np
 import pytest
 
+from shelfmark.cli import main
+from shelfmark.learning import self_training
 from shelfmark.learning.fine_tuning import TEMPERATURE, loss_gradient
 from shelfmark.learning.naive_bayes import most_probable_departments
 from shelfmark.learning.self_training import self_train
 from shelfmark.operators.encoders import WordSequences, recurrent, unit_rows
 from shelfmark.operators.vector_sources import STORED_FEATURES
+from shelfmark.operators.vectorise import vectoriser_for
+from shelfmark.plans.holdout import holdout_pairs, is_correct
 from shelfmark.queries import learning
+from shelfmark.queries.inputs import holdout_inputs
 from shelfmark.settings import THRESHOLD
+from shelfmark.sources.outputs import Outputs
+from shelfmark.sources.scratch import materialise
+from shelfmark.sources.text_model import TextModel
 from shelfmark.taxonomy import MCH, SDM
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples_of
@@ -177,7 +185,7 @@ def test_the_fine_tuning_gradient_matches_finite_differences():
     def loss(matrices: np.ndarray) -> float:
         vectors = unit_rows(sequences.encode(lambda words: recurrent(words, *matrices)))
         to_own, to_rival = (vectors * own).sum(axis=1), (vectors * rival).sum(axis=1)
-        return (np.logaddexp(0, (to_rival - to_own) / TEMPERATURE) - to_own).sum()
+        return np.logaddexp(0, (to_rival - to_own) / TEMPERATURE).sum()
 
     slope = (loss(weights + 1e-6 * direction) - loss(weights - 1e-6 * direction)) / 2e-6
     assert (loss_gradient(sequences, own, rival, weights) * direction).sum() == pytest.approx(slope, rel=1e-6)
@@ -189,10 +197,41 @@ def test_fine_tuning_copes_with_odd_rows(spark, odd_folder):
     assert 0 < found["fine_tuned"].mean_right_score <= 1
 
 
-def test_fine_tuning_brings_held_out_products_closer_to_their_leaf(spark, large_sample_folder):
-    found = {row.model: row for row in learning.encoder_fine_tuning(spark, large_sample_folder).collect()}
-    assert found["fine_tuned"].mean_right_score > found["pretrained"].mean_right_score + 0.01
-    assert found["fine_tuned"].accuracy >= found["pretrained"].accuracy
+def test_fine_tuning_separates_leaves_and_leaves_a_model_for_refreshes(spark, large_sample_folder, odd_folder, tmp_path):
+    def gap(model: TextModel) -> float:
+        pairs = holdout_pairs(split.test.dropna(subset=["leaf"]), split.train, vectoriser_for(model))
+        means = dict(pairs.groupBy(is_correct()).avg("similarity_score").collect())
+        return means[True] - means[False]
+
+    options = ["--input", large_sample_folder, "--model-output", str(tmp_path), "--refresh-date", "2025-02-01"]
+    main(["query", "encoder_fine_tuning", *options, "--output", f"{tmp_path}/report"])
+    tuned, pretrained = sorted(spark.read.parquet(f"{tmp_path}/report").collect())
+    assert tuned.model_path == f"{tmp_path}/archive/sdm/tuned_model_elmo_partial/refresh_date=2025-02-01"
+    assert tuned.mean_right_score - tuned.mean_wrong_score > pretrained.mean_right_score - pretrained.mean_wrong_score
+    assert tuned.accuracy >= pretrained.accuracy
+    split, before = holdout_inputs(spark, large_sample_folder, SDM, "elmo")
+    assert gap(TextModel.load(spark, tuned.model_path)) > gap(before.model) + 0.01
+
+    main(["refresh", "sdm", "--input", odd_folder, "--model", tuned.model_path, "--no-publish", "--output", str(tmp_path)])
+    assert Outputs.under(spark, str(tmp_path)).log(SDM).first().embed_type == "elmo"
+
+
+def test_later_passes_of_self_training_write_only_what_they_assign(spark, frame, monkeypatch):
+    def recording(rows, purpose):
+        table = materialise(rows, purpose)
+        n_written.append(table.count())
+        return table
+
+    def at_angles(keys: list[int], degrees: list[int], **columns: list):
+        features = [[np.cos(angle), np.sin(angle)] for angle in np.radians(degrees)]
+        return frame(scan_cd=keys, block=["a"] * len(keys), features=features, **columns)
+
+    n_written = []
+    monkeypatch.setattr(self_training, "materialise", recording)
+    waiting, filed = at_angles(list(range(1, 51)), [20, 40, *[180] * 48]), at_angles([99], [0], leaf=["x"])
+    found = self_train(waiting, filed, STORED_FEATURES, 0.9).collect()
+    assert sorted(row[:4] for row in found) == [(1, "x", 1, 99), (2, "x", 2, 1)]
+    assert max(n_written) == 1
 
 
 def test_learned_abbreviations_bring_more_right_matches_over_the_threshold(spark, large_sample_folder):

@@ -1,5 +1,7 @@
 """Stored results can be updated repeatedly, and survive a write that dies halfway."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,7 +68,21 @@ def test_applying_changes_twice_changes_nothing(spark, odd_folder, vectoriser, t
     candidates.rebuild(known)
     candidates.update(known, changes)
     candidates.update(known, changes)
-    assert_same_rows(candidates.table.read(), run_sql(odd_folder, INCREMENTAL_CANDIDATES))
+    assert_same_rows(candidates.read(), run_sql(odd_folder, INCREMENTAL_CANDIDATES))
+
+
+def test_an_update_writes_only_the_pairs_of_revised_products(spark, frame, vectoriser, tmp_path):
+    def rows(keys: list[int], texts: list[str], month: int):
+        same = {"block": "a", "leaf": "x", "updated_at": datetime.datetime(2024, month, 1)}
+        return frame(scan_cd=keys, text=texts, **{name: [value] * len(keys) for name, value in same.items()})
+
+    known = Delivery(rows([10, 11], ["tea", "soap"], 5), rows([1, 2], ["tea", "tea"], 5))
+    candidates = CandidateTable(spark, str(tmp_path), SDM, vectoriser, 0.99)
+    candidates.rebuild(known)
+    candidates.update(known, Delivery(rows([10], ["battery"], 4), rows([2], ["soap"], 6)))
+    written = spark.read.parquet(f"{tmp_path}/changes-00000001").select(*candidates.PAIR, SDM.leaf)
+    assert tuples_of(written) == [(2, 10, None), (2, 11, "x")]
+    assert tuples_of(candidates.read().select(*candidates.PAIR, "carried_over")) == [(1, 10, True), (2, 11, False)]
 
 
 def test_a_backfill_only_adds_the_missing_dates(spark, odd_folder, vectoriser, tmp_path):

@@ -1,19 +1,22 @@
-"""The ONNX path, using the stand-in network, against the brute-force attention encoder that it imitates."""
+"""The ONNX path, using a small network, against the brute-force attention encoder that it imitates."""
+
+import shutil
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from _checks.operators.stand_in_network import attention_graph, pretrained_network_vectors
 from shelfmark.cli import main
 from shelfmark.operators.network import NetworkVectoriser, onnx_network
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.queries.inputs import read_dictionary
+from shelfmark.queries.text import pretrained_network_vectors
 from shelfmark.settings import preset
 from shelfmark.sources.outputs import Outputs
-from shelfmark.sources.text_model import TextModel
+from shelfmark.sources.text_model import DICTIONARY_TABLES, TextModel
 from shelfmark.taxonomy import SDM
 from tests import brute_force
+from tests.small_networks import attention_graph, write_network
 
 TOKENS = ["[UNK]", "[CLS]", "tea", "soap"]
 
@@ -30,10 +33,14 @@ def counting_network(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_all_descriptions_are_vectorised(spark, folder):
+def test_the_command_line_vectorises_all_descriptions_from_four_tables(spark, folder, tmp_path):
     model, (labelled, unlabelled) = brute_force.Model(folder, "bert"), brute_force.read_products(folder, SDM)
     texts = {(row["scan_cd"], row.get(role)) for row in labelled + unlabelled for role in ("text", "test_text")}
-    found = pretrained_network_vectors(spark, folder).collect()
+    for name in (*SDM.product_tables, *DICTIONARY_TABLES):
+        shutil.copy(f"{folder}/{name}.parquet", tmp_path)
+    network = write_network(tmp_path, model.pieces | model.words, model.weights)
+    main(["query", "pretrained_network_vectors", "--input", network, "--network", network, "--output", f"{network}/o"])
+    found = spark.read.parquet(f"{network}/o").collect()
     assert sorted(row[:2] for row in found) == sorted((key, text) for key, text in texts if model.lemmas(text))
     # The two cut unknown words into pieces differently, so only texts of known words can be compared.
     known = [row for row in found if set(model.lemmas(row.partial_desc)) <= model.words.keys()]
@@ -43,6 +50,11 @@ def test_all_descriptions_are_vectorised(spark, folder):
     assert np.allclose([row.features for row in known], [model.vector(row.partial_desc) for row in known], atol=1e-5)
 
 
+def test_the_query_asks_for_a_network(spark, odd_folder):
+    with pytest.raises(ValueError, match="--network"):
+        pretrained_network_vectors(spark, odd_folder)
+
+
 def test_a_long_text_is_read_to_its_end_in_windows(spark, frame, odd_folder, counting_network):
     network = NetworkVectoriser(read_dictionary(spark, odd_folder), onnx_network(spark, counting_network, window=5))
     found = network.vectorise(frame(text=["tea " * 12 + "soap"]), ["pooled"]).first()

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shelfmark.queries.evaluation import threshold_sweep
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 TOPICS = ("runs", "text", "assignment", "evaluation", "catalogue", "maintenance", "learning")
@@ -32,3 +33,9 @@ def test_on_sample_tables(spark, sample_folder, query, statement):
     result = query(spark, sample_folder)
     assert_same_rows(result, run_sql(sample_folder, statement))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+def test_the_threshold_sweep_scans_the_products_three_times_and_joins_nothing(spark, odd_folder, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(threshold_sweep(spark, odd_folder))
+    assert plan.count("sdm_train_test_nlp.parquet") == 3 and "Join" not in plan

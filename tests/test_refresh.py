@@ -15,9 +15,9 @@ from shelfmark.queries.runs import MCH_RUN
 from shelfmark.settings import RunSettings, preset
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.scratch import checkpoint_root
-from shelfmark.sources.stores import FolderStore, MissingColumnError
+from shelfmark.sources.stores import CatalogStore, FolderStore, MissingColumnError
 from shelfmark.sources.text_model import tables_for
-from shelfmark.taxonomy import MCH, Taxonomy
+from shelfmark.taxonomy import MCH, SDM, Taxonomy
 from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
 
 PREPARED = {"model_word_partial", "train", "train_sup", "test", "pred"}
@@ -110,6 +110,34 @@ def test_a_failed_run_publishes_nothing_and_can_be_started_again(refresh, output
     assert_same_rows(outputs.published(MCH), run_sql(odd_folder, runs_sql.MCH_REFRESH))
 
 
+def test_a_restart_on_changed_input_replaces_its_row_in_the_log(spark, refresh, outputs, odd_folder):
+    outputs.append_to_log(spark.sql("SELECT 0.5 AS accuracy, '2020-01-01' AS refresh_date"), MCH_RUN)
+    Refresh(MCH_RUN, FolderStore(spark, odd_folder), outputs, known_before="2024-07-01").log_accuracy()
+    other_run, first_attempt = sorted(rows_of(outputs.log(MCH)), key=lambda row: row["refresh_date"])
+    refresh().log_accuracy()
+    (expected,) = run_sql(odd_folder, runs_sql.MCH_EVALUATE_ONLY)
+    assert first_attempt != expected
+    assert_same_rows(outputs.log(MCH), [other_run, expected])
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_failed_publication_leaves_the_published_table(spark, tmp_path, in_catalog):
+    outputs = Outputs(CatalogStore(spark, "default") if in_catalog else FolderStore(spark, str(tmp_path)), "")
+    outputs.publish(spark.range(3), MCH)
+    with pytest.raises(Exception, match="disk full"):
+        outputs.publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"), MCH)
+    assert tuples_of(outputs.published(MCH)) == [(0,), (1,), (2,)]
+    outputs.publish(outputs.published(MCH).where("id = 1"), MCH)
+    assert tuples_of(outputs.published(MCH)) == [(1,)]
+
+
+def test_proposals_need_no_pair_table_and_equal_the_archived_ones(refresh, tmp_path):
+    direct = rows_of(refresh(threshold=0.9).proposals())
+    assert direct and not (tmp_path / "out").exists()
+    refresh(threshold=0.9).archive_candidates()
+    assert_same_rows(refresh().proposals(), direct)
+
+
 def test_a_later_run_keeps_the_earlier_archive_to_roll_back_to(refresh, outputs, odd_folder, tmp_path):
     earlier, later = refresh(refresh_date="2024-07-01", threshold=0.99), refresh()
     earlier.run()
@@ -160,6 +188,25 @@ def test_command_line_lists_and_stores_queries(spark, odd_folder, tmp_path, caps
     assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), run_sql(odd_folder, runs_sql.LABEL_COUNTS))
 
 
+def test_one_model_from_a_cased_vector_file_serves_refresh_stream_and_query(spark, frame, tmp_path):
+    (tmp_path / "vectors.txt").write_text("3 2\nTEA 9 9\ntea 3 4\nAcme 1 0\n")
+    main(["model", "--vectors", f"{tmp_path}/vectors.txt", "--output", f"{tmp_path}/model"])
+    texts, store = ["scan_desc", "partial_desc", "partial_desc_test"], FolderStore(spark, f"{tmp_path}/in")
+    labelled = frame(scan_cd=[1], **dict.fromkeys([*texts, *SDM.levels.values()], ["the Tea"]), **{SDM.block: ["b"]})
+    unlabelled = frame(scan_cd=[2], **dict.fromkeys(texts, ["ACME"]), **{SDM.block: ["b"]})
+    store.write(labelled, SDM.labelled_table, "error")
+    store.write(unlabelled, SDM.unlabelled_table, "error")
+    unlabelled.write.parquet(f"{tmp_path}/landing/{SDM.unlabelled_table}")
+
+    common = ["--input", store.root, "--model", f"{tmp_path}/model", "--threshold", "0.5", "--output"]
+    main(["refresh", "sdm", "--train-fraction", "1", *common, f"{tmp_path}/r"])
+    main(["stream", "sdm", "candidates", "--landing", f"{tmp_path}/landing", *common, f"{tmp_path}/s"])
+    main(["query", "assignment_status", *common, f"{tmp_path}/q"])
+    for result in (f"r/tables/{SDM.candidates_table}.parquet", "s/candidates", "q"):
+        found = spark.read.parquet(f"{tmp_path}/{result}").select("scan_cd", SDM.leaf, "similarity_score")
+        assert tuples_of(found) == [(2, "the Tea", pytest.approx(0.6))]
+
+
 def test_command_line_explains_a_bad_setting(odd_folder, tmp_path):
     with pytest.raises(SystemExit, match="threshold must be"):
         main(["refresh", "sdm", "--input", odd_folder, "--output", str(tmp_path), "--threshold", "90"])
