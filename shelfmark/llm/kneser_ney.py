@@ -5,35 +5,22 @@ with its last byte lowest: a shift gives its context, and a mask gives the short
 counts and estimates; tasks then score from sorted arrays of hashes.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.limits import BROADCAST_BYTES
-from shelfmark.llm.columns import look_up, text_digest, unused_name
-from shelfmark.llm.texts import by_slices, byte_lengths, factorise, owners_of, scramble, segment_sums, slices
-from shelfmark.operators.arrays import run_starts
-from shelfmark.operators.grouping import lookup_join
+from shelfmark.llm.byte_grams import SCORE_TYPE, UNIFORM, HashArrays, count_batches, score_texts
+from shelfmark.llm.columns import look_up, or_empty, text_digest, unused_name
+from shelfmark.llm.texts import by_slices
+from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.sources.scratch import materialise
 
-# Bytes that UTF-8 never uses mark where a text begins and ends.
-BEGIN, END = b"\xff", b"\xfe"
-UNIFORM = 1 / 256
-
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A task merges its counts whenever it holds this many, and passes them on once half as many are distinct.
-COUNTS_PER_TASK = 2**21
-
 # The memory that one n-gram takes while the arrays are being built.
 BYTES_PER_NGRAM = 64
 
@@ -42,7 +29,8 @@ BYTES_PER_NGRAM = 64
 class LanguageModels:
     """P(byte | context) = ``share`` of that n-gram + ``backoff`` of the context * P(byte | shorter context).
 
-    ``ngrams`` has the columns ``language`` (a hash), ``n``, ``gram``, ``share`` and ``backoff``. Store it like any table.
+    ``ngrams`` has these two and how often it was ``seen`` for each ``language`` (a hash), ``n`` and ``gram``. It can be
+    stored like any table.
     """
 
     ngrams: DataFrame
@@ -57,7 +45,7 @@ class LanguageModels:
         if not 1 <= order <= 7:
             raise ValueError(f"order must be from 1 to 7, not {order}")
         counted = docs.select("text", _language().alias("language")).mapInArrow(
-            partial(_count_batches, order=order), "language long, gram long, seen long"
+            partial(count_batches, order=order), "language long, gram long, seen long"
         )
         longest = materialise(counted.groupBy("language", "gram").agg(F.sum("seen").alias("seen")), "ngram-counts")
         return cls(materialise(_estimate(_adjusted_counts(longest, order), min_count), "ngrams"), order)
@@ -65,20 +53,34 @@ class LanguageModels:
     def with_perplexity(self, docs: DataFrame) -> DataFrame:
         """Add each text's ``perplexity`` per byte, its end included. In a language without a model it is 256.
 
-        Models too large to broadcast are joined to the texts' n-grams instead, with the same results.
+        Of models too large to broadcast, only the most frequent n-grams travel to the texts. The few n-grams of a text
+        that are not among them are looked up by a join, so the results are the same.
         """
         spark = docs.sparkSession
-        if self.ngrams.count() * BYTES_PER_NGRAM > BROADCAST_BYTES.of(spark):
-            return self._score_by_join(docs)
-        score = partial(_score, spark.sparkContext.broadcast(tuple(_HashArrays.of(self.ngrams.toArrow()))), self.order)
-        return docs.withColumn("perplexity", by_slices(score, "double", "text", _language()))
-
-    def _score_by_join(self, docs: DataFrame) -> DataFrame:
-        key = F.named_struct(F.lit("language"), _language(), F.lit("digest"), text_digest("text"))
-        tallies = by_slices(partial(_tally, self.order), "array<struct<gram long, seen long>>", "text")
-        uses = materialise(docs.select(key.alias("key"), F.inline(tallies)).select("*", "key.language"), "ngram-uses")
-
-        steps = uses.select("language", F.col("gram").alias("longest")).distinct()
+        fewest = self._fewest_sightings(BROADCAST_BYTES.of(spark) // BYTES_PER_NGRAM)
+        frequent = self.ngrams.where(F.col("seen") >= fewest).drop("seen")
+        shared = spark.sparkContext.broadcast(tuple(HashArrays.of(frequent.toArrow())))
+        score = by_slices(partial(score_texts, shared, self.order, fewest == 1), SCORE_TYPE, "text", _language())
+        found = unused_name("score")
+        if fewest == 1:
+            scored = docs.withColumn(found, score)
+        else:
+            key = F.struct(_language().alias("language"), text_digest("text").alias("digest"))
+            partly = materialise(docs.select(key.alias("key"), score.alias("score")), "partial-scores")
+            scored = look_up(docs, key, self._completed(partly), F.col("key"), found)
+        n_predicted = F.octet_length(or_empty("text")) + 1
+        return scored.withColumn("perplexity", F.exp(F.col(found)["cost"] / n_predicted)).drop(found)
+
+    def _fewest_sightings(self, most_ngrams: int) -> int:
+        """The lowest power of two such that at most ``most_ngrams`` were seen that often."""
+        magnitudes = self.ngrams.groupBy(F.length(F.bin("seen"))).count().collect()
+        return next(2**bits for bits in range(63) if sum(n for own, n in magnitudes if own > bits) <= most_ngrams)
+
+    def _completed(self, partly: DataFrame) -> DataFrame:
+        """Each ``key``'s whole ``cost``: the part that its task knew, and that of the rest from the model's table."""
+        texts = partly.select("key", "key.language", "score.*").dropDuplicates(["key"])
+        uses = texts.select("key", "language", F.explode("rest").alias("longest"))
+        steps = uses.select("language", "longest").distinct()
         steps = steps.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(self.order))))
         steps = steps.withColumn("gram", _suffix("longest", F.col("n"))).withColumn("context", F.shiftright("gram", 8))
         backoffs = self.ngrams.select("language", "n", F.shiftright("gram", 8).alias("context"), "backoff").distinct()
@@ -86,12 +88,9 @@ class LanguageModels:
         steps = lookup_join(steps, backoffs, ["language", "n", "context"], "left").fillna({"share": 0, "backoff": 1})
         chain = F.sort_array(F.collect_list(F.struct("n", "share", "backoff")))
         probability = F.aggregate(chain, F.lit(UNIFORM), lambda lower, step: step["share"] + step["backoff"] * lower)
-        costs = steps.groupBy("language", F.col("longest").alias("gram")).agg((-F.log(probability)).alias("cost"))
-
-        perplexity = F.exp(F.sum(F.col("seen") * F.col("cost")) / F.sum("seen")).alias("perplexity")
-        scores, found = lookup_join(uses, costs, ["language", "gram"]).groupBy("key").agg(perplexity), unused_name("score")
-        scored = look_up(docs, key, scores, F.col("key"), found)
-        return scored.withColumn("perplexity", F.col(found)["perplexity"]).drop(found)
+        costs = steps.groupBy("language", "longest").agg((-F.log(probability)).alias("cost"))
+        parts = [texts, lookup_join(uses, costs, ["language", "longest"])]
+        return union_all(part.select("key", "cost") for part in parts).groupBy("key").agg(F.sum("cost").alias("cost"))
 
 
 def _language() -> Column:
@@ -129,100 +128,5 @@ def _estimate(counts: DataFrame, min_count: int) -> DataFrame:
     weighed = lookup_join(counts, materialise(discounts, "discounts"), ["language", "n"]).withColumns(
         {"share": (count - discount) / total, "backoff": F.sum(discount).over(context) / total}
     )
-    return weighed.where(is_stored).select("language", "n", "gram", "share", "backoff")
-
-
-class _HashArrays(NamedTuple):
-    """Shares and backoffs in one array, in the order of the sorted hashes of their n-grams and contexts."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, ngrams: pa.Table) -> "_HashArrays":
-        language, n, gram = (ngrams[name].to_numpy().astype(np.uint64) for name in ("language", "n", "gram"))
-        above_all = np.array([np.iinfo(np.uint64).max])
-        hashes, first = np.unique(np.concatenate([*cls.hash(language, n, gram), above_all]), return_index=True)
-        return cls(hashes, np.concatenate([ngrams["share"], ngrams["backoff"], [0]], dtype=np.float32)[first])
-
-    @staticmethod
-    def hash(language: np.ndarray, n: np.ndarray | int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of n-grams and those of their contexts."""
-        return scramble(grams ^ scramble(language + n)), scramble(grams >> 8 ^ scramble(language - n))
-
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        order = hashes.argsort()
-        found = np.empty_like(order)
-        found[order] = self.hashes.searchsorted(hashes[order])
-        return np.where(self.hashes[found] == hashes, self.values[found], default)
-
-    def probabilities(self, language: np.ndarray, n: int, grams: np.ndarray) -> np.ndarray:
-        shorter, which = factorise(grams & (256 ** (n - 1) - 1))
-        lower = self.probabilities(language, n - 1, shorter)[which] if n > 1 else np.float64(UNIFORM)
-        own, context = self.hash(language, n, grams)
-        return self.get(own, 0) + self.get(context, 1) * lower
-
-
-def _longest_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at every byte and at the end of each text, and how many each text has."""
-    between = END + BEGIN * (order - 1)
-    padded = BEGIN * 7 + between.join(texts.fill_null("").cast(pa.large_binary()).to_pylist()) + END
-    eight_bytes = np.ndarray(len(padded) - 7, ">u8", padded, strides=1)
-    is_predicted = np.frombuffer(padded, np.uint8, offset=7) != BEGIN[0]
-    return (eight_bytes & (256**order - 1))[is_predicted], byte_lengths(texts) + 1
-
-
-def _by_language(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
-    for language in languages.unique().to_pylist():
-        rows = np.flatnonzero(languages.to_numpy() == language)
-        yield language, rows, texts.take(rows)
-
-
-def _count_batches(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
-
-    def n_held() -> int:
-        return sum(len(grams) for parts in held.values() for grams, _ in parts)
-
-    def merge() -> None:
-        for parts in held.values():
-            grams, seen = map(np.concatenate, zip(*parts))
-            order = grams.argsort(kind="stable")
-            starts = run_starts(grams[order])
-            parts[:] = [(grams[order[starts]], np.add.reduceat(seen[order], starts))]
-
-    def hand_over() -> Iterator[pa.RecordBatch]:
-        while held:
-            language, [(grams, seen)] = held.popitem()
-            yield pa.record_batch({"language": np.full(len(seen), language), "gram": grams.view(np.int64), "seen": seen})
-
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            for language, _, texts in _by_language(*batch[rows].columns):
-                held[language].append(np.unique(_longest_grams(texts, order)[0], return_counts=True))
-            if n_held() > COUNTS_PER_TASK:
-                merge()
-                if n_held() > COUNTS_PER_TASK // 2:
-                    yield from hand_over()
-    merge()
-    yield from hand_over()
-
-
-def _score(shared: Broadcast, order: int, texts: pa.Array, languages: pa.Array) -> pa.Array:
-    arrays, perplexities = _HashArrays(*shared.value), np.empty(len(texts))
-    for language, rows, own in _by_language(texts, languages):
-        grams, n_grams = _longest_grams(own, order)
-        distinct, which = factorise(grams)
-        costs = -np.log(arrays.probabilities(np.array([language]).view(np.uint64), order, distinct))
-        perplexities[rows] = np.exp(segment_sums(costs[which], n_grams) / n_grams)
-    return pa.array(perplexities)
-
-
-def _tally(order: int, texts: pa.Array) -> pa.ListArray:
-    """Each text's distinct n-grams, and how often it has them."""
-    grams, n_grams = _longest_grams(texts, order)
-    owners = owners_of(n_grams)
-    grams = grams[np.lexsort([grams, owners])].view(np.int64)
-    starts = run_starts(owners, grams)
-    tallies = pa.StructArray.from_arrays([grams[starts], np.diff(starts, append=len(grams))], ["gram", "seen"])
-    return pa.ListArray.from_arrays(owners[starts].searchsorted(np.arange(len(texts) + 1)), tallies)
+    weights = (F.col(name).cast("float") for name in ("share", "backoff"))
+    return weighed.where(is_stored).select("language", "n", "gram", "seen", *weights)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.limits import BROADCAST_BYTES
-from shelfmark.llm import kneser_ney, queries, queries_sql
+from shelfmark.llm import byte_grams, queries, queries_sql
 from shelfmark.llm.kneser_ney import LanguageModels
 from shelfmark.llm.quality import QualityRules, apply_bands, assess_quality
 from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
@@ -49,8 +49,8 @@ class TextbookModel:
         return math.exp(-sum(math.log(self.probability(gram)) for gram in grams) / len(grams))
 
 
-def test_perplexities_equal_the_formula_by_broadcast_and_by_join(documents, configure, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "COUNTS_PER_TASK", 500)
+def test_perplexities_equal_the_formula_however_much_is_broadcast(documents, configure, monkeypatch):
+    monkeypatch.setattr(byte_grams, "COUNTS_PER_TASK", 500)
     known = {"a": [prose(seed) for seed in range(12)], None: [prose(1, 60, OTHER_SYLLABLES), *ODD_TEXTS], "new": []}
     langs, texts = map(list, zip(*((lang, text) for lang, own in known.items() for text in own)))
     models = LanguageModels.fit(documents(texts, lang=langs), order=5)
@@ -60,7 +60,7 @@ def test_perplexities_equal_the_formula_by_broadcast_and_by_join(documents, conf
     cases = [(lang, text) for lang in known for text in (prose(0), prose(99), "unheard of", *ODD_TEXTS)]
     docs = documents([text for _, text in cases], lang=[lang for lang, _ in cases])
     expected = [(n, pytest.approx(textbook[lang].perplexity(text), rel=1e-5)) for n, (lang, text) in enumerate(cases)]
-    for limit in (BROADCAST_BYTES.default, 1):
+    for limit in (BROADCAST_BYTES.default, 30_000, 1):
         configure(BROADCAST_BYTES.key, limit)
         assert tuples_of(models.with_perplexity(docs).select("doc_id", "perplexity")) == expected
 
@@ -84,7 +84,7 @@ def test_the_model_rejects_what_the_surface_rules_let_through(documents):
     # Deliberate junk: random letters, and text in another language than its label says.
     chance = random.Random(0)
     noise = " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=6)) for _ in range(100))
-    texts = [*(prose(seed) for seed in range(200)), *[prose(0)] * 100, prose(1, 30_000), noise, prose(2).replace(" ", "## ")]
+    texts = [*map(prose, range(200)), *[prose(0)] * 100, prose(1, 30_000), noise, prose(2).replace(" ", "## ")]
     docs = documents(texts, kept=["replaced"] * len(texts), level=["kept"] * len(texts))
     rejected = assess_quality(docs, QualityRules(order=3)).where("NOT kept").select("doc_id", "base_failed", "level")
     assert tuples_of(rejected) == [(301, False, "kept"), (302, False, "kept")]
@@ -105,5 +105,5 @@ def test_the_query_agrees_with_the_labels(spark, sample_folder):
     assert_same_rows([{name: row[name] for name in expected[0]} for row in rows], expected)
     assert not any(row["kept"] and row["base_failed"] for row in rows)
     labels = {row["doc_id"]: row["quality"] for row in run_sql(sample_folder, "FROM labels")}
-    judged = [(labels[row["doc_id"]], row["kept"]) for row in rows if row["doc_id"] in labels and not row["base_failed"]]
-    assert set(judged) == {(0, False), (1, True)}
+    judged = {(labels.get(row["doc_id"]), row["kept"]) for row in rows if not row["base_failed"]}
+    assert judged == {(0, False), (1, True), (None, False), (None, True)}
