@@ -23,6 +23,7 @@ from shelfmark.llm.columns import unused_name, with_fields
 from shelfmark.llm.ftrl import Ftrl, SparseRows, fit_temperature
 from shelfmark.llm.texts import by_slices, code_points, offsets_of, segment_sums, slices
 from shelfmark.operators.arrays import as_lists, as_matrix, run_starts
+from shelfmark.operators.grouping import top_per
 from shelfmark.sources.scratch import materialise
 
 UNDETERMINED = "und"
@@ -30,13 +31,15 @@ LETTER = r"\p{L}"
 CALIBRATION_FOLDS = 5
 SHARD_CHARS = 2**22
 
+_CELLS = "cell long, value double"
+
 
 @dataclass(frozen=True)
 class Training:
     """How to fit a model.
 
-    ``sample_size`` bounds the number of whole documents that the classifier is expected to see, in equal parts per
-    language. N-grams have up to ``longest_gram`` characters and are hashed to ``feature_bits`` bits.
+    ``sample_size`` bounds the number of whole documents that the classifier sees, in equal parts per language.
+    N-grams have up to ``longest_gram`` characters and are hashed to ``feature_bits`` bits.
     """
 
     sample_size: int = 10_000
@@ -156,10 +159,13 @@ def _inverse_frequencies(labelled: DataFrame, features: Features, n_docs: int) -
 
 
 def _sample(labelled: DataFrame, languages: list[str], n_texts: list[int], size: int) -> DataFrame:
-    rates = F.lit([size / len(languages) / max(n, 1) for n in n_texts])
+    """The texts with the lowest draws in each language. A generous filter spares shuffling the others."""
+    quota = max(size // len(languages), 1)
     own_class = F.array_position(F.lit(languages), F.col("lang")) - 1
     drawn = labelled.select("text", own_class.alias("class"), F.xxhash64("text").alias("draw"))
-    return materialise(drawn.where(F.col("draw") / 2.0**64 + 0.5 < rates[F.col("class")]).distinct(), "sample")
+    rates = F.lit([(1.5 * quota + 30) / max(n, 1) for n in n_texts])
+    low = drawn.where(F.col("draw") / 2.0**64 + 0.5 < rates[F.col("class")]).distinct()
+    return materialise(top_per(low, ["class"], ["draw"], quota), "sample")
 
 
 def _fit_weights(sample: DataFrame, features: Features, n_classes: int, training: Training) -> np.ndarray:
@@ -183,9 +189,6 @@ def _learn_from_shard(features: Features, optimiser: Ftrl, shared: Broadcast, sh
     return _non_zero_cells(state - shared.value)
 
 
-_CELLS = "cell long, value double"
-
-
 def _non_zero_cells(values: np.ndarray) -> pa.Table:
     cells = np.flatnonzero(values)
     return pa.table({"cell": cells, "value": values.ravel()[cells].astype(np.float64)})
