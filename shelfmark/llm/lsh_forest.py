@@ -70,7 +70,7 @@ class Forest:
         of_twins = minima[:, 0]
         of_texts = np.where((twin_ends < starts + sizes)[:, None], minima.min(axis=1), of_twins)
 
-        own, twins = (scramble(side).reshape(-1, self.trees, DIGITS) >> 64 - DIGIT_BITS for side in (of_texts, of_twins))
+        own, twins = scramble(np.stack([of_texts, of_twins])).reshape(2, -1, self.trees, DIGITS) >> (64 - DIGIT_BITS)
         matched = np.logical_and.accumulate(own == twins, axis=2).sum(axis=2)
         found_at = ((DIGITS - matched) * self.trees + np.arange(self.trees)).min(axis=1)
         labels = (own.view(np.int64) << prefix_shifts(range(1, DIGITS + 1))).sum(axis=2)

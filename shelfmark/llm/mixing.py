@@ -104,6 +104,7 @@ def _lay_out(places: DataFrame, weights: DataFrame, share: float, max_epochs: fl
     cells = look_up(cells, F.col("source"), source_targets(sources, share, max_epochs), F.col("source"), "own")
     expected = F.zeroifnull(F.try_divide("own.target", "own.source_size")).cast(COPIES)
     cells = cells.select("*", "own.source_size", "own.target", expected.alias("expected")).drop("own")
-    cells = with_sums_above(cells, {"start": (F.col("expected") * F.col("count")).cast(COPIES)}, ["source"], "position", 3)
+    length = (F.col("expected") * F.col("count")).cast(COPIES)
+    cells = with_sums_above(cells, {"start": length}, ["source"], "position", levels=3)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**12)) / 10**12
     return cells.withColumn("start", F.col("start").cast(COPIES) + offset.cast(COPIES))

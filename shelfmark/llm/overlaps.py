@@ -24,7 +24,9 @@ class Links(NamedTuple):
     similarity: np.ndarray
 
 
-def verify(tile: pa.RecordBatch, is_left: np.ndarray, is_right: np.ndarray, forest: Forest, shifts: np.ndarray) -> Links:
+def verify(
+    tile: pa.RecordBatch, is_left: np.ndarray, is_right: np.ndarray, forest: Forest, shifts: np.ndarray
+) -> Links:
     """The links between two sets of a tile's rows, which are either disjoint or the same."""
     left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
     is_candidate = _first_meetings(tile, left, right, shifts)
@@ -37,7 +39,8 @@ def verify(tile: pa.RecordBatch, is_left: np.ndarray, is_right: np.ndarray, fore
 
     (own, own_texts), (other, other_texts) = (forest.shingles(tile["text"].take(rows)) for rows in (left, right))
     distinct, codes = factorise(np.concatenate([own, other]))
-    own, other = _Postings(codes[: len(own)], own_texts, len(distinct)), _Postings(codes[len(own) :], other_texts, len(distinct))
+    own_codes, other_codes = np.split(codes, [len(own)])
+    own, other = _Postings(own_codes, own_texts, len(distinct)), _Postings(other_codes, other_texts, len(distinct))
     common = _common_shingles(own, other)
     similarity = common / (own.sizes[:, None] + other.sizes - common)
     rows, columns = np.nonzero(is_candidate & (similarity >= forest.threshold))

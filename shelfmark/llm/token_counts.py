@@ -18,7 +18,7 @@ from shelfmark.sources.scratch import materialise
 def length_histogram(docs: DataFrame, length: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row for each ``length`` that occurs, in the whole corpus or in each group of the columns ``by``.
 
-    ``length`` is a document's number of tokens, such as :func:`shelfmark.llm.sentence_pieces.token_count`. Each row has:
+    ``length`` is a document's number of tokens, such as :func:`shelfmark.llm.sentence_pieces.token_count`. A row has:
 
     - ``n_docs``: the documents of exactly this length;
     - ``docs_above``, ``tokens_above``: the longer documents, and all their tokens;

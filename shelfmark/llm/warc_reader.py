@@ -24,8 +24,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of all ``.warc.gz`` and ``.warc`` files at ``path``, on any file system that Spark reads.
 
     A row has its ``file``, its ``headers`` as text and the commonest of them as columns, and its block as
-    ``http_headers`` (if it is an HTTP message) and ``payload``. ``payload_bytes`` and ``payload_digest`` are measured on
-    what was read; ``stated_digest`` is the record's own claim. A damaged or truncated archive is an error that names it.
+    ``http_headers`` (if it is an HTTP message) and ``payload``. ``payload_bytes`` and ``payload_digest`` are measured
+    on what was read; ``stated_digest`` is the record's own claim. A damaged archive is an error that names it.
 
     A compressed file is streamed, so a task holds one record at a time. An uncompressed file is read whole.
     """

@@ -65,10 +65,11 @@ def _with_roles(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     repeated = materialise(repeated, "repeated-payloads")
     has_first_id = F.col("page_id").eqNullSafe(F.col("first_page"))
-    is_first = F.row_number().over(Window.partitionBy("sha1").orderBy("url")) == 1
-    firsts = lookup_join(pages, repeated, ["sha1"]).where(has_first_id).withColumn("is_first", is_first)
+    turn = F.row_number().over(Window.partitionBy("sha1").orderBy("url"))
+    firsts = lookup_join(pages, repeated, ["sha1"]).where(has_first_id).withColumn("is_first", turn == 1)
     others = lookup_join(pages, repeated, ["sha1"], "left").where(F.col("original").isNull() | ~has_first_id)
-    roles = {"record_id": F.when(F.col("is_first"), F.col("original")), "refers_to": F.when(~F.col("is_first"), F.col("original"))}
+    is_first, original = F.col("is_first"), F.col("original")
+    roles = {"record_id": F.when(is_first, original), "refers_to": F.when(~is_first, original)}
     return others.withColumn("is_first", F.lit(False)).unionByName(firsts).withColumns(roles)
 
 

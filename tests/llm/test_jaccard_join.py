@@ -13,7 +13,10 @@ from tests.llm.corpus import ODD_TEXTS, prose, reworded, sample_documents, words
 
 
 def all_links(texts: list[str | None], threshold: float = 0.8, width: int = 5) -> dict[tuple[int, int], float]:
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1)) if own} for own in map(words, texts)]
+    def shingles(own: list[str]) -> set[tuple[str, ...]]:
+        return {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1)) if own}
+
+    sets = [shingles(words(text)) for text in texts]
     overlaps = ((i, j, len(sets[i] & sets[j])) for i, j in combinations(range(len(sets)), 2))
     scored = {(i, j): n / (len(sets[i]) + len(sets[j]) - n) for i, j, n in overlaps if n}
     return {pair: similarity for pair, similarity in scored.items() if similarity >= threshold}

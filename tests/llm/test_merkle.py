@@ -50,7 +50,8 @@ def test_likeness_is_the_share_of_common_paragraphs(frame):
 
 def test_an_insertion_leaves_the_other_sections_alone(documents):
     text = prose(0, 6000)
-    before, after = (set(row[0]) for row in documents([text, "new\n" + text]).select(merkle_tree("text").sections.hash).collect())
+    hashes = documents([text, "new\n" + text]).select(merkle_tree("text").sections.hash)
+    before, after = (set(row[0]) for row in hashes.collect())
     assert len(before) > 20 and len(before - after) == 1
 
 

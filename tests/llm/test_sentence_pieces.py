@@ -15,7 +15,7 @@ from shelfmark.llm.sentence_pieces import decode, with_pieces
 from tests.compare import rows_of, tuples_of
 from tests.llm.corpus import ODD_TEXTS, prose, sample_documents
 
-FRAGMENTS = [" ", "  ", "▁", "a", "e", "the", "ing", "=", "-", ".", ");", "\r", "\n", "é", "🌿", "\U0010ffff", "<s>", "7"]
+FRAGMENTS = [*" ▁ae=-.7\r\né🌿\U0010ffff", "  ", "the", "ing", ");", "<s>"]
 
 
 @pytest.fixture(scope="module")

@@ -17,11 +17,11 @@ from tests.llm.corpus import sample_documents
 
 
 def histogram_of(lengths: list[int]) -> list[tuple]:
-    own = np.array(lengths)
-    return [
-        (n, (own == n).sum(), (own > n).sum(), own[own > n].sum(), len(own), own.sum(), (own <= n).mean(), own.clip(0, n).sum())
-        for n in np.unique(own)
-    ]
+    own, rows = np.array(lengths), []
+    for n in np.unique(own):
+        longer, cut = own[own > n], own.clip(0, n)
+        rows.append((n, (own == n).sum(), len(longer), longer.sum(), len(own), own.sum(), (own <= n).mean(), cut.sum()))
+    return rows
 
 
 def test_the_query_counts_every_token(spark, sample_folder):
@@ -43,9 +43,10 @@ def test_totals_quantiles_and_any_limit_per_group(frame):
         for percent in percents
     ]
     assert tuples_of(truncation(histogram, limits, ["source"])) == [
-        (source, limit, sum(n > limit for n in own), sum(max(n - limit, 0) for n in own), sum(min(n, limit) for n in own))
+        (source, limit, sum(n > limit for n in own), sum(own) - kept, kept)
         for source, own in groups.items()
         for limit in limits
+        for kept in [sum(min(n, limit) for n in own)]
     ]
 
 

@@ -45,7 +45,8 @@ def record(kind: str, name: str, block: str, *fields: str) -> bytes:
 @pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
 def test_the_query_on_odd_pages(spark, tmp_path, rows):
     pq.write_table(pages_table(rows), tmp_path / "pages.parquet")
-    assert_same_rows(queries.archive_round_trip(spark, str(tmp_path)), run_sql(tmp_path, queries_sql.ARCHIVE_ROUND_TRIP))
+    expected = run_sql(tmp_path, queries_sql.ARCHIVE_ROUND_TRIP)
+    assert_same_rows(queries.archive_round_trip(spark, str(tmp_path)), expected)
 
 
 def test_the_query_on_the_sample(spark, sample_folder):
@@ -55,7 +56,8 @@ def test_the_query_on_the_sample(spark, sample_folder):
 
 def test_payloads_come_back_and_each_record_is_one_gzip_member(spark, tmp_path):
     when = datetime.datetime(2024, 5, 1, tzinfo=datetime.UTC)
-    write_archives(spark.createDataFrame(pages_table(ODD_PAGES)), f"{tmp_path}/w", captured_at=when, min_revisit_bytes=1)
+    pages = spark.createDataFrame(pages_table(ODD_PAGES))
+    write_archives(pages, f"{tmp_path}/w", captured_at=when, min_revisit_bytes=1)
     captures = assemble_captures(read_records(spark, f"{tmp_path}/w")).collect()
     assert sorted(row.response.payload for row in captures) == sorted((html or "").encode() for *_, html in ODD_PAGES)
     assert [row.response.payload for row in captures if row.record_type == "revisit"] == [b"same"] * 3
@@ -95,8 +97,8 @@ def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path
     (tmp_path / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, compressed)))
     (tmp_path / "second.warc").write_bytes(b"".join(plain))
     captures = assemble_captures(read_records(spark, str(tmp_path)))
-    found = captures.select("record_id", "request.record_id", "metadata.fields", "response.payload", "original.record_id")
-    assert tuples_of(found) == [
+    parts = ("request.record_id", "metadata.fields", "response.payload", "original.record_id")
+    assert tuples_of(captures.select("record_id", *parts)) == [
         ("<a>", "<ask a>", ["n: 1", "n: 2"], b"one", None),
         ("<b>", "<ask b>", ["via: request"], b"two", None),
         ("<c>", None, [], b"two", "<b>"),
