@@ -1,10 +1,10 @@
 """An index that spares most pairs of a block, at a small loss of recall.
 
 Some of a block's catalogue rows, about half the square root of their number, become centres, and every row belongs to
-the *cell* of its nearest centre. A query visits its own cell, and those whose centres score at most ``reach * d`` lower,
-where ``d`` is the greatest distance at which a match would still be of use. So the better a wanted match, the fewer
-cells can hold it. A reach of 2 is exact by the Cauchy-Schwarz inequality; a much lower one loses little, because the
-step from a query to its match hardly ever points from one centre straight at another.
+the *cell* of its nearest centre. A query visits its own cell, and those whose centres score at most ``reach * d``
+lower, where ``d`` is the greatest distance at which a match would still be of use. So the better a wanted match, the
+fewer cells can hold it. A reach of 2 is exact by the Cauchy-Schwarz inequality; a much lower one loses little, because
+the step from a query to its match hardly ever points from one centre straight at another.
 
 Blocks of all sizes are treated alike, and nothing limits the cells that a query may visit.
 """

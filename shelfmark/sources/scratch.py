@@ -75,7 +75,7 @@ def materialise(
 
 
 def discard(table: DataFrame) -> None:
-    """Remove a table that :func:`materialise` returned, once nothing will read it again. Other frames are left alone."""
+    """Remove a table that :func:`materialise` returned, once nothing needs it any more. Other frames are left alone."""
     if path := _paths.pop(table, None):
         _remove(table.sparkSession, path)
 

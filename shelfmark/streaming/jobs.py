@@ -38,7 +38,7 @@ class StreamJob:
 class StreamJobs:
     """Files arrive in ``<landing>/<product table>``, and each job keeps its result in ``<output>/<job name>``.
 
-    ``inputs`` holds the product table that a job does not stream, and the text model unless another ``model`` is passed.
+    ``inputs`` holds the product table that a job does not stream, and the text model unless a ``model`` is passed.
     That table is sorted into buckets under ``<output>/buckets`` once, and again only when its files change.
     """
 

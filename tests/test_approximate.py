@@ -36,9 +36,14 @@ def folder(request, configure) -> str:
 @pytest.fixture(scope="module")
 def large_sample(large_sample_folder) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The distinct unlabelled and filed rows that have a ``vector``."""
-    model, (labelled, unlabelled) = brute_force.Model(large_sample_folder), brute_force.read_products(large_sample_folder, SDM)
-    sides = (pd.DataFrame(rows).filter(["scan_cd", "block", "leaf", "text"]) for rows in (unlabelled, brute_force.filed(labelled)))
-    return tuple(rows.drop_duplicates().assign(vector=rows.text.map(model.vector)).dropna(subset="vector") for rows in sides)
+    model = brute_force.Model(large_sample_folder)
+    labelled, unlabelled = brute_force.read_products(large_sample_folder, SDM)
+
+    def with_vectors(rows: list[dict]) -> pd.DataFrame:
+        distinct = pd.DataFrame(rows).filter(["scan_cd", "block", "leaf", "text"]).drop_duplicates()
+        return distinct.assign(vector=distinct.text.map(model.vector)).dropna(subset="vector")
+
+    return with_vectors(unlabelled), with_vectors(brute_force.filed(labelled))
 
 
 @pytest.fixture
@@ -97,7 +102,8 @@ def test_best_matches_hold_in_every_large_block_for_fewer_pairs(spark, large_sam
     best = rows.groupby("scan_cd").best.max()
     assert sorted(found.index) == best.index.tolist()
     is_near = best - found[best.index] <= 0.01
-    recalls = {block: is_near[keys].mean() for block, keys in rows.groupby("block").scan_cd.unique().items() if len(keys) >= 200}
+    products = rows.groupby("block").scan_cd.unique()
+    recalls = {block: is_near[keys].mean() for block, keys in products.items() if len(keys) >= 200}
     assert CATCH_ALL in recalls and min(recalls.values()) >= 0.95 and is_near.mean() >= 0.99
     n_pairs = Counter({block: scores.size for block, *_, scores in blocks})
     assert pairs_scored[CATCH_ALL] < 0.95 * n_pairs[CATCH_ALL] and pairs_scored.total() < 0.75 * n_pairs.total()
@@ -108,7 +114,8 @@ def test_candidates_hold_in_every_large_block_for_fewer_pairs(spark, large_sampl
     exact, n_pairs = {}, Counter()
     for block, own, partners, scores in scores_by_block(*large_sample):
         rows, columns = np.nonzero(scores.round(9) >= THRESHOLD)
-        exact[block] = set(zip(own.scan_cd.values[rows], partners.scan_cd.values[columns], partners.leaf.values[columns]))
+        matches = partners.iloc[columns]
+        exact[block] = set(zip(own.scan_cd.values[rows], matches.scan_cd, matches.leaf))
         n_pairs[block] = scores.size
     every = set().union(*exact.values())
     assert found <= every and len(found) >= 0.99 * len(every)
@@ -117,7 +124,7 @@ def test_candidates_hold_in_every_large_block_for_fewer_pairs(spark, large_sampl
     assert pairs_scored[CATCH_ALL] < 0.95 * n_pairs[CATCH_ALL] and pairs_scored.total() < 0.75 * n_pairs.total()
 
 
-def test_orphans_find_their_good_matches_in_a_part_of_the_catalogue(spark, large_sample_folder, large_sample, pairs_scored):
+def test_orphans_find_their_good_matches_for_fewer_pairs(spark, large_sample_folder, large_sample, pairs_scored):
     found = approximate.approx_unblocked_match(spark, large_sample_folder).toPandas().set_index("scan_cd")[SCORE]
     queries, catalogue = large_sample
     orphans = queries[~queries.scan_cd.isin(queries[queries.block.isin(catalogue.block.dropna())].scan_cd)]
@@ -135,7 +142,8 @@ def test_the_index_works_with_a_network_and_is_exact_at_full_reach(spark, odd_fo
     unlabelled, filed, vectoriser = assignment_inputs(spark, odd_folder, SDM)
     network = NetworkVectoriser(vectoriser.model, load_network).prepared_for(unlabelled, filed)
     found = searches.nearly_best_categories(unlabelled, filed, network, tolerance=0, reach=2)
-    assert_same_rows(found.select("scan_cd", SCORE), best_categories(unlabelled, filed, network).select("scan_cd", SCORE))
+    exact = best_categories(unlabelled, filed, network)
+    assert_same_rows(found.select("scan_cd", SCORE), exact.select("scan_cd", SCORE))
 
 
 def test_score_quantiles_are_within_half_a_percent_in_rank(spark, folder):

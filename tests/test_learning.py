@@ -197,7 +197,7 @@ def test_fine_tuning_copes_with_odd_rows(spark, odd_folder):
     assert 0 < found["fine_tuned"].mean_right_score <= 1
 
 
-def test_fine_tuning_separates_leaves_and_leaves_a_model_for_refreshes(spark, large_sample_folder, odd_folder, tmp_path):
+def test_fine_tuning_separates_leaves_and_saves_a_usable_model(spark, large_sample_folder, odd_folder, tmp_path):
     def gap(model: TextModel) -> float:
         pairs = holdout_pairs(split.test.dropna(subset=["leaf"]), split.train, vectoriser_for(model))
         means = dict(pairs.groupBy(is_correct()).avg("similarity_score").collect())
@@ -212,7 +212,7 @@ def test_fine_tuning_separates_leaves_and_leaves_a_model_for_refreshes(spark, la
     split, before = holdout_inputs(spark, large_sample_folder, SDM, "elmo")
     assert gap(TextModel.load(spark, tuned.model_path)) > gap(before.model) + 0.01
 
-    main(["refresh", "sdm", "--input", odd_folder, "--model", tuned.model_path, "--no-publish", "--output", str(tmp_path)])
+    main(["refresh", "sdm", "--input", odd_folder, "--model", tuned.model_path, "--output", str(tmp_path)])
     assert Outputs.under(spark, str(tmp_path)).log(SDM).first().embed_type == "elmo"
 
 

@@ -73,7 +73,8 @@ def by_block(filed) -> Buckets:
 
 def spoil_buckets(folder: Path, column: str, spared: str | None) -> int:
     """Deliberately corrupt the rows of all buckets but one, so that reading any of them would fail."""
-    others = [path for path in folder.glob("**/bucket_of_*/*.parquet") if spared not in pq.read_table(path)[column].to_pylist()]
+    files = folder.glob("**/bucket_of_*/*.parquet")
+    others = [path for path in files if spared not in pq.read_table(path)[column].to_pylist()]
     for path in others:
         content = path.read_bytes()
         footer = 8 + int.from_bytes(content[-8:-4], "little")
@@ -148,9 +149,11 @@ def test_products_are_released_as_of_their_blocks_earliest_labelled_row(landing)
 def test_a_foreign_checkpoint_or_a_missing_column_changes_nothing(landing, by_block, vectoriser, tmp_path, sink):
     table = landing.table("scan_cd")
     if sink == "folder":
-        side, job = "unlabelled", matching.append_candidates(landing.unlabelled, by_block, vectoriser, 0, MCH, table.path)
+        side = "unlabelled"
+        job = matching.append_candidates(landing.unlabelled, by_block, vectoriser, 0, MCH, table.path)
     else:
-        side, job = "labelled", standing.keep_vectorised_catalogue(landing.labelled, vectoriser, MCH, table)
+        side = "labelled"
+        job = standing.keep_vectorised_catalogue(landing.labelled, vectoriser, MCH, table)
 
     def written() -> dict[Path, int]:
         return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("**/*")}
@@ -167,7 +170,8 @@ def test_a_foreign_checkpoint_or_a_missing_column_changes_nothing(landing, by_bl
     assert written() == after_one_batch
 
 
-def test_a_batch_reads_only_its_own_bucket_and_a_backlog_is_cut_up(spark, landing, frame, vectoriser, configure, tmp_path):
+def test_a_backlog_is_cut_into_batches_that_read_only_their_bucket(landing, frame, vectoriser, configure, tmp_path):
+    spark = landing.spark
     configure(BUCKET_ROWS.key, 2)
     configure(BATCH_BYTES.key, 1)
     path = dict.fromkeys(["leaf", "parent", "grandparent", "root"], ["teas"] * 8)

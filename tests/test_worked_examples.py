@@ -32,7 +32,8 @@ class Catalogue:
 
     def fill(self, table: str, roles: str, rows: list[tuple]) -> None:
         taxonomy: Taxonomy = next(taxonomy for taxonomy in TAXONOMIES if table in taxonomy.product_tables)
-        names, path = [taxonomy.stored_names().get(role, role) for role in roles.split()], f"{self.folder}/{table}.parquet"
+        names = [taxonomy.stored_names().get(role, role) for role in roles.split()]
+        path = f"{self.folder}/{table}.parquet"
         pq.write_table(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], pq.read_schema(path)), path)
 
     def answer(self, query) -> list[tuple]:
@@ -46,7 +47,8 @@ def catalogue(spark, tmp_path) -> Catalogue:
 
 
 def test_assignment_status_names_the_first_obstacle(catalogue):
-    labelled = [(5, None, "a", "east"), (6, "Z", "a", "ene"), (6, "Y", "a", "ese"), (7, "A", "a", "ene"), (8, None, "b", "east")]
+    labelled = [(6, "Z", "a", "ene"), (6, "Y", "a", "ese"), (7, "A", "a", "ene")]
+    labelled += [(5, None, "a", "east"), (8, None, "b", "east")]
     catalogue.fill(SDM.labelled_table, "scan_cd leaf block text", labelled)
     waiting = [(1, "a", "east"), (2, "a", "north"), (3, None, "?"), (4, None, "east"), (4, "a", None), (5, "b", "east")]
     catalogue.fill(SDM.unlabelled_table, "scan_cd block text", waiting)
@@ -77,7 +79,8 @@ def test_sibling_blocks_go_by_the_commonest_parent_and_serve_only_open_products(
     parents = [("a", "Q"), ("a", "P"), ("a", None), ("a", None), ("b", "P"), ("c", "P"), ("c", "Q"), ("c", "Q")]
     parents += [("d", None), ("e", None)]
     catalogue.fill(MCH.labelled_table, "scan_cd leaf parent", [(1, *link) for link in parents])
-    labelled = [(9, None, "b", "east"), (12, "A", "b", "ene"), (11, "B", "b", "ese"), (10, "C", "c", "east"), (13, "E", "e", "east")]
+    labelled = [(9, None, "b", "east"), (12, "A", "b", "ene"), (11, "B", "b", "ese")]
+    labelled += [(10, "C", "c", "east"), (13, "E", "e", "east")]
     catalogue.fill(SDM.labelled_table, "scan_cd leaf block text", labelled)
     waiting = [(1, "a", "east"), (2, "b", "east"), (3, "d", "east"), (4, "a", "north")]
     catalogue.fill(SDM.unlabelled_table, "scan_cd block text", waiting)
@@ -99,16 +102,19 @@ def test_the_review_queue_holds_only_close_calls_between_two_leaves(catalogue):
 
 
 def test_a_departments_threshold_needs_ten_matches_of_which_nine_in_ten_are_right(catalogue):
-    train = [(TRAIN[0], "A", "food", "a", "east"), (TRAIN[1], "0", "tied", "a", "east"), (TRAIN[2], "A", None, "b", "east")]
-    cases = [*[("A", "a", "ene")] * 9, ("B", "a", "ene"), ("B", "a", "ne"), (None, "a", "east"), *[("A", "b", "east")] * 9]
+    filed = [("A", "food", "a"), ("0", "tied", "a"), ("A", None, "b")]
+    train = [(key, *row, "east") for key, row in zip(TRAIN, filed)]
+    cases = [("A", "a", "ene"), ("A", "b", "east")] * 9 + [("B", "a", "ene"), ("B", "a", "ne"), (None, "a", "east")]
     test = [(key, leaf, "own", block, None, words) for key, (leaf, block, words) in zip(HELD_OUT, cases)]
     catalogue.fill(SDM.labelled_table, "scan_cd leaf root block text test_text", train + test)
-    assert catalogue.answer(evaluation.threshold_by_department) == [(None, 9, None, None, None), ("food", 11, 81, 10, 9)]
+    found = catalogue.answer(evaluation.threshold_by_department)
+    assert found == [(None, 9, None, None, None), ("food", 11, 81, 10, 9)]
 
 
 def test_a_twin_has_the_same_words_in_the_same_block(catalogue):
     train = [(TRAIN[0], "A", "a", "East 500"), (TRAIN[1], "B", "a", "east")]
-    cases = [("A", "a", "EAST 12", "ene"), (None, "a", "east", "east"), ("B", "a", "ene", "east"), ("A", "b", "east", "east")]
+    cases = [("A", "a", "EAST 12", "ene"), (None, "a", "east", "east")]
+    cases += [("B", "a", "ene", "east"), ("A", "b", "east", "east")]
     test = [(key, *case) for key, case in zip(HELD_OUT, cases)]
     catalogue.fill(SDM.labelled_table, "scan_cd leaf block text test_text", train + test)
     assert catalogue.answer(evaluation.accuracy_by_novelty) == [(False, 2, 1, 0, 0), (True, 2, 2, 1, 0.5)]
@@ -127,8 +133,9 @@ def test_vocabulary_drift_counts_a_gap_in_its_first_month(catalogue):
 
 
 def test_refresh_changes_ignore_ties_that_the_old_match_wins_and_matches_without_a_leaf(catalogue):
-    filed = [("A", "a", "ene", MAY), ("0", "a", "ese", AUGUST), (None, "a", "east", AUGUST), ("N", "a", "north", AUGUST)]
-    catalogue.fill(MCH.labelled_table, "scan_cd leaf block text updated_at", [(k, *row) for k, row in zip(TRAIN, filed)])
+    filed = [("A", "ene", MAY), ("0", "ese", AUGUST), (None, "east", AUGUST), ("N", "north", AUGUST)]
+    labelled = [("a", key, *row) for key, row in zip(TRAIN, filed)]
+    catalogue.fill(MCH.labelled_table, "block scan_cd leaf text updated_at", labelled)
     waiting = [(5, "SAME", "east", MAY), (6, "MOVES", "north", MAY), (7, "NEW", "ene", AUGUST), (8, None, "north", MAY)]
     waiting += [(9, "GOES", "east", MAY), (1, "GOES", "?", AUGUST)]
     catalogue.fill(MCH.unlabelled_table, "block scan_cd scan_desc text updated_at", [("a", *row) for row in waiting])
