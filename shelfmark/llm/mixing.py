@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.columns import look_up, unused_name, with_fields, word_count
+from shelfmark.llm.columns import look_up, unused_name, word_count
 from shelfmark.llm.prefix_sums import with_sums_above
 from shelfmark.sources.scratch import materialise
 
@@ -68,18 +68,23 @@ def plan_mix(
     if share < 0 or max_epochs < 0:
         raise ValueError("share and max_epochs must not be negative")
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    position = F.shiftleft(size, CELL_BITS) + F.shiftrightunsigned(draw, 64 - CELL_BITS)
-    key, found = unused_name("cell"), unused_name("found")
-    docs = docs.withColumn(key, F.struct(F.col("source").alias("source"), position.alias("position")))
-
-    cells = _lay_out(docs.select(f"{key}.*"), weights, share, max_epochs, seed)
-    placed = docs.join(cells.select(F.struct("source", "position").alias(key), F.struct("*").alias(found)), key)
+    draw, position, key, turn, found = map(unused_name, ("draw", "position", "cell", "turn", "found"))
+    docs = docs.withColumn(draw, F.xxhash64(F.lit(seed), "doc_id", "text"))
+    docs = docs.withColumn(position, F.shiftleft(size, CELL_BITS) + F.shiftrightunsigned(draw, 64 - CELL_BITS))
+    cells = _lay_out(docs.select("source", F.col(position).alias("position")), weights, share, max_epochs, seed)
+
+    # The window and the join share one shuffle, which carries only the columns that the caller goes on to use.
+    placed = (
+        docs.withColumn(key, F.concat_ws(":", position, "source"))
+        .withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(draw)))
+        .join(cells.select(F.concat_ws(":", "position", "source").alias(key), F.struct("*").alias(found)), key)
+    )
     cell = F.col(found)
-    end = cell["start"] + (cell["expected"] * F.row_number().over(Window.partitionBy(key).orderBy(draw))).cast(COPIES)
-    placed = placed.withColumn("copies", (F.floor(end) - F.floor(end - cell["expected"])).cast("int"))
-    outcome = [cell[name].alias(name) for name in ("size", "source_size", "target")]
-    return with_fields(placed, F.struct(*outcome, (cell["size"] * F.col("copies")).alias("taken"))).drop(key, found)
+    end = cell["start"] + (cell["expected"] * F.col(turn)).cast(COPIES)
+    copies = (F.floor(end) - F.floor(end - cell["expected"])).cast("int")
+    outcome = {name: cell[name] for name in ("size", "source_size", "target")}
+    planned = placed.withColumns(outcome | {"copies": copies, "taken": cell["size"] * copies})
+    return planned.drop(draw, position, key, turn, found)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:

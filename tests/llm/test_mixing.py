@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm import queries, queries_sql
 from shelfmark.llm.mixing import cycled_weights, emit_copies, plan_mix, source_targets
 from shelfmark.llm.prefix_sums import with_sums_above
-from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
+from tests.compare import assert_same_rows, plan_of, rows_of, run_sql, tuples_of
 from tests.llm.corpus import ODD_TEXTS, prose, words
 
 
@@ -70,6 +70,12 @@ def test_sources_without_weight_or_words_give_nothing(documents, frame):
     assert tuples_of(planned.select("doc_id", "size", "copies")) == [(0, 3, 2), (1, 3, 0), (2, 0, 0)]
 
 
+def test_the_documents_are_shuffled_once(spark, sample_folder, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(queries.source_mix(spark, sample_folder))
+    assert plan.count("Exchange hashpartitioning(cell_") == 2, "once the documents, and once their cells"
+
+
 def test_an_empty_table(documents):
     docs = documents([])
     assert emit_copies(plan_mix(docs, cycled_weights(docs, (1,)))).collect() == []
