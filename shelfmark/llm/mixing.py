@@ -18,8 +18,8 @@ from shelfmark.sources.scratch import materialise
 # Documents of one source and size are dealt into 2^14 cells, so that even a flood of copies is spread over many tasks.
 CELL_BITS = 14
 
-# Copies are added up as decimals, which is exact in any order.
-COPIES = "decimal(24, 12)"
+# The line is measured in whole units, so that sums along it are exact in any order.
+UNITS_PER_COPY = 10**12
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -80,8 +80,8 @@ def plan_mix(
         .join(cells.select(F.concat_ws(":", "position", "source").alias(key), F.struct("*").alias(found)), key)
     )
     cell = F.col(found)
-    end = cell["start"] + (cell["expected"] * F.col(turn)).cast(COPIES)
-    copies = (F.floor(end) - F.floor(end - cell["expected"])).cast("int")
+    end = cell["start"] + cell["expected"] * F.col(turn)
+    copies = (_whole_copies(end) - _whole_copies(end - cell["expected"])).cast("int")
     outcome = {name: cell[name] for name in ("size", "source_size", "target")}
     planned = placed.withColumns(outcome | {"copies": copies, "taken": cell["size"] * copies})
     return planned.drop(draw, position, key, turn, found)
@@ -99,7 +99,7 @@ def _lay_out(places: DataFrame, weights: DataFrame, share: float, max_epochs: fl
     cells = cells.withColumn("size", F.shiftright("position", CELL_BITS))
     sizes = cells.select("source", (F.col("size") * F.col("count")).alias("size"))
     sources = (
-        sizes.unionByName(weights.select("source", F.col("weight").cast(COPIES)), allowMissingColumns=True)
+        sizes.unionByName(weights.select("source", F.col("weight").cast("double")), allowMissingColumns=True)
         .groupBy("source")
         .agg(
             F.zeroifnull(F.sum("size")).alias("source_size"),
@@ -107,9 +107,12 @@ def _lay_out(places: DataFrame, weights: DataFrame, share: float, max_epochs: fl
         )
     )
     cells = look_up(cells, F.col("source"), source_targets(sources, share, max_epochs), F.col("source"), "own")
-    expected = F.zeroifnull(F.try_divide("own.target", "own.source_size")).cast(COPIES)
+    expected = (F.zeroifnull(F.try_divide("own.target", "own.source_size")) * UNITS_PER_COPY).cast("decimal(38, 0)")
     cells = cells.select("*", "own.source_size", "own.target", expected.alias("expected")).drop("own")
-    length = (F.col("expected") * F.col("count")).cast(COPIES)
-    cells = with_sums_above(cells, {"start": length}, ["source"], "position", levels=3)
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**12)) / 10**12
-    return cells.withColumn("start", F.col("start").cast(COPIES) + offset.cast(COPIES))
+    cells = with_sums_above(cells, {"start": F.col("expected") * F.col("count")}, ["source"], "position", levels=3)
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(UNITS_PER_COPY))
+    return cells.withColumn("start", F.col("start") + offset)
+
+
+def _whole_copies(units: Column) -> Column:
+    return F.call_function("div", units, F.lit(UNITS_PER_COPY))
