@@ -18,6 +18,9 @@ SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10000))
 # A subscriber's number ends in the same digits with or without a country or trunk code before it.
 PHONE_DIGITS = 9
 
+# Longer values, such as signed tokens, are permuted in blocks of this many symbols.
+BLOCK_SYMBOLS = 512
+
 
 class Format(NamedTuple):
     """``pattern`` finds a ``value`` group. ``rewrite`` returns its pseudonym, or None if it does not validate."""
@@ -57,7 +60,11 @@ def _alphabet(symbol: str, is_hex: bool) -> str:
 
 
 def _respell(value: str, permute: Permutation, tweak: str, is_hex: bool = False) -> str:
-    return "".join(permute.symbols(value, [_alphabet(symbol, is_hex) for symbol in value], tweak))
+    image = []
+    for start in range(0, len(value), BLOCK_SYMBOLS):
+        block = value[start : start + BLOCK_SYMBOLS]
+        image += permute.symbols(block, [_alphabet(symbol, is_hex) for symbol in block], f"{tweak} {start}")
+    return "".join(image)
 
 
 def _secret(match: re.Match[str], permute: Permutation) -> str:
@@ -183,5 +190,17 @@ FORMATS = (
     Format("phone", _alone(r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}", "."), _phone),
 )
 
-# Every value has one of these in its line.
-CLUE = re.compile(rf"[0-9@=:\"']|{_SECRET_PREFIX}")
+# What every value of a kind contains. These patterns need no backtracking, and rule out most lines at little cost.
+CLUES = {
+    "email": r"\S@\S",
+    "secret": rf"""(?i:{_SECRET_NAME})["']? ?[=:]|(?:{_SECRET_PREFIX})[\w-]{{16}}|["'][0-9a-fA-F]{{32}}""",
+    "iban": r"[A-Z]{2}\d\d",
+    "ipv4": r"\d\.\d+\.\d+\.\d",
+    "mac": r":\w\w:\w\w:",
+    "ipv6": r"\w::?\w+:",
+    "date": rf"\d[-./]\d+[-./]\d|(?:{'|'.join(MONTHS)}) \d",
+    "ssn": r"-\d\d-\d",
+    "phone": r"\+\d|\d{3}[.-]\d{4}",
+    "card": r"\d{4}[ -]?\d{4}",
+    "number": r"\d{4}-?\d{4}",
+}

@@ -8,6 +8,7 @@ card number with a right check digit, and a date a real date. Whoever has the ke
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import unused_name
 from shelfmark.llm.feistel import Permutation
-from shelfmark.llm.personal_formats import CLUE, FORMATS, Format
-from shelfmark.llm.texts import by_slices, struct_array
+from shelfmark.llm.personal_formats import CLUES, FORMATS, Format
+from shelfmark.llm.texts import by_slices, offsets_of, segment_sums, struct_array
+from shelfmark.operators.arrays import list_lengths
 
-KINDS = tuple(dict.fromkeys(known.kind for known in FORMATS))
+KINDS = tuple(CLUES)
 
 _FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _RESULT_TYPE = "text string, findings array<struct<kind string, start int, end int>>"
@@ -54,17 +56,20 @@ def _permute_values(docs: DataFrame, permute: Permutation, kinds: Sequence[str])
 
 
 def _rewrite_texts(formats: list[Format], permute: Permutation, texts: pa.Array) -> pa.StructArray:
-    """Only the texts that change are sent back."""
+    """Only lines with a clue are searched, and only the texts that change are sent back."""
+    lines, clue = pc.split_pattern(texts, "\n"), "|".join(dict.fromkeys(CLUES[known.kind] for known in formats))
+    has_clue = pc.match_substring_regex(lines.flatten(), clue).to_numpy(zero_copy_only=False)
+    first_lines = offsets_of(list_lengths(lines))
     rewritten, findings = [None] * len(texts), [[] for _ in range(len(texts))]
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, CLUE.pattern)).to_pylist():
+    for row in np.flatnonzero(segment_sums(has_clue, list_lengths(lines))):
         pieces, at = [], 0
-        for line in texts[row].as_py().splitlines(keepends=True):
-            for kind, piece in _rewrite_line(formats, permute, line) if CLUE.search(line) else [(None, line)]:
+        for line, is_suspect in zip(lines[row].as_py(), has_clue[first_lines[row] :]):
+            for kind, piece in _rewrite_line(formats if is_suspect else [], permute, line + "\n"):
                 if kind:
                     findings[row].append((kind, at, at + len(piece)))
                 pieces.append(piece)
                 at += len(piece)
-        rewritten[row] = "".join(pieces) if findings[row] else None
+        rewritten[row] = "".join(pieces).removesuffix("\n") if findings[row] else None
     return struct_array(text=pa.array(rewritten, pa.string()), findings=pa.array(findings, pa.list_(_FINDING)))
 
 

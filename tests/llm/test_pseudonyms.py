@@ -33,6 +33,7 @@ VALUES = {
     "1984-02-29": "date",
     "31.12.1999": "date",
     "July 4, 1976": "date",
+    "+14155550134": "phone",
 }
 HARMLESS = [
     "version 1.2.3.4.5 and 999.1.1.1 at 12:30:45, pi 3.14159265358979323",
@@ -71,6 +72,7 @@ def test_every_kind_is_replaced_in_its_format_and_restored(documents):
 
 def test_secrets_lose_their_value_but_not_their_label(documents):
     secrets = {'token = "': "0a1b2c3d" * 4 + '"', "AKIA": "MADEUP0123456789", "API_KEY=": "made-up-for-the-test"}
+    secrets |= {"Bearer ": "madeUp" * 20_000, "'": "abcdef" * 6 + "'"}
     hidden = pseudonyms(documents, [label + value for label, value in secrets.items()])
     for (label, value), text in zip(secrets.items(), hidden):
         assert text.startswith(label) and len(text) == len(label + value) and value not in text
