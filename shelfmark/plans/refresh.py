@@ -11,7 +11,7 @@ from shelfmark.functions.scores import SCORE, grade
 from shelfmark.operators.grouping import across_cores, first_per
 from shelfmark.operators.match import best_matches, scored_pairs
 from shelfmark.operators.scoring import matched
-from shelfmark.operators.split import Split, run_sets, union_sets
+from shelfmark.operators.split import Split, choose_queries, run_sets, union_sets
 from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
@@ -98,11 +98,13 @@ class Refresh:
     def vectoriser(self) -> Vectoriser:
         return vectoriser_for(self.model)
 
-    @cached_property
+    @property
+    def split(self) -> Split:
+        return Split(self._products.labelled, self.settings.train_fraction, self.settings.seed)
+
     def row_sets(self) -> dict[str, DataFrame]:
         """``train``, ``train_sup``, ``test`` and ``pred``, computed from the input tables."""
-        split = Split(self._products.labelled, self.settings.train_fraction, self.settings.seed)
-        return run_sets(split, self._products.unlabelled)
+        return run_sets(self.split.settled(), self._products.unlabelled)
 
     @cached_property
     def snapshots(self) -> dict[str, DataFrame]:
@@ -110,13 +112,15 @@ class Refresh:
 
         Later steps read these copies, so the split is computed once and the archive shows exactly what they used.
         """
-        archived = in_parallel(self._inputs.spark, [partial(self._archive, name) for name in self.row_sets])
-        return dict(zip(self.row_sets, archived))
+        with scratch_scope(self._inputs.spark):
+            sets = self.row_sets()
+            archived = in_parallel(self._inputs.spark, [partial(self._archive, *named) for named in sets.items()])
+        return dict(zip(sets, archived))
 
     def embedded_sets(self) -> DataFrame:
         """All row sets by ``set_name`` with ``features`` in place of their text, for tools that want the vectors."""
-        sets = union_sets({name: rows.select(*MATCHING_COLUMNS[name], "text") for name, rows in self.row_sets.items()})
-        return self.vectoriser.vectorise(across_cores(sets)).drop("text")
+        sets = {name: rows.select(*MATCHING_COLUMNS[name], "text") for name, rows in self.row_sets().items()}
+        return self.vectoriser.vectorise(across_cores(union_sets(sets))).drop("text")
 
     def save_model(self) -> None:
         settings, path = self.settings, self.outputs.model_path(self.settings)
@@ -145,7 +149,7 @@ class Refresh:
             pairs = pairs.dropna(subset=["scan_desc", "leaf"])
             top = first_per(pairs, ["scan_desc"], [grade().desc(), "scan_cd_matched", "leaf"])
         else:
-            queries = self.row_sets["pred"].dropna(subset=["scan_desc"]).drop("scan_cd")
+            queries = choose_queries(self._products.unlabelled, self.split.train).dropna(subset=["scan_desc"])
             filed = self._products.filed.select("scan_cd", "leaf", "block", "text")
             top = best_matches(queries, filed, self.vectoriser, per=["scan_desc"], min_score=settings.threshold)
         return top.withColumnRenamed("leaf_matched", "leaf").select("scan_desc", "leaf", SCORE)
@@ -165,8 +169,8 @@ class Refresh:
                 source = source.prepared_for(self._products.labelled, snapshots["test"], snapshots["pred"])
             in_parallel(spark, [partial(step, source) for step in steps])
 
-    def _archive(self, name: str) -> DataFrame:
-        rows, settings = self.row_sets[name], self.settings
+    def _archive(self, name: str, rows: DataFrame) -> DataFrame:
+        settings = self.settings
         stored = settings.taxonomy.with_stored_names(rows, settings.desc_type)
         snapshot = self.outputs.write_snapshot(stored, settings, name)
         logger.info("archived %s in %s", name, self.outputs.dated_path(settings, name))

@@ -1,6 +1,7 @@
 """Tables stored in buckets by the hash of a key, so that looking up a few keys reads a few files."""
 
 import math
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -40,10 +41,11 @@ class Buckets:
             return cls.of(rows, key)
         listing = spark.read.load([unquote(file) for file in files], format="binaryFile")
         state = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))).first()[0]
-        path = f"{folder}/{state}"
-        if not folders.exists(spark, f"{path}/_complete"):
+        complete = folders.matching_paths(spark, f"{folder}/{state}-*/_complete")
+        path = complete[0].removesuffix("/_complete") if complete else f"{folder}/{state}-{uuid.uuid4().hex}"
+        if not complete:
             dealt, bucket = into_buckets(rows, key)
-            dealt.write.parquet(path, mode="overwrite", partitionBy=bucket)
+            dealt.write.parquet(path, mode="errorifexists", partitionBy=bucket)
             folders.touch(spark, f"{path}/_complete")
         return cls(spark.read.schema(rows.schema).parquet(path), key)
 
