@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from shelfmark.llm.columns import look_up, text_digest, unused_name
 from shelfmark.llm.lsh_forest import Forest, neighbourhoods, prefix_lengths, prefix_shifts
 from shelfmark.llm.overlaps import Links, verify
+from shelfmark.llm.sieve import sieve
 from shelfmark.operators.components import lowest_connected, with_component
-from shelfmark.operators.grouping import commonest, first_per, lookup_join, semi_join
+from shelfmark.operators.grouping import commonest, first_per, lookup_join, semi_join, union_all
 from shelfmark.sources.scratch import materialise
 
 # Each side of a tile holds at most about this many texts, and this many shingles.
@@ -47,9 +48,11 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     index = _Index.of(docs, forest)
     classes = materialise(index.classes(index.spanning_links()).select("digest", "class_id", "component"), "class-ids")
     rows = docs.select(F.struct("*").alias("row"), text_digest("text").alias("digest"))
-    contenders = lookup_join(rows, classes, ["digest"]).where(F.col("row.doc_id").eqNullSafe(F.col("class_id")))
-    winners = first_per(contenders, ["component"], ["digest", F.xxhash64(F.to_json("row"))])
-    return lookup_join(rows, classes, ["digest"], "left_anti").select("row.*").union(winners.select("row.*"))
+    suspects, unique = sieve(rows, classes, "digest")
+    is_unique, has_lowest_id = F.col("component").isNull(), F.col("row.doc_id").eqNullSafe(F.col("class_id"))
+    left = materialise(lookup_join(suspects, classes, ["digest"], "left").where(is_unique | has_lowest_id), "survivors")
+    winners = first_per(left.where(~is_unique), ["component"], ["digest", F.xxhash64(F.to_json("row"))])
+    return union_all(part.select("row") for part in (unique, left.where(is_unique), winners)).select("row.*")
 
 
 def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -95,9 +98,10 @@ class _Index:
         loads = texts.select("text_id", load.alias("load"))
         members = materialise(lookup_join(neighbourhoods(forest, texts, lengths), loads, ["text_id"]), "neighbourhoods")
 
-        first = F.struct("digest", "doc_id").alias("first")
-        wanted = semi_join(texts, members, ["text_id"]).select(first, "text_id", "doc_id", "copies", "labels")
-        bodies = lookup_join(docs.select(first, "text"), wanted, ["first"]).drop("first").distinct()
+        wanted = materialise(semi_join(texts, members, ["text_id"]), "wanted-texts")
+        first, (suspects, _) = F.struct("digest", "doc_id").alias("first"), sieve(docs, wanted, "digest")
+        wanted = wanted.select(first, "text_id", "doc_id", "copies", "labels")
+        bodies = lookup_join(suspects.select(first, "text"), wanted, ["first"]).drop("first").distinct()
         return cls(forest, lengths, texts, members, materialise(bodies, "candidates"))
 
     def verified(self, members: DataFrame, is_open: Column, report: Callable, schema: str) -> DataFrame:

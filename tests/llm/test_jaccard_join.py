@@ -5,9 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from shelfmark.limits import BROADCAST_BYTES
 from shelfmark.llm import jaccard_join as joins
 from shelfmark.llm import queries
 from shelfmark.llm.lsh_forest import DIGITS, Forest, prefix_lengths
+from shelfmark.llm.sieve import sieve
 from tests.compare import rows_of, tuples_of
 from tests.llm.corpus import ODD_TEXTS, prose, reworded, sample_documents, words
 
@@ -85,7 +87,8 @@ def test_the_query_loses_no_link(spark, sample_folder):
     assert tuples_of(queries.near_duplicate_join(spark, sample_folder)) == all_classes(texts)
 
 
-def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(documents):
+def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(documents, configure):
+    configure(BROADCAST_BYTES.key, 1)
     one, two, three = prose(1), prose(2), prose(3)
     rows = [(5, one), (5, one), (9, reworded(one, 0)), (None, one), (5, two), (None, three), (None, three), (7, None)]
     ids, texts = map(list, zip(*rows))
@@ -106,5 +109,13 @@ def test_prefixes_shorten_until_the_twins_are_found(spark, documents):
     assert min(lengths(hard_to_find)) == DIGITS - 4 < min(usual)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "most_passed"), [(BROADCAST_BYTES.default, 1200), (1, 20_000)])
+def test_the_sieve_passes_every_wanted_row_and_few_others_given_room(spark, configure, broadcast_bytes, most_passed):
+    configure(BROADCAST_BYTES.key, broadcast_bytes)
+    passed, held = (tuples_of(side) for side in sieve(spark.range(20_000), spark.range(1000), "id"))
+    assert sorted(passed + held) == [(key,) for key in range(20_000)]
+    assert passed[999] == (999,) and len(passed) <= most_passed
+
+
 def test_an_empty_table(documents):
     assert rows_of(joins.jaccard_join(documents([]))) == []
