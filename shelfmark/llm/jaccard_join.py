@@ -24,7 +24,7 @@ from shelfmark.llm.overlaps import Links, verify
 from shelfmark.llm.sieve import sieve
 from shelfmark.operators.components import lowest_connected, with_component
 from shelfmark.operators.grouping import commonest, first_per, lookup_join, semi_join, union_all
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import materialise, scratch_scope
 
 # Each side of a tile holds at most about this many texts, and this many shingles.
 TILE_TEXTS, TILE_SHINGLES = 2**10, 2**19
@@ -36,8 +36,10 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     A class is a set of documents that are linked directly or through others. Its id is its lowest ``doc_id``. Counting
     takes arithmetic in proportion to the links between distinct texts; :func:`drop_near_duplicates` does not.
     """
-    index, found = _Index.of(docs, forest), unused_name("class")
-    classes = index.classes(index.link_summaries(index.members, F.lit(True)))
+    with scratch_scope(docs.sparkSession) as scope:
+        index = _Index.of(docs, forest)
+        classes = scope.keep(index.classes(index.link_summaries(index.members, F.lit(True))))
+    found = unused_name("class")
     joined = look_up(docs, text_digest("text"), classes, F.col("digest"), found)
     alone = {"class_id": F.col("doc_id"), "class_size": F.lit(1), "n_links": F.lit(0)}
     return joined.withColumns({name: F.coalesce(F.col(found)[name], alone[name]) for name in alone}).drop(found)
@@ -45,8 +47,9 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row of each class of :func:`jaccard_join`: that with the lowest ``doc_id``, nulls last."""
-    index = _Index.of(docs, forest)
-    classes = materialise(index.classes(index.spanning_links()).select("digest", "class_id", "component"), "class-ids")
+    with scratch_scope(docs.sparkSession) as scope:
+        index = _Index.of(docs, forest)
+        classes = scope.keep(index.classes(index.spanning_links())).select("digest", "class_id", "component")
     rows = docs.select(F.struct("*").alias("row"), text_digest("text").alias("digest"))
     suspects, unique = sieve(rows, classes, "digest")
     is_unique, has_lowest_id = F.col("component").isNull(), F.col("row.doc_id").eqNullSafe(F.col("class_id"))
@@ -154,9 +157,9 @@ class _Index:
             .where("n_links > 0")
             .select(F.col("text_id").alias("node"), "digest", "doc_id", "copies", "n_links")
         )
-        texts = materialise(with_component(linked, summaries.select("text_id", "joined_to")), "classes")
+        texts = materialise(with_component(linked, summaries.select("text_id", "joined_to")), "linked-texts")
         classes = texts.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
-        return lookup_join(texts.select("digest", "n_links", "component"), classes, ["component"])
+        return materialise(lookup_join(texts.drop("node", "doc_id", "copies"), classes, ["component"]), "classes")
 
 
 def _report_on_tile(report: Callable, forest: Forest, shifts: np.ndarray, rows: pa.Table) -> pa.Table:

@@ -16,7 +16,7 @@ from shelfmark.llm.byte_grams import SCORE_TYPE, UNIFORM, HashArrays, count_batc
 from shelfmark.llm.columns import look_up, or_empty, text_digest, unused_name
 from shelfmark.llm.texts import by_slices
 from shelfmark.operators.grouping import lookup_join, union_all
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import materialise, scratch_scope
 
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -47,8 +47,9 @@ class LanguageModels:
         counted = docs.select("text", _language().alias("language")).mapInArrow(
             partial(count_batches, order=order), "language long, gram long, seen long"
         )
-        longest = materialise(counted.groupBy("language", "gram").agg(F.sum("seen").alias("seen")), "ngram-counts")
-        return cls(materialise(_estimate(_adjusted_counts(longest, order), min_count), "ngrams"), order)
+        with scratch_scope(docs.sparkSession) as scope:
+            longest = materialise(counted.groupBy("language", "gram").agg(F.sum("seen").alias("seen")), "ngram-counts")
+            return cls(scope.keep(materialise(_estimate(_adjusted_counts(longest, order), min_count), "ngrams")), order)
 
     def with_perplexity(self, docs: DataFrame) -> DataFrame:
         """Add each text's ``perplexity`` per byte, its end included. In a language without a model it is 256.
