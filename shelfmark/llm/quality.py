@@ -2,7 +2,7 @@
 
 Simple surface measures pick out the documents that look like prose. All of these are counted into one model per
 language, and their perplexities set that language's band. Above the band lie gibberish, menus and symbol spam, which
-the model cannot predict. Below it lies boilerplate, which it predicts too well.
+the model cannot predict. Below it lies filler, which it predicts too well.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 REPEAT_WIDTH = 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Quartiles are exact for log-perplexities rounded to this many decimals.
+# Quantiles are exact for log-perplexities rounded to this many decimals.
 BAND_DECIMALS = 2
 
 
@@ -31,8 +31,9 @@ BAND_DECIMALS = 2
 class QualityRules:
     """The limits of the surface rules, the model's shape, and the width of the bands.
 
-    A band reaches from the lower quartile of the language's prose divided by ``below``, to the upper quartile times
-    ``above``. So it rejects outliers, not a fixed share: of a clean corpus it keeps everything. N-grams seen
+    A band reaches from the ``low_quantile`` of the language's prose divided by ``below``, to the ``high_quantile``
+    times ``above``. So it rejects outliers, not a fixed share: of a clean corpus it keeps everything. The low quantile
+    lies far out because a model learns a much-copied text by heart, which does not make that text poor. N-grams seen
     fewer than ``min_count`` times are left to the backoff, or else a piece of gibberish would vouch for itself.
     """
 
@@ -41,6 +42,8 @@ class QualityRules:
     prose_symbols_per_word: float = 0.1
     order: int = 5
     min_count: int = 2
+    low_quantile: float = 0.01
+    high_quantile: float = 0.75
     below: float = 2.0
     above: float = 2.0
 
@@ -81,7 +84,8 @@ def apply_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """
     level = F.round(F.log("perplexity"), BAND_DECIMALS).alias("level")
     histogram = scored.where(rules.is_prose()).groupBy("lang", level).count()
-    lower, upper = (F.exp(F.percentile("level", quartile, F.col("count"))) for quartile in (0.25, 0.75))
+    quantiles = (rules.low_quantile, rules.high_quantile)
+    lower, upper = (F.exp(F.percentile("level", quantile, F.col("count"))) for quantile in quantiles)
     bands = histogram.groupBy("lang").agg((lower / rules.below).alias("low"), (upper * rules.above).alias("high"))
     band = unused_name("band")
     low, high = F.col(band)["low"], F.col(band)["high"]

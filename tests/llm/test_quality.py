@@ -73,21 +73,29 @@ def test_pruned_contexts_still_add_up_to_one(documents):
 
 
 def test_each_language_has_its_own_band_with_two_sides(frame):
-    perplexities = [*[4.0] * 8, 1.9, 9.0, *[9.0] * 8, 4.0, 19.0]
-    counts = {"n_words": [100] * 20, "n_symbols": [0] * 20, "n_repeat_words": [0] * 20}
-    judged = apply_bands(frame(lang=["a"] * 10 + [None] * 10, perplexity=perplexities, **counts))
+    perplexities = [*[4.0] * 198, 1.9, 9.0, *[9.0] * 198, 4.0, 19.0]
+    counts = {"n_words": [100] * 400, "n_symbols": [0] * 400, "n_repeat_words": [0] * 400}
+    judged = apply_bands(frame(lang=["a"] * 200 + [None] * 200, perplexity=perplexities, **counts))
     rejected = judged.where("NOT kept").select("lang", "perplexity")
     assert tuples_of(rejected) == [(None, 4.0), (None, 19.0), ("a", 1.9), ("a", 9.0)]
 
 
 def test_the_model_rejects_what_the_surface_rules_let_through(documents):
-    # Deliberate junk: random letters, and text in another language than its label says.
+    # Deliberate junk: random letters, symbol spam and filler.
     chance = random.Random(0)
     noise = " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=6)) for _ in range(100))
-    texts = [*map(prose, range(200)), *[prose(0)] * 100, prose(1, 30_000), noise, prose(2).replace(" ", "## ")]
+    junk = [noise, prose(2).replace(" ", "## "), " ".join("o" * length for length in range(100, 160))]
+    texts = [*map(prose, range(200)), prose(1, 30_000), *junk]
     docs = documents(texts, kept=["replaced"] * len(texts), level=["kept"] * len(texts))
     rejected = assess_quality(docs, QualityRules(order=3)).where("NOT kept").select("doc_id", "base_failed", "level")
-    assert tuples_of(rejected) == [(301, False, "kept"), (302, False, "kept")]
+    assert tuples_of(rejected) == [(201, False, "kept"), (202, False, "kept"), (203, False, "kept")]
+
+
+def test_a_flood_of_copies_costs_no_clean_document_its_place(documents):
+    floods = {"few": 3, "a fifth": 50, "a third": 100}
+    rows = [(lang, prose(seed, 60)) for lang, n_copies in floods.items() for seed in [*range(200), *[0] * n_copies]]
+    docs = documents([text for _, text in rows], lang=[lang for lang, _ in rows])
+    assert assess_quality(docs).where("NOT kept").isEmpty()
 
 
 @pytest.mark.parametrize(
