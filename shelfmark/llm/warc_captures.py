@@ -1,10 +1,10 @@
 """Assembling the records of web archives into one nested row per capture.
 
 Crawlers differ in who points at whom: the request at the response or the reverse, and the metadata at either. So
-records belong together if one's id or ``WARC-Concurrent-To`` meets the other's, wherever in the archives they lie.
+two records belong together if either names the other in ``WARC-Concurrent-To``, wherever in the archives they lie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.grouping import first_per, lookup_join, semi_join, union_all
@@ -33,7 +33,7 @@ def assemble_captures(records: DataFrame, *, keep_payloads: bool = True) -> Data
     kind = F.col("record_type")
     records = records.where(F.col("record_id").isNotNull()).select(
         "record_id",
-        F.array_prepend("concurrent_to", F.col("record_id")).alias("links"),
+        "concurrent_to",
         F.when(kind == "metadata", F.make_valid_utf8(F.col("payload").cast("string"))).alias("fields"),
         *_OWN_COLUMNS,
     )
@@ -41,9 +41,9 @@ def assemble_captures(records: DataFrame, *, keep_payloads: bool = True) -> Data
     records = materialise(records, "records")
     captures = records.where(kind.isin(*CAPTURE_TYPES))
 
-    links = captures.select(F.col("record_id").alias("capture"), F.explode("links").alias("link"))
+    links = captures.select(F.col("record_id").alias("capture"), _links(own="capture", named="companion"))
     requests = _attach(records.where(kind == "request"), "http_headers", links)
-    links = links.union(requests.select("capture", "part.record_id"))
+    links = links.union(requests.select("capture", F.concat(F.lit("capture"), "part.record_id")))
     metadata = _attach(records.where(kind == "metadata"), "fields", links)
     own = captures.select(F.col("record_id").alias("capture"), F.struct(*_OWN_COLUMNS).alias("own"))
     parts = union_all([own, requests.toDF("capture", "request"), metadata.toDF("capture", "metadata")])
@@ -55,9 +55,18 @@ def assemble_captures(records: DataFrame, *, keep_payloads: bool = True) -> Data
     return _resolve_revisits(materialise(assembled.select("record_id", "own.*", "request", "metadata"), "captures"))
 
 
+def _links(own: str, named: str) -> Column:
+    """A ``link`` for a record's id and for each id that it names, prefixed with what kind of record each must be.
+
+    One end of a matching link is thus always a record's own id. Many records that name the same third one never meet.
+    """
+    others = F.transform("concurrent_to", lambda other: F.concat(F.lit(named), other))
+    return F.explode(F.array_append(others, F.concat(F.lit(own), "record_id"))).alias("link")
+
+
 def _attach(companions: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Each companion's id and ``column`` as a ``part`` of every ``capture`` that it shares a link with."""
-    parts = companions.select(F.struct("record_id", column).alias("part"), F.explode("links").alias("link"))
+    parts = companions.select(F.struct("record_id", column).alias("part"), _links(own="companion", named="capture"))
     return parts.join(links, "link").select("capture", "part")
 
 

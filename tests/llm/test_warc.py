@@ -90,7 +90,7 @@ def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path
         record("request", "ask a", ""),
         record("metadata", "on a", "n: 1", "WARC-Concurrent-To: <a>", "WARC-Concurrent-To: <ask a>"),
         record("metadata", "too", "n: 2", "WARC-Concurrent-To: <a>"),
-        record("response", "b", answer + "two", http),
+        record("response", "b", answer + "two", http, "WARC-Concurrent-To: <gone>"),
         record("revisit", "c", answer, http, digest),
         record("revisit", "d", answer, http, "WARC-Refers-To: <elsewhere>"),
     ]
