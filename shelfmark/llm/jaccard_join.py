@@ -26,7 +26,7 @@ from shelfmark.operators.components import lowest_connected, with_component
 from shelfmark.operators.grouping import commonest, first_per, lookup_join, semi_join, union_all
 from shelfmark.sources.scratch import materialise, scratch_scope
 
-# Each side of a tile holds at most about this many texts, and this many shingles.
+# Each side of a tile holds at most about this many texts, and this many shingles unless one text has more.
 TILE_TEXTS, TILE_SHINGLES = 2**10, 2**19
 
 
@@ -75,8 +75,8 @@ class _Index:
     """A corpus, ready for verification.
 
     ``texts`` has one row for each distinct text with a word: its sketch, its first ``doc_id`` and its ``copies``.
-    ``members`` are the forest's neighbourhoods, with the share of a tile's side that each text is a ``load`` of, and
-    ``bodies`` are the texts that occur in any.
+    ``members`` are the forest's neighbourhoods, with each text's ``load``: the share of a tile's side that it fills.
+    ``bodies`` has the full text of every member.
     """
 
     forest: Forest
@@ -97,12 +97,13 @@ class _Index:
             "sketches",
         )
         lengths = prefix_lengths(forest, texts)
-        load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS)).cast("decimal(18, 9)")
-        loads = texts.select("text_id", load.alias("load"))
+        load = F.least(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS)), F.lit(1))
+        loads = texts.select("text_id", load.cast("decimal(10, 9)").alias("load"))
         members = materialise(lookup_join(neighbourhoods(forest, texts, lengths), loads, ["text_id"]), "neighbourhoods")
 
         wanted = materialise(semi_join(texts, members, ["text_id"]), "wanted-texts")
-        first, (suspects, _) = F.struct("digest", "doc_id").alias("first"), sieve(docs, wanted, "digest")
+        suspects, _ = sieve(docs, wanted, "digest")
+        first = F.struct("digest", "doc_id").alias("first")
         wanted = wanted.select(first, "text_id", "doc_id", "copies", "labels")
         bodies = lookup_join(suspects.select(first, "text"), wanted, ["first"]).drop("first").distinct()
         return cls(forest, lengths, texts, members, materialise(bodies, "candidates"))

@@ -15,6 +15,9 @@ from shelfmark.operators.arrays import concatenated_ranges, list_lengths, run_st
 # Array arithmetic takes some tens of bytes per byte of text, so Arrow batches are worked through in slices this large.
 SLICE_BYTES = 2**20
 
+# What a row counts for on top of its text, which also bounds the rows in a slice of very short texts.
+ROW_BYTES = 256
+
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
@@ -41,7 +44,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
     """Cut texts or lists into runs of about :data:`SLICE_BYTES` bytes or elements. No value is ever cut."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     sizes = list_lengths(values) if is_list else byte_lengths(values)
-    starts = run_starts(offsets_of(sizes + 1)[:-1] // SLICE_BYTES)
+    starts = run_starts(offsets_of(sizes + ROW_BYTES)[:-1] // SLICE_BYTES)
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
