@@ -1,7 +1,7 @@
 """Counting and scoring the byte n-grams of texts inside tasks, for :mod:`shelfmark.llm.kneser_ney`."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,9 @@ COUNTS_PER_TASK = 2**21
 
 SCORE_TYPE = "cost double, rest array<long>"
 
+# From some texts to whether each is wanted.
+Selection = Callable[[pa.Array], np.ndarray]
+
 
 class HashArrays(NamedTuple):
     """Shares and backoffs in one array, in the order of the sorted hashes of their n-grams and contexts."""
@@ -67,7 +70,7 @@ def _by_language(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[int, np
         yield language, rows, texts.take(rows)
 
 
-def count_batches(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def count_batches(batches: Iterable[pa.RecordBatch], order: int, select: Selection | None) -> Iterator[pa.RecordBatch]:
     held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
 
     def n_held() -> int:
@@ -88,7 +91,8 @@ def count_batches(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.
 
     for batch in batches:
         for rows in slices(batch["text"]):
-            for language, _, texts in _by_language(*batch[rows].columns):
+            chosen = batch[rows].filter(select(batch["text"][rows])) if select else batch[rows]
+            for language, _, texts in _by_language(*chosen.columns):
                 held[language].append(np.unique(_longest_grams(texts, order)[0], return_counts=True))
             if n_held() > COUNTS_PER_TASK:
                 merge()

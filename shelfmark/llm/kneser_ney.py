@@ -8,13 +8,14 @@ counts and estimates; tasks then score from sorted arrays of hashes.
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.limits import BROADCAST_BYTES
-from shelfmark.llm.byte_grams import SCORE_TYPE, UNIFORM, HashArrays, count_batches, score_texts
-from shelfmark.llm.columns import look_up, or_empty, text_digest, unused_name
-from shelfmark.llm.texts import by_slices
+from shelfmark.llm.byte_grams import SCORE_TYPE, UNIFORM, HashArrays, Selection, count_batches, score_texts
+from shelfmark.llm.columns import look_up, or_empty, text_digest, unused_name, with_fields
+from shelfmark.llm.texts import Measures, by_slices
 from shelfmark.operators.grouping import lookup_join, union_all
 from shelfmark.sources.scratch import materialise, scratch_scope
 
@@ -37,38 +38,50 @@ class LanguageModels:
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 5, min_count: int = 1) -> "LanguageModels":
+    def fit(
+        cls, docs: DataFrame, order: int = 5, min_count: int = 1, select: Selection | None = None
+    ) -> "LanguageModels":
         """Count every n-gram of every ``text``, by ``lang``. A null language is a language, a null text is empty.
 
-        N-grams seen fewer than ``min_count`` times are not stored; their probability goes to the backoff.
+        N-grams seen fewer than ``min_count`` times are not stored; their probability goes to the backoff. A filter
+        that needs Python is best passed as ``select``, so that it shares the worker which does the counting.
         """
         if not 1 <= order <= 7:
             raise ValueError(f"order must be from 1 to 7, not {order}")
         counted = docs.select("text", _language().alias("language")).mapInArrow(
-            partial(count_batches, order=order), "language long, gram long, seen long"
+            partial(count_batches, order=order, select=select), "language long, gram long, seen long"
         )
         with scratch_scope(docs.sparkSession) as scope:
             longest = materialise(counted.groupBy("language", "gram").agg(F.sum("seen").alias("seen")), "ngram-counts")
             return cls(scope.keep(materialise(_estimate(_adjusted_counts(longest, order), min_count), "ngrams")), order)
 
-    def with_perplexity(self, docs: DataFrame) -> DataFrame:
+    def with_perplexity(self, docs: DataFrame, also: Measures | None = None) -> DataFrame:
         """Add each text's ``perplexity`` per byte, its end included. In a language without a model it is 256.
 
         Of models too large to broadcast, only the most frequent n-grams travel to the texts. The few n-grams of a text
-        that are not among them are looked up by a join, so the results are the same.
+        that are not among them are looked up by a join, so the results are the same. The fields of ``also`` are
+        added as well, by the same worker.
         """
         spark = docs.sparkSession
         fewest = self._fewest_sightings(BROADCAST_BYTES.of(spark) // BYTES_PER_NGRAM)
         frequent = self.ngrams.where(F.col("seen") >= fewest).drop("seen")
         shared = spark.sparkContext.broadcast(tuple(HashArrays.of(frequent.toArrow())))
-        score = by_slices(partial(score_texts, shared, self.order, fewest == 1), SCORE_TYPE, "text", _language())
-        found = unused_name("score")
-        if fewest == 1:
-            scored = docs.withColumn(found, score)
-        else:
+        score, found = partial(score_texts, shared, self.order, fewest == 1), unused_name("score")
+
+        def measure_and_score(texts: pa.Array, languages: pa.Array) -> pa.StructArray:
+            measures = pa.RecordBatch.from_struct_array(also.function(texts))
+            return measures.append_column(found, score(texts, languages)).to_struct_array()
+
+        if fewest > 1:
             key = F.struct(_language().alias("language"), text_digest("text").alias("digest"))
-            partly = materialise(docs.select(key.alias("key"), score.alias("score")), "partial-scores")
-            scored = look_up(docs, key, self._completed(partly), F.col("key"), found)
+            partly = docs.select(key.alias("key"), by_slices(score, SCORE_TYPE, "text", _language()).alias("score"))
+            scored = look_up(docs, key, self._completed(materialise(partly, "partial-scores")), F.col("key"), found)
+            scored = with_fields(scored, also.of("text")) if also else scored
+        elif also:
+            fields = f"{also.fields}, {found} struct<{SCORE_TYPE}>"
+            scored = with_fields(docs, by_slices(measure_and_score, fields, "text", _language()))
+        else:
+            scored = docs.withColumn(found, by_slices(score, SCORE_TYPE, "text", _language()))
         n_predicted = F.octet_length(or_empty("text")) + 1
         return scored.withColumn("perplexity", F.exp(F.col(found)["cost"] / n_predicted)).drop(found)
 

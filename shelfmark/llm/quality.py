@@ -5,6 +5,7 @@ language, and their perplexities set that language's band. Above the band lie gi
 the model cannot predict. Below it lies filler, which it predicts too well.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.columns import look_up, unused_name, with_fields
+from shelfmark.llm.columns import look_up, unused_name
 from shelfmark.llm.kneser_ney import LanguageModels
-from shelfmark.llm.texts import by_slices, owners_of, segment_sums, struct_array, window_hashes, word_hashes
+from shelfmark.llm.texts import Measures, owners_of, segment_sums, struct_array, window_hashes, word_hashes
 from shelfmark.sources.scratch import materialise
 
 SYMBOLS = b"#*$%&|<>"
@@ -47,13 +48,13 @@ class QualityRules:
     below: float = 2.0
     above: float = 2.0
 
-    def fails(self) -> Column:
-        """Too short or too repetitive, whatever the model says."""
-        is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
-        return (F.col("n_words") < self.min_words) | is_repetitive
+    def fails(self, measure: Callable = F.col) -> Column:
+        """Too short or too repetitive, whatever the model says. ``measure`` gives a column or an array by its name."""
+        is_repetitive = 100 * measure("n_repeat_words") > self.max_repeat_percent * measure("n_words")
+        return (measure("n_words") < self.min_words) | is_repetitive
 
-    def is_prose(self) -> Column:
-        return ~self.fails() & (F.col("n_symbols") <= self.prose_symbols_per_word * F.col("n_words"))
+    def is_prose(self, measure: Callable = F.col) -> Column:
+        return ~self.fails(measure) & (measure("n_symbols") <= self.prose_symbols_per_word * measure("n_words"))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, keep_text: bool = True) -> DataFrame:
@@ -62,19 +63,23 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, kee
     The scored rows are written to scratch space once; without ``keep_text`` that is a small table. A null text is
     empty and so too short. Documents without a ``lang`` share one model. Repeated rows count as often as they occur.
     """
-    measured = with_fields(docs, surface_measures("text"))
-    models = LanguageModels.fit(measured.where(rules.is_prose()), rules.order, rules.min_count)
-    scored = models.with_perplexity(measured)
+
+    def is_prose(texts: pa.Array) -> np.ndarray:
+        measures = _measure(texts)
+        return rules.is_prose(lambda name: measures.field(name).to_numpy())
+
+    models = LanguageModels.fit(docs, rules.order, rules.min_count, select=is_prose)
+    scored = models.with_perplexity(docs, also=surface_measures())
     return apply_bands(materialise(scored if keep_text else scored.drop("text"), "scored"), rules)
 
 
-def surface_measures(text: Column | str) -> Column:
-    """A struct of counts over the words between ASCII white space, all 0 for a null.
+def surface_measures() -> Measures:
+    """Counts over the words between ASCII white space, all 0 for a null.
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``, how many are :data:`SYMBOLS`; ``n_dup_lines``, the
     lines with a word that equal an earlier line; ``n_repeat_words``, the words in any three that occur twice or more.
     """
-    return by_slices(_measure, ", ".join(f"{name} long" for name in MEASURES), text)
+    return Measures(_measure, ", ".join(f"{name} long" for name in MEASURES))
 
 
 def apply_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

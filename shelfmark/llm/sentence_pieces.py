@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from shelfmark.llm.columns import with_fields
 from shelfmark.llm.merge_rounds import merge_words
 from shelfmark.llm.piece_model import SILENT_BYTE, SPACE, PieceModel
-from shelfmark.llm.texts import by_slices, byte_lengths, code_points, offsets_of, segment_sums
+from shelfmark.llm.texts import by_slices, byte_lengths, code_points, offsets_of, segment_sums, struct_array
 from shelfmark.operators.arrays import concatenated_ranges, list_lengths
 
 # How the bytes that are not UTF-8 print, once Python has escaped them as surrogates.
@@ -44,8 +44,14 @@ def with_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     ``decoded`` is the text itself, except that a null becomes empty and U+2581 a space.
     """
-    encoded = docs.withColumn("ids", encode("text", model))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded": decode("ids", model)})
+    surfaces = pa.array(model.surfaces)
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = _encode(model, texts)
+        n_tokens = ids.value_lengths().cast(pa.int64())
+        return struct_array(ids=ids, n_tokens=n_tokens, decoded=_decode(model, surfaces, ids))
+
+    return with_fields(docs, by_slices(round_trip, "ids array<int>, n_tokens long, decoded string", "text"))
 
 
 def _encode(model: PieceModel, texts: pa.Array) -> pa.ListArray:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,16 @@ def by_slices(function: Callable[..., pa.Array], result_type: str, *columns: Col
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(F.struct(*columns))
 
 
+class Measures(NamedTuple):
+    """A function from an array of texts to a struct of figures about each, and the ``fields`` of that struct."""
+
+    function: Callable[[pa.Array], pa.StructArray]
+    fields: str
+
+    def of(self, text: Column | str) -> Column:
+        return by_slices(self.function, self.fields, text)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

@@ -10,7 +10,7 @@ import pytest
 from shelfmark.limits import BROADCAST_BYTES
 from shelfmark.llm import byte_grams, queries, queries_sql
 from shelfmark.llm.kneser_ney import LanguageModels
-from shelfmark.llm.quality import QualityRules, apply_bands, assess_quality
+from shelfmark.llm.quality import QualityRules, apply_bands, assess_quality, surface_measures
 from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
 from tests.llm.corpus import ODD_TEXTS, document_table, prose
 
@@ -62,7 +62,9 @@ def test_perplexities_equal_the_formula_however_much_is_broadcast(documents, con
     expected = [(n, pytest.approx(textbook[lang].perplexity(text), rel=1e-5)) for n, (lang, text) in enumerate(cases)]
     for limit in (BROADCAST_BYTES.default, 30_000, 1):
         configure(BROADCAST_BYTES.key, limit)
-        assert tuples_of(models.with_perplexity(docs).select("doc_id", "perplexity")) == expected
+        scored = models.with_perplexity(docs, also=surface_measures() if limit == 1 else None)
+        assert tuples_of(scored.select("doc_id", "perplexity")) == expected
+    assert scored.where("doc_id = 0").first().n_words == 120
 
 
 def test_pruned_contexts_still_add_up_to_one(documents):
