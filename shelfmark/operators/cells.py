@@ -26,9 +26,9 @@ from shelfmark.sources.scratch import materialise
 CELL = ("block", "cell")
 QUERY = ("scan_cd", "block", "text")
 
-# This reach finds over 99 percent of the matches among vectors of this many dimensions. With fewer, chance directions
-# agree more often, and the reach is widened to make up for that.
-REACH, REACH_DIMENSIONS = 0.4, 64
+# This reach finds about 98 percent of the matches among many cells of vectors with this many dimensions. It is widened
+# for fewer dimensions, where chance directions agree more often, and for few cells, where one bad border costs more.
+REACH, REACH_DIMENSIONS = 0.25, 64
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,9 @@ class CellIndex:
         for centre in self.centres.take(1):
             reach *= max(REACH_DIMENSIONS / len(centre.features), 1) ** 0.5
         distance = F.sqrt(F.greatest(2 - 2 * lowest_useful, F.lit(0)))
-        floor = F.col("centre_score") - reach * distance - 1 / GRADES_PER_UNIT
-        searching = queries.where(lowest_useful <= 1).select(*QUERY, "cell", floor.alias("floor"))
-        source, reduction = TextsAgainstVectors(self.vectoriser), Reduction(_other_cells_above_floor)
+        margin = (reach * distance + 1 / GRADES_PER_UNIT).alias("margin")
+        searching = queries.where(lowest_useful <= 1).select(*QUERY, "cell", "centre_score", margin)
+        source, reduction = TextsAgainstVectors(self.vectoriser), Reduction(_other_cells_in_reach)
         visits = score_blocks(searching, self.centres, source, reduction, Tiling(), keep=QUERY)
         return materialise(visits.select(*QUERY, F.col("cell_matched").alias("cell")), "cell-visits")
 
@@ -70,7 +70,8 @@ def _centres(filed: DataFrame, vectoriser: Vectoriser) -> DataFrame:
     return vectoriser.vectorise(first_per(lots, CELL, [F.xxhash64("text"), "text"])).select(*CELL, "features")
 
 
-def _other_cells_above_floor(slab: Slab) -> tuple[np.ndarray, ...]:
-    (floors, _), (own_cells, cells) = slab.values("floor"), slab.values("cell")
+def _other_cells_in_reach(slab: Slab) -> tuple[np.ndarray, ...]:
+    own_cells, cells = slab.values("cell")
+    floors = slab.values("centre_score")[0] - slab.values("margin")[0] * (1 + 2 / len(cells))
     rows, columns = np.nonzero((slab.scores >= floors[:, None]) & (own_cells[:, None] != cells))
     return rows, columns, slab.scores[rows, columns]
