@@ -16,13 +16,12 @@ from shelfmark.operators.vector_sources import Vectoriser, VectorSource
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.holdout import accuracy_columns, holdout_matches
 from shelfmark.settings import RunSettings
-from shelfmark.sources import folders
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.products import Products
 from shelfmark.sources.scratch import scratch_scope
 from shelfmark.sources.stores import Store
 from shelfmark.sources.text_model import TextModel
-from shelfmark.taxonomy import PATH
+from shelfmark.taxonomy import PATH, Taxonomy
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +36,10 @@ MATCHING_COLUMNS = {
 }
 
 
+class IncompleteArchiveError(ValueError):
+    """A date's candidates were never archived, or are no longer all there."""
+
+
 def candidate_pairs(
     queries: DataFrame, catalogue: DataFrame, source: VectorSource, threshold: float | None = None
 ) -> DataFrame:
@@ -51,6 +54,19 @@ def candidate_pairs(
     return pairs.select("scan_cd", "scan_desc", "scan_cd_matched", *PATH, SCORE)
 
 
+def publish_archived(outputs: Outputs, taxonomy: Taxonomy, refresh_date: str) -> None:
+    """Replace the published table by a date's archived candidates. With an earlier date, this is a rollback.
+
+    Nothing is scored, and neither the archive nor the log changes. If the date is refused or the copy fails, the
+    published table stays as it was.
+    """
+    run = RunSettings(taxonomy, refresh_date=refresh_date)
+    if not outputs.has_snapshot(run, CANDIDATES):
+        raise IncompleteArchiveError(f"there is no complete archive in {outputs.dated_path(run, CANDIDATES)}")
+    outputs.publish(outputs.snapshot(run, CANDIDATES), taxonomy)
+    logger.info("published the candidates of %s in table %s", refresh_date, taxonomy.candidates_table)
+
+
 class Refresh:
     """One run for one taxonomy and date.
 
@@ -144,7 +160,7 @@ class Refresh:
     def proposals(self) -> DataFrame:
         """Each till description's top ``leaf`` with its score: from this date's archive, or else without any pairs."""
         settings = self.settings
-        if folders.exists(self._inputs.spark, f"{self.outputs.dated_path(settings, CANDIDATES)}/_SUCCESS"):
+        if self.outputs.has_snapshot(settings, CANDIDATES):
             pairs = self.outputs.snapshot(settings, CANDIDATES).withColumnRenamed(settings.taxonomy.leaf, "leaf")
             pairs = pairs.dropna(subset=["scan_desc", "leaf"])
             top = first_per(pairs, ["scan_desc"], [grade().desc(), "scan_cd_matched", "leaf"])
@@ -155,9 +171,8 @@ class Refresh:
         return top.withColumnRenamed("leaf_matched", "leaf").select("scan_desc", "leaf", SCORE)
 
     def publish(self) -> None:
-        """Replace the published table by this date's archived candidates. On an earlier date, this is a rollback."""
-        self.outputs.publish(self.outputs.snapshot(self.settings, CANDIDATES), self.settings.taxonomy)
-        logger.info("published the candidates in table %s", self.settings.taxonomy.candidates_table)
+        """Replace the published table by this run's archived candidates."""
+        publish_archived(self.outputs, self.settings.taxonomy, self.settings.refresh_date)
 
     def _evaluate_and_score(self) -> None:
         spark, settings = self._inputs.spark, self.settings

@@ -6,7 +6,7 @@ from shelfmark.concurrency import in_parallel
 from shelfmark.operators.split import Split, choose_queries, leaf_balance, leaf_frequencies, union_sets
 from shelfmark.operators.vectorise import vectoriser_for
 from shelfmark.plans.archive import inventory, proposal_changes
-from shelfmark.plans.refresh import Refresh
+from shelfmark.plans.refresh import Refresh, publish_archived
 from shelfmark.queries.inputs import EARLIER_REFRESH_DATE, REFRESH_DATE, option, read_model, read_products, with_options
 from shelfmark.settings import THRESHOLD, RunSettings, preset
 from shelfmark.sources.outputs import Outputs
@@ -84,6 +84,15 @@ def refresh_successive_dates(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(later.outputs, [earlier.settings, later.settings])
 
 
+def refresh_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: make two dated mch runs, undo the second from the archive, and return what is published."""
+    earlier, later = _successive_runs(spark, folder)
+    earlier.run()
+    later.run()
+    publish_archived(later.outputs, MCH, earlier.settings.refresh_date)
+    return later.outputs.published(MCH)
+
+
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What an mch run would change against that of mid-2024, to look over before it is published."""
     return proposal_changes(*_successive_runs(spark, folder))

@@ -16,8 +16,10 @@ from shelfmark.queries.shared_sql import (
 from shelfmark.taxonomy import MCH, SDM, Taxonomy
 
 
-def _published(taxonomy: Taxonomy, vectors: str, threshold: float, desc_type: str = "partial") -> str:
-    return f"""{with_tables(products(taxonomy, desc_type), vectors, pairs("pred", "labelled"))}
+def _published(
+    taxonomy: Taxonomy, vectors: str, threshold: float, desc_type: str = "partial", where: str = "true"
+) -> str:
+    return f"""{with_tables(products(taxonomy, desc_type, where), vectors, pairs("pred", "labelled"))}
 SELECT scan_cd, scan_desc, scan_cd_matched, {stored_path(taxonomy, "_matched")}, similarity_score
 FROM pairs WHERE {GRADE} >= {threshold}"""
 
@@ -51,6 +53,7 @@ SELECT scan_desc, leaf_matched AS leaf, similarity_score FROM best"""
 MCH_REFRESH = _published(MCH, AVERAGED_VECTORS, -1)
 SDM_REFRESH = _published(SDM, RECURRENT_VECTORS, 0.9)
 SDM_PUBLISH_FULL_TEXT = _published(SDM, AVERAGED_VECTORS, 0.9, "full")
+REFRESH_ROLLBACK = _published(MCH, AVERAGED_VECTORS, -1, where="updated_at < '2024-07-01'")
 MCH_EVALUATE_ONLY = _logged(MCH, "word", AVERAGED_VECTORS, -1)
 SDM_EVALUATE_ONLY = _logged(SDM, "elmo", RECURRENT_VECTORS, 0.9)
 

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below ``path``."""
+    file_system, resolved = resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` lies below ``folder``, however each of them is spelled."""
     qualified_path, qualified_folder = (

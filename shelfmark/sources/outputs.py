@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.settings import RunSettings
+from shelfmark.sources import folders
 from shelfmark.sources.scratch import materialise, scratch_scope
 from shelfmark.sources.stores import FolderStore, Store
 from shelfmark.taxonomy import Taxonomy
@@ -15,8 +16,12 @@ from shelfmark.taxonomy import Taxonomy
 LOG_SCHEMA = "run_model_type string, desc_type string, embed_type string, test_auc float, refresh_date string"
 LOG_KEY = ["run_model_type", "desc_type", "embed_type", "refresh_date"]
 
-# Building ORC's string dictionaries takes most of a snapshot's writing time and saves only a tenth of its size.
-ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
+ORC_OPTIONS = {
+    # Building ORC's string dictionaries takes most of a snapshot's writing time and saves only a tenth of its size.
+    "orc.dictionary.key.threshold": "0",
+    # Some clusters switch off the _SUCCESS files, by which a finished snapshot is known.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -39,9 +44,16 @@ class Outputs:
 
     def write_snapshot(self, rows: DataFrame, settings: RunSettings, artefact: str) -> DataFrame:
         """Replace the run date's ORC snapshot of ``artefact`` and return it, read back."""
-        rows.write.options(**ORC_OPTIONS).orc(self.dated_path(settings, artefact), mode="overwrite")
+        path = self.dated_path(settings, artefact)
+        rows.write.options(**ORC_OPTIONS).orc(path, mode="overwrite")
+        folders.touch(self.tables.spark, self._seal(path))
         return self.snapshot(settings, artefact, rows.schema)
 
+    def has_snapshot(self, settings: RunSettings, artefact: str) -> bool:
+        """Whether the snapshot was written to its end, and has lost nothing since."""
+        spark, path = self.tables.spark, self.dated_path(settings, artefact)
+        return folders.exists(spark, f"{path}/_SUCCESS") and folders.exists(spark, self._seal(path))
+
     def snapshot(self, settings: RunSettings, artefact: str, schema: StructType | None = None) -> DataFrame:
         return self.tables.spark.read.load(self.dated_path(settings, artefact), format="orc", schema=schema)
 
@@ -77,3 +89,7 @@ class Outputs:
             else:
                 others = log.join(entries, LOG_KEY, "left_anti")
                 self.tables.replace(entries.unionByName(others, allowMissingColumns=True), table)
+
+    def _seal(self, path: str) -> str:
+        """An empty file whose name records the size of its folder."""
+        return f"{path}/_{folders.size(self.tables.spark, path)}_bytes"
