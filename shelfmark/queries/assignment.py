@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.split import Split, choose_queries
 from shelfmark.plans import assignment, review
-from shelfmark.queries.inputs import assignment_inputs, read_products, read_vectoriser, threshold
-from shelfmark.sources.scratch import materialise
+from shelfmark.plans.master import publish_product_master
+from shelfmark.plans.serving import Matcher
+from shelfmark.queries.inputs import assignment_inputs, read_model, read_products, read_vectoriser, threshold
+from shelfmark.settings import preset
+from shelfmark.sources.scratch import materialise, scratch_folder
+from shelfmark.sources.stores import FolderStore
 from shelfmark.taxonomy import DESC_TYPES, MCH, PATH, SDM
 
 N_NEIGHBOURS = 5
@@ -16,6 +20,13 @@ def best_category(spark: SparkSession, folder: str) -> DataFrame:
     return MCH.with_stored_names(assignment.best_categories(*assignment_inputs(spark, folder, MCH), levels=PATH))
 
 
+def product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The recategorised catalogue: every product once, with its path in both taxonomies and where each came from."""
+    store, runs = FolderStore(spark, folder), (preset("mch"), preset("sdm", threshold=threshold(spark)))
+    mch, sdm = (Matcher(read_model(spark, folder, run.embed_type), run, store) for run in runs)
+    return publish_product_master(mch, sdm, FolderStore(spark, scratch_folder(spark, "master")))
+
+
 def assignment_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every unlabelled sdm product with the leaf that it gets, or with the reason why it gets none."""
     return SDM.with_stored_names(assignment.assignment_status(*assignment_inputs(spark, folder, SDM), threshold(spark)))

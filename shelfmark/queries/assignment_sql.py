@@ -5,6 +5,7 @@ from shelfmark.queries.shared_sql import (
     COMPONENTS,
     GRADE,
     PATH_TIES,
+    RECURRENT_VECTORS,
     assigning,
     best,
     embedded,
@@ -13,7 +14,7 @@ from shelfmark.queries.shared_sql import (
     stored_path,
     with_tables,
 )
-from shelfmark.taxonomy import MCH, SDM
+from shelfmark.taxonomy import MCH, SDM, Taxonomy
 
 _NEIGHBOURS = f"""{best(per="scan_cd, scan_cd_matched")},
 neighbours AS (
@@ -131,3 +132,25 @@ edges AS (
     WHERE round(list_dot_product(x.features, y.features), 9) >= 0.9
 ), {COMPONENTS}
 SELECT node AS scan_cd, component AS group_scan_cd, component_size AS group_size FROM components"""
+
+
+def _decided_paths(own: Taxonomy, other: Taxonomy, vectors: str, threshold: float) -> str:
+    elsewhere = " UNION ALL ".join(f"SELECT scan_cd, {other.block}, updated_at FROM {t}" for t in other.product_tables)
+    return f"""{with_tables(products(own), vectors, pairs(), best())},
+claims AS (
+    SELECT scan_cd, 1 AS trust, 'filed' AS origin, updated_at, leaf FROM filed
+    UNION ALL SELECT scan_cd, 2, 'block', updated_at, {other.block} FROM ({elsewhere}) WHERE {other.block} <> ''
+    UNION ALL SELECT scan_cd, 3, 'matched', NULL, leaf_matched FROM best WHERE {GRADE} >= {threshold}
+    UNION ALL SELECT scan_cd, 4, 'none', NULL, NULL
+    FROM (FROM labelled UNION ALL BY NAME FROM unlabelled UNION ALL BY NAME ({elsewhere}))
+), paths AS (
+    SELECT leaf, parent, grandparent, root FROM filed GROUP BY leaf, parent, grandparent, root
+    QUALIFY row_number() OVER (PARTITION BY leaf ORDER BY count(*) DESC, parent, grandparent, root) = 1
+)
+SELECT scan_cd, {stored_path(own)}, origin AS {own.name}_origin FROM claims LEFT JOIN paths USING (leaf)
+QUALIFY row_number() OVER (PARTITION BY scan_cd ORDER BY trust, updated_at DESC NULLS LAST, leaf) = 1"""
+
+
+PRODUCT_MASTER = f"""
+SELECT * FROM ({_decided_paths(MCH, SDM, AVERAGED_VECTORS, -1)})
+JOIN ({_decided_paths(SDM, MCH, RECURRENT_VECTORS, 0.9)}) USING (scan_cd)"""

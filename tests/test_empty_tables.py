@@ -20,6 +20,8 @@ ROWS_WITHOUT_PRODUCTS = {
     "input_audit": 4,
     "learning_curve": 9,
     "metrics_backfill": 4,
+    "product_master": 0,
+    "refresh_rollback": 0,
     "review_groups": 0,
     "score_roc_auc": 2,
     "sdm_evaluate_only": 1,
