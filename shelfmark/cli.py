@@ -1,4 +1,4 @@
-"""The command line: build a ``model``, ``refresh`` a taxonomy, catch up with a ``stream``, or store a ``query``."""
+"""The command line: a subcommand for each job, from importing a ``model`` to publishing the product ``master``."""
 
 import argparse
 import logging
@@ -6,13 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfmark.plans.refresh import Refresh
+from shelfmark.plans.master import publish_product_master
+from shelfmark.plans.refresh import IncompleteArchiveError, publish_archived
+from shelfmark.plans.serving import Matcher
 from shelfmark.queries.index import ready_made_queries
 from shelfmark.queries.inputs import OPTIONS
 from shelfmark.session import session_builder
 from shelfmark.settings import PRESETS, RunSettings, preset
 from shelfmark.sources.outputs import Outputs
-from shelfmark.sources.pretrained import model_from_files
+from shelfmark.sources.pretrained import import_model
 from shelfmark.sources.scratch import scratch_scope
 from shelfmark.sources.stores import CatalogStore, FolderStore, Store
 from shelfmark.sources.text_model import EMBED_TYPES, TextModel
@@ -22,6 +24,7 @@ from shelfmark.taxonomy import DESC_TYPES
 SETTING_OPTIONS = ("refresh_date", "desc_type", "embed_type", "threshold", "train_fraction", "evaluate", "publish")
 INPUT_HELP = "folder that holds the input tables as <table>.parquet"
 MODEL_HELP = "folder of a saved text model to use instead of the input's model tables"
+DATABASE_HELP = "[catalog.]database that holds the input tables and gets the output tables"
 NETWORK_HELP = "folder with model.onnx and tokenizer.json"
 
 
@@ -49,20 +52,41 @@ def argument_parser() -> argparse.ArgumentParser:
     build = commands.add_parser("model", help="build a text model from published word vectors")
     build.set_defaults(command=_build_model)
     build.add_argument("--vectors", required=True, help="text file in the format of GloVe, word2vec or fastText")
-    build.add_argument("--lemmas", help="text file with lines like 'dry -> dried dries'")
-    build.add_argument("--language", default="english", help="language of the stop words (default: english)")
-    build.add_argument("--output", required=True, help="folder for the model, to pass as --model later")
+    build.add_argument("--lemmas", help="text file with lines like 'dried<tab>dry' or 'dry -> dried dries'")
+    ignored = build.add_mutually_exclusive_group()
+    ignored.add_argument("--stop-words", help="text file with a word on each line")
+    ignored.add_argument("--language", default="english", help="language of built-in stop words (default: english)")
+    build.add_argument("--output", required=True, help="root of the dated folder that is printed, to pass as --model")
+    build.add_argument("--refresh-date", help="YYYY-MM-DD (default: today)")
 
     refresh = commands.add_parser("refresh", parents=[matching], help="evaluate and publish candidate categories")
     refresh.set_defaults(command=_refresh)
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help=INPUT_HELP)
-    source.add_argument("--database", help="[catalog.]database that holds the input tables and gets the output tables")
+    source.add_argument("--database", help=DATABASE_HELP)
     refresh.add_argument("--output", required=True, help="folder for the dated archive and, with --input, the tables")
     refresh.add_argument("--refresh-date", help="YYYY-MM-DD (default: today)")
     refresh.add_argument("--evaluate", action=argparse.BooleanOptionalAction, help="log the hold-out accuracy")
     refresh.add_argument("--publish", action=argparse.BooleanOptionalAction, help="replace the published candidates")
-    refresh.add_argument("--from-archive", action="store_true", help="only publish the date's archived candidates")
+
+    rollback = commands.add_parser("rollback", help="publish an earlier date's archived candidates again")
+    rollback.set_defaults(command=_roll_back)
+    rollback.add_argument("taxonomy", choices=PRESETS)
+    rollback.add_argument("--output", required=True, help="the --output of the refresh runs")
+    rollback.add_argument("--database", help="their --database, if they had one")
+    rollback.add_argument("--refresh-date", required=True, help="YYYY-MM-DD of the run to go back to")
+
+    match = commands.add_parser("match", parents=[matching], help="store each unlabelled product's best match")
+    match.set_defaults(command=_match)
+    match.add_argument("--input", required=True, help=INPUT_HELP)
+    match.add_argument("--output", required=True, help="folder for the result, which must not exist yet")
+
+    master = commands.add_parser("master", help="publish every product with its path in both taxonomies")
+    master.set_defaults(command=_publish_master)
+    master.add_argument("--input", required=True, help=INPUT_HELP)
+    master.add_argument("--output", required=True, help="folder whose table product_master is replaced")
+    for name in PRESETS:
+        master.add_argument(f"--{name}-model", help=MODEL_HELP)
 
     stream = commands.add_parser("stream", parents=[matching], help="process the files that have arrived, then stop")
     stream.set_defaults(command=_stream)
@@ -94,12 +118,18 @@ def _settings(options: argparse.Namespace) -> RunSettings:
         raise SystemExit(f"shelfmark: {error}") from None
 
 
-def _text_model(options: argparse.Namespace, settings: RunSettings, inputs: Store) -> TextModel:
+def _matcher(options: argparse.Namespace, settings: RunSettings, inputs: Store) -> Matcher:
     if options.model:
-        saved = TextModel.load(inputs.spark, options.model)
-        return saved.using(options.embed_type or saved.embed_type)
+        saved = Matcher.load(options.model, settings, inputs)
+        return Matcher(saved.model.using(options.embed_type), settings, inputs) if options.embed_type else saved
     embed_type = options.embed_type or ("onnx" if options.network else settings.embed_type)
-    return TextModel.read(inputs, embed_type, settings.norm_p, options.network)
+    return Matcher(TextModel.read(inputs, embed_type, settings.norm_p, options.network), settings, inputs)
+
+
+def _outputs(options: argparse.Namespace, spark: SparkSession) -> Outputs:
+    if options.database:
+        return Outputs(CatalogStore(spark, options.database), options.output)
+    return Outputs.under(spark, options.output)
 
 
 def _session(*purpose: str) -> SparkSession:
@@ -107,31 +137,55 @@ def _session(*purpose: str) -> SparkSession:
 
 
 def _build_model(options: argparse.Namespace) -> None:
-    model_from_files(_session("model"), options.vectors, options.lemmas, options.language).save(options.output)
+    chosen = {name: getattr(options, name) for name in ("vectors", "lemmas", "stop_words", "language", "refresh_date")}
+    print(import_model(_session("model"), options.output, **chosen))
 
 
 def _refresh(options: argparse.Namespace) -> None:
     settings = _settings(options)
     spark = _session(options.taxonomy, "refresh")
-    if options.database:
-        inputs = CatalogStore(spark, options.database)
-        outputs = Outputs(inputs, options.output)
-    else:
-        inputs = FolderStore(spark, options.input)
-        outputs = Outputs.under(spark, options.output)
-    if options.from_archive:
-        Refresh(settings, inputs, outputs).publish()
-        return
-    model = _text_model(options, settings, inputs)
-    Refresh(settings.but(embed_type=model.embed_type, norm_p=model.norm_p), inputs, outputs, model=model).run()
+    outputs = _outputs(options, spark)
+    inputs = outputs.tables if options.database else FolderStore(spark, options.input)
+    _matcher(options, settings, inputs).refresh(outputs).run()
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    settings = _settings(options)
+    outputs = _outputs(options, _session(options.taxonomy, "rollback"))
+    try:
+        publish_archived(outputs, settings.taxonomy, settings.refresh_date)
+    except IncompleteArchiveError as error:
+        raise SystemExit(f"shelfmark: {error}") from None
+
+
+def _match(options: argparse.Namespace) -> None:
+    settings = _settings(options)
+    inputs = FolderStore(_session(options.taxonomy, "match"), options.input)
+    with scratch_scope(inputs.spark):
+        found = _matcher(options, settings, inputs).best_categories()
+        settings.taxonomy.with_stored_names(found).write.parquet(options.output, mode="errorifexists")
+
+
+def _publish_master(options: argparse.Namespace) -> None:
+    inputs = FolderStore(_session("master"), options.input)
+
+    def matcher(name: str) -> Matcher:
+        settings, saved = preset(name), getattr(options, f"{name}_model")
+        model = TextModel.load(inputs.spark, saved) if saved else TextModel.read(inputs, settings.embed_type)
+        return Matcher(model, settings, inputs)
+
+    publish_product_master(*map(matcher, PRESETS), Outputs.under(inputs.spark, options.output).tables)
 
 
 def _stream(options: argparse.Namespace) -> None:
     settings = _settings(options)
     inputs = FolderStore(_session(options.taxonomy, options.job), options.input)
-    model = _text_model(options, settings, inputs) if options.model or options.network else None
+    if options.model or options.network:
+        jobs = _matcher(options, settings, inputs).streams(options.landing, options.output)
+    else:
+        jobs = StreamJobs(settings, inputs, options.landing, options.output)
     with scratch_scope(inputs.spark):
-        getattr(StreamJobs(settings, inputs, options.landing, options.output, model), options.job)().catch_up()
+        getattr(jobs, options.job)().catch_up()
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -1,20 +1,59 @@
 """The tables of a text model from the plain-text files in which such resources are usually published."""
 
+import datetime
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
+from shelfmark.settings import is_iso_date
+from shelfmark.sources.scratch import materialise, scratch_scope
+from shelfmark.sources.stores import FolderStore
 from shelfmark.sources.text_model import SCHEMAS, TextModel
 
+# Shapes of lines: a form with its lemma, and the word count and width that may head a vector file.
+FORM_AND_LEMMA = r"^\S+\t\S+$"
+VECTOR_HEADER = r"^\d+\s+\d+$"
+
+
+def import_model(
+    spark: SparkSession,
+    output: str,
+    *,
+    vectors: str,
+    lemmas: str | None = None,
+    stop_words: str | None = None,
+    language: str = "english",
+    refresh_date: str | None = None,
+) -> str:
+    """Save a case-insensitive model of static word vectors in a dated folder under ``output``, and return that folder.
+
+    Without ``lemmas`` every word is its own dictionary form, and without ``stop_words`` Spark's list for ``language``
+    is used. A model of the same date, by default today, is replaced only after the vectors have proved usable.
+    """
+    day = refresh_date or datetime.date.today().isoformat()
+    if not is_iso_date(day):
+        raise ValueError(f"refresh_date must be a date written as YYYY-MM-DD, not {day!r}")
+    folder = f"{output}/refresh_date={day}"
+    ignored = read_stop_words(spark, stop_words) if stop_words else default_stop_words(spark, language)
+    lemma_forms = read_lemma_list(spark, lemmas) if lemmas else spark.createDataFrame([], SCHEMAS["lemma_forms"])
+    with scratch_scope(spark):
+        word_vectors = materialise(read_word_vectors(spark, vectors), "word-vectors")
+        narrowest, widest = word_vectors.agg(F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+        if narrowest != widest:
+            raise ValueError(f"the vectors in {vectors} have from {narrowest} to {widest} numbers")
+        TextModel(ignored, lemma_forms, word_vectors).save(folder, {"imported_from": vectors})
+    return folder
+
 
-def model_from_files(
-    spark: SparkSession, vectors: str, lemmas: str | None = None, language: str = "english"
-) -> TextModel:
-    """A model of static word vectors from a vector file, a lemma list if there is one, and Spark's stop words."""
-    no_lemmas = spark.createDataFrame([], SCHEMAS["lemma_forms"])
-    lemma_forms = read_lemma_list(spark, lemmas) if lemmas else no_lemmas
-    return TextModel(default_stop_words(spark, language), lemma_forms, read_word_vectors(spark, vectors))
+def imported_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """What an imported model knows: a row for each ``entry_kind`` (stop, lemma or vector) and ``word``."""
+    store = FolderStore(spark, folder)
+    stops = store.read("stop_words").selectExpr("'stop' AS entry_kind", "word")
+    lemmas = store.read("lemma_forms").selectExpr("'lemma' AS entry_kind", "form AS word", "lemma")
+    words = store.read("word_vectors").selectExpr("'vector' AS entry_kind", "token AS word", "source_word", "embedding")
+    return stops.unionByName(lemmas, allowMissingColumns=True).unionByName(words, allowMissingColumns=True)
 
 
 def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
@@ -23,23 +62,41 @@ def default_stop_words(spark: SparkSession, language: str = "english") -> DataFr
     return listed.select(F.explode(tokens("value")).alias("word")).distinct()
 
 
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """``stop_words`` from a file with a word on each line: in lower case, and each once."""
+    return _lines(spark, path).select(F.lower("line").alias("word")).distinct()
+
+
 def read_lemma_list(spark: SparkSession, path: str) -> DataFrame:
-    """``lemma_forms`` from lines like ``dry -> dried dries drying``. A form listed twice gets the lowest lemma."""
-    sides = F.split(F.lower("value"), "->")
-    lemma, forms = F.regexp_substr(sides[0], F.lit(r"\S+")), F.split(F.get(sides, 1), r"[\s,]+")
-    pairs = spark.read.text(path).select(F.explode(forms).alias("form"), lemma.alias("lemma"))
+    """``lemma_forms`` from lines of two kinds. A form listed twice gets the lowest lemma.
+
+    A form, a tab and its lemma are taken as they stand. A line like ``dry -> dried dries`` is put in lower case.
+    """
+    is_pair, pair, sides = F.col("line").rlike(FORM_AND_LEMMA), F.split("line", "\t"), F.split(F.lower("line"), "->")
+    forms = F.when(is_pair, F.slice(pair, 1, 1)).otherwise(F.split(F.get(sides, 1), r"[\s,]+"))
+    lemma = F.when(is_pair, F.get(pair, 1)).otherwise(F.regexp_substr(sides[0], F.lit(r"\S+")))
+    pairs = _lines(spark, path).select(F.explode(forms).alias("form"), lemma.alias("lemma"))
     return pairs.where("form <> '' AND lemma IS NOT NULL").groupBy("form").agg(F.min("lemma").alias("lemma"))
 
 
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """``word_vectors`` from the text format of GloVe, word2vec and fastText: per line a word and its numbers.
 
-    Words are put in lower case; of several spellings, one that already was wins. Only words that can occur as a token
-    are kept, which also skips the count that may head the file.
+    Words are put in lower case, with the file's spelling in ``source_word``. Of several spellings, one that already
+    was in lower case wins, and else the lowest, whatever the order of the lines. The file's header is skipped, and so
+    are phrases of several words, which no token could equal.
     """
-    fields = F.split(F.trim("value"), r"\s+", 2)
-    lines = spark.read.text(path).select(fields[0].alias("spelling"), F.get(fields, 1).alias("numbers"))
-    lines = lines.withColumn("token", F.lower("spelling"))
-    words = lines.where((tokens("token") == F.array("token")) & F.col("numbers").isNotNull())
-    preferred = F.min(F.struct(F.col("spelling") != F.col("token"), "spelling", "numbers"))["numbers"]
-    return words.groupBy("token").agg(F.split(preferred, r"\s+").cast("array<float>").alias("embedding"))
+    fields = F.split("line", r"\s+", 2)
+    lines = _lines(spark, path).where(~F.col("line").rlike(VECTOR_HEADER))
+    entries = lines.select(fields[0].alias("source_word"), F.get(fields, 1).alias("numbers"))
+    words = entries.where(F.regexp_substr("numbers", F.lit(r"\S+")).try_cast("float").isNotNull())
+    preferred = F.min(F.struct(F.col("source_word") != F.lower("source_word"), "source_word", "numbers"))
+    return words.groupBy(F.lower("source_word").alias("token")).agg(
+        F.split(preferred["numbers"], r"\s+").cast("array<float>").alias("embedding"),
+        preferred["source_word"].alias("source_word"),
+    )
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` that is not blank, without the space around it."""
+    return spark.read.text(path).select(F.btrim("value", F.lit(" \t")).alias("line")).where("line <> ''")

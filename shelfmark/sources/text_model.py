@@ -88,9 +88,7 @@ class TextModel(Dictionary):
         ``notes`` are kept with its settings, for whoever audits the run.
         """
         spark, store = self.spark, FolderStore(self.spark, path)
-        tables = {
-            name: getattr(self, name).to(StructType.fromDDL(SCHEMAS[name])) for name in tables_for(self.embed_type)
-        }
+        tables = {name: _as_stored(getattr(self, name), name) for name in tables_for(self.embed_type)}
         network_files = NETWORK_FILES if self.embed_type == "onnx" else ()
         copies = {f"{self.network}/{name}": f"{path}/{name}" for name in network_files}
         origins = [*copies, *(file for rows in tables.values() for file in rows.inputFiles()[:1])]
@@ -115,6 +113,12 @@ def tables_for(embed_type: str) -> tuple[str, ...]:
     return EMBED_TYPES[embed_type]
 
 
+def _as_stored(table: DataFrame, name: str) -> DataFrame:
+    """The table's own columns, and the spelling under which each word was imported if that is known."""
+    provenance = ", source_word string" if "source_word" in table.columns else ""
+    return table.to(StructType.fromDDL(SCHEMAS[name] + provenance))
+
+
 def _read_tables(store: Store, names: tuple[str, ...]) -> dict[str, DataFrame]:
     def read(name: str) -> DataFrame:
         columns = StructType.fromDDL(SCHEMAS[name]).fieldNames()

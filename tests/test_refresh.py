@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.cli import main
-from shelfmark.plans.refresh import CANDIDATES, Refresh
+from shelfmark.plans.refresh import CANDIDATES, Refresh, publish_archived
 from shelfmark.queries import runs_sql
 from shelfmark.queries.catalogue import input_audit
 from shelfmark.queries.runs import MCH_RUN
@@ -138,7 +138,7 @@ def test_proposals_need_no_pair_table_and_equal_the_archived_ones(refresh, tmp_p
     assert_same_rows(refresh().proposals(), direct)
 
 
-def test_a_later_run_keeps_the_earlier_archive_to_roll_back_to(refresh, outputs, odd_folder, tmp_path):
+def test_a_later_run_keeps_the_earlier_archive_to_roll_back_to(refresh, outputs, tmp_path):
     earlier, later = refresh(refresh_date="2024-07-01", threshold=0.99), refresh()
     earlier.run()
     archived, published = files_in(outputs.archive, "*/*/*=2024-07-01/**/*"), rows_of(outputs.published(MCH))
@@ -146,9 +146,31 @@ def test_a_later_run_keeps_the_earlier_archive_to_roll_back_to(refresh, outputs,
     assert archived and files_in(outputs.archive, "*/*/*=2024-07-01/**/*") == archived
     assert outputs.published(MCH).count() > len(published)
     assert outputs.log(MCH).count() == 2
-    locations = ["--input", odd_folder, "--output", f"{tmp_path}/out"]
-    main(["refresh", "mch", *locations, "--refresh-date", "2024-07-01", "--from-archive"])
-    assert_same_rows(outputs.published(MCH), published)
+    untouched = [outputs.archive, outputs.tables.path(MCH.log_table)]
+    before = list(map(files_in, untouched))
+    for _ in range(2):
+        main(["rollback", "mch", "--output", f"{tmp_path}/out", "--refresh-date", "2024-07-01"])
+        assert_same_rows(outputs.published(MCH), published)
+    assert list(map(files_in, untouched)) == before
+
+
+def test_a_rollback_to_a_run_without_candidates_publishes_an_empty_table(spark, outputs):
+    outputs.write_snapshot(spark.range(0), MCH_RUN, CANDIDATES)
+    outputs.publish(spark.range(3), MCH)
+    publish_archived(outputs, MCH, MCH_RUN.refresh_date)
+    assert outputs.published(MCH).columns == ["id"] and outputs.published(MCH).isEmpty()
+
+
+@pytest.mark.parametrize("absent", ["*", "_SUCCESS", "part-00001*"])
+def test_a_rollback_to_an_incomplete_archive_is_refused(spark, outputs, tmp_path, absent):
+    outputs.write_snapshot(spark.range(9, numPartitions=3), MCH_RUN, CANDIDATES)
+    whole, damaged = (outputs.dated_path(run, CANDIDATES) for run in (MCH_RUN, MCH_RUN.but(refresh_date="2024-07-01")))
+    shutil.copytree(whole, damaged, ignore=shutil.ignore_patterns(absent))
+    outputs.publish(spark.range(1), MCH)
+    for day in ("2024-07-01", "2020-01-01"):
+        with pytest.raises(SystemExit, match=f"no complete archive .*{day}"):
+            main(["rollback", "mch", "--output", f"{tmp_path}/out", "--refresh-date", day])
+    assert tuples_of(outputs.published(MCH)) == [(0,)]
 
 
 def test_a_run_leaves_no_scratch_tables(spark, refresh, tiny_tiles):
@@ -188,9 +210,10 @@ def test_command_line_lists_and_stores_queries(spark, odd_folder, tmp_path, caps
     assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), run_sql(odd_folder, runs_sql.LABEL_COUNTS))
 
 
-def test_one_model_from_a_cased_vector_file_serves_refresh_stream_and_query(spark, frame, tmp_path):
+def test_one_model_from_a_cased_vector_file_serves_refresh_stream_and_query(spark, frame, tmp_path, capsys):
     (tmp_path / "vectors.txt").write_text("3 2\nTEA 9 9\ntea 3 4\nAcme 1 0\n")
     main(["model", "--vectors", f"{tmp_path}/vectors.txt", "--output", f"{tmp_path}/model"])
+    model = capsys.readouterr().out.strip()
     texts, store = ["scan_desc", "partial_desc", "partial_desc_test"], FolderStore(spark, f"{tmp_path}/in")
     labelled = frame(scan_cd=[1], **dict.fromkeys([*texts, *SDM.levels.values()], ["the Tea"]), **{SDM.block: ["b"]})
     unlabelled = frame(scan_cd=[2], **dict.fromkeys(texts, ["ACME"]), **{SDM.block: ["b"]})
@@ -198,11 +221,12 @@ def test_one_model_from_a_cased_vector_file_serves_refresh_stream_and_query(spar
     store.write(unlabelled, SDM.unlabelled_table, "error")
     unlabelled.write.parquet(f"{tmp_path}/landing/{SDM.unlabelled_table}")
 
-    common = ["--input", store.root, "--model", f"{tmp_path}/model", "--threshold", "0.5", "--output"]
+    common = ["--input", store.root, "--model", model, "--threshold", "0.5", "--output"]
     main(["refresh", "sdm", "--train-fraction", "1", *common, f"{tmp_path}/r"])
     main(["stream", "sdm", "candidates", "--landing", f"{tmp_path}/landing", *common, f"{tmp_path}/s"])
     main(["query", "assignment_status", *common, f"{tmp_path}/q"])
-    for result in (f"r/tables/{SDM.candidates_table}.parquet", "s/candidates", "q"):
+    main(["match", "sdm", *common, f"{tmp_path}/m"])
+    for result in (f"r/tables/{SDM.candidates_table}.parquet", "s/candidates", "q", "m"):
         found = spark.read.parquet(f"{tmp_path}/{result}").select("scan_cd", SDM.leaf, "similarity_score")
         assert tuples_of(found) == [(2, "the Tea", pytest.approx(0.6))]
 

@@ -108,7 +108,8 @@ def test_a_model_from_published_file_formats(spark, frame, tmp_path):
     lemma_forms = read_lemma_list(spark, str(tmp_path / "lemmas.txt"))
     word_vectors = read_word_vectors(spark, str(tmp_path / "vectors.txt"))
     assert tuples_of(lemma_forms) == [("dried", "dry"), ("dries", "dry"), ("leafs", "leaf"), ("leaves", "leaf")]
-    assert tuples_of(word_vectors) == [("don", [9, 9]), ("dry", [3, 0]), ("leaf", [0, 4])]
+    expected = {",": [1, 1], "don": [9, 9], "dry": [3, 0], "leaf": [0, 4]}
+    assert tuples_of(word_vectors) == [(token, vector, token) for token, vector in expected.items()]
     vectoriser = vectoriser_for(TextModel(default_stop_words(spark), lemma_forms, word_vectors))
     assert vectoriser.vectorise(frame(text=["Don't crush the dried leaves"])).first().features == [0.6, 0.8]
 
