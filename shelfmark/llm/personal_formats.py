@@ -6,12 +6,14 @@ import re
 import string
 import unicodedata
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from shelfmark.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [month[:3] for month in MONTHS]
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10000))
 
@@ -137,19 +139,21 @@ def _ipv6(match: re.Match[str], permute: Permutation) -> str | None:
     return _hex_address(match, permute)
 
 
-def _date(match: re.Match[str], permute: Permutation) -> str | None:
-    """A day has the same pseudonym in every notation."""
-    is_named = match["month"] in MONTHS
-    month = MONTHS.index(match["month"]) + 1 if is_named else int(match["month"])
+def _date(match: re.Match[str], permute: Permutation, lowest_day: int = 1) -> str | None:
+    """A day has the same pseudonym in every notation, but images before the month's ``lowest_day`` are passed over."""
+    names = next((names for names in (MONTHS, SHORT_MONTHS) if match["month"] in names), None)
+    month = names.index(match["month"]) + 1 if names else int(match["month"])
     try:
         day = datetime.date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
-    number = permute.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    image = FIRST_DAY + datetime.timedelta(number)
+    number, image = (day - FIRST_DAY).days, None
+    while image is None or image.day < lowest_day:
+        number = permute.number(number, (LAST_DAY - FIRST_DAY).days + 1, "date")
+        image = FIRST_DAY + datetime.timedelta(number)
     parts = {"year": f"{image.year}", "month": f"{image.month:02}", "day": f"{image.day:02}"}
-    if is_named:
-        parts |= {"month": MONTHS[image.month - 1], "day": f"{image.day}"}
+    if names:
+        parts |= {"month": names[image.month - 1], "day": f"{image.day}"}
     return _laid_out((parts[name] for name in sorted(parts, key=match.start)), match["value"], r"\w+")
 
 
@@ -160,18 +164,21 @@ def _alone(pattern: str, joiners: str = "") -> re.Pattern[str]:
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
+_MONTH_NAME = f"(?P<month>{'|'.join(MONTHS + SHORT_MONTHS)})"
 _LONG_NUMBER = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _SECRET_NAME = "token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key"
 _SECRET_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-|hf_|Bearer "
+_PHONE_CUE = r"\b(?i:call|fax|mobile|tel|(?:tele)?phone)[.:]{0,2} "
 _EMAIL = r"(?P<box>\w[\w.%+-]{0,127})@(?P<host>(?:[\w-]{1,63}\.){1,8})(?P<top>[^\W\d_]{2,24})"
 
 # In order of precedence: no value may overlap one of an earlier format.
 FORMATS = (
+    Format("secret", re.compile(r"://[^\s:/@]{0,128}:(?P<value>[^\s/?#@]+)@"), _secret),
     Format("email", re.compile(rf"(?<!\w)(?P<value>{_EMAIL})"), _email),
     Format("secret", re.compile(rf"(?a)\b(?:{_SECRET_PREFIX})(?P<value>[\w-]{{16,}}(?:\.[\w-]{{16,}})*)"), _secret),
     Format("secret", re.compile(rf"""(?i:{_SECRET_NAME})["']? ?[=:] ?["'](?P<value>[^\s"']{{6,}})["']"""), _secret),
     Format("secret", re.compile(rf"(?a)(?i:{_SECRET_NAME}) ?= ?(?P<value>[\w+/-]{{12,}})"), _secret),
+    Format("secret", re.compile(rf"(?a)(?i:{_SECRET_NAME}): ?(?=[\w+/-]*\d)(?P<value>[\w+/-]{{8,}})"), _secret),
     Format("secret", re.compile(r"""(?<=["'])(?P<value>[0-9a-fA-F]{32,128})(?=["'])"""), _secret),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}", "."), _ipv4),
@@ -179,7 +186,9 @@ FORMATS = (
     Format("ipv6", _alone(r"[\da-fA-F]{4}(?:::?[\da-fA-F]{1,4}){2,7}"), _ipv6),
     Format("date", _alone(f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}", "-"), _date),
     Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}", "."), _date),
-    Format("date", _alone(f"{_MONTH}/{_DAY}/{_YEAR}", "/"), _date),
+    *(Format("date", _alone(mark.join([_MONTH, _DAY, _YEAR]), mark), _date) for mark in "/-"),
+    # What cannot be read month first is read day first, and gets a pseudonym that cannot be read otherwise either.
+    *(Format("date", _alone(mark.join([_DAY, _MONTH, _YEAR]), mark), partial(_date, lowest_day=13)) for mark in "/-"),
     Format("date", _alone(f"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
     Format("date", _alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}", "-"), _ssn),
@@ -188,19 +197,22 @@ FORMATS = (
     Format("card", _alone(_LONG_NUMBER, "."), _card),
     Format("number", _alone(r"\d{13,19}|\d{4}(?:-\d{4}){3}", "."), _long_number),
     Format("phone", _alone(r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}", "."), _phone),
+    # Groups with nothing but spaces between them could be any three numbers, so they need brackets or a cue.
+    Format("phone", _alone(r"\(\d{3}\) ?\d{3} \d{4}"), _phone),
+    Format("phone", re.compile(rf"(?a){_PHONE_CUE}(?P<value>\d{{3}} \d{{3}} \d{{4}})\b"), _phone),
 )
 
 # What every value of a kind contains. These patterns need no backtracking, and rule out most lines at little cost.
 CLUES = {
     "email": r"\S@\S",
-    "secret": rf"""(?i:{_SECRET_NAME})["']? ?[=:]|(?:{_SECRET_PREFIX})[\w-]{{16}}|["'][0-9a-fA-F]{{32}}""",
+    "secret": rf"""(?i:{_SECRET_NAME})["']? ?[=:]|(?:{_SECRET_PREFIX})[\w-]{{16}}|["'][0-9a-fA-F]{{32}}|://\S+@""",
     "iban": r"[A-Z]{2}\d\d",
     "ipv4": r"\d\.\d+\.\d+\.\d",
     "mac": r":\w\w:\w\w:",
     "ipv6": r"\w::?\w+:",
-    "date": rf"\d[-./]\d+[-./]\d|(?:{'|'.join(MONTHS)}) \d",
+    "date": rf"\d[-./]\d+[-./]\d|(?:{'|'.join(MONTHS + SHORT_MONTHS)}) \d",
     "ssn": r"-\d\d-\d",
-    "phone": r"\+\d|\d{3}[.-]\d{4}",
+    "phone": r"\+\d|\d{3}[ .-]\d{4}",
     "card": r"\d{4}[ -]?\d{4}",
     "number": r"\d{4}-?\d{4}",
 }

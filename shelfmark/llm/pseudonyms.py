@@ -30,7 +30,8 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Sequence[str] = KINDS) -> D
     """Replace the personal data in ``text``, and add the ``findings``: each one's ``kind`` and place in the new text.
 
     Check digits, calendars and address ranges decide what counts. A long number without a right check digit may be a
-    mistyped card or an account, and is replaced as a ``number``. Dates with slashes are read month first.
+    mistyped card or an account, and is replaced as a ``number``. A date like 05/06/1980 is read month first. One like
+    25/06/1980 stays linked to its own repeats, but not always to the same day in other notations.
 
     A text without findings, such as a null or empty one, stays exactly as it is. Of overlapping values the earlier of
     the :data:`~shelfmark.llm.personal_formats.FORMATS` wins. Rows do not affect each other.
@@ -39,7 +40,7 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Sequence[str] = KINDS) -> D
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Undo :func:`pseudonymise`. Dates come back as the same day, but in figures with leading zeros."""
+    """Undo :func:`pseudonymise`. Dates come back as the same day, though not always in the same spelling."""
     return _permute_values(docs, Permutation(key, step=-1), kinds)
 
 

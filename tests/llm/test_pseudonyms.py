@@ -34,6 +34,10 @@ VALUES = {
     "31.12.1999": "date",
     "July 4, 1976": "date",
     "+14155550134": "phone",
+    "(212) 555 0147": "phone",
+    "25/12/1980": "date",
+    "25-12-1980": "date",
+    "12-25-1980": "date",
 }
 HARMLESS = [
     "version 1.2.3.4.5 and 999.1.1.1 at 12:30:45, pi 3.14159265358979323",
@@ -79,6 +83,38 @@ def test_secrets_lose_their_value_but_not_their_label(documents):
     assert re.fullmatch(r'token = "[0-9a-f]{32}"', hidden[0])
 
 
+def test_values_that_only_their_surroundings_give_away(documents):
+    places = {
+        "postgres://jo:{}@db.example.com/shop": "made-up!",
+        "redis://:{}@localhost": "madeUp1",
+        "password: {}": "madeup4test",
+        "Tel.: {}": "212 555 0147",
+    }
+    texts = [place.format(value) for place, value in places.items()]
+    harmless = ["sizes 212 555 0147", "the secret: perseverance", "http://localhost:8080/@jo", "31/31/1980"]
+    hidden = pseudonymise(documents(texts + harmless), KEY)
+    rows = hidden.collect()
+    for (place, value), row in zip(places.items(), rows):
+        ((_, start, end),) = row.findings
+        assert row.text == place.format(row.text[start:end]) and value not in row.text
+    assert [row.text for row in rows[len(texts) :]] == harmless
+    assert [row.text for row in restore(hidden, KEY).collect()] == texts + harmless
+
+
+def test_day_first_dates_never_turn_into_month_first_ones(documents):
+    days = [datetime.date(1980, 1, 1) + datetime.timedelta(offset) for offset in range(366)]
+    texts = sorted({day.strftime(notation) for day in days for notation in ("%d/%m/%Y", "%m/%d/%Y")})
+    hidden = pseudonyms(documents, texts)
+    assert len(set(hidden)) == len(texts) and all(image != text for image, text in zip(hidden, texts))
+    assert [row.text for row in restore(documents(hidden), KEY).collect()] == texts
+
+
+def test_short_month_names_stay_short_and_linked(documents):
+    iso, month_first, day_first = pseudonyms(documents, ["1980-01-05", "Jan 5, 1980", "5 Jan 1980"])
+    day = datetime.date.fromisoformat(iso)
+    assert (month_first, day_first) == (f"{day:%b} {day.day}, {day.year}", f"{day.day} {day:%b %Y}")
+
+
 def test_equal_values_stay_linked_across_documents_and_notations(documents):
     texts = ["4111111111111111", "4111-1111-1111-1111", "2001-09-08", "09/08/2001", "+1 (415) 555-0134", "415.555.0134"]
     card, dashed, iso, slashed, *phones = pseudonyms(documents, texts)
