@@ -1,7 +1,7 @@
 """Document fingerprints as Merkle trees, built and compared with Spark's own functions alone.
 
-The leaves hash a text's paragraphs (its lines), the inner nodes hash the leaves of a section, and the root hashes the
-sections. A section ends at a blank line, or after one paragraph in sixteen, chosen by its hash. As both depend on
+The root hashes a text's sections, a section its paragraphs (the text's lines), and a paragraph its sentences, which are
+the leaves. A section ends at a blank line, or after one paragraph in sixteen, chosen by its hash. As both depend on
 content and not on position, an insertion changes the section that it falls in and leaves all later ones as they were.
 """
 
@@ -12,30 +12,34 @@ from shelfmark.llm.columns import let, or_empty
 from shelfmark.operators.grouping import anti_join
 from shelfmark.sources.scratch import materialise
 
-LEAF_DIGITS = 32
+SHORT_HASH_DIGITS = 32
+
+# The space after a closing mark, or the place after one of the marks that take no space.
+SENTENCE_BREAK = r" (?<=[.!?] )|(?<=[。！？])"
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """A text's tree: its ``root`` and its ``sections``, each a ``hash``, its ``first`` line from 0 and its ``leaves``.
+    """A text's tree: its ``root`` and its ``sections``.
 
-    A leaf is 32 hex digits of the paragraph's SHA-256, followed by its length with the line break. Roots are equal
-    exactly if the texts are. A null is the empty text, which has one empty paragraph.
+    A section has a ``hash``, its ``first`` line from 0 and its ``paragraphs``; a paragraph has a ``hash`` and its
+    ``leaves``. Paragraph hashes and leaves are 32 hex digits of SHA-256, followed by the length plus one for the break.
+    Roots are equal exactly if the texts are. A null is the empty text, which has one empty paragraph.
     """
 
-    def sections_of(leaves: Column) -> Column:
+    def sections_of(paragraphs: Column) -> Column:
         def section(start: Column, end: Column) -> Column:
-            own = F.slice(leaves, start + 1, end - start)
-            return F.struct(_node("section", own).alias("hash"), start.alias("first"), own.alias("leaves"))
+            own = F.slice(paragraphs, start + 1, end - start)
+            return F.struct(_node("section", own["hash"]).alias("hash"), start.alias("first"), own.alias("paragraphs"))
 
-        def end_after(leaf: Column, line: Column) -> Column:
-            return F.when(leaf.startswith("0") | (_weight(leaf) == 1) | (line + 1 == F.size(leaves)), line + 1)
+        def end_after(node: Column, line: Column) -> Column:
+            return F.when(node.startswith("0") | (_weight(node) == 1) | (line + 1 == F.size(paragraphs)), line + 1)
 
         return let(
-            F.array_compact(F.transform(leaves, end_after)),
+            F.array_compact(F.transform(paragraphs["hash"], end_after)),
             lambda ends: F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, section),
         )
 
-    sections = let(F.transform(F.split(or_empty(text), "\n"), _leaf), sections_of)
+    sections = let(F.transform(F.split(or_empty(text), "\n"), _paragraph), sections_of)
     return let(sections, lambda own: F.struct(_node("root", own["hash"]).alias("root"), own.alias("sections")))
 
 
@@ -45,11 +49,11 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1, the share of two texts' characters that lie in paragraphs which both have.
+    """From 0 to 1, the share of two texts' characters that lie in sentences which both have.
 
-    A paragraph counts once per text, wherever and however often it stands there; only the roots tell such texts apart.
+    A sentence counts once per text, wherever and however often it stands there; only the roots tell such texts apart.
     """
-    own, others = (F.flatten(side["sections"]["leaves"]) for side in (tree, other))
+    own, others = (F.flatten(F.flatten(side["sections"]["paragraphs"])["leaves"]) for side in (tree, other))
     in_both = _total_weight(F.array_intersect(own, others))
     in_each = _total_weight(F.array_distinct(own)) + _total_weight(F.array_distinct(others))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * in_both / in_each)
@@ -63,6 +67,17 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     in the version that has it. All paragraphs of a document that only one version has are changes. A paragraph that
     merely moved is none. Repeated rows count once, and rows without a ``doc_id`` are left out.
     """
+    return _edited_paragraphs(before, after).select("doc_id", "change", "section", "line", _n_chars())
+
+
+def locate_sentence_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like :func:`locate_edits`, but one level deeper: a row is a ``sentence``, numbered from 0 within its line."""
+    paragraphs = _edited_paragraphs(before, after).drop("hash")
+    leaves = paragraphs.select("*", F.posexplode("leaves").alias("sentence", "hash")).drop("leaves")
+    return _unmatched(leaves, "line", "sentence").select("doc_id", "change", "section", "line", "sentence", _n_chars())
+
+
+def _edited_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
     before, after = (
         version.where(F.col("doc_id").isNotNull()).select("doc_id", "tree.*", F.lit(change).alias("change"))
         for version, change in ((before, "removed"), (after, "added"))
@@ -71,30 +86,41 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     sections = differing.dropDuplicates(["doc_id", "root"]).select(
         "doc_id", "change", "root", F.posexplode("sections").alias("section", "node")
     )
-    sections = _unmatched(sections.withColumns({"hash": F.col("node.hash"), "line": F.col("node.first")}))
-    leaves = sections.drop("hash").select("*", F.posexplode("node.leaves").alias("offset", "hash")).drop("node")
-    leaves = _unmatched(leaves.withColumn("line", F.col("line") + F.col("offset")))
-    return leaves.select("doc_id", "change", "section", "line", (_weight(F.col("hash")) - 1).alias("n_chars"))
+    sections = _unmatched(sections.select("*", "node.*").drop("node"), "first")
+    nodes = sections.select("*", F.posexplode("paragraphs").alias("offset", "node"))
+    line = (F.col("first") + F.col("offset")).alias("line")
+    return _unmatched(nodes.select("doc_id", "change", "root", "section", line, "node.*"), "line")
 
 
-def _unmatched(nodes: DataFrame) -> DataFrame:
+def _unmatched(nodes: DataFrame, *place: str) -> DataFrame:
     """The nodes left over when equal ones of a document's two versions are paired off in order of appearance."""
-    in_order = Window.partitionBy("doc_id", "hash", "change").orderBy("root", "line")
+    in_order = Window.partitionBy("doc_id", "hash", "change").orderBy("root", *place)
     nodes = materialise(nodes.withColumn("occurrence", F.row_number().over(in_order)), "nodes")
     partners = F.count("*").over(Window.partitionBy("doc_id", "hash", "occurrence"))
     return nodes.withColumn("is_alone", partners == 1).where("is_alone").drop("is_alone", "occurrence")
 
 
-def _leaf(paragraph: Column) -> Column:
-    return F.concat(F.substring(F.sha2(paragraph, 256), 1, LEAF_DIGITS), (F.length(paragraph) + 1).cast("string"))
+def _paragraph(line: Column) -> Column:
+    def above(leaves: Column) -> Column:
+        return F.struct(_with_weight(_node("paragraph", leaves), line).alias("hash"), leaves.alias("leaves"))
+
+    return let(F.transform(F.split(line, SENTENCE_BREAK), lambda text: _with_weight(F.sha2(text, 256), text)), above)
+
+
+def _with_weight(digest: Column, text: Column) -> Column:
+    return F.concat(F.substring(digest, 1, SHORT_HASH_DIGITS), (F.length(text) + 1).cast("string"))
 
 
 def _node(level: str, children: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), children), 256)
 
 
-def _weight(leaf: Column) -> Column:
-    return F.substr(leaf, F.lit(LEAF_DIGITS + 1)).cast("long")
+def _weight(node: Column) -> Column:
+    return F.substr(node, F.lit(SHORT_HASH_DIGITS + 1)).cast("long")
+
+
+def _n_chars() -> Column:
+    return (_weight(F.col("hash")) - 1).alias("n_chars")
 
 
 def _total_weight(leaves: Column) -> Column:

@@ -6,30 +6,36 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm.merkle import likeness, locate_edits, merkle_tree, with_fingerprints
+from shelfmark.llm.merkle import likeness, locate_edits, locate_sentence_edits, merkle_tree, with_fingerprints
 from tests.compare import plan_of, tuples_of
 from tests.llm.corpus import ODD_TEXTS, prose
 
 
+def sentences_of(line: str) -> list[str]:
+    return re.sub("([.!?]) |([。！？])", r"\1\2\n", line).split("\n")
+
+
 def root_of(text: str | None) -> str:
     def digest(*parts: str) -> str:
         return hashlib.sha256(" ".join(parts).encode()).hexdigest()
 
     sections = [[]]
     for line in (text or "").split("\n"):
-        sections[-1].append(f"{digest(line)[:32]}{len(line) + 1}")
-        if not line or digest(line).startswith("0"):
+        paragraph = digest("paragraph", *(f"{digest(own)[:32]}{len(own) + 1}" for own in sentences_of(line)))
+        sections[-1].append(f"{paragraph[:32]}{len(line) + 1}")
+        if not line or paragraph.startswith("0"):
             sections.append([])
-    return digest("root", *(digest("section", *leaves) for leaves in sections if leaves))
+    return digest("root", *(digest("section", *paragraphs) for paragraphs in sections if paragraphs))
 
 
 def likeness_of(text: str | None, other: str | None) -> float:
-    own, others = ({line + "\n" for line in (side or "").split("\n")} for side in (text, other))
+    own, others = ({sentence + "\n" for sentence in sentences_of(side or "")} for side in (text, other))
     return 2 * len("".join(own & others)) / len("".join([*own, *others]))
 
 
 def test_roots_of_odd_and_long_texts_without_any_python(documents):
     texts = [*ODD_TEXTS, "\n", "\n\n", "a\nb", "b\na", "a\nb\n", prose(0, 3000), "\n".join(map(str, range(100_000)))]
+    texts += ["a. b", "a.\nb", "a.b", "a.  b", "a. b. ", "甲。乙。", "甲。 乙。", "! ".join(map(str, range(100_000)))]
     found = with_fingerprints(documents(texts, doc_id=[None] * len(texts), tree=[0] * len(texts))).select("fingerprint")
     roots = [row.fingerprint for row in found.collect()]
     assert roots == list(map(root_of, texts))
@@ -38,9 +44,10 @@ def test_roots_of_odd_and_long_texts_without_any_python(documents):
     assert with_fingerprints(documents([])).collect() == []
 
 
-def test_likeness_is_the_share_of_common_paragraphs(frame):
+def test_likeness_is_the_share_of_common_sentences(frame):
     long_text = "\n".join(map(str, range(50_000)))
     pairs = [(None, ""), ("a", "b"), ("a\nb", "b\na\na"), (prose(0), prose(0)[:500]), (long_text, long_text[1000:])]
+    pairs += [("One. Two? Three! Four.", "One. Two?\nThree! Five."), ("甲。乙。丙", "甲。乙。丁")]
     trees = frame(one=[one for one, _ in pairs], two=[two for _, two in pairs]).withColumns(
         {side: merkle_tree(side) for side in ("one", "two")}
     )
@@ -50,9 +57,13 @@ def test_likeness_is_the_share_of_common_paragraphs(frame):
 
 def test_an_insertion_leaves_the_other_sections_alone(documents):
     text = prose(0, 6000)
-    hashes = documents([text, "new\n" + text]).select(merkle_tree("text").sections.hash)
-    before, after = (set(row[0]) for row in hashes.collect())
-    assert len(before) > 20 and len(before - after) == 1
+    texts = [text, "new\n" + text, *(f"new {number}\n{text}" for number in range(20))]
+    before, *edited = (row[0] for row in documents(texts).select(merkle_tree("text").sections).collect())
+    assert len(before) > 20
+    for first, *others in edited:
+        is_own_section = first.paragraphs[0].hash.startswith("0")
+        assert [own.hash for own in others] == [own.hash for own in (before if is_own_section else before[1:])]
+        assert first.hash != before[0].hash
 
 
 def test_edits_are_located_by_line(documents):
@@ -68,3 +79,10 @@ def test_edits_are_located_by_line(documents):
         (4, "removed", 0, 4),
         (5, "added", 0, 0),
     ]
+
+
+def test_edits_are_located_within_a_paragraph(documents):
+    before = documents(["Title\nOne. Two. Two. Three.", "Cut. Here.", None])
+    after = documents(["Title\nOne. Two. Three. And four.", "Cut.\nHere.", ""])
+    edits = locate_sentence_edits(with_fingerprints(before), with_fingerprints(after))
+    assert tuples_of(edits.drop("section")) == [(0, "added", 1, 3, 9), (0, "removed", 1, 2, 4)]
