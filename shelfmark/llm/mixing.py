@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import look_up, unused_name, word_count
 from shelfmark.llm.prefix_sums import with_sums_above
+from shelfmark.operators.grouping import with_running_total
 from shelfmark.sources.scratch import materialise
 
 # Documents of one source and size are dealt into 2^14 cells, so that even a flood of copies is spread over many tasks.
@@ -23,9 +24,15 @@ UNITS_PER_COPY = 10**12
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """One ``source, weight`` row per source: in order of their names, null last, they take turns through ``cycle``."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+    """One ``source, weight`` row per source: in order of their names, null last, they take turns through ``cycle``.
+
+    Sources may be as many as web domains, so their names are ranked within ranges, and only the ranges' sizes meet.
+    """
+    names = docs.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
+    names = names.withColumns({"range": F.spark_partition_id(), "n_sources": F.lit(1)})
+    ranked = with_running_total(names, "n_sources", [], F.col("range"), ["source"])
+    turn = (F.col("preceding") % len(cycle)).cast("int")
+    return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
 
 def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:

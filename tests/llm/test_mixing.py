@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,13 @@ def test_odd_tied_and_repeated_rows_with_clashing_columns(documents):
     assert_systematic(rows)
 
 
+def test_weights_take_turns_across_ranges_of_sources(documents, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = [*sorted({f"{letter}{number}" for letter in "aZé\uff21🌿" for number in range(100)}), None]
+    docs = documents(["text"] * 2 * len(names), source=names[::-1] * 2)
+    assert dict(cycled_weights(docs, (5, 2, 1)).collect()) == dict(zip(names, cycle((5, 2, 1))))
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(documents, frame):
     docs = documents([prose(seed, 5 + seed % 3) for seed in range(300)], source=["hot", "hot", "rare"] * 100)
     weights = frame(source=["hot", "rare"], weight=[1, 1])
