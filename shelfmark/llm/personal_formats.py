@@ -16,6 +16,28 @@ MONTHS = "January February March April May June July August September October No
 SHORT_MONTHS = [month[:3] for month in MONTHS]
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10000))
+ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
+# The countries whose account numbers have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
 
 # A subscriber's number ends in the same digits with or without a country or trunk code before it.
 PHONE_DIGITS = 9
@@ -105,10 +127,11 @@ def _card(match: re.Match[str], permute: Permutation) -> str | None:
 
 
 def _ssn(match: re.Match[str], permute: Permutation) -> str | None:
-    parts = [int(part) for part in match["value"].split("-")]
+    digits = _digits(match["value"])
+    parts = [int(digits[:3]), int(digits[3:5]), int(digits[5:])]
     if not all(part in issued for part, issued in zip(parts, SSN_PARTS)):
         return None
-    return "{:03}-{:02}-{:04}".format(*permute.symbols(parts, SSN_PARTS, "ssn"))
+    return _laid_out("{:03}{:02}{:04}".format(*permute.symbols(parts, SSN_PARTS, "ssn")), match["value"])
 
 
 def _phone(match: re.Match[str], permute: Permutation) -> str | None:
@@ -153,7 +176,8 @@ def _date(match: re.Match[str], permute: Permutation, lowest_day: int = 1) -> st
         image = FIRST_DAY + datetime.timedelta(number)
     parts = {"year": f"{image.year}", "month": f"{image.month:02}", "day": f"{image.day:02}"}
     if names:
-        parts |= {"month": names[image.month - 1], "day": f"{image.day}"}
+        ending = ORDINAL_ENDINGS.get(image.day, "th") if match["ordinal"] else ""
+        parts |= {"month": names[image.month - 1], "day": f"{image.day}{ending}"}
     return _laid_out((parts[name] for name in sorted(parts, key=match.start)), match["value"], r"\w+")
 
 
@@ -165,6 +189,9 @@ def _alone(pattern: str, joiners: str = "") -> re.Pattern[str]:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS + SHORT_MONTHS)})"
+_WORDED_DAY = f"{_DAY}(?P<ordinal>st|nd|rd|th)?"
+_IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
+_SSN_CUE = "(?i:ssn|social security(?: number)?)"
 _LONG_NUMBER = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _SECRET_NAME = "token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key"
 _SECRET_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-|hf_|Bearer "
@@ -180,18 +207,23 @@ FORMATS = (
     Format("secret", re.compile(rf"(?a)(?i:{_SECRET_NAME}) ?= ?(?P<value>[\w+/-]{{12,}})"), _secret),
     Format("secret", re.compile(rf"(?a)(?i:{_SECRET_NAME}): ?(?=[\w+/-]*\d)(?P<value>[\w+/-]{{8,}})"), _secret),
     Format("secret", re.compile(r"""(?<=["'])(?P<value>[0-9a-fA-F]{32,128})(?=["'])"""), _secret),
+    Format("secret", re.compile(r"(?a)(?<![\w-])eyJ[\w-]+\.eyJ(?P<value>[\w-]{8,}\.[\w-]{8,})"), _secret),
+    # Where the country's length is known, a currency or a bank code after the number cannot be taken for part of it.
+    Format("iban", _alone(_IBAN), _iban),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}", "."), _ipv4),
     Format("mac", _alone(r"[\da-fA-F]{2}(?::[\da-fA-F]{2}){5}", ":"), _hex_address),
     Format("ipv6", _alone(r"[\da-fA-F]{4}(?:::?[\da-fA-F]{1,4}){2,7}"), _ipv6),
     Format("date", _alone(f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}", "-"), _date),
+    Format("date", re.compile(rf"(?a)\b(?P<value>{_YEAR}-{_MONTH}-{_DAY})T\d\d"), _date),
     Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}", "."), _date),
     *(Format("date", _alone(mark.join([_MONTH, _DAY, _YEAR]), mark), _date) for mark in "/-"),
     # What cannot be read month first is read day first, and gets a pseudonym that cannot be read otherwise either.
     *(Format("date", _alone(mark.join([_DAY, _MONTH, _YEAR]), mark), partial(_date, lowest_day=13)) for mark in "/-"),
-    Format("date", _alone(f"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
-    Format("date", _alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
+    Format("date", _alone(f"{_MONTH_NAME} {_WORDED_DAY},? {_YEAR}"), _date),
+    Format("date", _alone(f"{_WORDED_DAY} {_MONTH_NAME} {_YEAR}"), _date),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}", "-"), _ssn),
+    Format("ssn", re.compile(rf"(?a)\b{_SSN_CUE}[:# ]{{1,3}}(?P<value>\d{{3}} ?\d\d ?\d{{4}})\b"), _ssn),
     Format("phone", _alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", "-"), _phone),
     Format("phone", _alone(r"\+\d{10,15}"), _phone),
     Format("card", _alone(_LONG_NUMBER, "."), _card),
@@ -202,16 +234,30 @@ FORMATS = (
     Format("phone", re.compile(rf"(?a){_PHONE_CUE}(?P<value>\d{{3}} \d{{3}} \d{{4}})\b"), _phone),
 )
 
+# A private key spans lines: its header, perhaps some fields and an empty line, and then the key itself in base64.
+KEY_HEADER = re.compile("-----BEGIN [A-Z ]*PRIVATE KEY")
+KEY_FIELD = re.compile(r"\s*(?:$|[\w-]+: )")
+KEY_LINE = Format("secret", re.compile(r"^\s*(?P<value>[A-Za-z0-9+/]+)=*\s*$"), _secret)
+
+_SECRET_CLUES = (
+    rf"""(?i:{_SECRET_NAME})["']? ?[=:]""",
+    rf"(?:{_SECRET_PREFIX})[\w-]{{16}}",
+    r"""["'][0-9a-fA-F]{32}""",
+    r"://\S+@",
+    r"\.eyJ",
+    KEY_HEADER.pattern,
+)
+
 # What every value of a kind contains. These patterns need no backtracking, and rule out most lines at little cost.
 CLUES = {
     "email": r"\S@\S",
-    "secret": rf"""(?i:{_SECRET_NAME})["']? ?[=:]|(?:{_SECRET_PREFIX})[\w-]{{16}}|["'][0-9a-fA-F]{{32}}|://\S+@""",
+    "secret": "|".join(_SECRET_CLUES),
     "iban": r"[A-Z]{2}\d\d",
     "ipv4": r"\d\.\d+\.\d+\.\d",
     "mac": r":\w\w:\w\w:",
     "ipv6": r"\w::?\w+:",
     "date": rf"\d[-./]\d+[-./]\d|(?:{'|'.join(MONTHS + SHORT_MONTHS)}) \d",
-    "ssn": r"-\d\d-\d",
+    "ssn": rf"-\d\d-\d|{_SSN_CUE}[:# ]+\d",
     "phone": r"\+\d|\d{3}[ .-]\d{4}",
     "card": r"\d{4}[ -]?\d{4}",
     "number": r"\d{4}-?\d{4}",

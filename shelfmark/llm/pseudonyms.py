@@ -5,7 +5,7 @@ different ones stay different across documents and runs, with no lookup table an
 card number with a right check digit, and a date a real date. Whoever has the key can restore the values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import unused_name
 from shelfmark.llm.feistel import Permutation
-from shelfmark.llm.personal_formats import CLUES, FORMATS, Format
+from shelfmark.llm.personal_formats import CLUES, FORMATS, KEY_FIELD, KEY_HEADER, KEY_LINE, Format
 from shelfmark.llm.texts import by_slices, offsets_of, segment_sums, struct_array
 from shelfmark.operators.arrays import list_lengths
 
@@ -64,8 +64,8 @@ def _rewrite_texts(formats: list[Format], permute: Permutation, texts: pa.Array)
     rewritten, findings = [None] * len(texts), [[] for _ in range(len(texts))]
     for row in np.flatnonzero(segment_sums(has_clue, list_lengths(lines))):
         pieces, at = [], 0
-        for line, is_suspect in zip(lines[row].as_py(), has_clue[first_lines[row] :]):
-            for kind, piece in _rewrite_line(formats if is_suspect else [], permute, line + "\n"):
+        for line, possible in _possible_formats(formats, lines[row].as_py(), has_clue[first_lines[row] :]):
+            for kind, piece in _rewrite_line(possible, permute, line + "\n"):
                 if kind:
                     findings[row].append((kind, at, at + len(piece)))
                 pieces.append(piece)
@@ -74,6 +74,19 @@ def _rewrite_texts(formats: list[Format], permute: Permutation, texts: pa.Array)
     return struct_array(text=pa.array(rewritten, pa.string()), findings=pa.array(findings, pa.list_(_FINDING)))
 
 
+def _possible_formats(
+    formats: list[Format], lines: list[str], has_clue: Iterable[bool]
+) -> Iterator[tuple[str, list[Format]]]:
+    """Each line with the formats to look for in it. The lines of a private key have no clue but the header above."""
+    hides_keys, is_in_key = any(known.kind == KEY_LINE.kind for known in formats), False
+    for line, is_suspect in zip(lines, has_clue):
+        if is_in_key and KEY_LINE.pattern.match(line):
+            yield line, [KEY_LINE]
+        else:
+            yield line, formats if is_suspect else []
+            is_in_key = (is_in_key and KEY_FIELD.match(line)) or (hides_keys and is_suspect and KEY_HEADER.search(line))
+
+
 def _rewrite_line(formats: list[Format], permute: Permutation, line: str) -> list[tuple[str | None, str]]:
     """The new line in pieces: pseudonyms with their kind, and the text between them with none."""
     is_taken, found = bytearray(len(line)), []

@@ -89,9 +89,17 @@ def test_values_that_only_their_surroundings_give_away(documents):
         "redis://:{}@localhost": "madeUp1",
         "password: {}": "madeup4test",
         "Tel.: {}": "212 555 0147",
+        "SSN: {}": "123 45 6789",
+        "social security number {}": "123456789",
+        "at {}T10:15:00Z": "1984-02-29",
+        "eyJtYWRlIjoidXAifQ.eyJ{}": "tYWRlIjoidXAifQ.made-up_signature",
+        "{} BIC MADEUP": "BE68 5390 0754 7034",
+        "{} EUR 50": "AT61 1904 3002 3457 3201",
+        "{} EUR": "ES9121000418450200051332",
     }
     texts = [place.format(value) for place, value in places.items()]
     harmless = ["sizes 212 555 0147", "the secret: perseverance", "http://localhost:8080/@jo", "31/31/1980"]
+    harmless += ["order 123456789", "part 1984-02-29Tx", "BE00 5390 0754 7034 BIC"]
     hidden = pseudonymise(documents(texts + harmless), KEY)
     rows = hidden.collect()
     for (place, value), row in zip(places.items(), rows):
@@ -101,6 +109,27 @@ def test_values_that_only_their_surroundings_give_away(documents):
     assert [row.text for row in restore(hidden, KEY).collect()] == texts + harmless
 
 
+def test_private_keys_are_replaced_line_by_line(documents):
+    body = ["madeUp+0" * 8, "madeUp/1" * 8, "end0=="]
+    lines = ["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: 1", "", *body, "-----END-----", "Goodbye"]
+    texts = ["\n".join(lines), "\r\n".join(lines), "\n".join(lines).replace("PRIVATE", "PUBLIC")]
+    *private, public = hidden = pseudonyms(documents, texts)
+    for text in private:
+        assert [line for line, image in zip(lines, text.splitlines(), strict=True) if line != image] == body
+    assert public == texts[2]
+    assert [row.text for row in restore(documents(hidden), KEY).collect()] == texts
+
+
+def test_ordinal_days_get_the_ending_of_their_pseudonym(documents):
+    def spelled(day: datetime.date) -> str:
+        ending = "th" if 4 <= day.day <= 20 or 24 <= day.day <= 30 else ["st", "nd", "rd"][day.day % 10 - 1]
+        return f"{day} is {day:%B} {day.day}{ending}, {day.year}, or {day.day}{ending} {day:%B %Y}"
+
+    texts = [spelled(datetime.date(1980, 7, day)) for day in range(1, 32)]
+    for text, image in zip(texts, pseudonyms(documents, texts), strict=True):
+        assert text != image == spelled(datetime.date.fromisoformat(image[:10]))
+
+
 def test_day_first_dates_never_turn_into_month_first_ones(documents):
     days = [datetime.date(1980, 1, 1) + datetime.timedelta(offset) for offset in range(366)]
     texts = sorted({day.strftime(notation) for day in days for notation in ("%d/%m/%Y", "%m/%d/%Y")})
