@@ -2,7 +2,8 @@
 
 Simple surface measures pick out the documents that look like prose. All of these are counted into one model per
 language, and their perplexities set that language's band. Above the band lie gibberish, menus and symbol spam, which
-the model cannot predict. Below it lies filler, which it predicts too well.
+the model cannot predict. Below it lies filler, which it predicts too well. A text counts once with all its copies and
+near copies, or else the model would learn it by heart and the band would close around it.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import look_up, unused_name
+from shelfmark.llm.copies import copy_key, find_copies, without_copies
 from shelfmark.llm.kneser_ney import LanguageModels
 from shelfmark.llm.texts import Measures, owners_of, segment_sums, struct_array, window_hashes, word_hashes
 from shelfmark.sources.scratch import materialise
@@ -61,16 +63,21 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, kee
     """Add :func:`surface_measures`, each text's ``perplexity``, and the verdict of :func:`apply_bands`.
 
     The scored rows are written to scratch space once; without ``keep_text`` that is a small table. A null text is
-    empty and so too short. Documents without a ``lang`` share one model. Repeated rows count as often as they occur.
+    empty and so too short. Documents without a ``lang`` share one model. Copies and near copies within a language count
+    once towards its model and its band, but every row is scored and judged on its own text.
     """
 
     def is_prose(texts: pa.Array) -> np.ndarray:
         measures = _measure(texts)
         return rules.is_prose(lambda name: measures.field(name).to_numpy())
 
-    models = LanguageModels.fit(docs, rules.order, rules.min_count, select=is_prose)
-    scored = models.with_perplexity(docs, also=surface_measures())
-    return apply_bands(materialise(scored if keep_text else scored.drop("text"), "scored"), rules)
+    key, copies = unused_name("key"), find_copies(docs, is_prose)
+    originals = without_copies(docs.select("lang", "text", copy_key().alias(key)), key, copies)
+    models = LanguageModels.fit(originals, rules.order, rules.min_count, select=is_prose)
+    scored = models.with_perplexity(docs, also=surface_measures()).withColumn(key, copy_key())
+    scored = materialise(scored if keep_text else scored.drop("text"), "scored")
+    counted = without_copies(scored.select("lang", "perplexity", *MEASURES, key), key, copies)
+    return apply_bands(scored, rules, counted=counted).drop(key)
 
 
 def surface_measures() -> Measures:
@@ -82,13 +89,16 @@ def surface_measures() -> Measures:
     return Measures(_measure, ", ".join(f"{name} long" for name in MEASURES))
 
 
-def apply_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def apply_bands(
+    scored: DataFrame, rules: QualityRules = QualityRules(), *, counted: DataFrame | None = None
+) -> DataFrame:
     """Add the language's ``band_low`` and ``band_high``, ``base_failed`` for the surface rules, and ``kept``.
 
-    A document on the edge of its band is kept. A language without any prose has no band and keeps nothing.
+    The bands are set by the prose among the ``counted`` rows, by default all. A document on the edge of its band is
+    kept. A language without any prose has no band and keeps nothing.
     """
     level = F.round(F.log("perplexity"), BAND_DECIMALS).alias("level")
-    histogram = scored.where(rules.is_prose()).groupBy("lang", level).count()
+    histogram = (scored if counted is None else counted).where(rules.is_prose()).groupBy("lang", level).count()
     quantiles = (rules.low_quantile, rules.high_quantile)
     lower, upper = (F.exp(F.percentile("level", quantile, F.col("count"))) for quantile in quantiles)
     bands = histogram.groupBy("lang").agg((lower / rules.below).alias("low"), (upper * rules.above).alias("high"))

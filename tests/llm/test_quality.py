@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from shelfmark.llm import byte_grams, queries, queries_sql
 from shelfmark.llm.kneser_ney import LanguageModels
 from shelfmark.llm.quality import QualityRules, apply_bands, assess_quality, surface_measures
 from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
-from tests.llm.corpus import ODD_TEXTS, document_table, prose
+from tests.llm.corpus import ODD_TEXTS, document_table, prose, reworded
 
 OTHER_SYLLABLES = "zü wö chä pf gy xq"
 
@@ -100,6 +101,17 @@ def test_a_flood_of_copies_costs_no_clean_document_its_place(documents):
     assert assess_quality(docs).where("NOT kept").isEmpty()
 
 
+def test_a_third_of_all_rows_as_copies_does_not_set_the_band_of_a_small_language(documents):
+    own = [prose(seed, 60) for seed in range(100)]
+    floods = {"none": [], "exact": [own[0]] * 600, None: [reworded(own[0], seed) for seed in range(600)]}
+    rows = [(lang, text) for lang, flood in floods.items() for text in own + flood]
+    rows += [("large", prose(seed, 60)) for seed in range(300)]
+    judged = assess_quality(documents([text for _, text in rows], lang=[lang for lang, _ in rows])).collect()
+    assert Counter(row.lang for row in judged if row.kept) == Counter(lang for lang, _ in rows)
+    bands = {row.lang: (row.band_low, row.band_high) for row in judged}
+    assert bands["exact"] == bands["none"] and bands[None] == pytest.approx(bands["none"], rel=0.02)
+
+
 @pytest.mark.parametrize(
     "texts", [[*ODD_TEXTS, "a a a a", "a b c x a b c <|>", "b c", "x a b c", "é é é\n" * 40, prose(0)], []]
 )
