@@ -6,6 +6,7 @@ the model cannot predict. Below it lies filler, which it predicts too well. A te
 near copies, or else the model would learn it by heart and the band would close around it.
 """
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -35,9 +36,13 @@ class QualityRules:
     """The limits of the surface rules, the model's shape, and the width of the bands.
 
     A band reaches from the ``low_quantile`` of the language's prose divided by ``below``, to the ``high_quantile``
-    times ``above``. So it rejects outliers, not a fixed share: of a clean corpus it keeps everything. The low quantile
-    lies far out because a model learns a much-copied text by heart, which does not make that text poor. N-grams seen
-    fewer than ``min_count`` times are left to the backoff, or else a piece of gibberish would vouch for itself.
+    times ``above``. So it rejects outliers, not a fixed share: of a clean corpus it keeps everything. Both are
+    quartiles, which junk cannot set unless it is a quarter of the distinct prose. N-grams seen fewer than ``min_count``
+    times are left to the backoff, or else a piece of gibberish would vouch for itself.
+
+    The model also learns a passage by heart that many different texts quote, which does not make that passage poor.
+    Filler is predictable even without the model. So the lower edge spares a text that compression leaves at least
+    ``varied_packed_share`` of its size, as it does ordinary prose.
     """
 
     min_words: int = 50
@@ -45,10 +50,11 @@ class QualityRules:
     prose_symbols_per_word: float = 0.1
     order: int = 5
     min_count: int = 2
-    low_quantile: float = 0.01
+    low_quantile: float = 0.25
     high_quantile: float = 0.75
     below: float = 2.0
     above: float = 2.0
+    varied_packed_share: float = 0.35
 
     def fails(self, measure: Callable = F.col) -> Column:
         """Too short or too repetitive, whatever the model says. ``measure`` gives a column or an array by its name."""
@@ -60,7 +66,7 @@ class QualityRules:
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, keep_text: bool = True) -> DataFrame:
-    """Add :func:`surface_measures`, each text's ``perplexity``, and the verdict of :func:`apply_bands`.
+    """Add :func:`surface_measures`, ``packed_share``, ``perplexity``, and the verdict of :func:`apply_bands`.
 
     The scored rows are written to scratch space once; without ``keep_text`` that is a small table. A null text is
     empty and so too short. Documents without a ``lang`` share one model. Copies and near copies within a language count
@@ -74,10 +80,12 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, kee
     key, copies = unused_name("key"), find_copies(docs, is_prose)
     originals = without_copies(docs.select("lang", "text", copy_key().alias(key)), key, copies)
     models = LanguageModels.fit(originals, rules.order, rules.min_count, select=is_prose)
-    scored = models.with_perplexity(docs, also=surface_measures()).withColumn(key, copy_key())
+    also = Measures(_measure_and_pack, f"{surface_measures().fields}, packed_share double")
+    scored = models.with_perplexity(docs, also=also).withColumn(key, copy_key())
     scored = materialise(scored if keep_text else scored.drop("text"), "scored")
     counted = without_copies(scored.select("lang", "perplexity", *MEASURES, key), key, copies)
-    return apply_bands(scored, rules, counted=counted).drop(key)
+    is_varied = F.col("packed_share") >= rules.varied_packed_share
+    return apply_bands(scored, rules, counted=counted, is_varied=is_varied).drop(key)
 
 
 def surface_measures() -> Measures:
@@ -90,12 +98,16 @@ def surface_measures() -> Measures:
 
 
 def apply_bands(
-    scored: DataFrame, rules: QualityRules = QualityRules(), *, counted: DataFrame | None = None
+    scored: DataFrame,
+    rules: QualityRules = QualityRules(),
+    *,
+    counted: DataFrame | None = None,
+    is_varied: Column | bool = False,
 ) -> DataFrame:
     """Add the language's ``band_low`` and ``band_high``, ``base_failed`` for the surface rules, and ``kept``.
 
     The bands are set by the prose among the ``counted`` rows, by default all. A document on the edge of its band is
-    kept. A language without any prose has no band and keeps nothing.
+    kept, and so is one below it that ``is_varied``. A language without any prose has no band and keeps nothing.
     """
     level = F.round(F.log("perplexity"), BAND_DECIMALS).alias("level")
     histogram = (scored if counted is None else counted).where(rules.is_prose()).groupBy("lang", level).count()
@@ -104,7 +116,8 @@ def apply_bands(
     bands = histogram.groupBy("lang").agg((lower / rules.below).alias("low"), (upper * rules.above).alias("high"))
     band = unused_name("band")
     low, high = F.col(band)["low"], F.col(band)["high"]
-    is_kept = ~rules.fails() & F.coalesce(F.col("perplexity").between(low, high), F.lit(False))
+    passes = ((F.col("perplexity") >= low) | is_varied) & (F.col("perplexity") <= high)
+    is_kept = ~rules.fails() & F.coalesce(passes, F.lit(False))
     banded = look_up(scored, F.col("lang"), materialise(bands, "bands"), F.col("lang"), band)
     verdict = {"band_low": low, "band_high": high, "base_failed": rules.fails(), "kept": is_kept}
     return banded.withColumns(verdict).drop(band)
@@ -129,6 +142,14 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     )
 
 
+def _measure_and_pack(texts: pa.Array) -> pa.StructArray:
+    """The surface measures and ``packed_share``, a text's compressed size as a share of its own; 1 if it is empty."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    shares = [len(zlib.compress(text, wbits=-zlib.MAX_WBITS)) / len(text) if text else 1.0 for text in encoded]
+    measures = pa.RecordBatch.from_struct_array(_measure(texts))
+    return measures.append_column("packed_share", pa.array(shares, pa.float64())).to_struct_array()
+
+
 def _count_bytes(text: bytes) -> tuple[int, int, int]:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     n_spaces, n_symbols = (len(text) - len(text.translate(None, chosen)) for chosen in (WHITE_SPACE, SYMBOLS))

@@ -65,7 +65,10 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's surface measures, and whether its perplexity lies within the band of its language."""
+    """Each document's surface measures, and whether its perplexity lies within the band of its language.
+
+    A text below the band is kept if it is no filler, but only a passage that the model has learned by heart.
+    """
     assessed = assess_quality(read_table(spark, sf_dir).select("doc_id", "lang", "text"), keep_text=False)
     return assessed.select("doc_id", *MEASURES, "base_failed", "kept", "perplexity", "band_low", "band_high")
 

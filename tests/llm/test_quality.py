@@ -112,6 +112,30 @@ def test_a_third_of_all_rows_as_copies_does_not_set_the_band_of_a_small_language
     assert bands["exact"] == bands["none"] and bands[None] == pytest.approx(bands["none"], rel=0.02)
 
 
+def test_frequent_filler_and_copied_gibberish_are_rejected_beside_a_flood(documents):
+    # Junk that is made up for the test: unrelated fillers, and random letters with an exact or a near copy.
+    chance = random.Random(0)
+    fillers = [" ".join("o" * length for length in chance.sample(range(100, 200), 60)) for _ in range(20)]
+    one, other = (" ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(100)) for _ in range(2))
+    junk = {"same": fillers[:1] * 20, "distinct": fillers, "noise": [one, one, other, reworded(other, 0)]}
+    clean = [*map(prose, range(200)), *[prose(0)] * 200, *(reworded(prose(1), seed) for seed in range(200))]
+    rows = [(lang, text) for lang, own in junk.items() for text in clean + own]
+    judged = assess_quality(documents([text for _, text in rows], lang=[lang for lang, _ in rows]))
+    expected = [(number, False) for number, (lang, text) in enumerate(rows) if text in junk[lang]]
+    assert tuples_of(judged.where("NOT kept").select("doc_id", "base_failed")) == expected
+
+
+def test_a_much_quoted_passage_is_kept_and_lets_no_filler_through(documents):
+    passage = prose(0, 60, " ".join(first + second for first in "bcfghjpvwz" for second in "aeiou"))
+    # Filler that is made up for the test.
+    chance = random.Random(0)
+    fillers = [" ".join("o" * length for length in chance.sample(range(100, 200), 60)) for _ in range(10)]
+    texts = [*fillers, passage, *(f"{prose(seed, 400)} {passage}" for seed in range(100))]
+    judged = assess_quality(documents(texts))
+    assert tuples_of(judged.where("NOT kept").select("doc_id")) == [(number,) for number in range(10)]
+    assert tuples_of(judged.where("kept AND perplexity < band_low").select("text")) == [(passage,)]
+
+
 @pytest.mark.parametrize(
     "texts", [[*ODD_TEXTS, "a a a a", "a b c x a b c <|>", "b c", "x a b c", "é é é\n" * 40, prose(0)], []]
 )
